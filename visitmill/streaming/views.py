@@ -1,0 +1,297 @@
+"""Tables that are kept current from a stream of visits, counting every visit however late it comes.
+
+Without a lateness limit Spark's state store could never forget anything. So these views keep what
+they must remember in tables split by day, and a batch reads and writes only the days it touches.
+"""
+
+from abc import ABC, abstractmethod
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from visitmill.functions.clock import DAY, HOUR, MINUTE, floor_to, local_day, period_begin, time_label
+from visitmill.functions.visit import DIMENSIONS
+from visitmill.jobs import reports
+from visitmill.operators import audience, pages, referrals
+from visitmill.operators.groups import top_per_group
+from visitmill.operators.parsing import is_blank_line, parse_visit_keys, parse_visit_lines, parse_visit_pages
+from visitmill.operators.visitors import SESSION_GAP, merge_spans
+from visitmill.schema import PAGE, START, VISITOR
+from visitmill.sources.day_table import DayTable, days_of
+from visitmill.sources.paths import SharedPath
+from visitmill.sources.quarantine import Quarantine
+from visitmill.sources.topics import ARRIVAL_ORDER
+from visitmill.streaming.batches import Batch, consume
+
+
+def _shifted(days: list[date], *offsets: int) -> set[date]:
+    return {day + timedelta(days=offset) for day in days for offset in offsets}
+
+
+class LiveView(ABC):
+    """A result table with the ``columns`` given by the subclass, kept in ``home`` with all else the job needs."""
+
+    columns: str
+
+    def __init__(self, home: SharedPath) -> None:
+        self.home = home
+        self.table = self._day_table("result", self.columns)
+
+    def follow(self, stream: DataFrame) -> StreamingQuery:
+        """Start or resume keeping the view current."""
+        return consume(stream, self.home, self.parse, self.apply)
+
+    def parse(self, rows: DataFrame) -> DataFrame:
+        return parse_visit_keys(rows, "value")
+
+    def apply(self, visits: DataFrame, batch: Batch) -> None:
+        """Take in a batch of valid visits, unless that has happened already."""
+        if not batch.is_in(self.table):
+            self.update(visits.withColumn("day", local_day(START)), batch)
+
+    @abstractmethod
+    def update(self, visits: DataFrame, batch: Batch) -> None:
+        """Bring all tables up to date with the visits; ``self.table`` last, with the batch's progress."""
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("day")
+
+    def _day_table(self, name: str, columns: str) -> DayTable:
+        return DayTable(self.home / name, f"day date, {columns}")
+
+
+class VisitArchive(LiveView):
+    """Every valid message with its start and visitor; the invalid ones stay in the quarantine."""
+
+    columns = "partition_id bigint, msg_offset bigint, event_time timestamp, visitorId string, value binary"
+
+    def update(self, visits: DataFrame, batch: Batch) -> None:
+        decoded = visits.withColumns({"event_time": F.timestamp_seconds(START), "visitorId": F.col(VISITOR)})
+        self.table.append(decoded, batch.progress)
+
+    def result(self) -> DataFrame:
+        """One row per message, ``valid`` or not."""
+        valid = self.table.read().withColumn("valid", F.lit(True))
+        invalid = Quarantine(self.home).read("partition_id bigint, msg_offset bigint").withColumn("valid", F.lit(False))
+        both = valid.unionByName(invalid, allowMissingColumns=True)
+        return both.select("partition_id", "msg_offset", "valid", "event_time", "visitorId")
+
+
+class DistinctVisits(LiveView):
+    """The first message of each visitor and start, and all messages without a visitor."""
+
+    columns = "partition_id bigint, msg_offset bigint, fullVisitorId string, visitStartTime bigint, value binary"
+
+    def update(self, visits: DataFrame, batch: Batch) -> None:
+        key = [VISITOR, START]
+        firsts = top_per_group(visits.where(F.col(VISITOR).isNotNull()), key, ARRIVAL_ORDER, 1).drop("rank")
+        # Asked this way round, a small batch is looked up in the stored days without shuffling them.
+        seen = self.table.read(days_of(visits)).join(visits, key, "semi")
+        unseen = firsts.join(seen, key, "anti")
+        self.table.append(unseen.unionByName(visits.where(F.col(VISITOR).isNull())), batch.progress)
+
+    def result(self) -> DataFrame:
+        return super().result().drop("value")
+
+
+class ActiveVisitors(LiveView):
+    """Visits and exact distinct visitors in windows of ``LENGTH`` seconds that begin every ``SLIDE`` seconds."""
+
+    LENGTH = 30 * MINUTE
+    SLIDE = 5 * MINUTE
+
+    columns = "begin timestamp, visits bigint, visitors bigint"
+
+    def __init__(self, home: SharedPath) -> None:
+        super().__init__(home)
+        self._slots = self._day_table("slots", "fullVisitorId string, slot bigint, visits bigint, batch string")
+
+    def update(self, visits: DataFrame, batch: Batch) -> None:
+        if not batch.is_in(self._slots):
+            slots = visits.groupBy("day", VISITOR, floor_to(START, self.SLIDE).alias("slot"))
+            self._slots.append(slots.agg(F.count("*").alias("visits"), F.lit(batch.name).alias("batch")), batch.progress)
+
+        present = visits.select(F.col(VISITOR).alias("present")).distinct()
+        nearby = self._slots.read(_shifted(days_of(visits), -1, 0, 1))
+        is_new = F.col("batch") == batch.name
+        begins = F.sequence(F.col("slot") - self.LENGTH + self.SLIDE, "slot", F.lit(self.SLIDE))
+        gains = (
+            nearby.join(present, F.col(VISITOR).eqNullSafe(F.col("present")), "semi")
+            .withColumn("begin", F.explode(begins))
+            .groupBy("begin", VISITOR)
+            .agg(F.sum(F.when(is_new, F.col("visits"))).alias("visits"), F.bool_and(is_new).alias("is_first"))
+            .where(F.col("visits") > 0)
+            .groupBy(local_day("begin").alias("day"), F.timestamp_seconds("begin").alias("begin"))
+            .agg(F.sum("visits").alias("visits"), F.count_if("is_first").alias("visitors"))
+        )
+        self.table.add_to_totals(gains, ["visits", "visitors"], batch.progress)
+
+
+class TopPages(LiveView):
+    """Each hour's ten most hit pages. A batch appends its counts and ranks only its own hours anew."""
+
+    columns = "begin timestamp, rank int, pagePath string, count bigint"
+
+    def __init__(self, home: SharedPath) -> None:
+        super().__init__(home)
+        self._counts = self._day_table("counts", "begin timestamp, pagePath string, count bigint")
+
+    def parse(self, rows: DataFrame) -> DataFrame:
+        return parse_visit_pages(rows, "value")
+
+    def update(self, visits: DataFrame, batch: Batch) -> None:
+        hour = period_begin(START, HOUR)
+        if not batch.is_in(self._counts):
+            self._counts.append(pages.count_hits(visits, day=F.col("day"), begin=hour), batch.progress)
+
+        touched = visits.select("day", floor_to(START, HOUR).alias("hour")).distinct().collect()
+        days, is_touched = {row.day for row in touched}, F.unix_seconds("begin").isin([row.hour for row in touched])
+        totals = self._counts.read(days).where(is_touched).groupBy("day", "begin", PAGE).agg(F.sum("count").alias("count"))
+        rows = self.table.read(days).where(~is_touched).unionByName(pages.rank_pages(totals, ["begin"]))
+        self.table.replace_days(days, rows, batch.progress)
+
+
+class ReferralFlow(LiveView):
+    """Each day's referral flow, pooled by the top five of all its visits so far."""
+
+    columns = "source string, target string, value bigint"
+
+    def __init__(self, home: SharedPath) -> None:
+        super().__init__(home)
+        self._counts = self._day_table("counts", self.columns)
+
+    def parse(self, rows: DataFrame) -> DataFrame:
+        return parse_visit_pages(rows, "value")
+
+    def update(self, visits: DataFrame, batch: Batch) -> None:
+        if not batch.is_in(self._counts):
+            self._counts.add_to_totals(referrals.count_referrals(visits), ["value"], batch.progress)
+        days = days_of(visits)
+        self.table.replace_days(days, referrals.flow_links(self._counts.read(days)), batch.progress)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
+class VisitorSessions(LiveView):
+    """Each visitor's runs of visits at most ``SESSION_GAP`` apart, stored under the day on which they end.
+
+    A visit can only touch sessions that end no earlier than one gap before it, so older days are not read.
+    """
+
+    columns = "fullVisitorId string, first bigint, last bigint, visits bigint"
+
+    def update(self, visits: DataFrame, batch: Batch) -> None:
+        visits = visits.where(F.col(VISITOR).isNotNull())
+        reach = visits.groupBy(F.col(VISITOR).alias("visitor")).agg(
+            (F.min(START) - SESSION_GAP).alias("since"), (F.max(START) + SESSION_GAP).alias("until")
+        )
+        in_reach = (F.col(VISITOR) == F.col("visitor")) & (F.col("last") >= F.col("since")) & (F.col("first") <= F.col("until"))
+        (since,) = visits.agg(local_day(F.min(START) - SESSION_GAP)).first()
+        recent = self.table.read(day for day in self.table.days() if since and day >= since)
+        reopened = recent.join(reach, in_reach, "semi")
+        # A merged session ends where one of its parts did, so no other days can change.
+        days = days_of(reopened.select("day").union(visits.select("day")))
+        added = visits.select(VISITOR, F.col(START).alias("first"), F.col(START).alias("last"), F.lit(1).alias("visits"))
+        merged = merge_spans(self.table.read(days).drop("day").unionByName(added), ["visits"])
+        self.table.replace_days(days, merged.withColumn("day", local_day("last")), batch.progress)
+
+    def result(self) -> DataFrame:
+        return super().result().withColumnsRenamed({"first": "first_start", "last": "last_start"})
+
+
+class ReturningVisits(LiveView):
+    """Hourly visits by ``kind``: ``returning`` if ``history`` has an earlier visit, else ``new`` or ``unknown``.
+
+    The history is reduced to each visitor's first start once, when the job is first set up.
+    """
+
+    columns = "begin timestamp, kind string, visits bigint"
+
+    def __init__(self, home: SharedPath, history: DataFrame) -> None:
+        super().__init__(home)
+        first_seen = history.select(VISITOR, START).dropna().groupBy(VISITOR).agg(F.min(START).alias("first_seen"))
+        folder = home / "first_seen"
+        if not folder.exists():
+            with folder.publishing() as draft:
+                first_seen.write.parquet(str(draft))
+        self._first_seen = home.spark.read.schema(first_seen.schema).parquet(str(folder))
+
+    def update(self, visits: DataFrame, batch: Batch) -> None:
+        starts = visits.groupBy("day", VISITOR, START).agg(F.count("*").alias("visits"))
+        known = self._first_seen.join(visits.select(VISITOR).distinct(), VISITOR, "semi")
+        kind = (
+            F.when(F.col(VISITOR).isNull(), "unknown")
+            .when(F.col("first_seen") < F.col(START), "returning")
+            .otherwise("new")
+        )
+        counts = (
+            starts.join(known, VISITOR, "left")
+            .groupBy("day", period_begin(START, HOUR).alias("begin"), kind.alias("kind"))
+            .agg(F.sum("visits").alias("visits"))
+        )
+        self.table.add_to_totals(counts, ["visits"], batch.progress)
+
+
+class SpikeAlerts(LiveView):
+    """Minutes with at least ``MIN_VISITS`` and over ``FACTOR`` times the rate of the ``BASELINE_MINUTES`` before.
+
+    A late visit can raise, correct or withdraw an alert, also on the following day.
+    """
+
+    MIN_VISITS = 3
+    FACTOR = 3
+    BASELINE_MINUTES = 30
+
+    columns = "begin timestamp, num bigint, previous bigint"
+
+    def __init__(self, home: SharedPath) -> None:
+        super().__init__(home)
+        self._counts = self._day_table("counts", "minute bigint, count bigint")
+
+    def update(self, visits: DataFrame, batch: Batch) -> None:
+        if not batch.is_in(self._counts):
+            minutes = visits.groupBy("day", floor_to(START, MINUTE).alias("minute")).count()
+            self._counts.add_to_totals(minutes, ["count"], batch.progress)
+        touched = days_of(visits)
+        days = _shifted(touched, 0, 1)
+        alerts = self._alerts(self._counts.read(_shifted(touched, -1, 0, 1)))
+        self.table.replace_days(days, alerts.where(F.col("day").isin(days)), batch.progress)
+
+    def _alerts(self, counts: DataFrame) -> DataFrame:
+        age, num = F.col("age"), F.col("num")
+        return (
+            counts.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(self.BASELINE_MINUTES))))
+            .groupBy((F.col("minute") + age * MINUTE).alias("minute"))
+            .agg(
+                F.sum(F.when(age == 0, F.col("count"))).alias("num"),
+                F.sum(F.when(age > 0, F.col("count")).otherwise(0)).alias("previous"),
+            )
+            .where((num >= self.MIN_VISITS) & (num * self.BASELINE_MINUTES > self.FACTOR * F.col("previous")))
+            .withColumns({"day": local_day("minute"), "begin": F.timestamp_seconds("minute")})
+        )
+
+
+class DailyBreakdowns(LiveView):
+    """The daily system, browser and country reports. It follows a stream of export lines, not a topic."""
+
+    FIELDS = {
+        reports.SYSTEMS.name: DIMENSIONS["os"],
+        reports.BROWSERS.name: DIMENSIONS["browser"],
+        reports.COUNTRIES.name: DIMENSIONS["country"],
+    }
+
+    columns = "report string, time string, label string, count bigint"
+
+    def follow(self, stream: DataFrame) -> StreamingQuery:
+        return super().follow(stream.where(~is_blank_line()))
+
+    def parse(self, rows: DataFrame) -> DataFrame:
+        return parse_visit_lines(rows).select(*rows.columns, "valid", START, "device", "geoNetwork")
+
+    def update(self, visits: DataFrame, batch: Batch) -> None:
+        counts = audience.breakdowns(visits, F.col("day"), self.FIELDS)
+        named = counts.withColumnsRenamed({"period": "day", "dimension": "report", "value": "label"})
+        self.table.add_to_totals(named.withColumn("time", time_label("day", DAY)), ["count"], batch.progress)
