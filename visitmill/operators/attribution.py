@@ -15,6 +15,7 @@ from visitmill.operators.ordered import with_running_sum
 from visitmill.operators.pages import CHECKOUT
 from visitmill.operators.referrals import POOLED
 from visitmill.schema import START, VISITOR
+from visitmill.session import small_table
 
 GOAL = CHECKOUT["done"]
 
@@ -112,4 +113,4 @@ def source_removal_effect(visits: DataFrame, channels: int = 5, goal: str = GOAL
 
     effects = [1 - conversions(name) / conversions(None) if wins.any() else None for name in names]
     rows = list(zip(names, map(int, totals), effects))
-    return visits.sparkSession.createDataFrame(rows, "channel string, visits bigint, effect double")
+    return small_table(visits.sparkSession, rows, "channel string, visits bigint, effect double")

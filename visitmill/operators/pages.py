@@ -12,6 +12,8 @@ from visitmill.schema import PAGE, START
 
 TOP_PAGES = 10
 SECTION_DEPTH = 3
+# The depth of the sections that the site's menu lists, such as /shop/bags.
+MENU_DEPTH = 2
 CHECKOUT = {"cart": "/cart", "address": "/checkout/address", "payment": "/checkout/payment", "done": "/checkout/done"}
 
 

@@ -1,6 +1,7 @@
-"""Pages that many visits have in common: pairs seen together, and routes taken in order."""
+"""Pages that many visits have in common: pairs seen together, and routes taken in order.
 
-import math
+All visits count, with or without a start, and so do all hits of a visit.
+"""
 
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
@@ -12,31 +13,73 @@ from visitmill.schema import PAGE
 from visitmill.sources.scratch import stored
 
 
-def pages_viewed_together(visits: DataFrame, min_visits: int = 2, one_visit_in: int = 2000) -> DataFrame:
-    """Pairs of pages that share at least ``min_visits`` visits and one visit in ``one_visit_in``, with their lift."""
-    total = visits.count()
-    needed = max(min_visits, math.ceil(total / one_visit_in))
-    baskets = visits.select(F.sort_array(visit.distinct_pages()).alias("pages"))
-    baskets = stored(baskets.groupBy("pages").count().withColumn("basket", F.monotonically_increasing_id()))
-    members = baskets.select("basket", "count", F.explode("pages").alias(PAGE))
-    frequent = stored(members.groupBy(PAGE).agg(F.sum("count").alias("visits")).where(F.col("visits") >= needed))
-    kept = members.join(frequent, PAGE).groupBy("basket", "count").agg(F.sort_array(F.collect_list(F.struct(PAGE, "visits"))).alias("pages"))
-    pairs = kept.select("count", "pages", F.posexplode("pages").alias("index", "a")).select(
-        "count", "a", F.explode(F.slice("pages", F.col("index") + 2, F.size("pages"))).alias("b")
-    )
-    return (
-        pairs.groupBy(F.col("a.pagePath").alias("page_a"), F.col("b.pagePath").alias("page_b"), F.col("a.visits").alias("visits_a"), F.col("b.visits").alias("visits_b"))
-        .agg(F.sum("count").alias("together"))
-        .where(F.col("together") >= needed)
-        .select("page_a", "page_b", "together", "visits_a", "visits_b", (F.col("together") * float(total) / (F.col("visits_a").cast("double") * F.col("visits_b"))).alias("lift"))
+def _needed(total: int, min_visits: int, one_visit_in: int) -> int:
+    return max(min_visits, -(-total // one_visit_in))
+
+
+def _frequent_pairs(baskets: DataFrame, needed: int) -> DataFrame:
+    """The ids ``a`` < ``b`` that are ``together`` in ``needed`` visits; each basket of sorted ``ids`` has a ``count``.
+
+    The longest baskets, typically those of crawlers, are not paired up. They are too few to make a pair
+    frequent by themselves, so it is exact to only look up in them the pairs that the others propose.
+    """
+    size, longest, spared = F.size("ids"), 0, 0
+    for length, count in sorted(baskets.groupBy(size).sum("count").collect(), reverse=True):
+        if spared + count > needed // 2:
+            longest = length
+            break
+        spared += count
+
+    firsts = baskets.where(size <= longest).select("count", "ids", F.posexplode("ids").alias("index", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("ids", F.col("index") + 2, size)).alias("b"), "count")
+    proposed = stored(pairs.groupBy("a", "b").agg(F.sum("count").alias("count")).where(F.col("count") >= needed - spared))
+    in_long_baskets = (
+        baskets.where(size > longest)
+        .withColumn("a", F.explode("ids"))
+        .join(proposed.drop("count"), "a")
+        .where(F.array_contains("ids", F.col("b")))
     )
+    totals = proposed.unionByName(in_long_baskets.drop("ids")).groupBy("a", "b").agg(F.sum("count").alias("together"))
+    return totals.where(F.col("together") >= needed)
 
 
-def frequent_page_sequences(visits: DataFrame, min_visits: int = 10, one_visit_in: int = 100, longest: int = 4) -> DataFrame:
+def pages_viewed_together(visits: DataFrame, min_visits: int = 2, one_visit_in: int = 2000) -> DataFrame:
+    """Pairs of pages that share at least ``min_visits`` visits and one visit in ``one_visit_in``, with their lift.
+
+    Only pages that reach this threshold alone can be in such a pair, and their number does not grow with
+    the table: it is at most ``one_visit_in`` times the mean pages per visit. Visits are cut down to those
+    pages, equal ones are counted once, and each task sums its pairs before anything is shuffled.
+    """
     total = visits.count()
-    needed = max(min_visits, math.ceil(total / one_visit_in))
-    sequences = spread(visits.select(F.coalesce(F.transform(F.array_compact(visit.page_paths()), lambda path: F.array(path)), F.array()).alias("sequence")))
-    found = PrefixSpan(minSupport=min(1.0, (needed - 0.5) / max(total, 1)), maxPatternLength=longest).findFrequentSequentialPatterns(sequences)
-    return found.where((F.size("sequence") > 1) & (F.col("freq") >= needed)).select(
-        *[F.get(F.flatten("sequence"), i).alias(f"page_{i + 1}") for i in range(longest)], F.col("freq").alias("visits")
-    )
+    needed = _needed(total, min_visits, one_visit_in)
+    page_sets = spread(visits.select(F.sort_array(visit.distinct_pages()).alias("pages"))).groupBy("pages").count()
+    page_sets = stored(page_sets.withColumn("basket", F.monotonically_increasing_id()))
+    members = page_sets.select("basket", "count", F.explode("pages").alias(PAGE))
+    frequent = members.groupBy(PAGE).agg(F.sum("count").alias("visits")).where(F.col("visits") >= needed)
+    frequent = stored(frequent.orderBy(PAGE).withColumn("id", F.monotonically_increasing_id()))
+    baskets = members.join(frequent, PAGE).groupBy("basket", "count").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    pairs = _frequent_pairs(stored(baskets.where(F.size("ids") > 1).drop("basket")), needed)
+    for side in "ab":
+        pairs = pairs.join(frequent.toDF(f"page_{side}", f"visits_{side}", side), side)
+    lift = F.col("together") * float(total) / (F.col("visits_a").cast("double") * F.col("visits_b"))
+    return pairs.select("page_a", "page_b", "together", "visits_a", "visits_b", lift.alias("lift"))
+
+
+def frequent_page_sequences(
+    visits: DataFrame, min_visits: int = 10, one_visit_in: int = 100, longest: int = 4
+) -> DataFrame:
+    """Routes of 2 to ``longest`` pages that at least ``min_visits`` visits, and one in ``one_visit_in``, contain.
+
+    A visit contains a route if it hits its pages in that order, with any hits between. PrefixSpan grows
+    only frequent routes, and works on a common prefix in parallel until its share fits one task.
+    """
+    paths = visits.select(F.array_compact(visit.page_paths()).alias("paths"))
+    is_route = F.array_size("paths") > 1
+    total, routes = paths.agg(F.count("*"), F.count_if(is_route)).first()
+    needed = _needed(total, min_visits, one_visit_in)
+    sequences = spread(paths.where(is_route)).select(F.transform("paths", lambda path: F.array(path)).alias("sequence"))
+    # The share is multiplied by the number of sequences and rounded up again.
+    miner = PrefixSpan(minSupport=(needed - 0.5) / max(routes, needed), maxPatternLength=longest)
+    found = miner.findFrequentSequentialPatterns(sequences).where((F.size("sequence") > 1) & (F.col("freq") >= needed))
+    pages = [F.get(F.flatten("sequence"), index).alias(f"page_{index + 1}") for index in range(longest)]
+    return found.select(*pages, F.col("freq").alias("visits"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitmill.operators import navigation, pages, patterns
+from visitmill.operators import communities, navigation, pages, patterns
 from visitmill.sources.dataset import read_visits
 
 
@@ -46,6 +46,11 @@ def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return navigation.click_depth(read_visits(spark, data_dir))
 
 
+def page_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The areas that visitors mostly move within, beside the sections of the site's menu."""
+    return communities.page_communities(read_visits(spark, data_dir))
+
+
 def pages_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of pages that are often in the same visit, with their lift."""
     return patterns.pages_viewed_together(read_visits(spark, data_dir))

@@ -37,7 +37,7 @@ def _export_stream(data_dir: str, selection: Column, home: SharedPath) -> DataFr
 def _followed(view: views.LiveView, data_dir: str) -> DataFrame:
     """The view's result after the whole visit topic."""
     topic, messages = FolderTopic(view.home / "visits"), read_table(view.home.spark, data_dir, "visit_messages")
-    with running([view.follow(topic.subscribe())]) as catch_up:
+    with running([view.follow(topic.subscribe(view.home.spark))]) as catch_up:
         feed.feed_retained(messages, topic, view.home / "feed", after_lot=catch_up)
     return view.result()
 

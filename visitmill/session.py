@@ -1,12 +1,14 @@
-"""Starting a Spark session and sharing it between concurrent actions."""
+"""Starting a Spark session, and small conveniences around it."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -26,14 +28,18 @@ def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list
     return [future.result() for future in futures]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the duration of the block."""
-    before = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def session_with(spark: SparkSession, changes: Mapping[str, str | int | bool]) -> SparkSession:
+    """A second session on the same cluster with some settings changed, leaving those of ``spark`` alone."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **changes}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few local rows as a DataFrame. They go through Arrow, so using them starts no Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -1,18 +1,31 @@
 """The Parquet tables of a data folder, each stored as ``<name>.parquet``.
 
-``web_visits``         loaded visits, in the schema of :mod:`visitmill.schema`
-``session_lines``      archived export files: ``file_name``, ``line_no``, ``line``
-``page_report_lines``  archived CSV page reports: ``folder``, ``file_name``, ``line_no``, ``line``
-``visit_messages``     the retained visit topic: ``partition_id``, ``msg_offset``, ``arrived_at``, ``value``
-``count_messages``     the retained topic of minute counts, with the same columns
-``served_minutes``     the serving table: ``begin``, ``num``
+``web_visits``         the loaded visits
+``session_lines``      archived export files, one row per line
+``page_report_lines``  archived CSV page reports, one row per line
+``visit_messages``     the retained visit topic
+``count_messages``     the retained topic of minute counts
+``served_minutes``     the serving table
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitmill.schema import VISIT
+from visitmill.sources.exports import ARCHIVED_LINE
+from visitmill.sources.topics import MESSAGE
+
+SCHEMAS = {
+    "web_visits": VISIT,
+    "session_lines": ARCHIVED_LINE,
+    "page_report_lines": f"folder string, {ARCHIVED_LINE}",
+    "visit_messages": MESSAGE,
+    "count_messages": MESSAGE,
+    "served_minutes": "begin timestamp_ntz, num bigint",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_visits(spark: SparkSession, data_dir: str) -> DataFrame:

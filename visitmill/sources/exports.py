@@ -10,6 +10,8 @@ from visitmill.sources.paths import SharedPath
 # The name of one day's export file.
 EXPORT_NAME = "ga_sessions_{day:%Y%m%d}.json"
 
+ARCHIVED_LINE = "file_name string, line_no bigint, line string"
+
 
 def named_within(dates: DateRange) -> Column:
     """Whether ``file_name`` contains ``json`` and sorts between the names of the first and the last day.
@@ -35,7 +37,7 @@ def read_exports(
     """
     selection = F.lit(True) if selection is None else selection
     if location.rstrip("/").endswith(".parquet"):
-        lines = spark.read.parquet(location).where(selection).select("file_name", "line_no", "line")
+        lines = spark.read.schema(ARCHIVED_LINE).parquet(location).where(selection)
         return lines if numbered else lines.drop("line_no")
     folder = SharedPath(spark, location)
     return read_numbered_lines(folder, selection) if numbered else read_lines(folder).where(selection)

@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,11 @@ def stored(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def reopened(table: DataFrame, session: SparkSession) -> DataFrame:
+    """A table that :func:`stored` returned, for use in another session."""
+    return session.read.schema(table.schema).parquet(unquote(table.inputFiles()[0].rpartition("/")[0]))
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which keeps their partitions and order."""
     shared_folder(rows.sparkSession)

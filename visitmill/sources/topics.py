@@ -17,15 +17,15 @@ from visitmill.sources.paths import SharedPath
 
 ARRIVAL_ORDER = ("arrived_at", "partition_id", "msg_offset")
 
-_MESSAGE = "partition_id bigint, msg_offset bigint, arrived_at timestamp, value binary"
-_RECORD = f"{_MESSAGE}, key string, headers map<string, string>"
+MESSAGE = "partition_id bigint, msg_offset bigint, arrived_at timestamp, value binary"
+_RECORD = f"{MESSAGE}, key string, headers map<string, string>"
 
 # monotonically_increasing_id() counts a task's rows in its lowest 33 bits.
 _ROWS_PER_TASK = 1 << 33
 
 
 class Topic(Protocol):
-    def subscribe(self) -> DataFrame:
+    def subscribe(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the earliest one."""
 
     def publish(self, records: DataFrame, lot: str) -> None:
@@ -38,8 +38,8 @@ class FolderTopic:
 
     folder: SharedPath
 
-    def subscribe(self) -> DataFrame:
-        reader = self.folder.spark.readStream.schema(_MESSAGE).options(recursiveFileLookup=True, **ANY_FILE_AGE)
+    def subscribe(self, spark: SparkSession) -> DataFrame:
+        reader = spark.readStream.schema(MESSAGE).options(recursiveFileLookup=True, **ANY_FILE_AGE)
         return reader.parquet(str(self.folder.make_folder()))
 
     def publish(self, records: DataFrame, lot: str) -> None:
@@ -65,14 +65,13 @@ class FolderTopic:
 class KafkaTopic:
     """Needs Spark's Kafka connector. Delivery is at least once: a retried task or batch sends again."""
 
-    spark: SparkSession
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def subscribe(self) -> DataFrame:
+    def subscribe(self, spark: SparkSession) -> DataFrame:
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options | self.options).load())
+        return from_kafka_records(spark.readStream.format("kafka").options(**options | self.options).load())
 
     def publish(self, records: DataFrame, lot: str) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
@@ -104,4 +103,4 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     servers, _, name = address.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://host:port/topic, got {address!r}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(servers, name)

@@ -7,15 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from visitmill.operators.audits import LATENESS_LIMIT
 from visitmill.operators.parsing import parse_count_updates, parse_visit_keys
 from visitmill.schema import START
-from visitmill.session import settings
+from visitmill.session import session_with
 from visitmill.sources.paths import SharedPath
 from visitmill.sources.quarantine import Quarantine
 from visitmill.sources.serving import ServingTable
 from visitmill.sources.topics import ARRIVAL_ORDER, Topic
 from visitmill.streaming.batches import Batch, consume, start_batches
 
-# A query keeps the settings it was started with. Tasks pre-aggregate and only open minutes are held,
-# so the state is tiny at any message rate; and in update mode a batch without data publishes nothing.
+# Tasks pre-aggregate and only open minutes are held, so the state is tiny at any message rate.
+# In update mode a batch without data would publish nothing.
 _COUNTER_SETTINGS = {"spark.sql.shuffle.partitions": "2", "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
@@ -57,14 +57,16 @@ def start_counter(visits: Topic, updates: Topic, home: SharedPath) -> list[Strea
         invalid = parse_visit_keys(messages, "value").where(~F.col("valid"))
         Quarantine(home).keep(invalid.select(*messages.columns), batch.name)
 
-    with settings(home.spark, _COUNTER_SETTINGS):
-        counter = start_batches(count_per_minute(visits.subscribe()), home / "checkpoint", publish)
-    return [counter, start_batches(visits.subscribe(), home / "quarantine_checkpoint", set_aside)]
+    counts = count_per_minute(visits.subscribe(session_with(home.spark, _COUNTER_SETTINGS)))
+    return [
+        start_batches(counts, home / "checkpoint", publish),
+        start_batches(visits.subscribe(home.spark), home / "quarantine_checkpoint", set_aside),
+    ]
 
 
 def start_upserts(updates: Topic, table: ServingTable, home: SharedPath) -> StreamingQuery:
     """Upsert count updates into the serving table, from the topic's earliest message on."""
-    return consume(updates.subscribe(), home, parse_count_updates, lambda valid, _: table.upsert(valid))
+    return consume(updates.subscribe(home.spark), home, parse_count_updates, lambda valid, _: table.upsert(valid))
 
 
 def start_live_path(visits: Topic, updates: Topic, table: ServingTable, home: SharedPath) -> list[StreamingQuery]:
