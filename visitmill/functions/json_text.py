@@ -2,7 +2,7 @@
 
 ``from_json`` alone is too forgiving to validate input: it ignores whatever follows the first value,
 and it turns any value into text when the schema asks for a string. So the text is parsed inside an
-envelope whose tail must be reached intact, and text fields are declared as variants, which
+envelope whose tail must be reached intact, and doubtful text fields are read as variants, which
 remember their JSON type.
 """
 
@@ -20,6 +20,9 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
+# How a number, a boolean, an array or an object begins once ``from_json`` has turned it into text.
+_NON_STRING = r'\n(?:[-0-9\[{"]|true|false)'
+
 
 def json_object(text: Column, schema: StructType) -> Column:
     """A generator of one row with the columns ``record`` and ``fits``.
@@ -43,8 +46,13 @@ def utf8_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+def may_hold_non_string(texts: Column) -> Column:
+    """A cheap test on an array of parsed text fields: if it is false, all of them were JSON strings or null."""
+    return F.concat_ws("\n", F.lit(""), texts).rlike(_NON_STRING)
+
+
 def _json_type(value: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    return F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "(", 1)
 
 
 def is_text(value: Column) -> Column:
@@ -54,12 +62,12 @@ def is_text(value: Column) -> Column:
 
 def is_id(value: Column) -> Column:
     """Like :func:`is_text`, but a number will do as well."""
-    return F.substring_index(_json_type(value), "(", 1).isin("STRING", "VOID", "BIGINT", "DECIMAL")
+    return _json_type(value).isin("STRING", "VOID", "BIGINT", "DECIMAL")
 
 
-def as_text(value: Column) -> Column:
-    """The text of a variant; null if it holds anything else."""
-    return F.when(is_text(value), value.cast("string"))
+def text_at(value: Column, path: str) -> Column:
+    """The string at a dotted path in a variant; null if anything else is there. Only strings cast to bytes."""
+    return F.try_variant_get(value, f"$.{path}", "binary").cast("string")
 
 
 def as_id(value: Column) -> Column:

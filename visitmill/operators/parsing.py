@@ -4,12 +4,15 @@ Every function keeps all rows and their columns, and says in ``valid`` whether a
 that a job can set the others aside instead of failing.
 """
 
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, VariantType
 
 from visitmill.functions.clock import DAY, parse_time_label
-from visitmill.functions.json_text import as_id, as_text, is_id, is_text, json_object, utf8_text
+from visitmill.functions.json_text import as_id, is_id, is_text, json_object, may_hold_non_string, text_at, utf8_text
 from visitmill.schema import PAGE, START, VISIT, VISITOR, struct_of, visit_schema
 
 # A larger start is not in seconds.
@@ -30,13 +33,29 @@ _ISO_TIME = r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)(?:\.\d+)?(?:Z|[+-]\d\d(
 
 def is_blank_line() -> Column:
     """Whether ``line`` is empty or has only spaces and tabs."""
-    return F.btrim("line", F.lit(" \t")) == ""
+    return F.col("line").rlike(r"\A[ \t]*\z")
 
 
 def _plausible_start() -> Column:
     return F.coalesce(F.col("record")[START].between(0, LATEST_START), F.lit(False))
 
 
+def _texts_of(record: Column) -> Column:
+    """All text fields of a visit but its id, as one array."""
+    fields = [reduce(getitem, field.split("."), record) for field in _TEXT_FIELDS]
+    return F.concat(F.array(*fields), F.coalesce(record["hits"]["page"][PAGE], F.array()))
+
+
+def _has_proper_texts() -> Column:
+    """Whether the text fields of ``record`` were JSON strings. Only the rare doubtful line is parsed again."""
+    record = F.col("record")
+    unusual_id = F.when(~record[VISITOR].rlike(r"\A[0-9]+\z"), record[VISITOR])
+    doubtful = may_hold_non_string(F.array_append(_texts_of(record), unusual_id))
+    with_types = F.array(F.from_json("line", visit_schema(VariantType())))
+    checked = F.forall(with_types, lambda typed: is_id(typed[VISITOR]) & F.forall(_texts_of(typed), is_text))
+    return F.when(doubtful, checked).otherwise(True)
+
+
 def parse_visit_lines(lines: DataFrame) -> DataFrame:
     """Add ``valid``, ``blank`` and the visit's columns to rows with a ``line``.
 
@@ -44,13 +63,9 @@ def parse_visit_lines(lines: DataFrame) -> DataFrame:
     start is an integer from 0 to ``LATEST_START``. Missing and extra fields are allowed, and so is a
     visitor id written as a number.
     """
-    typed_text = F.coalesce(F.forall("record.hits.page.pagePath", is_text), F.lit(True))
-    for field in _TEXT_FIELDS:
-        typed_text &= is_text(F.col(f"record.{field}"))
-    valid = _plausible_start() & F.col("fits") & is_id(F.col("record")[VISITOR]) & typed_text
-    parsed = lines.select("*", json_object(utf8_text(F.col("line")), visit_schema(VariantType())))
-    fields = [F.col("record")[field.name].cast(field.dataType).alias(field.name) for field in VISIT]
-    return parsed.select(*lines.columns, valid.alias("valid"), is_blank_line().alias("blank"), *fields)
+    valid = _plausible_start() & F.col("fits") & _has_proper_texts()
+    parsed = lines.select("*", json_object(utf8_text(F.col("line")), VISIT))
+    return parsed.select(*lines.columns, valid.alias("valid"), is_blank_line().alias("blank"), "record.*")
 
 
 def parse_visit_keys(rows: DataFrame, column: str) -> DataFrame:
@@ -69,18 +84,14 @@ def parse_visit_pages(rows: DataFrame, column: str) -> DataFrame:
     """
     loose = VariantType()
     schema = struct_of(fullVisitorId=loose, visitStartTime=LongType(), trafficSource=loose, hits=loose)
+    source = [text_at(F.col("record.trafficSource"), name).alias(name) for name in ("source", "referralPath")]
 
-    def text_at(value: Column, path: str) -> Column:
-        return as_text(F.try_variant_get(value, f"$.{path}", "variant")).alias(path.rpartition(".")[2])
+    def with_page_only(hit: Column) -> Column:
+        return F.struct(F.struct(text_at(hit, "page.pagePath").alias(PAGE)).alias("page"))
 
-    source = F.col("record.trafficSource")
-    hits = F.try_variant_get("record.hits", "$", "array<variant>")
-    return rows.select("*", json_object(utf8_text(F.col(column)), schema)).select(
-        *rows.columns,
-        *_keys(),
-        F.struct(text_at(source, "source"), text_at(source, "referralPath")).alias("trafficSource"),
-        F.transform(hits, lambda hit: F.struct(F.struct(text_at(hit, "page.pagePath")).alias("page"))).alias("hits"),
-    )
+    hits = F.transform(F.try_variant_get("record.hits", "$", "array<variant>"), with_page_only)
+    parsed = rows.select("*", json_object(utf8_text(F.col(column)), schema))
+    return parsed.select(*rows.columns, *_keys(), F.struct(*source).alias("trafficSource"), hits.alias("hits"))
 
 
 def _keys() -> list[Column]:
