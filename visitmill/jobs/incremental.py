@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from visitmill.functions.clock import local_day
-from visitmill.jobs.intake import intake
+from visitmill.jobs.intake import Delivery, intake
 from visitmill.operators.pages import count_hits
 from visitmill.schema import START, VISIT, VISITOR, struct_of
 from visitmill.sources.day_table import DayTable, Progress, days_of
@@ -22,12 +22,12 @@ _LOADED = StructType([*VISIT, *struct_of(file_name=StringType(), day=DateType())
 _MERGED = StructType([*_LOADED, *struct_of(line_no=LongType(), origin=StringType())])
 
 
-def _take_in(lines: DataFrame, table: DayTable, update: Callable[[DataFrame, Progress], None]) -> list[str]:
+def _take_in(lines: DataFrame, table: DayTable, update: Callable[[Delivery, Progress], None]) -> list[str]:
     """Call ``update`` with the visits of the files that are not in the table yet; returns their names."""
     known = table.progress().get("files", [])
     with intake(lines.where(~F.col("file_name").isin(known)), table.folder) as delivery:
         if delivery.files:
-            update(delivery.visits, {"files": known + delivery.files})
+            update(delivery, {"files": known + delivery.files})
         return delivery.files
 
 
@@ -38,7 +38,7 @@ def loaded_visits(folder: SharedPath) -> DayTable:
 
 def load_exports(lines: DataFrame, table: DayTable) -> list[str]:
     """Append the visits of new files, repeats included."""
-    return _take_in(lines, table, table.append)
+    return _take_in(lines, table, lambda delivery, progress: table.append(delivery.visits, progress))
 
 
 def merged_visits(folder: SharedPath, history: DataFrame | None = None) -> DayTable:
@@ -59,9 +59,8 @@ def merge_exports(numbered_lines: DataFrame, table: DayTable) -> list[str]:
     key = [VISITOR, START]
     line = F.when(F.col("file_name").isNotNull(), F.struct("file_name", "line_no"))
 
-    def merge(visits: DataFrame, progress: Progress) -> None:
-        days = days_of(visits)
-        both = table.read(days).unionByName(visits.withColumn("origin", F.lit("inserted")))
+    def merge(delivery: Delivery, progress: Progress) -> None:
+        both = table.read(delivery.days).unionByName(delivery.visits.withColumn("origin", F.lit("inserted")))
         # The winners are found on the key columns alone, with partial aggregation for much repeated keys.
         winners = (
             both.where(F.col(VISITOR).isNotNull())
@@ -74,7 +73,7 @@ def merge_exports(numbered_lines: DataFrame, table: DayTable) -> list[str]:
             .where(F.col("winner").isNull() | (F.col("winner") == line))
             .withColumn("origin", F.when(F.col("in_history"), "replaced").otherwise(F.col("origin")))
         )
-        table.replace_days(days, merged, progress)
+        table.replace_days(delivery.days, merged, progress)
 
     return _take_in(numbered_lines, table, merge)
 
@@ -90,8 +89,8 @@ def page_report(folder: SharedPath, history: DataFrame | None = None) -> DayTabl
 def add_to_page_report(lines: DataFrame, table: DayTable) -> list[str]:
     """Add the hits of new files to ``count`` and ``added``, rewriting only the days they touch."""
 
-    def add(visits: DataFrame, progress: Progress) -> None:
-        hits = count_hits(visits, day=F.col("day")).withColumn("added", F.col("count"))
-        table.add_to_totals(hits, ["count", "added"], progress)
+    def add(delivery: Delivery, progress: Progress) -> None:
+        hits = count_hits(delivery.visits, day=F.col("day")).withColumn("added", F.col("count"))
+        table.add_to_totals(delivery.days, hits, ["count", "added"], progress)
 
     return _take_in(lines, table, add)

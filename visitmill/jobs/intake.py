@@ -1,9 +1,11 @@
 """The first step of every job that reads export files: parse them once and quarantine the bad lines."""
 
 import hashlib
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +18,15 @@ from visitmill.sources.paths import SharedPath
 from visitmill.sources.quarantine import Quarantine
 from visitmill.sources.scratch import shared_folder, stored
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Delivery:
-    """The valid ``visits``, each with its ``file_name`` and local ``day``, and the names of all ``files`` read."""
+    """The valid ``visits``, each with its ``file_name`` and local ``day``; those ``days``; and all ``files`` read."""
 
     visits: DataFrame
+    days: list[date]
     files: list[str]
 
 
@@ -32,11 +37,14 @@ def intake(lines: DataFrame, output: SharedPath) -> Iterator[Delivery]:
     JSON is parsed only once however many results are made from it, and each of them reads just its
     own columns. Lines that are neither a visit nor blank go to the quarantine in ``output``.
     """
-    valid = F.col("valid")
+    valid, rejected, day = F.col("valid"), ~F.col("valid") & ~F.col("blank"), local_day(START)
     parsed = parse_visit_lines(spread(lines)).withColumn("line", F.when(~valid, F.col("line")))
     with shared_folder(lines.sparkSession).temporary_child("intake") as scratch:
         parsed = stored(parsed, scratch)
-        files = sorted(row.file_name for row in parsed.select("file_name").distinct().collect())
-        lot = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
-        Quarantine(output).keep(parsed.where(~valid & ~F.col("blank")).select(*lines.columns), f"files-{lot}")
-        yield Delivery(parsed.where(valid).drop("valid", "blank", "line").withColumn("day", local_day(START)), files)
+        names, days = F.sort_array(F.collect_set("file_name")), F.collect_set(F.when(valid, day))
+        files, days, visits, rejects = parsed.agg(names, days, F.count_if(valid), F.count_if(rejected)).first()
+        log.info("%d export files hold %d visits and %d invalid lines", len(files), visits, rejects)
+        if rejects:
+            lot = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+            Quarantine(output).keep(parsed.where(rejected).select(*lines.columns), f"files-{lot}")
+        yield Delivery(parsed.where(valid).drop("valid", "blank", "line").withColumn("day", day), days, files)

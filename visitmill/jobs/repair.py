@@ -8,10 +8,10 @@ from visitmill.operators.groups import spread
 from visitmill.operators.parsing import parse_visit_keys
 from visitmill.schema import START
 from visitmill.sources.scratch import stored
-from visitmill.sources.serving import ParquetServingTable
+from visitmill.sources.serving import ServingTable
 
 
-def repair_minute_counts(messages: DataFrame, table: ParquetServingTable) -> DataFrame:
+def repair_minute_counts(messages: DataFrame, table: ServingTable) -> DataFrame:
     """Recount the retained visit messages, however late, and write the counts that differ to the table.
 
     Returns every minute with its ``old_num``, its ``num`` now, and the ``action`` taken: ``inserted``,

@@ -110,10 +110,14 @@ def export_traffic_range(exports: str, dates: DateRange, out: SharedPath) -> Edi
 
 def backfill_referral_flow(visits: DataFrame, out: SharedPath) -> None:
     """Write, or write anew, the referral document of every day that has visits."""
-    write_documents(referrals.flow_documents(referrals.count_referrals(visits)), out)
+    documents = referrals.flow_documents(referrals.count_referrals(visits))
+    # The documents are so small that Spark would leave creating all their files to one task.
+    write_documents(documents.repartition(out.spark.sparkContext.defaultParallelism, "day"), out)
 
 
-def _write_edition(edition: Edition, reports: Sequence[Report], exports: str, dates: DateRange, with_flow: bool) -> None:
+def _write_edition(
+    edition: Edition, reports: Sequence[Report], exports: str, dates: DateRange, with_flow: bool
+) -> None:
     out, origin = edition.out, str(dates)
     missing = [report for report in reports if not edition.folder(report).exists()]
     for report in reports:

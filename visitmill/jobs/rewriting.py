@@ -13,6 +13,8 @@ from visitmill.sources.paths import SharedPath
 from visitmill.sources.quarantine import Quarantine
 from visitmill.sources.scratch import stored
 
+SAMPLE_STEP = 100
+
 
 def sort_files(lines: DataFrame, out: SharedPath) -> DataFrame:
     """Write each file to ``out/sorted`` with its lines stripped and ordered by start, then by text.
@@ -33,14 +35,21 @@ def sort_files(lines: DataFrame, out: SharedPath) -> DataFrame:
     return with_positions(slices, "file_name").select("file_name", "position", START, "line")
 
 
-def sample_files(lines: DataFrame, out: SharedPath, every: int = 100) -> DataFrame:
+def sample_files(lines: DataFrame, out: SharedPath, every: int = SAMPLE_STEP, has_gaps: bool = True) -> DataFrame:
     """Write each file's lines number ``every``, 2 × ``every`` and so on to ``out/sampled``, and return them.
 
-    ``line_no`` may have gaps. Only the numbers are sorted; the text of the chosen lines is fetched afterwards.
+    Unless ``line_no`` has gaps, it is the line's position and only the sample is shuffled. Otherwise the
+    numbers alone are sorted, and the text of the chosen lines is fetched afterwards.
     """
-    place = ["file_name", "line_no"]
-    numbered = with_positions(sorted_slices(lines.select(*place), place), "file_name")
-    chosen = stored(numbered.where(F.col("position") % every == 0))
-    sample = stored(lines.join(chosen, place).select("file_name", "position", "line"))
+    if every < 1:
+        raise ValueError(f"cannot keep one line in {every}")
+    is_chosen = F.col("position") % every == 0
+    if has_gaps:
+        place = ["file_name", "line_no"]
+        numbered = with_positions(sorted_slices(lines.select(*place), place), "file_name")
+        chosen = lines.join(stored(numbered.where(is_chosen)), place)
+    else:
+        chosen = lines.withColumnRenamed("line_no", "position").where(is_chosen)
+    sample = stored(chosen.select("file_name", "position", "line"))
     write_lines(sample.repartitionByRange("file_name", "position"), out / "sampled", "position")
     return sample

@@ -5,9 +5,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitmill.config import DateRange
 from visitmill.functions.clock import DAY, HOUR, parse_time_label
 from visitmill.jobs import reports
 from visitmill.jobs.reports import Edition, Report
+from visitmill.operators.audience import pivot_days
 from visitmill.operators.audits import count_both
 from visitmill.operators.pages import rank_pages
 from visitmill.operators.parsing import parse_page_records
@@ -40,6 +42,12 @@ def chart_series(edition: Edition) -> DataFrame:
     return reduce(DataFrame.union, charts).where(F.col("series") != "")
 
 
+def write_chart_data(edition: Edition, dates: DateRange, out: SharedPath) -> None:
+    """Write what the charts are drawn from: the line charts' ``series`` and the ``countries`` by day."""
+    write_report(chart_series(edition), out / "series", ["chart", "series", "time"])
+    write_report(pivot_days(edition.read(reports.COUNTRIES), "country", dates.days()), out / "countries", ["country"])
+
+
 def _page_records(lines: DataFrame, *keep: str) -> DataFrame:
     return parse_page_records(lines).where("valid").select(*keep, "date", PAGE, "count")
 

@@ -47,11 +47,17 @@ def dimension_values(visits: DataFrame) -> DataFrame:
     )
 
 
+def pivot_days(counts: DataFrame, dimension: str, days: Sequence[date]) -> DataFrame:
+    """A :func:`daily_breakdown` with one row per value and one column ``dYYYYMMDD`` per day; null without visits."""
+    cells = counts.withColumn("time", F.concat(F.lit("d"), "time"))
+    columns = [f"d{day:%Y%m%d}" for day in days]
+    return cells.where(F.col("time").isin(columns)).groupBy(dimension).pivot("time", columns).sum("count")
+
+
 def country_day_matrix(visits: DataFrame, days: Sequence[date]) -> DataFrame:
-    """One row per country and one column ``dYYYYMMDD`` per consecutive day; null where there is no visit."""
+    """The visits of each country on each of the consecutive ``days``."""
     counts = daily_breakdown(visits.where(visit.starts_between(days[0], days[-1])), "country")
-    cells = counts.withColumn("time", F.concat(F.lit("d"), "time"))
-    return cells.groupBy("country").pivot("time", [f"d{day:%Y%m%d}" for day in days]).sum("count")
+    return pivot_days(counts, "country", days)
 
 
 def audience_cube(visits: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Into how many parts a group is cut at most.
 SHARDS = 1024
+# Over how many tasks one split of a small input is spread at most.
+TASKS_PER_SPLIT = 8
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -35,9 +37,9 @@ def with_group_totals(
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits for the costly step that follows.
+    """Give idle cores a share of a scan that has too few splits for the costly step that follows.
 
     Large inputs have enough splits and are returned as they are.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    return rows.repartition(min(cores, splits * TASKS_PER_SPLIT)) if 0 < splits <= cores // 2 else rows

@@ -18,8 +18,9 @@ from visitmill.sources.paths import SharedPath
 from visitmill.sources.scratch import fresh_folder, stored
 from visitmill.sources.serving import ParquetServingTable, SqlServingTable, embedded_database
 from visitmill.sources.topics import FolderTopic
-from visitmill.streaming import feed, minute_counts, views
+from visitmill.streaming import feed, minute_counts, report_views, visitor_views
 from visitmill.streaming.batches import running
+from visitmill.streaming.live_view import LiveView
 
 
 def _serving_copy(data_dir: str, home: SharedPath) -> ParquetServingTable:
@@ -34,7 +35,7 @@ def _export_stream(data_dir: str, selection: Column, home: SharedPath) -> DataFr
     return stream_lines(folder, files_per_batch=files // feed.LOTS + 1).where(selection)
 
 
-def _followed(view: views.LiveView, data_dir: str) -> DataFrame:
+def _followed(view: LiveView, data_dir: str) -> DataFrame:
     """The view's result after the whole visit topic."""
     topic, messages = FolderTopic(view.home / "visits"), read_table(view.home.spark, data_dir, "visit_messages")
     with running([view.follow(topic.subscribe(view.home.spark))]) as catch_up:
@@ -48,7 +49,7 @@ def replay_session_files(spark: SparkSession, data_dir: str, dates: DateRange =
     topic = FolderTopic(home / "visits")
     with running([feed.start_replay(_export_stream(data_dir, named_within(dates), home), topic, home)]) as catch_up:
         catch_up()
-    return feed.replayed_lines(topic.read())
+    return feed.replayed_lines(topic.retained(spark))
 
 
 def stream_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def stream_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     visits, updates = FolderTopic(home / "visits"), FolderTopic(home / "updates")
     with running(minute_counts.start_counter(visits, updates, home)) as catch_up:
         feed.feed_retained(read_table(spark, data_dir, "visit_messages"), visits, home / "feed", after_lot=catch_up)
-    return minute_counts.last_published(updates.read())
+    return minute_counts.last_published(updates.retained(spark))
 
 
 def upsert_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,47 +114,48 @@ def feed_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_archive_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the visit topic, archived if valid and quarantined if not."""
-    return _followed(views.VisitArchive(fresh_folder(spark, "archive")), data_dir)
+    return _followed(visitor_views.VisitArchive(fresh_folder(spark, "archive")), data_dir)
 
 
 def stream_deduplicate_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit of the topic once, although some are delivered again."""
-    return _followed(views.DistinctVisits(fresh_folder(spark, "distinct_visits")), data_dir)
+    return _followed(visitor_views.DistinctVisits(fresh_folder(spark, "distinct_visits")), data_dir)
 
 
 def stream_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits and distinct visitors of the last 30 minutes, for every 5 minutes."""
-    return _followed(views.ActiveVisitors(fresh_folder(spark, "active_visitors")), data_dir)
+    return _followed(visitor_views.ActiveVisitors(fresh_folder(spark, "active_visitors")), data_dir)
 
 
 def stream_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live top ten pages of each hour."""
-    return _followed(views.TopPages(fresh_folder(spark, "top_pages")), data_dir)
+    return _followed(report_views.TopPages(fresh_folder(spark, "top_pages")), data_dir)
 
 
 def stream_referral_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's referral flow, kept current while its top five change."""
-    return _followed(views.ReferralFlow(fresh_folder(spark, "referral_flow")), data_dir)
+    return _followed(report_views.ReferralFlow(fresh_folder(spark, "referral_flow")), data_dir)
 
 
 def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's sessions, which end after 30 quiet minutes and merge when a late visit bridges them."""
-    return _followed(views.VisitorSessions(fresh_folder(spark, "sessions")), data_dir)
+    return _followed(visitor_views.VisitorSessions(fresh_folder(spark, "sessions")), data_dir)
 
 
 def stream_returning_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly visits by returning, new and unknown visitors, judged against the loaded visits."""
-    return _followed(views.ReturningVisits(fresh_folder(spark, "returning"), read_visits(spark, data_dir)), data_dir)
+    view = visitor_views.ReturningVisits(fresh_folder(spark, "returning"), read_visits(spark, data_dir))
+    return _followed(view, data_dir)
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes with over three times the visit rate of the half hour before."""
-    return _followed(views.SpikeAlerts(fresh_folder(spark, "spikes")), data_dir)
+    return _followed(report_views.SpikeAlerts(fresh_folder(spark, "spikes")), data_dir)
 
 
 def stream_daily_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily system, browser and country reports, kept current as export files land."""
-    view = views.DailyBreakdowns(fresh_folder(spark, "breakdowns"))
+    view = report_views.DailyBreakdowns(fresh_folder(spark, "breakdowns"))
     with running([view.follow(_export_stream(data_dir, is_delivered(), view.home))]) as catch_up:
         catch_up()
     return view.result()

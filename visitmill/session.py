@@ -1,7 +1,8 @@
 """Starting a Spark session, and small conveniences around it."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -13,9 +14,19 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 
-def start_session(name: str) -> SparkSession:
+def start_session(name: str, ui: bool = False) -> SparkSession:
     """The session of a command. Master, resources and ``spark.checkpoint.dir`` are left to ``spark-submit``."""
-    return SparkSession.builder.appName(f"visitmill {name}").getOrCreate()
+    builder = SparkSession.builder.appName(f"visitmill {name}").config("spark.ui.enabled", ui)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a block. What is lost with an executor is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
@@ -38,8 +49,8 @@ def session_with(spark: SparkSession, changes: Mapping[str, str | int | bool]) -
     return session
 
 
-def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few local rows as a DataFrame. They go through Arrow, so using them starts no Python workers."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -8,7 +8,7 @@ index of where every day now lies and of the job's progress, and one rename make
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from typing import Any
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from visitmill.session import small_table
 from visitmill.sources.paths import SharedPath
 
 Day = date | None
@@ -74,16 +75,13 @@ class DayTable:
         """Make ``rows`` the whole content of ``days``. The files of other days are not touched."""
         self._commit(rows.select(*self.schema.names), {_partition(day) for day in days}, progress)
 
-    def add_to_totals(self, amounts: DataFrame, measures: Sequence[str], progress: Progress) -> None:
-        """Add ``measures`` to the stored rows that agree in all other columns, inserting missing ones."""
+    def add_to_totals(
+        self, days: Collection[Day], amounts: DataFrame, measures: Sequence[str], progress: Progress
+    ) -> None:
+        """Add the ``measures`` of rows of ``days`` to the stored rows that agree in all other columns."""
         keys = [name for name in self.schema.names if name not in measures]
-        amounts = amounts.select(*self.schema.names).persist()
-        try:
-            days = days_of(amounts)
-            both = self.read(days).unionByName(amounts)
-            self.replace_days(days, both.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures]), progress)
-        finally:
-            amounts.unpersist()
+        both = self.read(days).unionByName(amounts.select(*self.schema.names))
+        self.replace_days(days, both.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures]), progress)
 
     def _version(self, number: int) -> SharedPath:
         return self.folder / f"version={number:010d}"
@@ -98,7 +96,7 @@ class DayTable:
         spark = self.folder.spark
         paths = [str(self._version(number) / name) for name in partitions for number in pieces.get(name, [])]
         if not paths:
-            return spark.createDataFrame([], self.schema).limit(0)
+            return small_table(spark, [], self.schema)
         reader = spark.read.schema(self.schema).option("basePath", str(self.folder))
         return reader.parquet(*paths).select(*self.schema.names)
 

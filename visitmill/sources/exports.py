@@ -27,16 +27,20 @@ def is_delivered() -> Column:
     return F.col("file_name").endswith(".json")
 
 
+def is_archive(location: str) -> bool:
+    """Whether ``location`` is a Parquet table with one row per line rather than a folder of export files."""
+    return location.rstrip("/").endswith(".parquet")
+
+
 def read_exports(
     spark: SparkSession, location: str, selection: Column | None = None, numbered: bool = False
 ) -> DataFrame:
     """``file_name`` and ``line``, and ``line_no`` if ``numbered``, of the files that ``selection`` accepts.
 
-    ``location`` is a folder of export files or, if it ends in ``.parquet``, an archive of such a
-    folder with one row per line.
+    ``location`` is a folder of export files or an archive of one. An archive's line numbers may have gaps.
     """
     selection = F.lit(True) if selection is None else selection
-    if location.rstrip("/").endswith(".parquet"):
+    if is_archive(location):
         lines = spark.read.schema(ARCHIVED_LINE).parquet(location).where(selection)
         return lines if numbered else lines.drop("line_no")
     folder = SharedPath(spark, location)

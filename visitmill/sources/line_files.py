@@ -10,6 +10,7 @@ form, so that no file has to pass through a single task. A line ends at a line f
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitmill.session import session_with
 from visitmill.sources.paths import SharedPath
 from visitmill.sources.scratch import stored
 
@@ -57,10 +58,13 @@ def read_numbered_lines(folder: SharedPath, selection: Column) -> DataFrame:
     """``file_name``, ``line_no`` (from 1) and ``line`` for the files that ``selection`` accepts.
 
     The files are scanned twice instead of being sorted: once to count the lines of each split, and
-    once to add the number of lines in earlier splits to a line's place in its own.
+    once to add the number of lines in earlier splits to a line's place in its own. Split sizes normally
+    follow the number of cores, so they are pinned here: executors may come and go between the scans.
     """
+    cores = folder.spark.sparkContext.defaultParallelism
+    session = session_with(folder.spark, {"spark.sql.files.minPartitionNum": cores})
     split = ["file_path", "file_block_start"]
-    text = folder.spark.read.options(**_TEXT_OPTIONS).text(str(folder))
+    text = session.read.options(**_TEXT_OPTIONS).text(str(folder))
     lines = _lines(text, folder, *[F.col("_metadata")[name].alias(name) for name in split]).where(selection)
     lines = lines.withColumn("row_id", F.monotonically_increasing_id())
     sizes = lines.groupBy("file_name", *split).agg(F.count("*").alias("size"), F.max("row_id").alias("last_id"))

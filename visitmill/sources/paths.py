@@ -50,6 +50,8 @@ class SharedPath:
 
     def read_text(self) -> str:
         """The content of a small file, such as a config or an index."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self} does not exist")
         stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -104,6 +106,8 @@ class SharedPath:
 
         Readers thus find this path complete or not at all, and its existence proves that it is done.
         """
+        if self.exists():
+            raise FileExistsError(f"{self} exists already")
         with self.parent.temporary_child("_draft") as draft:
             yield draft
             draft.move_to(self)

@@ -13,10 +13,18 @@ from visitmill.sources.paths import SharedPath
 from visitmill.sources.topics import ARRIVAL_ORDER
 
 
+def latest_counts(updates: DataFrame) -> DataFrame:
+    """Each ``begin`` with the ``num`` of its message that arrived last."""
+    return updates.groupBy("begin").agg(F.max_by("num", F.struct(*ARRIVAL_ORDER)).alias("num"))
+
+
 class ServingTable(Protocol):
     def upsert(self, updates: DataFrame) -> None:
         """Apply messages with ``begin`` and ``num``; for each minute the last arrival wins."""
 
+    def correct(self, counts: DataFrame) -> None:
+        """Set the ``num`` of the minutes in ``counts``, which has each ``begin`` once."""
+
     def read(self) -> DataFrame:
         """The current rows."""
 
@@ -49,7 +57,9 @@ class ParquetServingTable:
         if not days:
             return
         both = self._table.read(days).withColumn("is_new", F.lit(False)).union(rows.withColumn("is_new", F.lit(True)))
-        merged = both.groupBy("day", "begin").agg(F.max_by("num", precedence).alias("num"), F.max("arrival").alias("arrival"))
+        merged = both.groupBy("day", "begin").agg(
+            F.max_by("num", precedence).alias("num"), F.max("arrival").alias("arrival")
+        )
         self._table.replace_days(days, merged)
 
 
@@ -74,12 +84,14 @@ class SqlServingTable:
         self._insert(initial, self._name)
 
     def upsert(self, updates: DataFrame) -> None:
-        latest = updates.groupBy("begin").agg(F.max_by("num", F.struct(*ARRIVAL_ORDER)).alias("num"))
+        self.correct(latest_counts(updates))
+
+    def correct(self, counts: DataFrame) -> None:
         staging = f"{self._name}_{uuid4().hex[:12]}"
         with self._connected() as statement:
             statement.execute(create_statement(self._url, staging))
             try:
-                self._insert(latest, staging)
+                self._insert(counts, staging)
                 statement.execute(merge_statement(self._url, self._name, staging))
             finally:
                 statement.execute(f"DROP TABLE {staging}")

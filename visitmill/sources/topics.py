@@ -7,6 +7,7 @@ rows have ``partition_id``, ``msg_offset``, ``arrived_at`` and ``value``.
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ class Topic(Protocol):
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the earliest one."""
 
+    def retained(self, spark: SparkSession) -> DataFrame:
+        """The messages that the topic holds now."""
+
     def publish(self, records: DataFrame, lot: str) -> None:
         """Send the records of the batch named ``lot``."""
 
@@ -42,6 +46,11 @@ class FolderTopic:
         reader = spark.readStream.schema(MESSAGE).options(recursiveFileLookup=True, **ANY_FILE_AGE)
         return reader.parquet(str(self.folder.make_folder()))
 
+    def retained(self, spark: SparkSession) -> DataFrame:
+        """These messages also have their ``key`` and ``headers``."""
+        reader = spark.read.schema(_RECORD).option("recursiveFileLookup", True)
+        return reader.parquet(str(self.folder.make_folder()))
+
     def publish(self, records: DataFrame, lot: str) -> None:
         """Records that come from a retained topic keep their place in its arrival order."""
         segment = self.folder / lot
@@ -55,11 +64,6 @@ class FolderTopic:
         with segment.publishing() as draft:
             records.to(StructType.fromDDL(_RECORD)).write.parquet(str(draft))
 
-    def read(self) -> DataFrame:
-        """Everything published so far, with keys and headers."""
-        reader = self.folder.spark.read.schema(_RECORD).option("recursiveFileLookup", True)
-        return reader.parquet(str(self.folder.make_folder()))
-
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -70,12 +74,20 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
-        return from_kafka_records(spark.readStream.format("kafka").options(**options | self.options).load())
+        return from_kafka_records(spark.readStream.format("kafka").options(**self.read_options()).load())
+
+    def retained(self, spark: SparkSession) -> DataFrame:
+        return from_kafka_records(spark.read.format("kafka").options(**self.read_options()).load())
 
     def publish(self, records: DataFrame, lot: str) -> None:
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        to_kafka_records(records).write.format("kafka").options(**options | self.options).save()
+        to_kafka_records(records).write.format("kafka").options(**self.write_options()).save()
+
+    def read_options(self) -> dict[str, str]:
+        source = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
+        return {**source, **self.options}
+
+    def write_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -97,10 +109,10 @@ def to_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else the folder at ``address``."""
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value&…]``, or else the folder at ``address``."""
     if not address.startswith("kafka://"):
         return FolderTopic(SharedPath(spark, address))
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    if not servers or not name:
+    parts = urlsplit(address)
+    if not parts.netloc or not parts.path[1:]:
         raise ValueError(f"expected kafka://host:port/topic, got {address!r}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(parts.netloc, parts.path[1:], dict(parse_qsl(parts.query)))

@@ -4,19 +4,24 @@ After a crash Spark offers the unfinished batch again. Every output here is writ
 the batch's name or together with its number, so the second attempt adds only what is missing.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from visitmill.session import cached, in_parallel
 from visitmill.sources.day_table import DayTable, Progress
 from visitmill.sources.paths import SharedPath
 from visitmill.sources.quarantine import Quarantine
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -38,7 +43,10 @@ class Batch:
         return table.progress().get(self.stream, -1) >= self.number
 
 
-def start_batches(stream: DataFrame, checkpoint: SharedPath, handle: Callable[[DataFrame, Batch], None]) -> StreamingQuery:
+Handler = Callable[[DataFrame, Batch], None]
+
+
+def start_batches(stream: DataFrame, checkpoint: SharedPath, handle: Handler) -> StreamingQuery:
     """Start or resume a query that passes the new or changed rows of each batch to ``handle``."""
     identity = (checkpoint / "_identity").remembered_text(lambda: uuid4().hex[:12])
     return (
@@ -50,23 +58,22 @@ def start_batches(stream: DataFrame, checkpoint: SharedPath, handle: Callable[[D
 
 
 def consume(
-    stream: DataFrame,
-    home: SharedPath,
-    parse: Callable[[DataFrame], DataFrame],
-    use: Callable[[DataFrame, Batch], None],
+    stream: DataFrame, home: SharedPath, parse: Callable[[DataFrame], DataFrame], use: Handler
 ) -> StreamingQuery:
-    """Parse each batch once, quarantine its invalid rows as they came, and pass the valid ones to ``use``.
+    """Parse each batch once, quarantine its invalid rows as they came, and pass the valid ones, if any, to ``use``.
 
     ``home`` holds the job's checkpoint and quarantine.
     """
+    valid = F.col("valid")
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        parsed = parse(rows).persist()
-        try:
-            Quarantine(home).keep(parsed.where(~F.col("valid")).select(*rows.columns), batch.name)
-            use(parsed.where("valid"), batch)
-        finally:
-            parsed.unpersist()
+        with cached(parse(rows)) as parsed:
+            usable, rejected = parsed.agg(F.count_if(valid), F.count_if(~valid)).first()
+            log.info("%s: batch %d has %d valid and %d invalid rows", home, batch.number, usable, rejected)
+            steps = [partial(use, parsed.where(valid), batch)] if usable else []
+            if rejected:
+                steps.append(partial(Quarantine(home).keep, parsed.where(~valid).select(*rows.columns), batch.name))
+            in_parallel(rows.sparkSession, steps)
 
     return start_batches(stream, home / "checkpoint", handle)
 
@@ -87,3 +94,13 @@ def running(queries: Sequence[StreamingQuery]) -> Iterator[Callable[[], None]]:
     finally:
         for query in queries:
             query.stop()
+
+
+def keep_running(queries: Sequence[StreamingQuery], once: bool = False) -> None:
+    """Wait until one of the queries ends or fails or, with ``once``, until all have caught up; then stop them."""
+    with running(queries) as catch_up:
+        if once:
+            catch_up()
+            return
+        while not any(query.awaitTermination(timeout=1) for query in queries):
+            continue

@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from visitmill.operators.audits import LATENESS_LIMIT
 from visitmill.operators.parsing import parse_count_updates, parse_visit_keys
 from visitmill.schema import START
-from visitmill.session import session_with
+from visitmill.session import cached, session_with
 from visitmill.sources.paths import SharedPath
 from visitmill.sources.quarantine import Quarantine
-from visitmill.sources.serving import ServingTable
-from visitmill.sources.topics import ARRIVAL_ORDER, Topic
+from visitmill.sources.serving import ServingTable, latest_counts
+from visitmill.sources.topics import Topic
 from visitmill.streaming.batches import Batch, consume, start_batches
 
 # Tasks pre-aggregate and only open minutes are held, so the state is tiny at any message rate.
@@ -35,8 +35,7 @@ def update_records(counts: DataFrame) -> DataFrame:
 def last_published(updates: DataFrame) -> DataFrame:
     """Each minute's latest count among published updates, with ``begin`` as an instant."""
     begin = F.concat(F.col("begin").cast("string"), F.lit("Z")).cast("timestamp")
-    by_minute = parse_count_updates(updates).where("valid").groupBy(begin.alias("begin"))
-    return by_minute.agg(F.max_by("num", F.struct(*ARRIVAL_ORDER)).alias("num"))
+    return latest_counts(parse_count_updates(updates).where("valid")).withColumn("begin", begin)
 
 
 def start_counter(visits: Topic, updates: Topic, home: SharedPath) -> list[StreamingQuery]:
@@ -47,11 +46,9 @@ def start_counter(visits: Topic, updates: Topic, home: SharedPath) -> list[Strea
 
     def publish(changed: DataFrame, batch: Batch) -> None:
         # The state advances only if the batch is computed, even when the topic has it from an earlier attempt.
-        changed.persist().count()
-        try:
-            updates.publish(update_records(changed), batch.name)
-        finally:
-            changed.unpersist()
+        with cached(changed):
+            if changed.count():
+                updates.publish(update_records(changed), batch.name)
 
     def set_aside(messages: DataFrame, batch: Batch) -> None:
         invalid = parse_visit_keys(messages, "value").where(~F.col("valid"))
