@@ -9,7 +9,8 @@ from pathlib import Path
 
 from tests.builders import Record, at, message, utc, write_tables
 
-TEXTS = [None, "", " ", "a", "A", "a ", 'say "hi", ok', "back\\slash", "two\nlines", "caf\u00e9", "cafe\u0301", "🎁", "～"]
+TEXTS = [None, "", " ", "a", "A", "a ", 'say "hi", ok', "back\\slash", "two\nlines"]
+TEXTS += ["caf\u00e9", "cafe\u0301", "🎁", "～"]
 SOURCES = [None, "", "None", "other source", "mail", "mail/x", "/start", "～", "🎁"]
 PAGES = [
     *[None, "", "/", "/start", "/start", "/start ", "start", "//shop//", "/shop/a/b/c/d", "/shop/a?x=/y", "/shop#/z"],
@@ -42,9 +43,14 @@ BROKEN_BYTES = [None, b"", b'{"visitStartTime":1470553200,"fullVisitorId":"\xff\
 FILES = ["20160731.json", "20160801.json", "20160803.json", "20160803.json.bak", "20160804 (a+b=100%).json"]
 FILES += ["20160804.tmp", "20160807.json", "20160807.json", "20160807.json", "20160807.json.bak", "draft.json"]
 
-REPORT_LINES = ["date,pagePath,count", "", "20160631,/a,1", "2016-06-30,/a,1", "2016063,/a,1", "20160630,/a", "20160630,/a,1,"]
-REPORT_LINES += ["20160630,/a,-1", "20160630,/a, 1", "20160630,/a,n/a", f"20160630,/a,{'9' * 19}", f"20160630,/a,{'9' * 18}"]
-REPORT_LINES += ['"20160630","/a","007"', '20160630,"",7', '20160630,"/open,7', "20160229,/leap,1", "00000101,/a,1"]
+REPORT_LINES = [
+    *["date,pagePath,count", "", "20160631,/a,1", "2016-06-30,/a,1", "2016063,/a,1", "20160630,/a", "20160630,/a,1,"],
+    *["20160630,/a,-1", "20160630,/a, 1", "20160630,/a,n/a", f"20160630,/a,{'9' * 19}", f"20160630,/a,{'9' * 18}"],
+    *['"20160630","/a","007"', '20160630,"",7', '20160630,"/open,7', "20160229,/leap,1", "00000101,/a,1"],
+]
+
+CLOCK_TIMES = ["2016-06-15T04:13:00", "2016-06-15T23:59:00", "2016-10-02T02:30:00", "2016-06-16T00:00:30"]
+BROKEN_CLOCK_TIMES = ["2016-02-30T00:00:00", "2016-06-15T24:00:00", "2016-06-15 04:14:00", "2016-06-15T04:15"]
 
 
 def _visit(rng: random.Random) -> Record:
@@ -55,7 +61,11 @@ def _visit(rng: random.Random) -> Record:
     if rng.random() < 0.1:
         pages += ["/cart", "/checkout/address", rng.choice(PAGES), "/checkout/payment", "/checkout/done"]
     hits = [usually({"time": rng.choice(LENGTHS), "page": usually({"pagePath": page})}) for page in pages]
-    device = {"browser": rng.choice(TEXTS), "deviceCategory": rng.choice(TEXTS[:4]), "operatingSystem": rng.choice(TEXTS)}
+    device = {
+        "browser": rng.choice(TEXTS),
+        "deviceCategory": rng.choice(TEXTS[:4]),
+        "operatingSystem": rng.choice(TEXTS),
+    }
     return {
         "fullVisitorId": rng.choice(VISITORS) if rng.random() < 0.8 else str(rng.randrange(100, 160)),
         "visitStartTime": usually(at(rng.choice(MOMENTS)) + rng.choice(OFFSETS)),
@@ -67,8 +77,7 @@ def _visit(rng: random.Random) -> Record:
 
 
 def _count_update(rng: random.Random) -> Record | bytes | None:
-    clock = rng.choice(["2016-06-15T04:13:00", "2016-06-15T23:59:00", "2016-10-02T02:30:00", "2016-06-16T00:00:30"] * 3
-                       + ["2016-02-30T00:00:00", "2016-06-15T24:00:00", "2016-06-15 04:14:00", "2016-06-15T04:15"])
+    clock = rng.choice(CLOCK_TIMES * 3 + BROKEN_CLOCK_TIMES)
     begin = clock + rng.choice(["", "Z", ".000Z", ".5-07:00", "+05:30", " UTC"])
     update = {"begin": begin, "num": rng.choice([rng.randrange(-5, 50)] * 6 + ["3", 1.5, None, 2**63])}
     return rng.choice([update] * 12 + [{"num": 3}, {"begin": 5, "num": 3}, *BROKEN_BYTES])
@@ -93,7 +102,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         return [message(index // 3, value, rng.randrange(150), index % 3) for index, value in enumerate(values)]
 
     paths = ["", "/a", "/a ", "/b", '"/q=""a"",b"', "/c\\", "/🎁", "/～"]
-    records = [f"2016063{rng.randrange(2)},{rng.choice(paths)},{rng.randrange(4)}" for _ in range(200)] + REPORT_LINES * 4
+    records = [f"2016063{rng.randrange(2)},{rng.choice(paths)},{rng.randrange(4)}" for _ in range(200)]
+    records += REPORT_LINES * 4
+    minutes = [utc(at(MOMENTS[1]) + 60 * number) for number in range(-40, 70)]
     folders = ["out/popular_page1", "out/popular_page2", "prev/popular_page1", "out/other", "old/popular_page1"]
     return write_tables(
         folder,
@@ -101,7 +112,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         session_lines=lines,
         visit_messages=topic(rng.choices(texts, k=500) + BROKEN_LINES + BROKEN_BYTES),
         count_messages=topic([_count_update(rng) for _ in range(200)]),
-        served_minutes=[{"begin": utc(at(MOMENTS[1]) + 60 * n), "num": rng.choice([None, 1, 2, 3])} for n in range(-40, 70)],
+        served_minutes=[{"begin": begin, "num": rng.choice([None, 1, 2, 3])} for begin in minutes],
         page_report_lines=[
             {"folder": rng.choice(folders), "file_name": f"{number % 2}.csv", "line_no": number, "line": line}
             for number, line in enumerate(records)

@@ -10,15 +10,16 @@ from zoneinfo import ZoneInfo
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from visitmill.schema import VISIT
 
 Record = dict[str, Any]
 
 _LINE = [("file_name", pa.string()), ("line_no", pa.int64()), ("line", pa.string())]
+_INSTANT = pa.timestamp("us", "UTC")
 _MESSAGE = pa.schema(
-    {"msg_offset": pa.int64(), "partition_id": pa.int64(), "arrived_at": pa.timestamp("us", "UTC"), "value": pa.binary()}
+    {"msg_offset": pa.int64(), "partition_id": pa.int64(), "arrived_at": _INSTANT, "value": pa.binary()}
 )
 TABLES = {
     "web_visits": to_arrow_schema(VISIT),
@@ -65,7 +66,8 @@ def visit(
 
 
 def frame(spark: SparkSession, rows: Iterable[Record], table: str = "web_visits") -> DataFrame:
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), TABLES[table]))
+    schema = from_arrow_schema(TABLES[table], prefer_timestamp_ntz=True)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), TABLES[table]), schema)
 
 
 def as_line(value: Record | str) -> str:

@@ -31,22 +31,37 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return _sorted(zip(*[map(_plain, column.to_pylist()) for column in table.columns]))
 
 
+def report_lines(folder: Path) -> list[str]:
+    """The header of a CSV report, which all parts must have, followed by the parts' records in name order."""
+    parts = [part.read_text(encoding="utf-8").splitlines() for part in sorted(folder.glob("*.csv"))]
+    (header,) = {lines[0] for lines in parts}
+    return [header, *[line for lines in parts for line in lines[1:]]]
+
+
+def visible_names(folder: Path) -> list[str]:
+    """The names in a folder, without the local file system's checksum files."""
+    return sorted(path.name for path in folder.iterdir() if path.suffix != ".crc")
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and sorted rows of a DuckDB query over a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).iterdir():
+            if path.stem in TABLES:
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         relation = connection.sql(sql)
         return list(relation.columns), _sorted(relation.fetchall())
 
 
+def _is_close(got, wanted) -> bool:
+    return got == wanted or (isinstance(got, float) and wanted is not None and isclose(got, wanted, abs_tol=1e-12))
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Floats may differ by what summing in another order can cause."""
     actual, expected = _sorted(actual), _sorted(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            pairs = zip(got, wanted, strict=True)
-            close = (a == b or isinstance(a, float) and b is not None and isclose(a, b, abs_tol=1e-12) for a, b in pairs)
-            assert all(close), f"got {got}, expected {wanted}"
+            assert all(_is_close(*pair) for pair in zip(got, wanted, strict=True)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
 from tests.builders import write_tables
+from tests.crashes import Crashes
 from visitmill.sources.paths import SharedPath
 
 
@@ -49,6 +50,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def crashes() -> Iterator[Crashes]:
+    with Crashes().installed() as planned:
+        yield planned
+
+
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path: Path) -> SharedPath:
     """``tmp_path`` as the jobs see it."""

@@ -64,7 +64,8 @@ def test_return_model_ranks_returners_higher(spark, request, data):
     scored = rows_of(predictions.return_model(spark, data_dir))
     _, expected = run_sql(
         f"""WITH {KNOWN_VISITS}
-        SELECT fullVisitorId, count(*) FILTER (day < '2016-10-17') AS n, bool_or(day BETWEEN '2016-10-17' AND '2016-11-13')
+        SELECT fullVisitorId, count(*) FILTER (day < '2016-10-17') AS n,
+               bool_or(day BETWEEN '2016-10-17' AND '2016-11-13')
         FROM known GROUP BY 1 HAVING n > 0""",
         data_dir,
     )
@@ -93,7 +94,8 @@ def test_forecast_beats_repeating_last_week(spark, request, data):
     actual, expected = np.array([row[2] for row in rows]), np.array([row[3] for row in rows])
     assert np.isfinite(expected).all() and expected.min() >= 0
     past = read_visits(spark, data_dir).where(starts_before(FORECAST_WEEK))
-    assert [row[3] for row in rows_of(forecast.forecast_week(past, FORECAST_WEEK))] == pytest.approx(expected, rel=1e-12)
+    from_past = rows_of(forecast.forecast_week(past, FORECAST_WEEK))
+    assert [row[3] for row in from_past] == pytest.approx(expected, rel=1e-12)
     if data == "sample_dir":
         naive = np.array([week_before[row[:2]] for row in rows])
         assert expected.sum() == pytest.approx(actual.sum(), rel=0.25)
@@ -153,11 +155,20 @@ def test_recommendations_beat_plain_popularity(spark, request, data):
 
 def test_recommendations_follow_the_visitors_circle(spark):
     visits = [visit(0, f"tea {number}", ["/shop/tea/green", "/shop/tea/black"]) for number in range(2)]
-    visits += [visit(0, f"hat {number}", ["/shop/hats/red"]) for number in range(9)] + [visit(0, "me", ["/shop/tea/green"])]
+    visits += [visit(0, f"hat {number}", ["/shop/hats/red"]) for number in range(9)]
+    visits += [visit(0, "me", ["/shop/tea/green"])]
     offers = recommendations.recommend_pages(frame(spark, visits)).where(F.col("fullVisitorId") == "me")
     assert rows_of(offers) == [("me", 1, "/shop/tea/black"), ("me", 2, "/shop/hats/red")]
 
 
+def test_a_visitor_who_has_seen_the_whole_shortlist_still_gets_the_remaining_pages(spark):
+    pages = [f"/shop/tea/{number:03}" for number in range(100)]
+    skipped = [pages[40], pages[41], pages[99]]
+    visits = [visit(0, "crawler", pages), visit(0, "me", [page for page in pages if page not in skipped])]
+    expected = [("me", *entry) for entry in enumerate(skipped, start=1)]
+    assert rows_of(recommendations.recommend_pages(frame(spark, visits))) == expected
+
+
 @BOTH
 def test_next_page_guesses_beat_the_commonest_targets(spark, request, data):
     data_dir = request.getfixturevalue(data)

@@ -1,10 +1,8 @@
 """Every query that has an SQL statement returns the same rows as that statement does in DuckDB."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
+from tests.background import run_ahead
 from tests.compare import assert_same_rows, rows_of, run_sql
 from visitmill.plans import (
     exports,
@@ -38,26 +36,20 @@ CASES = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected queries run a few at a time in the background; alone, each would leave most cores idle."""
-
-    def run(name: str, data_dir: str):
-        return CASES[name][0](spark, data_dir).toArrow()
+def result_of(request, spark):
+    def prepare(name: str, data: str):
+        data_dir = request.getfixturevalue(data)
+        return lambda: CASES[name][0](spark, data_dir).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_query_matches_sql"]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    with run_ahead(request, test_query_matches_sql, prepare) as result:
+        yield result
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", CASES)
-def test_query_matches_sql(request, results, name, data):
+def test_query_matches_sql(request, result_of, name, data):
     columns, expected = run_sql(CASES[name][1], request.getfixturevalue(data))
-    actual = results[name, data].result()
+    actual = result_of(request)
     assert actual.column_names == columns
     assert_same_rows(rows_of(actual), expected)
     assert expected or data == "empty_dir"

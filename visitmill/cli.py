@@ -39,7 +39,7 @@ _OPTIONS = {
     "exports": {"help": "folder of export files"},
     "start_date": {"type": parse_day, "help": "first day, as yyyyMMdd"},
     "stop_date": {"type": parse_day, "help": "last day, as yyyyMMdd"},
-    "label": {"help": "what follows a report's name in its folder name (default: the stop date)"},
+    "label": {"help": "what follows a monthly report's name in its folder name (default: the stop date)"},
     "out": {"help": "folder to write to"},
     "run": {"help": "folder with the reports of a run"},
     "earlier_run": {"help": "folder with the reports of the run to compare with"},

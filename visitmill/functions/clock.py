@@ -75,7 +75,10 @@ def month_of(day: Column | str) -> Column:
 
 def time_label(value: Column | str, step: int) -> Column:
     """A date or clock time as ``yyyyMMddHHmmss``, cut after the field that ``step`` names."""
-    return F.translate(_column(value).cast("string"), "- :", "").substr(1, _LABEL_WIDTH[step])
+    width, digits = _LABEL_WIDTH[step], F.year(value).cast("bigint")
+    for field in (F.month, F.day, F.hour, F.minute, F.second)[: (width - 4) // 2]:
+        digits = digits * 100 + field(value)
+    return F.lpad(digits.cast("string"), width, "0")
 
 
 def month_label(day: Column | str) -> Column:

@@ -1,14 +1,14 @@
 """Strict parsing of JSON text, entirely in the JVM.
 
 ``from_json`` alone is too forgiving to validate input: it ignores whatever follows the first value,
-and it turns any value into text when the schema asks for a string. So the text is parsed inside an
-envelope whose tail must be reached intact, and doubtful text fields are read as variants, which
-remember their JSON type.
+it reads on after a syntax error inside a field, and it turns any value into text when the schema
+asks for a string. So the text is parsed inside an envelope whose end must be reached, and the rare
+doubtful text is parsed again: for its syntax alone, or into variants, which remember their JSON type.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
 
 from visitmill.schema import struct_of
 
@@ -24,6 +24,12 @@ _STANDARD_JSON = {
 _NON_STRING = r'\n(?:[-0-9\[{"]|true|false)'
 
 
+def _in_envelope(text: Column, schema: StructType) -> Column:
+    """The ``~values`` in the text, whether the envelope's ``~end`` was reached, and ``misfit`` after any error."""
+    envelope = struct_of(**{"~values": ArrayType(schema), "~end": BooleanType()}, misfit=StringType())
+    return F.from_json(F.concat(F.lit('{"~values":['), text, F.lit('],"~end":true}')), envelope, _STANDARD_JSON)
+
+
 def json_object(text: Column, schema: StructType) -> Column:
     """A generator of one row with the columns ``record`` and ``fits``.
 
@@ -31,14 +37,14 @@ def json_object(text: Column, schema: StructType) -> Column:
     ``schema`` declares are null, and then ``fits`` is false. Being a generator keeps later filters
     from being pushed into the parse, which would repeat it for each field that they test.
     """
-    envelope = struct_of(items=ArrayType(schema), misfit=StringType())
-    parsed = F.from_json(F.concat(F.lit('{"items":['), text, F.lit(",{}]}")), envelope, _STANDARD_JSON)
+    has_sound_syntax = _in_envelope(text, StructType())["misfit"].isNull()
 
-    def unwrap(value: Column) -> Column:
-        record = F.when(F.array_size(value["items"]) == 2, F.get(value["items"], 0))
-        return F.struct(record.alias("record"), value["misfit"].isNull().alias("fits"))
+    def unwrap(parsed: Column) -> Column:
+        fits, values = parsed["misfit"].isNull(), parsed["~values"]
+        is_object = parsed["~end"] & (F.array_size(values) == 1) & (fits | has_sound_syntax)
+        return F.struct(F.when(is_object, F.get(values, 0)).alias("record"), fits.alias("fits"))
 
-    return F.inline(F.transform(F.array(parsed), unwrap))
+    return F.inline(F.transform(F.array(_in_envelope(text, schema)), unwrap))
 
 
 def utf8_text(value: Column) -> Column:

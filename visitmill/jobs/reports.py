@@ -64,14 +64,18 @@ TRAFFIC_RANGE = (
 
 @dataclass(frozen=True)
 class Edition:
-    """The reports of one run: folders in ``out`` named by the report and ``label``, by default the stop date."""
+    """The reports of one run: folders in ``out`` named by the report and the stop date.
+
+    A ``label``, such as the month, takes the date's place for the reports that cover all days.
+    """
 
     out: SharedPath
     stop_date: date
     label: str = ""
 
     def folder_name(self, report: Report) -> str:
-        return report.name + (self.label or f"{self.stop_date:%Y%m%d}")
+        is_labelled = self.label and not report.stop_date_only
+        return report.name + (self.label if is_labelled else f"{self.stop_date:%Y%m%d}")
 
     def folder(self, report: Report) -> SharedPath:
         return self.out / self.folder_name(report)

@@ -25,7 +25,9 @@ def _traits() -> dict[str, Column]:
         "section": deepest_section(landing),
         "page_kind": F.concat_ws(" ", deepest_section(landing, 1), F.regexp_count(landing, F.lit("/"))),
     }
-    return {f"trait_{name}": F.coalesce(F.concat(F.lit("is "), value), F.lit("unknown")) for name, value in traits.items()}
+    return {
+        f"trait_{name}": F.coalesce(F.concat(F.lit("is "), value), F.lit("unknown")) for name, value in traits.items()
+    }
 
 
 def with_known_outcome(visits: DataFrame) -> DataFrame:

@@ -43,9 +43,12 @@ def forecast_week(visits: DataFrame, first_day: date) -> DataFrame:
     dated = visits.where(visit.has_start() & visit.starts_before(first_day + timedelta(days=7)))
     counts = dated.groupBy("geoNetwork.country", local_time(START, HOUR).alias("time")).count()
     day, hour, count = F.col("day"), F.col("hour"), F.col("count")
-    hourly = stored(counts.withColumns({"day": F.datediff(F.col("time").cast("date"), F.lit(first_day)), "hour": F.hour("time")}))
+    days_ahead = F.datediff(F.col("time").cast("date"), F.lit(first_day))
+    hourly = stored(counts.withColumns({"day": days_ahead, "hour": F.hour("time")}))
 
-    site = hourly.where(day < 0).groupingSets([["day"], ["hour"]], "day", "hour").agg(F.sum(count).alias("visits")).collect()
+    # One row per past day and one per hour of day.
+    margins = hourly.where(day < 0).groupingSets([["day"], ["hour"]], "day", "hour")
+    site = margins.agg(F.sum(count).alias("visits")).collect()
     daily = {row.day: row.visits for row in site if row.hour is None}
     site_pattern = F.lit(_shares({row.hour: row.visits for row in site if row.day is None}, 24))
     days_weight = sum(WEEKLY_DECAY ** ((-past - 1) // 7) for past in range(min(daily, default=-1), 0))

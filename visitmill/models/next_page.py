@@ -31,7 +31,7 @@ def _contexts(page: Column) -> Column:
 
 
 def learn(links: DataFrame) -> DataFrame:
-    """Per ``context``, its likeliest targets as ``options``: one more than ``GUESSES``, as a page can't follow itself."""
+    """Per ``context``, its likeliest targets as ``options``, with one to spare since no page follows itself."""
     steps = links.dropna().select(F.explode(_contexts(F.col("source"))).alias("context"), "target", "steps")
     last_resort = links.select(F.lit(_SITE), "source", F.lit(0))
     counts = stored(steps.union(last_resort).groupBy("context", "target").agg(F.sum("steps").alias("steps")))
@@ -42,7 +42,7 @@ def learn(links: DataFrame) -> DataFrame:
 
 
 def guess(model: DataFrame, pages: DataFrame) -> DataFrame:
-    """For each distinct ``source`` of ``pages``, seen before or not, the ``guesses`` that any of its contexts rates best."""
+    """For each distinct ``source``, seen before or not, the ``guesses`` that any of its contexts rates best."""
     options = pages.select("source", F.explode(_contexts(F.col("source"))).alias("context")).join(model, "context")
     targets = F.array_distinct(F.sort_array(F.flatten(F.collect_list("options")))["target"])
     return options.groupBy("source").agg(F.slice(F.array_remove(targets, F.col("source")), 1, GUESSES).alias("guesses"))

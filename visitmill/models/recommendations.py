@@ -1,51 +1,97 @@
 """Pages for each visitor that similar visitors have viewed and they have not."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmill.functions import visit
-from visitmill.operators.groups import top_per_group
+from visitmill.operators.groups import join_summaries, spread, top_per_group
 from visitmill.operators.ordered import sorted_slices, with_positions
 from visitmill.operators.pages import MENU_DEPTH, deepest_section
 from visitmill.schema import PAGE, VISITOR
 from visitmill.sources.scratch import stored
 
-# The circle of all visitors. No section has this name, since those begin with a slash.
-_EVERYONE = "everyone"
+# The length of a circle's shortlist. Its seen places are noted as the bits of one 64-bit number.
+SHORTLIST = 30
+# Each visitor has one vote of this size, shared among their visits, so a robot has no more say than anyone else.
+VOTE = 1_000_000
 
 
-def _views_by_circle(visits: DataFrame) -> DataFrame:
-    """Each visitor's distinct pages, once in the ``circle`` of their favourite menu section and once in that of all."""
-    seen = stored(visits.where(F.col(VISITOR).isNotNull()).select(VISITOR, F.explode(visit.distinct_pages()).alias(PAGE)).distinct())
-    sections = seen.groupBy(VISITOR, deepest_section(F.col(PAGE), MENU_DEPTH).alias("section")).count()
+def _by_votes() -> list[Column | str]:
+    return [F.desc("votes"), PAGE]
+
+
+def _in_rank_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct("rank", PAGE)))[PAGE]
+
+
+def _tastes(views: DataFrame) -> DataFrame:
+    """Each visitor's number of ``visits`` and their ``circle``: the menu section that they view most."""
+    pages = views.select(VISITOR, F.posexplode("pages").alias("index", PAGE))
+    sections = pages.groupBy(VISITOR, deepest_section(F.col(PAGE), MENU_DEPTH).alias("section")).agg(
+        F.count("*").alias("views"), F.count_if(F.col("index") == 0).alias("visits")
+    )
     # On a tie the deeper section says more about the visitor.
-    preference = F.struct("count", F.regexp_count("section", F.lit("/")), "section")
-    tastes = sections.groupBy(VISITOR).agg(F.max(preference)["section"].alias("favourite"), F.sum("count").alias("pages_seen"))
-    return seen.join(stored(tastes), VISITOR).withColumn("circle", F.explode(F.array("favourite", F.lit(_EVERYONE))))
+    favourite = F.max(F.struct("views", F.regexp_count("section", F.lit("/")), "section"))["section"]
+    return sections.groupBy(VISITOR).agg(favourite.alias("circle"), F.sum("visits").alias("visits"))
 
 
-def recommend_pages(visits: DataFrame, count: int = 5) -> DataFrame:
-    """``count`` unseen pages per visitor, ranked from 1; fewer only if the visits have no more pages.
+def _shortlists(votes: DataFrame, overall: DataFrame) -> DataFrame:
+    """Each circle's best pages, filled up with the best ones overall, and the circle's ``votes`` for them."""
+    fillers = [page for (page,) in overall.orderBy(*_by_votes()).limit(SHORTLIST).select(PAGE).collect()]
+    shortlist = F.slice(F.array_union(_in_rank_order(), F.lit(fillers)), 1, SHORTLIST)
+    by_circle = top_per_group(votes, ["circle"], _by_votes(), SHORTLIST).groupBy("circle")
+    return by_circle.agg(shortlist.alias("shortlist"), F.sum("votes").alias("votes"))
+
+
+def _offers(members: DataFrame, shortlists: DataFrame, count: int) -> DataFrame:
+    """Each visitor's ``offer``: the first ``count`` pages of their circle's shortlist that none of their visits has."""
+    listed = join_summaries(members, shortlists, ["circle"], size="votes").withColumn(PAGE, F.explode("pages"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.array_position("shortlist", F.col(PAGE)))
+    seen = listed.groupBy(VISITOR, "circle", "visits").agg(F.bit_or(bit).alias("seen"))
+    unseen = F.filter("shortlist", lambda _, index: F.bit_get("seen", index + 1) == 0)
+    offers = join_summaries(seen, shortlists, ["circle"], size="votes")
+    return offers.select(VISITOR, "visits", F.slice(unseen, 1, count).alias("offer"))
 
-    Visitors with the same favourite section form a circle, which ranks all pages by its number of viewers.
-    A visitor gets the first unseen pages of their circle's ranking, then those of everyone's. An unseen
-    place among the first ``count`` lies at most that far behind a seen one or behind the top, so it is
-    found from the visitor's own views, without pairing visitors with pages or pages with each other.
-    """
-    views = _views_by_circle(visits)
-    viewers = views.groupBy("circle", PAGE).count()
-    ranking = stored(with_positions(sorted_slices(viewers, ["circle", F.desc("count"), PAGE]), "circle").drop("count"))
 
-    position, reach = F.col("position"), F.col("pages_seen") + count
+def _reserves(views: DataFrame, overall: DataFrame, count: int) -> DataFrame:
+    """Each visitor's ``reserve``: their first ``count`` unseen pages in the ranking of all pages.
+
+    Such a page lies at most ``count`` places behind a seen one or behind the top. So it is found from the
+    visitor's own views, however many those are, without pairing the visitor with all pages.
+    """
+    position = F.col("position")
+    ranking = stored(with_positions(sorted_slices(overall, _by_votes())).select(PAGE, position))
+    seen = views.select(VISITOR, F.explode("pages").alias(PAGE)).distinct().join(ranking, PAGE)
     nearby = F.concat(F.sequence(F.lit(1), F.lit(count)), F.sequence(position, position + count))
-    places = views.join(ranking, ["circle", PAGE]).withColumn("place", F.explode(nearby)).where(F.col("place") <= reach)
     unseen = (
-        places.groupBy(VISITOR, "circle", "place")
+        seen.withColumn("place", F.explode(nearby))
+        .groupBy(VISITOR, "place")
         .agg(F.bool_or(F.col("place") == position).alias("is_seen"))
         .where(~F.col("is_seen"))
-        .select(VISITOR, "circle", F.col("place").alias("position"))
+        .select(VISITOR, F.col("place").alias("position"))
     )
-    offers = top_per_group(unseen, [VISITOR, "circle"], ["position"], count).join(ranking, ["circle", "position"])
-    turn = F.col("rank") + F.when(F.col("circle") == _EVERYONE, count).otherwise(0)
-    distinct = offers.groupBy(VISITOR, PAGE).agg(F.min(turn).alias("turn"))
-    return top_per_group(distinct, [VISITOR], ["turn"], count).select(VISITOR, "rank", PAGE)
+    firsts = top_per_group(unseen, [VISITOR], ["position"], count).join(ranking, "position")
+    return firsts.groupBy(VISITOR).agg(_in_rank_order().alias("reserve"))
+
+
+def recommend_pages(visits: DataFrame, count: int = 5) -> DataFrame:
+    """``count`` unseen pages per visitor, ranked from 1; fewer only if the visits have no more pages.
+
+    Visitors with the same favourite section form a circle, whose visits vote for a shortlist of pages.
+    A visitor gets the first unseen pages of it. For the few who have seen nearly all of it, the ranking
+    of all pages supplies the rest.
+    """
+    views = visits.where(F.col(VISITOR).isNotNull()).select(VISITOR, visit.distinct_pages().alias("pages"))
+    members = join_summaries(views, stored(_tastes(spread(views))), [VISITOR], size="visits")
+    ballots = members.select("circle", F.explode("pages").alias(PAGE), F.floor(VOTE / F.col("visits")).alias("votes"))
+    votes = stored(ballots.groupBy("circle", PAGE).agg(F.sum("votes").alias("votes")))
+    overall = votes.groupBy(PAGE).agg(F.sum("votes").alias("votes"))
+    offers = stored(_offers(members, stored(_shortlists(votes, overall)), count))
+
+    short = stored(offers.where(F.size("offer") < count).drop("offer"))
+    if not short.isEmpty():
+        reserves = stored(_reserves(join_summaries(views, short, [VISITOR], size="visits"), overall, count))
+        filled = F.coalesce(F.slice(F.array_union("offer", "reserve"), 1, count), "offer")
+        offers = offers.join(reserves, VISITOR, "left").withColumn("offer", filled)
+    listed = offers.select(VISITOR, F.posexplode("offer").alias("index", PAGE))
+    return listed.select(VISITOR, (F.col("index") + 1).alias("rank"), PAGE)

@@ -19,7 +19,7 @@ _FEATURES = ["frequency", "recency", "tenure", "momentum"]
 
 
 def visitors_as_of(visits: DataFrame, cutoff: date) -> DataFrame:
-    """Each visitor seen before ``cutoff``, with features of that past and whether they ``returned`` within the horizon."""
+    """Each visitor seen before ``cutoff``, with features of that past and whether they ``returned`` in time."""
     is_past = visit.starts_before(cutoff)
     age = F.when(is_past, (local_midnight(cutoff) - F.col(START)) / DAY)
     return (
@@ -42,9 +42,9 @@ def predict_returns(visits: DataFrame, cutoff: date) -> DataFrame:
 
     The model learns from the same question asked one horizon earlier, whose answers all lie before the cutoff.
     """
-    earlier = visitors_as_of(visits, cutoff - HORIZON)
-    examples = stored(earlier.select(*_FEATURES, F.col("returned").cast("double").alias("label"), F.lit(1.0).alias("weight")))
+    earlier = visitors_as_of(visits, cutoff - HORIZON).withColumn("label", F.col("returned").cast("double"))
+    examples = with_both_outcomes(stored(earlier.select(*_FEATURES, "label", F.lit(1.0).alias("weight"))))
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    model = LogisticRegression(weightCol="weight", regParam=0.002, maxIter=15).fit(assembler.transform(with_both_outcomes(examples)))
+    model = LogisticRegression(weightCol="weight", regParam=0.002, maxIter=15).fit(assembler.transform(examples))
     scored = model.transform(assembler.transform(visitors_as_of(visits, cutoff)))
     return scored.select(VISITOR, "past_visits", "returned", predicted_chance())

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from visitmill.functions import visit
 from visitmill.functions.clock import DAY, floor_to
-from visitmill.operators.groups import with_group_totals
+from visitmill.operators.groups import join_summaries
 from visitmill.operators.ordered import with_running_sum
 from visitmill.operators.pages import CHECKOUT
 from visitmill.operators.referrals import POOLED
 from visitmill.schema import START, VISITOR
 from visitmill.session import small_table
+from visitmill.sources.scratch import stored
 
 GOAL = CHECKOUT["done"]
 
@@ -23,34 +24,49 @@ _TOUCH_ORDER = (START, "converts", "source")
 
 
 def _touches(visits: DataFrame, source: Column, goal: str) -> DataFrame:
-    """The ``count`` of a visitor's visits at each place in their order."""
-    keys = [VISITOR, START, visit.reaches(goal).alias("converts"), source.alias("source")]
-    return visits.where(visit.has_visitor_and_start()).groupBy(*keys).count()
+    """The visitor, start and ``source`` of each visit, and whether it ``converts``."""
+    known = visits.where(visit.has_visitor_and_start())
+    return known.select(VISITOR, START, visit.reaches(goal).alias("converts"), source.alias("source"))
+
+
+def _counted(touches: DataFrame) -> DataFrame:
+    """The ``count`` of a visitor's touches at each place in their order."""
+    return touches.groupBy(VISITOR, *_TOUCH_ORDER).count()
+
+
+def _until_last_conversion(touches: DataFrame) -> DataFrame:
+    """Only the touches that can earn credit; most visitors never convert and need not be sorted at all."""
+    last_conversion = F.max(F.when(F.col("converts"), F.col(START)))
+    buyers = touches.groupBy(VISITOR).agg(last_conversion.alias("until"), F.count("*").alias("visits")).dropna()
+    return join_summaries(touches, stored(buyers), [VISITOR], size="visits").where(F.col(START) <= F.col("until"))
 
 
 def conversion_attribution(visits: DataFrame, goal: str = GOAL) -> DataFrame:
     """Credit each converting journey to its first source, to its last, and to all its visits in equal shares."""
-    converts, count = F.col("converts"), F.col("count")
-    touches = _touches(visits, visit.referral_label(), goal).withColumn("closes", converts.cast("int"))
+    converts, count, journey = F.col("converts"), F.col("count"), [VISITOR, "journey"]
+    touches = _counted(_until_last_conversion(_touches(visits, visit.referral_label(), goal)))
+    touches = touches.withColumn("closes", converts.cast("int"))
     numbered = with_running_sum(touches, [VISITOR], _TOUCH_ORDER, "closes", "closed_so_far")
     # Of equal converting visits, the first closes the open journey; each other one is a journey alone.
-    shares = numbered.groupBy(VISITOR, (F.col("closed_so_far") - F.col("closes")).alias("journey"), "source").agg(
-        F.sum(F.when(converts, 1).otherwise(count)).alias("visits"),
-        F.sum(F.when(converts, count - 1).otherwise(0)).alias("alone"),
-        F.sum("closes").alias("closes"),
-        F.min(F.col(START) * 2 + F.col("closes")).alias("earliest"),
+    shares = stored(
+        numbered.withColumn("journey", F.col("closed_so_far") - F.col("closes"))
+        .groupBy(*journey, "source")
+        .agg(
+            F.sum(F.when(converts, 1).otherwise(count)).alias("visits"),
+            F.sum(F.when(converts, count - 1).otherwise(0)).alias("alone"),
+            F.sum("closes").alias("closes"),
+            F.min(F.col(START) * 2 + F.col("closes")).alias("earliest"),
+        )
     )
-    journeys = with_group_totals(
-        shares,
-        [VISITOR, "journey"],
-        spread_by="source",
-        length=(F.sum, "visits"),
-        closed=(F.sum, "closes"),
-        opener=(F.min, F.struct("earliest", "source")),
+    journeys = shares.groupBy(*journey).agg(
+        F.sum("visits").alias("length"),
+        F.sum("closes").alias("closed"),
+        F.min(F.struct("earliest", "source"))["source"].alias("opener"),
+        F.count("*").alias("sources"),
     )
-    opens = (F.col("opener.source") == F.col("source")).cast("int")
+    opens = (F.col("opener") == F.col("source")).cast("int")
     return (
-        journeys.where(F.col("closed") > 0)
+        join_summaries(shares, stored(journeys.where(F.col("closed") > 0)), journey, size="sources")
         .groupBy("source")
         .agg(
             F.sum(F.col("alone") + opens).alias("first_touch"),
@@ -96,7 +112,7 @@ def source_removal_effect(visits: DataFrame, channels: int = 5, goal: str = GOAL
     sources = visits.where(visit.has_visitor_and_start() & source.isNotNull()).groupBy(source.alias("source")).count()
     main = [row.source for row in sources.orderBy(F.desc("count"), "source").limit(channels).collect()]
     channel = F.when(source.isin(main), source).otherwise(POOLED["source"])
-    moves = _channel_moves(_touches(visits, channel, goal)).collect()
+    moves = _channel_moves(_counted(_touches(visits, channel, goal))).collect()
 
     names = sorted({move.source for move in moves})
     entries, wins, onward = np.zeros(len(names)), np.zeros(len(names)), np.zeros((len(names), len(names)))

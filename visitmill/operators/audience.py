@@ -5,9 +5,8 @@ Text is compared as it is, and null is a value of its own.
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitmill.functions import visit
@@ -15,6 +14,10 @@ from visitmill.functions.clock import DAY, HOUR, local_day, local_time, month_la
 from visitmill.functions.visit import DIMENSIONS
 from visitmill.schema import START, VISITOR
 
+# The axes of the audience cube, as bits in the order of its ``grain``.
+_AXIS_BITS = {"month": 0b1000, "country": 0b0100, "category": 0b0010, "source": 0b0001}
+_ALL_AXES = sum(_AXIS_BITS.values())
+
 
 def daily_breakdown(visits: DataFrame, dimension: str) -> DataFrame:
     """``time`` (the local day), a column named ``dimension`` and the ``count`` of visits."""
@@ -60,12 +63,24 @@ def country_day_matrix(visits: DataFrame, days: Sequence[date]) -> DataFrame:
     return pivot_days(counts, "country", days)
 
 
+def _totalled_further(cells: DataFrame, free: Column) -> DataFrame:
+    """Repeat each cell for every subset of the axes in the bit set ``free``, with those axes totalled over."""
+    subset = F.col("subset")
+    subsets = cells.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(_ALL_AXES))))
+    blanked = {name: F.when(subset.bitwiseAND(bit) == 0, F.col(name)) for name, bit in _AXIS_BITS.items()}
+    totalled = F.col("totalled").bitwiseOR(subset)
+    return subsets.where(subset.bitwiseAND(free) == subset).withColumns({**blanked, "totalled": totalled})
+
+
 def audience_cube(visits: DataFrame) -> DataFrame:
     """Visits, exact visitors, bounces and mean seconds for all subsets of month, country, category and source.
 
     ``grain`` has a ``1`` for each of these that the row is split by and a ``0`` for each that it is
-    totalled over, which tells a total from a real null. Visits are summed per visitor and finest cell
-    before they are multiplied into the sixteen grains.
+    totalled over, which tells a total from a real null.
+
+    Visits are first summed per visitor and finest cell, so the busiest visitor has no more rows than the
+    result. A total can count a visitor twice only along an axis in which their own cells differ. So just
+    those axes are totalled visitor by visitor, and the others after the visitors have been summed.
     """
     axes = {
         "month": month_of(local_day(START)),
@@ -77,19 +92,31 @@ def audience_cube(visits: DataFrame) -> DataFrame:
         "visits": F.count("*"),
         "bounces": F.count_if(visit.is_bounce()),
         "engaged": F.count(visit.engaged_ms()),
-        "total_ms": visit.exact_sum(visit.engaged_ms()),
+        "total_ms": F.sum(visit.engaged_ms().cast("double")),
     }
     sums = [F.sum(name).alias(name) for name in measures]
+    of_visitor, varying = Window.partitionBy(VISITOR), F.col("varying")
+    differing = [
+        F.when(F.col(name).eqNullSafe(F.first(name).over(of_visitor)), 0).otherwise(bit)
+        for name, bit in _AXIS_BITS.items()
+    ]
     cells = (
         visits.where(visit.has_start())
         .groupBy(VISITOR, *[value.alias(name) for name, value in axes.items()])
         .agg(*[value.alias(name) for name, value in measures.items()])
+        .withColumn("differing", sum(differing))
+        .withColumns({"varying": F.bit_or("differing").over(of_visitor), "totalled": F.lit(0)})
+    )
+    summed = (
+        _totalled_further(cells, varying)
+        .groupBy(VISITOR, varying, "totalled", *axes)
+        .agg(*sums)
+        .groupBy(varying, "totalled", *axes)
+        .agg(F.count("*").alias("visitors"), *sums)
     )
-    grains = [[VISITOR, *kept] for size in range(len(axes) + 1) for kept in combinations(axes, size)]
-    by_visitor = cells.groupingSets(grains, VISITOR, *axes).agg(F.grouping_id().alias("totalled"), *sums)
-    totals = by_visitor.groupBy("totalled", *axes).agg(F.count("*").alias("visitors"), *sums)
-    return totals.select(
-        F.lpad(F.bin(len(grains) - 1 - F.col("totalled")), len(axes), "0").alias("grain"),
+    totals = _totalled_further(summed, _ALL_AXES - varying).groupBy("totalled", *axes)
+    return totals.agg(F.sum("visitors").alias("visitors"), *sums).select(
+        F.lpad(F.bin(_ALL_AXES - F.col("totalled")), len(axes), "0").alias("grain"),
         month_label("month").alias("month"),
         "country",
         "category",

@@ -23,12 +23,13 @@ def _best_merges(ties: DataFrame, total: int) -> DataFrame:
     busyness = stored(ties.groupBy("area").agg((F.sum("steps") / total).alias("share")))
     gain = 2 * (F.col("steps") / total - F.col("share") * F.col("other_share"))
     is_busier = F.struct(F.col("other_share").alias("share"), F.col("other").alias("area")) > F.struct("share", "area")
+    option = F.struct(gain.alias("gain"), F.col("other").alias("into"), is_busier.alias("is_busier"))
     wishes = stored(
         ties.where(F.col("area") != F.col("other"))
         .join(busyness, "area")
         .join(busyness.toDF("other", "other_share"), "other")
         .groupBy("area")
-        .agg(F.max(F.struct(gain.alias("gain"), F.col("other").alias("into"), is_busier.alias("is_busier"))).alias("best"))
+        .agg(F.max(option).alias("best"))
         .where(F.col("best.is_busier") & (F.col("best.gain") > 0))
         .select("area", "best.into", "best.gain")
     )

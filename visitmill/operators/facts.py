@@ -1,6 +1,6 @@
 """Flat views of the nested visits, for analysts and for tools that cannot read structs. None shuffles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmill.functions import visit
@@ -8,15 +8,18 @@ from visitmill.functions.clock import HOUR, SECOND, local_time, time_label
 from visitmill.schema import PAGE, START, VISITOR
 
 
+def _start_label(step: int) -> Column:
+    return time_label(local_time(F.when(visit.has_start(), F.col(START)), step), step)
+
+
 def visit_facts(visits: DataFrame) -> DataFrame:
     """One row per visit with local time keys, device, country, referral label, landing page and length."""
-    started = time_label(local_time(START), SECOND)
-    return visits.select(
+    return visits.withColumn("local_time", _start_label(SECOND)).select(
         VISITOR,
         START,
-        started.alias("local_time"),
-        started.substr(1, 8).alias("local_day"),
-        started.substr(1, 10).alias("local_hour"),
+        "local_time",
+        F.substring("local_time", 1, 8).alias("local_day"),
+        F.substring("local_time", 1, 10).alias("local_hour"),
         "device.browser",
         "device.deviceCategory",
         "device.isMobile",
@@ -30,12 +33,13 @@ def visit_facts(visits: DataFrame) -> DataFrame:
 
 def hit_facts(visits: DataFrame) -> DataFrame:
     """One row per hit with its visit's keys, its place in the list (from 1), its page and its instant."""
-    keyed = visits.select(VISITOR, START, time_label(local_time(START), HOUR).alias("local_hour"), "hits")
+    keyed = visits.select(VISITOR, START, _start_label(HOUR).alias("local_hour"), "hits")
+    epoch_ms = F.try_add(F.try_multiply(START, F.lit(1000)), "hit.time")
     return keyed.select(VISITOR, START, "local_hour", F.posexplode("hits").alias("index", "hit")).select(
         VISITOR,
         START,
         "local_hour",
         (F.col("index") + 1).alias("hit_no"),
         F.col("hit.page.pagePath").alias(PAGE),
-        F.timestamp_micros(F.try_multiply(F.try_add(F.col(START) * 1000, "hit.time"), F.lit(1000))).alias("hit_at"),
+        F.timestamp_micros(F.try_multiply(epoch_ms, F.lit(1000))).alias("hit_at"),
     )

@@ -1,16 +1,23 @@
 """Per-group steps that stay parallel when one group holds a large share of all rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Into how many parts a group is cut at most.
-SHARDS = 1024
+# A join cuts this many of the largest groups into parts; no other group can hold even 1% of the rows.
+HOT_GROUPS = 100
+# Into how many parts a hot group is cut at most.
+SALTS = 256
 # Over how many tasks one split of a small input is spread at most.
 TASKS_PER_SPLIT = 8
 
 
+def salt() -> Column:
+    """A number below ``SALTS`` that divides any group, even one of equal rows, by the tasks that read it."""
+    return F.spark_partition_id() % SALTS
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``rank`` from 1.
 
@@ -21,19 +28,17 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
-def with_group_totals(
-    rows: DataFrame, group: Sequence[str], spread_by: str, **totals: tuple[Callable[..., Column], Column | str]
-) -> DataFrame:
-    """Add aggregates of the whole group to each row, as in ``size=(F.sum, "visits")``.
+def join_summaries(rows: DataFrame, summaries: DataFrame, group: Sequence[str], size: str) -> DataFrame:
+    """Inner-join rows to their group's one row in the stored table ``summaries``, salting the largest groups.
 
-    Groups are cut into shards by the hash of ``spread_by``; only the shards' subtotals meet in one
-    task. So the aggregates must be ones that can be applied to their own results, like sum, min and
-    max. Groups must not be null.
+    The summaries' column ``size`` tells how many rows a group has.
     """
-    sharded = rows.withColumn("shard", F.pmod(F.xxhash64(spread_by), F.lit(SHARDS)))
-    subtotals = sharded.groupBy(*group, "shard").agg(*[fold(of).alias(name) for name, (fold, of) in totals.items()])
-    whole = {name: fold(name).over(Window.partitionBy(*group)) for name, (fold, _) in totals.items()}
-    return sharded.join(subtotals.withColumns(whole), [*group, "shard"]).drop("shard")
+    key = F.xxhash64(*group)
+    largest = summaries.orderBy(F.desc(size)).limit(HOT_GROUPS).select(key).collect()
+    is_hot = key.isin([hashed for (hashed,) in largest])
+    salted = rows.withColumn("salt", F.when(is_hot, salt()).otherwise(0))
+    copies = summaries.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
+    return salted.join(copies, [*group, "salt"]).drop("salt")
 
 
 def spread(rows: DataFrame) -> DataFrame:

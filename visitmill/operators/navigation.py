@@ -4,38 +4,40 @@ A step leads from a hit to the next one in the same visit's list, if both have a
 differ. All visits count, with or without a start.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator
+from __future__ import annotations
+
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitmill.functions import visit
-from visitmill.operators.groups import with_group_totals
+from visitmill.operators.groups import join_summaries
 from visitmill.schema import PAGE
-from visitmill.session import session_with, small_table
-from visitmill.sources.scratch import reopened, stored
-
-FRONT_PAGE = "/start"
+from visitmill.sources.scratch import stored
 
-# How many PageRank iterations, or levels of the search, run before the lineage is cut.
-ITERATIONS_PER_CUT = 8
-LEVELS_PER_CUT = 3
 
+def count_links(visits: DataFrame, *keep: str) -> DataFrame:
+    """The ``steps`` from ``source`` to ``target``, for each value of the columns in ``keep``.
 
-def hits_with_next(visits: DataFrame, *keep: str) -> DataFrame:
-    """One row per hit with a path (``source``); ``target`` is where its step leads, null if it begins none."""
+    Hits that begin no step are counted under a null target, so every page appears as a source.
+    """
     listed = visits.select(*keep, visit.page_paths().alias("paths"))
     hits = listed.select("*", F.posexplode("paths").alias("index", "source")).where(F.col("source").isNotNull())
-    return hits.select(*keep, "source", F.nullif(F.get("paths", F.col("index") + 1), F.col("source")).alias("target"))
+    target = F.nullif(F.get("paths", F.col("index") + 1), F.col("source"))
+    return hits.groupBy(*keep, "source", target.alias("target")).agg(F.count("*").alias("steps"))
 
 
-def count_links(visits: DataFrame, *keep: str) -> DataFrame:
-    """The ``steps`` from ``source`` to ``target``. Rows with a null target make every page appear as a source."""
-    return hits_with_next(visits, *keep).groupBy(*keep, "source", "target").agg(F.count("*").alias("steps"))
+def _source_totals(links: DataFrame) -> DataFrame:
+    leaving = F.sum(F.when(F.col("target").isNotNull(), F.col("steps")))
+    return links.groupBy("source").agg(leaving.alias("leaving"), F.count("target").alias("targets"))
+
+
+def page_transitions(visits: DataFrame) -> DataFrame:
+    """How often visitors step from one page to another, and the ``share`` of all steps leaving the first."""
+    links = stored(count_links(visits).where(F.col("target").isNotNull()))
+    shared = join_summaries(links, stored(_source_totals(links)), ["source"], size="targets")
+    return shared.select("source", "target", "steps", (F.col("steps") / F.col("leaving")).alias("share"))
 
 
 @dataclass(frozen=True)
@@ -50,11 +52,9 @@ class PageGraph:
     links: DataFrame
 
     @classmethod
-    def of(cls, visits: DataFrame) -> "PageGraph":
+    def of(cls, visits: DataFrame) -> PageGraph:
         named = stored(count_links(visits))
-        totals = named.groupBy(F.col("source").alias(PAGE)).agg(
-            F.sum(F.when(F.col("target").isNotNull(), F.col("steps"))).alias("leaving"), F.count("target").alias("targets")
-        )
+        totals = _source_totals(named).withColumnRenamed("source", PAGE)
         pages = stored(totals.orderBy(PAGE).withColumn("id", F.monotonically_increasing_id()))
         links = (
             named.join(pages.select(F.col(PAGE).alias("target"), F.col("id").alias("target_id")), "target")
@@ -62,102 +62,3 @@ class PageGraph:
             .select(F.col("id").alias("source"), F.col("target_id").alias("target"), "steps", "leaving", "targets")
         )
         return cls(pages, stored(links))
-
-
-def page_transitions(visits: DataFrame) -> DataFrame:
-    """How often visitors step from one page to another, and the ``share`` of all steps leaving the first."""
-    links = count_links(visits).where(F.col("target").isNotNull())
-    shared = with_group_totals(links, ["source"], spread_by="target", leaving=(F.sum, "steps"))
-    return shared.select("source", "target", "steps", (F.col("steps") / F.col("leaving")).alias("share"))
-
-
-def page_importance(
-    visits: DataFrame, damping: float = 0.85, max_error: float = 0.01, links_per_task: int = 1_000_000
-) -> DataFrame:
-    """PageRank over the observed steps: the share of time (``score``) a random walker spends on each page.
-
-    A page's weight is 1 plus ``damping`` of the weight that flows in along steps. Jumps, also those from
-    pages without steps, reach all pages alike, so scaling the weights to a sum of 1 accounts for them.
-    The iteration goes on until ``max_error``, a relative error, holds for every single page. A page
-    with more than ``links_per_task`` targets has its links spread over several tasks.
-    """
-    graph = PageGraph.of(visits)
-    link_count, most_targets = graph.pages.agg(F.zeroifnull(F.sum("targets")), F.zeroifnull(F.max("targets"))).first()
-    has_hubs, shards = most_targets > links_per_task, F.floor(F.col("targets") / links_per_task) + 1
-    # Every iteration has the same known size, so planning it anew after each stage would only cost time.
-    tasks = max(link_count // links_per_task, min(visits.sparkSession.sparkContext.defaultParallelism, link_count // 20_000)) + 1
-    session = session_with(visits.sparkSession, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": tasks})
-
-    pages = reopened(graph.pages, session).withColumnRenamed("id", "source").where(F.col("source").isNotNull())
-    own = pages.select("source", F.lit(1.0).alias("weight"), F.lit(0.0).alias("change"))
-    replicas = pages.select("source", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"))
-    flows = (
-        reopened(graph.links, session)
-        .where(F.col("target").isNotNull())
-        .withColumns({"shard": F.pmod(F.xxhash64("target"), shards), "part": damping * F.col("steps") / F.col("leaving")})
-    )
-
-    def iterate(weights: DataFrame) -> DataFrame:
-        """The last change flows like the weight itself, so the next change needs no second join."""
-        senders = weights.join(replicas, "source") if has_hubs else weights
-        sent = flows.join(senders.hint("shuffle_hash"), ["source", "shard"] if has_hubs else "source")
-        received = sent.selectExpr("target", "weight * part", "change * part")
-        return own.union(received).groupBy("source").sum("weight", "change").toDF(*own.columns)
-
-    even = 1 / (1 - damping)
-    weights = iterate(own.withColumn("weight", F.lit(even))).withColumn("change", F.col("weight") - even)
-    while True:
-        for _ in range(ITERATIONS_PER_CUT):
-            weights = iterate(weights)
-        weights = stored(weights)
-        change, total = weights.agg(F.max(F.abs("change") / F.col("weight")), F.sum("weight")).first()
-        # A relative change can recur only until the damping has shrunk the total to one page's weight, then it fades.
-        if total is None or change * (math.log(total, 1 / damping) + even) <= max_error:
-            return pages.join(weights, "source").select(PAGE, (F.col("weight") / F.lit(total)).alias("score"))
-
-
-def click_depth(visits: DataFrame, origin: str = FRONT_PAGE, tail_links: int = 20_000) -> DataFrame:
-    """The fewest steps (``depth``) from ``origin`` to every page, and the smallest page it is reached ``via``.
-
-    Both are null for pages that no chain of steps reaches. This is a breadth-first search, one join per
-    level and without a depth limit. Links into reached pages are dropped as it goes. What remains in
-    the end is typically a few long chains, such as the chapters of a guide; once that is no more than
-    ``tail_links`` links, they are followed directly rather than with one Spark job per page.
-    """
-    links = stored(count_links(visits).select(F.col("source").alias("via"), F.col("target").alias(PAGE)))
-    pages = links.select(F.col("via").alias(PAGE)).distinct()
-    frontier = pages.where(F.col(PAGE) == origin).select(PAGE, F.lit(0).alias("depth"), F.lit(None).cast("string").alias("via"))
-    open_links, levels = links.where(F.col(PAGE) != origin), [frontier]
-    while True:
-        recent = []
-        for _ in range(LEVELS_PER_CUT):
-            leaving = open_links.join(frontier.select(F.col(PAGE).alias("via")), "via", "semi")
-            found = leaving.groupBy(PAGE).agg(F.lit(len(levels) + len(recent)).alias("depth"), F.min("via").alias("via"))
-            frontier = stored(found.join(reduce(DataFrame.union, recent), PAGE, "anti") if recent else found)
-            recent.append(frontier)
-        levels += recent
-        if frontier.isEmpty():
-            break
-        open_links = stored(open_links.join(reduce(DataFrame.union, recent), PAGE, "anti"))
-        if open_links.count() <= tail_links:
-            starts = frontier.select(F.col(PAGE).alias("via"), F.lit(True).alias("from_frontier"))
-            tail = open_links.join(starts, "via", "left").select("via", PAGE, "from_frontier").collect()
-            rest = list(_follow_tail(tail, len(levels)))
-            levels.append(small_table(visits.sparkSession, rest, "pagePath string, depth int, via string"))
-            break
-    return pages.join(reduce(DataFrame.union, levels), PAGE, "left")
-
-
-def _follow_tail(links: list[tuple[str, str, bool | None]], depth: int) -> Iterator[tuple[str, int, str]]:
-    targets = defaultdict(list)
-    for source, target, _ in links:
-        targets[source].append(target)
-    frontier, reached = {source for source, _, from_frontier in links if from_frontier}, set()
-    while frontier:
-        sources, frontier = sorted(frontier), set()
-        for source in sources:
-            for target in set(targets[source]) - reached:
-                reached.add(target)
-                frontier.add(target)
-                yield target, depth, source
-        depth += 1

@@ -28,12 +28,12 @@ def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     return checkpointed(ordered.withColumns({SLICE: F.spark_partition_id(), ROW_ID: F.monotonically_increasing_id()}))
 
 
-def with_positions(slices: DataFrame, group: str) -> DataFrame:
-    """Add ``position``, from 1 within ``group``, to :func:`sorted_slices` whose order begins with that column."""
-    sizes = slices.groupBy(group, SLICE).agg(F.count("*").alias("size"), F.max(ROW_ID).alias("last_id"))
-    last_position = F.sum("size").over(Window.partitionBy(group).orderBy(SLICE))
-    shifts = stored(sizes.select(group, SLICE, (last_position - F.col("last_id")).alias("shift")))
-    numbered = slices.join(shifts, [group, SLICE]).withColumn("position", F.col(ROW_ID) + F.col("shift"))
+def with_positions(slices: DataFrame, *group: str) -> DataFrame:
+    """Add ``position``, from 1 within ``group``, to :func:`sorted_slices` whose order begins with those columns."""
+    sizes = slices.groupBy(*group, SLICE).agg(F.count("*").alias("size"), F.max(ROW_ID).alias("last_id"))
+    last_position = F.sum("size").over(Window.partitionBy(*group).orderBy(SLICE))
+    shifts = stored(sizes.select(*group, SLICE, (last_position - F.col("last_id")).alias("shift")))
+    numbered = slices.join(shifts, [*group, SLICE]).withColumn("position", F.col(ROW_ID) + F.col("shift"))
     return numbered.drop(SLICE, ROW_ID, "shift")
 
 

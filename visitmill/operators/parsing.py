@@ -9,7 +9,7 @@ from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, VariantType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType, VariantType
 
 from visitmill.functions.clock import DAY, parse_time_label
 from visitmill.functions.json_text import as_id, is_id, is_text, json_object, may_hold_non_string, text_at, utf8_text
@@ -18,6 +18,11 @@ from visitmill.schema import PAGE, START, VISIT, VISITOR, struct_of, visit_schem
 # A larger start is not in seconds.
 LATEST_START = 9_999_999_999
 
+_KEYS = struct_of(fullVisitorId=VariantType(), visitStartTime=LongType())
+_SOURCE = VISIT["trafficSource"].dataType
+_PAGES = ArrayType(struct_of(page=struct_of(pagePath=StringType())))
+_KEYS_AND_PAGES = StructType([*_KEYS, *struct_of(trafficSource=_SOURCE, hits=_PAGES)])
+
 _TEXT_FIELDS = (
     "device.browser",
     "device.deviceCategory",
@@ -40,10 +45,14 @@ def _plausible_start() -> Column:
     return F.coalesce(F.col("record")[START].between(0, LATEST_START), F.lit(False))
 
 
+def _paths_of(record: Column) -> Column:
+    return F.coalesce(record["hits"]["page"][PAGE], F.array())
+
+
 def _texts_of(record: Column) -> Column:
     """All text fields of a visit but its id, as one array."""
     fields = [reduce(getitem, field.split("."), record) for field in _TEXT_FIELDS]
-    return F.concat(F.array(*fields), F.coalesce(record["hits"]["page"][PAGE], F.array()))
+    return F.concat(F.array(*fields), _paths_of(record))
 
 
 def _has_proper_texts() -> Column:
@@ -73,8 +82,7 @@ def parse_visit_keys(rows: DataFrame, column: str) -> DataFrame:
 
     Only the start is checked. It is also given for an object whose integer start is out of range.
     """
-    schema = struct_of(fullVisitorId=VariantType(), visitStartTime=LongType())
-    return rows.select("*", json_object(utf8_text(F.col(column)), schema)).select(*rows.columns, *_keys())
+    return rows.select("*", json_object(utf8_text(F.col(column)), _KEYS)).select(*rows.columns, *_keys())
 
 
 def parse_visit_pages(rows: DataFrame, column: str) -> DataFrame:
@@ -82,16 +90,22 @@ def parse_visit_pages(rows: DataFrame, column: str) -> DataFrame:
 
     Any part of those two that has the wrong type is null; the rest of the visit is still used.
     """
-    loose = VariantType()
-    schema = struct_of(fullVisitorId=loose, visitStartTime=LongType(), trafficSource=loose, hits=loose)
-    source = [text_at(F.col("record.trafficSource"), name).alias(name) for name in ("source", "referralPath")]
+    text, record = utf8_text(F.col(column)), F.col("record")
+    texts = F.concat(F.array(*[record["trafficSource"][name] for name in _SOURCE.names]), _paths_of(record))
+    doubtful = ~F.col("fits") | may_hold_non_string(texts)
+
+    def as_variant(name: str) -> Column:
+        return F.from_json(text, struct_of(**{name: VariantType()}))[name]
 
     def with_page_only(hit: Column) -> Column:
         return F.struct(F.struct(text_at(hit, "page.pagePath").alias(PAGE)).alias("page"))
 
-    hits = F.transform(F.try_variant_get("record.hits", "$", "array<variant>"), with_page_only)
-    parsed = rows.select("*", json_object(utf8_text(F.col(column)), schema))
-    return parsed.select(*rows.columns, *_keys(), F.struct(*source).alias("trafficSource"), hits.alias("hits"))
+    salvaged = {
+        "trafficSource": F.struct(*[text_at(as_variant("trafficSource"), name).alias(name) for name in _SOURCE.names]),
+        "hits": F.transform(F.try_variant_get(as_variant("hits"), "$", "array<variant>"), with_page_only),
+    }
+    parts = [F.when(doubtful, part).otherwise(record[name]).alias(name) for name, part in salvaged.items()]
+    return rows.select("*", json_object(text, _KEYS_AND_PAGES)).select(*rows.columns, *_keys(), *parts)
 
 
 def _keys() -> list[Column]:

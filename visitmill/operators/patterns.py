@@ -3,7 +3,8 @@
 All visits count, with or without a start, and so do all hits of a visit.
 """
 
-from pyspark.ml.fpm import PrefixSpan
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,8 @@ def _frequent_pairs(baskets: DataFrame, needed: int) -> DataFrame:
 
     firsts = baskets.where(size <= longest).select("count", "ids", F.posexplode("ids").alias("index", "a"))
     pairs = firsts.select("a", F.explode(F.slice("ids", F.col("index") + 2, size)).alias("b"), "count")
-    proposed = stored(pairs.groupBy("a", "b").agg(F.sum("count").alias("count")).where(F.col("count") >= needed - spared))
+    counted = pairs.groupBy("a", "b").agg(F.sum("count").alias("count"))
+    proposed = stored(counted.where(F.col("count") >= needed - spared))
     in_long_baskets = (
         baskets.where(size > longest)
         .withColumn("a", F.explode("ids"))
@@ -57,7 +59,8 @@ def pages_viewed_together(visits: DataFrame, min_visits: int = 2, one_visit_in:
     members = page_sets.select("basket", "count", F.explode("pages").alias(PAGE))
     frequent = members.groupBy(PAGE).agg(F.sum("count").alias("visits")).where(F.col("visits") >= needed)
     frequent = stored(frequent.orderBy(PAGE).withColumn("id", F.monotonically_increasing_id()))
-    baskets = members.join(frequent, PAGE).groupBy("basket", "count").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    by_basket = members.join(frequent, PAGE).groupBy("basket", "count")
+    baskets = by_basket.agg(F.sort_array(F.collect_list("id")).alias("ids"))
     pairs = _frequent_pairs(stored(baskets.where(F.size("ids") > 1).drop("basket")), needed)
     for side in "ab":
         pairs = pairs.join(frequent.toDF(f"page_{side}", f"visits_{side}", side), side)
@@ -65,21 +68,36 @@ def pages_viewed_together(visits: DataFrame, min_visits: int = 2, one_visit_in:
     return pairs.select("page_a", "page_b", "together", "visits_a", "visits_b", lift.alias("lift"))
 
 
+def _extended(routes: DataFrame) -> DataFrame:
+    """Each ``route`` with one more page of its visit's ``rest``, and what follows that page's first occurrence."""
+    page = F.col(PAGE)
+    rest = F.slice("rest", F.array_position("rest", page) + 1, F.size("rest"))
+    onward = routes.withColumn(PAGE, F.explode(F.array_distinct("rest")))
+    return onward.select(F.array_append("route", page).alias("route"), rest.alias("rest"), "count")
+
+
 def frequent_page_sequences(
     visits: DataFrame, min_visits: int = 10, one_visit_in: int = 100, longest: int = 4
 ) -> DataFrame:
     """Routes of 2 to ``longest`` pages that at least ``min_visits`` visits, and one in ``one_visit_in``, contain.
 
-    A visit contains a route if it hits its pages in that order, with any hits between. PrefixSpan grows
-    only frequent routes, and works on a common prefix in parallel until its share fits one task.
+    A visit contains a route if it hits its pages in that order, with any hits between. Visits are cut down
+    to the pages that are frequent alone, of which there are at most ``one_visit_in`` times the mean pages
+    per visit, and equal ones are counted once. Then, as in PrefixSpan, only frequent routes grow by another
+    page. The visits of a route are never gathered: each task counts its own and only counts are shuffled.
     """
-    paths = visits.select(F.array_compact(visit.page_paths()).alias("paths"))
-    is_route = F.array_size("paths") > 1
-    total, routes = paths.agg(F.count("*"), F.count_if(is_route)).first()
-    needed = _needed(total, min_visits, one_visit_in)
-    sequences = spread(paths.where(is_route)).select(F.transform("paths", lambda path: F.array(path)).alias("sequence"))
-    # The share is multiplied by the number of sequences and rounded up again.
-    miner = PrefixSpan(minSupport=(needed - 0.5) / max(routes, needed), maxPatternLength=longest)
-    found = miner.findFrequentSequentialPatterns(sequences).where((F.size("sequence") > 1) & (F.col("freq") >= needed))
-    pages = [F.get(F.flatten("sequence"), index).alias(f"page_{index + 1}") for index in range(longest)]
-    return found.select(*pages, F.col("freq").alias("visits"))
+    needed = _needed(visits.count(), min_visits, one_visit_in)
+    pages = visits.select(F.explode(visit.distinct_pages()).alias(PAGE)).groupBy(PAGE).count()
+    common = [page for page, _ in pages.where(F.col("count") >= needed).collect()]
+    kept = F.filter(visit.page_paths(), lambda path: path.isin(common))
+    sequences = stored(visits.groupBy(kept.alias("rest")).count())
+
+    routes = _extended(spread(sequences).withColumn("route", F.array().cast("array<string>")))
+    found = []
+    for _ in range(2, longest + 1):
+        routes = _extended(routes)
+        totals = routes.groupBy("route").agg(F.sum("count").alias("visits"))
+        found.append(stored(totals.where(F.col("visits") >= needed)))
+        routes = routes.join(found[-1], "route", "semi")
+    columns = [F.get("route", index).alias(f"page_{index + 1}") for index in range(longest)]
+    return reduce(DataFrame.union, found).select(*columns, "visits")

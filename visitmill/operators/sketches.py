@@ -1,10 +1,15 @@
-"""Estimates from mergeable summaries of fixed size: only the summaries are shuffled, never the ids."""
+"""Estimates from mergeable summaries of fixed size: only the summaries are shuffled, never the ids.
+
+Every scan task makes its own summaries. They are merged in two levels, first by ``salt``, so that no
+task has to merge those of all the others.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmill.functions import visit
 from visitmill.functions.clock import DAY, local_day, monday_of, month_label, month_of, time_label
+from visitmill.operators.groups import salt
 from visitmill.schema import PAGE, START, VISITOR
 
 # 2^16 registers (32 KB) and 2^16 hashes (512 KB) both give a standard error of 0.4%.
@@ -23,8 +28,14 @@ def _visitor_hash() -> Column:
 
 def daily_visitor_sketches(visits: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` of the visitors of each local ``day``."""
-    by_day = visits.where(visit.has_visitor_and_start()).groupBy(local_day(START).alias("day"))
-    return by_day.agg(F.hll_sketch_agg(_visitor_hash(), HLL_PRECISION).alias("sketch"))
+    known = visits.where(visit.has_visitor_and_start()).select(VISITOR, local_day(START).alias("day"))
+    return (
+        known.withColumn("salt", salt())
+        .groupBy("day", "salt")
+        .agg(F.hll_sketch_agg(_visitor_hash(), HLL_PRECISION).alias("sketch"))
+        .groupBy("day")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+    )
 
 
 def visitor_rollups(sketches: DataFrame) -> DataFrame:
@@ -56,10 +67,16 @@ def heavy_pages(visits: DataFrame, min_share: float = 0.0015) -> DataFrame:
     hits = dated.select("month", F.explode(visit.page_paths()).alias(PAGE)).where(F.col(PAGE).isNotNull())
     # More pages than this cannot all reach the share.
     most_pages = int(2 / min_share)
-    leaders = F.call_function("approx_top_k", F.col(PAGE), F.lit(most_pages), F.lit(max(PAGE_COUNTERS, most_pages)))
+    counters = F.lit(max(PAGE_COUNTERS, most_pages))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(PAGE), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(most_pages))
     return (
-        hits.groupBy("month")
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_hits"))
+        hits.withColumn("salt", salt())
+        .groupBy("month", "salt")
+        .agg(sketch.alias("sketch"), F.count("*").alias("hits"))
+        .groupBy("month")
+        .agg(leaders.alias("leaders"), F.sum("hits").alias("total_hits"))
         .select(month_label("month").alias("month"), F.inline("leaders").alias(PAGE, "hits"), "total_hits")
         .where(F.col("hits") >= min_share * F.col("total_hits"))
     )
@@ -71,8 +88,11 @@ def source_overlap(visits: DataFrame, sources: int = 10) -> DataFrame:
     biggest = known.groupBy("source").count().orderBy(F.desc("count"), "source").limit(sources)
     sketches = (
         known.join(F.broadcast(biggest), "source", "semi")
-        .groupBy("source")
+        .withColumn("salt", salt())
+        .groupBy("source", "salt")
         .agg(F.theta_sketch_agg(_visitor_hash(), THETA_PRECISION).alias("sketch"))
+        .groupBy("source")
+        .agg(F.theta_union_agg("sketch", THETA_PRECISION).alias("sketch"))
     )
     pairs = (
         sketches.agg(F.sort_array(F.collect_list(F.struct("source", "sketch"))).alias("all"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from visitmill.functions import visit
 from visitmill.functions.clock import DAY, HOUR, MINUTE, floor_to, local_day, local_time, time_label
 from visitmill.schema import START, VISITOR
+from visitmill.sources.scratch import stored
 
 # An hour is compared with the same hour this many days earlier.
 BASELINE_LAGS = (7, 14, 21, 28)
@@ -47,7 +48,7 @@ def hour_of_day_profile(visits: DataFrame) -> DataFrame:
 
 def mean_duration(visits: DataFrame, step: int) -> DataFrame:
     """Mean seconds per visit without bounces; ``time`` is the clock time at which the period begins."""
-    lengths = visits.where(visit.has_start()).select(local_time(START, step).alias("time"), visit.engaged_ms().alias("ms"))
+    lengths = visits.where(visit.has_start()).withColumns({"time": local_time(START, step), "ms": visit.engaged_ms()})
     duration = visit.mean_seconds(visit.exact_sum("ms"), F.count("*"))
     return lengths.where(F.col("ms").isNotNull()).groupBy("time").agg(duration.alias("duration"))
 
@@ -131,7 +132,7 @@ def traffic_anomalies(visits: DataFrame) -> DataFrame:
     Hours without visits count as 0, so outages show as drops. The first four weeks have no baseline.
     """
     hourly = visits.where(visit.has_start()).groupBy(local_time(START, HOUR).alias("time")).count()
-    hourly = hourly.select(F.to_date("time").alias("day"), F.hour("time").alias("hour"), "count")
+    hourly = stored(hourly.select(F.to_date("time").alias("day"), F.hour("time").alias("hour"), "count"))
     lag = F.col("lag")
     compared = (
         hourly.withColumn("lag", F.explode(F.lit([0, *BASELINE_LAGS])))

@@ -14,6 +14,7 @@ from visitmill.functions import visit
 from visitmill.functions.clock import MINUTE, floor_to, local_day, monday_of
 from visitmill.operators.traffic import calendar_of
 from visitmill.schema import START, VISITOR
+from visitmill.sources.scratch import stored
 
 SESSION_GAP = 30 * MINUTE
 BURST_SPAN = 10 * MINUTE
@@ -65,13 +66,14 @@ def rolling_active_visitors(visits: DataFrame, spans: Sequence[int] = (1, 7, 28)
     """
     active = visits.where(visit.has_visitor_and_start()).select(VISITOR, local_day(START).alias("day")).distinct()
     until_next = F.datediff(F.lead("day").over(Window.partitionBy(VISITOR).orderBy("day")), "day")
-    stretches = active.select("day", F.least(until_next, F.lit(max(spans))).alias("length")).groupBy("day", "length").count()
+    lengths = active.select("day", F.least(until_next, F.lit(max(spans))).alias("length"))
+    stretches = stored(lengths.groupBy("day", "length").count())
     counts = (
         stretches.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
         .groupBy(F.date_add("day", "age").alias("day"))
         .agg(*[F.sum(F.when(F.col("age") < span, F.col("count"))).alias(f"active_{span}") for span in spans])
     )
-    return calendar_of(active).join(counts, "day", "left").fillna(0)
+    return calendar_of(stretches).join(counts, "day", "left").fillna(0)
 
 
 def merge_spans(spans: DataFrame, measures: Sequence[str], gap: int = SESSION_GAP) -> DataFrame:
@@ -80,7 +82,8 @@ def merge_spans(spans: DataFrame, measures: Sequence[str], gap: int = SESSION_GA
     ``measures`` are summed. Spans that begin in the same ``gap``-long slot always belong together, so
     a plain aggregation merges those, and the window sees at most one row per slot.
     """
-    merged = [F.min("first").alias("first"), F.max("last").alias("last"), *[F.sum(name).alias(name) for name in measures]]
+    sums = [F.sum(name).alias(name) for name in measures]
+    merged = [F.min("first").alias("first"), F.max("last").alias("last"), *sums]
     slots = spans.groupBy(VISITOR, floor_to("first", gap)).agg(*merged)
     in_order = Window.partitionBy(VISITOR).orderBy("first")
     latest_end = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -102,7 +105,8 @@ def stitch_visits(visits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         F.lit(1).alias("visits"),
         visit.hit_count().alias("hits"),
     )
-    return merge_spans(spans, ["visits", "hits"], gap).withColumnsRenamed({"first": "session_start", "last": "session_end"})
+    sessions = merge_spans(spans, ["visits", "hits"], gap)
+    return sessions.withColumnsRenamed({"first": "session_start", "last": "session_end"})
 
 
 def heavy_visitors(visits: DataFrame, min_visits: int = 5) -> DataFrame:
@@ -123,5 +127,5 @@ def heavy_visitors(visits: DataFrame, min_visits: int = 5) -> DataFrame:
         .where(F.col("visits") >= min_visits)
     )
     one_row_per_day = F.broadcast(dated.groupBy("day").count())
-    share = F.col("visits") / F.col("count")
-    return heavy.join(one_row_per_day, "day").select("day", VISITOR, "visits", share.alias("share"), "bounces", "peak_10min")
+    share = (F.col("visits") / F.col("count")).alias("share")
+    return heavy.join(one_row_per_day, "day").select("day", VISITOR, "visits", share, "bounces", "peak_10min")

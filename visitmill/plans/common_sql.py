@@ -24,7 +24,8 @@ DELIVERED = "ends_with(file_name, '.json')"
 
 
 def named_within(start: str = "20160801", stop: str = "20160807") -> str:
-    return f"(file_name BETWEEN 'ga_sessions_{start}.json' AND 'ga_sessions_{stop}.json' AND contains(file_name, 'json'))"
+    in_range = f"file_name BETWEEN 'ga_sessions_{start}.json' AND 'ga_sessions_{stop}.json'"
+    return f"({in_range} AND contains(file_name, 'json'))"
 
 
 def _typed(document: str, path: str, *types: str) -> str:

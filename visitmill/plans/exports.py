@@ -43,7 +43,9 @@ def _stacked(edition: Edition, written: Sequence[Report], schema: str) -> DataFr
 def run_reports(spark: SparkSession, data_dir: str, dates: DateRange = REPORT_DATES) -> DataFrame:
     """Write all nine reports for a date range of export files, and list them with their number of rows."""
     edition = _run(spark, data_dir, dates, daily=True, monthly=True)
-    written = [(report.name, edition.folder_name(report), edition.read(report)) for report in reports.DAILY + reports.MONTHLY]
+    written = [
+        (report.name, edition.folder_name(report), edition.read(report)) for report in reports.DAILY + reports.MONTHLY
+    ]
     written.append((FLOW_REPORT, document_name(dates.stop), read_documents(edition.out, dates.stop)))
     listed = [
         rows.agg(F.lit(name).alias("report"), F.lit(f"{_OUT}/{path}").alias("path"), F.count("*").alias("row_count"))

@@ -29,7 +29,9 @@ _CSV_REPORTS = {
 RUN_REPORTS = f"""
 WITH {_SELECTED}
 SELECT 'referral_path' AS report, 'out/referral_path20160807.json' AS path, 1::BIGINT AS row_count
-""" + "\n".join(f"UNION ALL SELECT '{name}', 'out/{name}20160807', count(*) FROM ({sql})" for name, sql in _CSV_REPORTS.items())
+""" + "\n".join(
+    f"UNION ALL SELECT '{name}', 'out/{name}20160807', count(*) FROM ({sql})" for name, sql in _CSV_REPORTS.items()
+)
 
 DAILY_REPORTS = f"""
 WITH {_SELECTED}, {referral_flow('visits')}
@@ -77,12 +79,14 @@ FROM winners ANTI JOIN all_visits USING (fullVisitorId, visitStartTime)"""
 REFRESH_PAGE_REPORT = f"""
 WITH {VISITS}, {exported(DELIVERED, 'delivered')}
 SELECT strftime(day, '%Y%m%d') AS date, pagePath, count(*) AS count, count(*) FILTER (is_new) AS added
-FROM (SELECT day, unnest(paths) AS pagePath, false AS is_new FROM visits UNION ALL SELECT day, unnest(paths), true FROM delivered)
+FROM (SELECT day, unnest(paths) AS pagePath, false AS is_new FROM visits
+      UNION ALL SELECT day, unnest(paths), true FROM delivered)
 GROUP BY ALL"""
 
 SORT_SESSION_FILES = f"""
 WITH {LINES}
-SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY visitStartTime, line) AS position, visitStartTime, line
+SELECT file_name,
+       row_number() OVER (PARTITION BY file_name ORDER BY visitStartTime, line) AS position, visitStartTime, line
 FROM (SELECT file_name, visitStartTime, trim(line, ' ' || chr(9) || chr(10) || chr(13)) AS line FROM lines)
 WHERE visitStartTime IS NOT NULL"""
 
@@ -97,7 +101,8 @@ SELECT file_name, {named_within()} AS selected, count(*) AS line_count, count(*)
        count(*) FILTER (NOT is_blank AND NOT is_visit) AS invalid, count(*) FILTER (is_visit) AS visits,
        count(*) FILTER (is_visit) - count(DISTINCT line) FILTER (is_visit) AS repeated,
        count(*) FILTER (is_visit AND coalesce(json_array_length(doc, '$.hits'), 0) = 0) AS without_hits,
-       count(*) FILTER (CASE WHEN is_visit THEN NOT contains(file_name, strftime({LOCAL_START}, '%Y%m%d')) END) AS other_day
+       count(*) FILTER (CASE WHEN is_visit THEN NOT contains(file_name, strftime({LOCAL_START}, '%Y%m%d')) END)
+           AS other_day
 FROM checked GROUP BY file_name"""
 
 _PAGE_RECORDS = r"""
@@ -113,11 +118,13 @@ records AS (
 
 TOP_PAGES_FROM_REPORTS = f"""
 WITH {_PAGE_RECORDS}
-SELECT date, pagePath, count, row_number() OVER (PARTITION BY date ORDER BY count DESC, pagePath NULLS FIRST)::INT AS rank
+SELECT date, pagePath, count,
+       row_number() OVER (PARTITION BY date ORDER BY count DESC, pagePath NULLS FIRST)::INT AS rank
 FROM records WHERE starts_with(folder, 'out/popular_page') QUALIFY rank <= 10"""
 
 REPORT_DIFF = f"""
 WITH {_PAGE_RECORDS}
 SELECT regexp_replace(folder, '^(out|prev)/', '') AS report, date, pagePath, count,
-       count(*) FILTER (starts_with(folder, 'out/')) AS out_rows, count(*) FILTER (starts_with(folder, 'prev/')) AS prev_rows
+       count(*) FILTER (starts_with(folder, 'out/')) AS out_rows,
+       count(*) FILTER (starts_with(folder, 'prev/')) AS prev_rows
 FROM records GROUP BY 1, 2, 3, 4 HAVING out_rows <> prev_rows"""

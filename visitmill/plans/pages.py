@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitmill.operators import communities, navigation, pages, patterns
+from visitmill.operators import communities, depth, importance, navigation, pages, patterns
 from visitmill.sources.dataset import read_visits
 
 
@@ -38,12 +38,12 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PageRank of every page over the observed steps."""
-    return navigation.page_importance(read_visits(spark, data_dir))
+    return importance.page_importance(read_visits(spark, data_dir))
 
 
 def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest observed clicks from the front page to every page."""
-    return navigation.click_depth(read_visits(spark, data_dir))
+    return depth.click_depth(read_visits(spark, data_dir))
 
 
 def page_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ FROM hits WHERE day IS NOT NULL GROUP BY day, pagePath QUALIFY rank <= 10"""
 WEEKLY_PAGE_MOVERS = f"""
 WITH {_HITS},
 weeks AS (SELECT DISTINCT date_trunc('week', day)::DATE AS week FROM visits),
-counts AS (SELECT date_trunc('week', day)::DATE AS week, pagePath, count(*) AS n FROM hits WHERE pagePath IS NOT NULL GROUP BY ALL),
+counts AS (SELECT date_trunc('week', day)::DATE AS week, pagePath, count(*) AS n
+           FROM hits WHERE pagePath IS NOT NULL GROUP BY ALL),
 moves AS (
     SELECT week, pagePath, coalesce(n, 0) AS hits, coalesce(before, 0) AS previous_hits
     FROM counts FULL JOIN (SELECT week + 7 AS week, pagePath, n AS before FROM counts) USING (week, pagePath))
@@ -79,7 +80,8 @@ seen AS (SELECT *, count(*) OVER (PARTITION BY pagePath) AS n FROM (SELECT DISTI
 SELECT a.pagePath AS page_a, b.pagePath AS page_b, count(*) AS together, a.n AS visits_a, b.n AS visits_b,
        count(*) * (SELECT count(*) FROM web_visits) / (a.n * b.n) AS lift
 FROM seen a JOIN seen b ON a.id = b.id AND a.pagePath < b.pagePath
-GROUP BY a.pagePath, b.pagePath, a.n, b.n HAVING count(*) >= 2 AND count(*) * 2000 >= (SELECT count(*) FROM web_visits)"""
+GROUP BY a.pagePath, b.pagePath, a.n, b.n
+HAVING count(*) >= 2 AND count(*) * 2000 >= (SELECT count(*) FROM web_visits)"""
 
 
 def _frequent_routes(length: int) -> str:

@@ -5,14 +5,16 @@ from visitmill.plans.common_sql import VISITS, distinct_with_null, referral_flow
 STOP_DAY = "day = DATE '2016-08-07'"
 
 # The reports over any table named ``visits``.
-HOURLY_VISITS = f"SELECT strftime(started, '%Y%m%d%H') AS time, count(*) AS visits FROM visits WHERE {STOP_DAY} GROUP BY 1"
+HOURLY_VISITS = f"""
+SELECT strftime(started, '%Y%m%d%H') AS time, count(*) AS visits FROM visits WHERE {STOP_DAY} GROUP BY 1"""
 HOURLY_VISITORS = f"""
 SELECT strftime(started, '%Y%m%d%H') AS time, {distinct_with_null('fullVisitorId')} AS visitors
 FROM visits WHERE {STOP_DAY} GROUP BY 1"""
 HOUR_PROFILE = "SELECT strftime(started, '%H') AS time, count(*) AS visits FROM visits GROUP BY 1"
-SYSTEMS = "SELECT strftime(day, '%Y%m%d') AS time, device.operatingSystem AS os, count(*) AS count FROM visits GROUP BY 1, 2"
-BROWSERS = "SELECT strftime(day, '%Y%m%d') AS time, device.browser AS browser, count(*) AS count FROM visits GROUP BY 1, 2"
-COUNTRIES = "SELECT strftime(day, '%Y%m%d') AS time, geoNetwork.country AS country, count(*) AS count FROM visits GROUP BY 1, 2"
+_BREAKDOWN = "SELECT strftime(day, '%Y%m%d') AS time, {}, count(*) AS count FROM visits GROUP BY 1, 2"
+SYSTEMS = _BREAKDOWN.format("device.operatingSystem AS os")
+BROWSERS = _BREAKDOWN.format("device.browser AS browser")
+COUNTRIES = _BREAKDOWN.format("geoNetwork.country AS country")
 DURATION = """
 SELECT strftime(day, '%Y%m%d') AS time, sum(last_ms)::DOUBLE / 1000 / count(*) AS duration
 FROM visits WHERE last_ms <> 0 GROUP BY 1"""

@@ -15,7 +15,7 @@ from visitmill.sources.dataset import export_archive, read_table, read_visits
 from visitmill.sources.exports import is_delivered, named_within, read_exports
 from visitmill.sources.line_files import stream_lines, write_lines
 from visitmill.sources.paths import SharedPath
-from visitmill.sources.scratch import fresh_folder, stored
+from visitmill.sources.scratch import fresh_folder, is_single_process, stored
 from visitmill.sources.serving import ParquetServingTable, SqlServingTable, embedded_database
 from visitmill.sources.topics import FolderTopic
 from visitmill.streaming import feed, minute_counts, report_views, visitor_views
@@ -27,6 +27,12 @@ def _serving_copy(data_dir: str, home: SharedPath) -> ParquetServingTable:
     return ParquetServingTable(home / "served_minutes", read_table(home.spark, data_dir, "served_minutes"))
 
 
+def _database_copy(spark: SparkSession, data_dir: str) -> SqlServingTable:
+    table = SqlServingTable(spark, embedded_database(spark), "visits_per_minute")
+    table.create(read_table(spark, data_dir, "served_minutes"))
+    return table
+
+
 def _export_stream(data_dir: str, selection: Column, home: SharedPath) -> DataFrame:
     """Unpack the selected files of the archive into a folder and watch it, a share of the files per batch."""
     lines, folder = read_exports(home.spark, export_archive(data_dir), selection, numbered=True), home / "exports"
@@ -83,16 +89,16 @@ def live_counts_end_to_end(spark: SparkSession, data_dir: str, dates: DateRange
 def broker_to_database_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rehearsal of the deployed live path: visit topic, count topic, and upserts over JDBC into an SQL table.
 
-    Folders stand in for the broker and an embedded database for the SQL server, so this needs a local
-    session. The ``live`` command runs the same jobs against real ones.
+    Folders stand in for the broker and an embedded database for the SQL server. The executors of a cluster
+    cannot reach that database, so there the Parquet serving table takes its place. The ``live`` command
+    runs the same jobs against a real broker and server.
     """
     home = fresh_folder(spark, "database_counts")
     visits = FolderTopic(home / "visits")
-    table = SqlServingTable(spark, embedded_database(spark), "visits_per_minute")
-    table.create(read_table(spark, data_dir, "served_minutes"))
+    table = _database_copy(spark, data_dir) if is_single_process(spark) else _serving_copy(data_dir, home)
     with running(minute_counts.start_live_path(visits, FolderTopic(home / "updates"), table, home)) as catch_up:
         feed.feed_retained(read_table(spark, data_dir, "visit_messages"), visits, home / "feed", after_lot=catch_up)
-    return stored(table.read(), home / "served_minutes")
+    return stored(table.read(), home / "result")
 
 
 def repair_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ latest AS (
 SELECT begin, num FROM latest UNION ALL SELECT begin, num FROM served_minutes ANTI JOIN latest USING (begin)"""
 
 LIVE_COUNTS_END_TO_END = f"""
-WITH {LINES}, counts AS (SELECT {_MINUTE} AS begin, count(*) AS num FROM lines WHERE usable AND {named_within()} GROUP BY 1)
+WITH {LINES},
+counts AS (SELECT {_MINUTE} AS begin, count(*) AS num FROM lines WHERE usable AND {named_within()} GROUP BY 1)
 SELECT begin, num FROM counts UNION ALL SELECT begin, num FROM served_minutes ANTI JOIN counts USING (begin)"""
 
 REPAIR_MINUTE_COUNTS = f"""
@@ -73,7 +74,8 @@ STREAM_DEDUPLICATE_VISITS = f"""
 WITH {MESSAGES}
 SELECT partition_id, msg_offset, fullVisitorId, visitStartTime FROM messages
 QUALIFY fullVisitorId IS NULL
-     OR row_number() OVER (PARTITION BY fullVisitorId, visitStartTime ORDER BY arrived_at, partition_id, msg_offset) = 1"""
+     OR row_number() OVER (PARTITION BY fullVisitorId, visitStartTime
+                           ORDER BY arrived_at, partition_id, msg_offset) = 1"""
 
 STREAM_ACTIVE_VISITORS = f"""
 WITH {MESSAGES}
@@ -84,7 +86,8 @@ FROM (SELECT fullVisitorId, visitStartTime, unnest(range(6)) AS back FROM messag
 STREAM_TOP_PAGES = f"""
 WITH {MESSAGES},
 hits AS (
-    SELECT {_HOUR} AS begin, unnest([{text_at('hit', '$.page.pagePath')} FOR hit IN json_extract(doc, '$.hits[*]')]) AS pagePath
+    SELECT {_HOUR} AS begin,
+           unnest([{text_at('hit', '$.page.pagePath')} FOR hit IN json_extract(doc, '$.hits[*]')]) AS pagePath
     FROM messages)
 SELECT begin, row_number() OVER (PARTITION BY begin ORDER BY count(*) DESC, pagePath NULLS FIRST)::INT AS rank,
        pagePath, count(*) AS count
@@ -106,13 +109,15 @@ marked AS (
     SELECT fullVisitorId, visitStartTime AS s, s - lag(s) OVER (PARTITION BY fullVisitorId ORDER BY s) AS pause
     FROM messages WHERE fullVisitorId IS NOT NULL),
 numbered AS (SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY fullVisitorId ORDER BY s) AS n FROM marked)
-SELECT fullVisitorId, min(s) AS first_start, max(s) AS last_start, count(*) AS visits FROM numbered GROUP BY fullVisitorId, n"""
+SELECT fullVisitorId, min(s) AS first_start, max(s) AS last_start, count(*) AS visits
+FROM numbered GROUP BY fullVisitorId, n"""
 
 STREAM_RETURNING_VISITS = f"""
 WITH {MESSAGES}
 SELECT {_HOUR} AS begin,
        CASE WHEN fullVisitorId IS NULL THEN 'unknown'
-            WHEN EXISTS (FROM web_visits w WHERE w.fullVisitorId = m.fullVisitorId AND w.visitStartTime < m.visitStartTime)
+            WHEN EXISTS (FROM web_visits w
+                         WHERE w.fullVisitorId = m.fullVisitorId AND w.visitStartTime < m.visitStartTime)
             THEN 'returning' ELSE 'new' END AS kind,
        count(*) AS visits
 FROM messages m GROUP BY 1, 2"""
@@ -120,7 +125,8 @@ FROM messages m GROUP BY 1, 2"""
 STREAM_SPIKE_ALERTS = f"""
 WITH {MESSAGES}
 SELECT {_MINUTE} AS begin, count(*) AS num,
-       coalesce(sum(count(*)) OVER (ORDER BY minute_start RANGE BETWEEN 1800 PRECEDING AND 60 PRECEDING), 0)::BIGINT AS previous
+       coalesce(sum(count(*)) OVER (ORDER BY minute_start
+                                    RANGE BETWEEN 1800 PRECEDING AND 60 PRECEDING), 0)::BIGINT AS previous
 FROM messages GROUP BY minute_start QUALIFY num >= 3 AND num * 10 > previous"""
 
 STREAM_DAILY_BREAKDOWNS = f"""

@@ -42,7 +42,8 @@ FROM (SELECT *, min(day) OVER (PARTITION BY fullVisitorId) AS first_day FROM vis
 
 CONCURRENT_VISITS = f"""
 WITH {VISITS},
-spans AS (SELECT row_number() OVER () AS id, visitStartTime, least(greatest(last_ms, 0) // 1000, 86400) AS length FROM visits),
+spans AS (SELECT row_number() OVER () AS id, visitStartTime, least(greatest(last_ms, 0) // 1000, 86400) AS length
+          FROM visits),
 seconds AS (SELECT id, unnest(generate_series(visitStartTime, visitStartTime + length)) AS s FROM spans)
 SELECT date_trunc('minute', make_timestamp(s * 1000000)) AS begin, count(DISTINCT id) AS active, max(at_once) AS peak
 FROM (SELECT *, count(*) OVER (PARTITION BY s) AS at_once FROM seconds) GROUP BY 1"""
@@ -56,7 +57,8 @@ compared AS (
     FROM counts c JOIN (SELECT unnest([h + INTERVAL (7 * w) DAY FOR w IN [1, 2, 3, 4]]) AS h, n FROM counts) e USING (h)
     GROUP BY c.h, c.n HAVING count(*) = 4)
 SELECT strftime(h, '%Y%m%d%H') AS time, visits, expected,
-       CASE WHEN visits > 2 * expected + 3 THEN 'spike' WHEN expected > 2 * visits + 3 THEN 'drop' ELSE 'normal' END AS verdict
+       CASE WHEN visits > 2 * expected + 3 THEN 'spike' WHEN expected > 2 * visits + 3 THEN 'drop'
+            ELSE 'normal' END AS verdict
 FROM compared"""
 
 _DIMENSIONS = f"""{VISITS},
@@ -78,7 +80,8 @@ FROM dimensions GROUP BY ALL"""
 _DAY_COLUMNS = ", ".join(f"nullif(count(*) FILTER (day = '2016-08-0{n}'), 0) AS d2016080{n}" for n in range(1, 8))
 COUNTRY_DAY_MATRIX = f"""
 WITH {VISITS}
-SELECT geoNetwork.country AS country, {_DAY_COLUMNS} FROM visits WHERE day BETWEEN '2016-08-01' AND '2016-08-07' GROUP BY 1"""
+SELECT geoNetwork.country AS country, {_DAY_COLUMNS}
+FROM visits WHERE day BETWEEN '2016-08-01' AND '2016-08-07' GROUP BY 1"""
 
 AUDIENCE_CUBE = f"""
 WITH {VISITS}
