@@ -2,6 +2,7 @@
 
 import json
 import shlex
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -50,14 +51,18 @@ def test_reports_are_written_charted_ranked_and_compared(run, tmp_path):
     run("rank-pages --run {0}/out --out {0}/ranking")
     assert report_lines(tmp_path / "ranking")[1:] == ["2016-08-07,/cart,2,1", "2016-08-07,/start,1,2"]
 
-    earlier = tmp_path / "earlier/popular_page201608/all.csv"
-    earlier.parent.mkdir(parents=True)
-    earlier.write_bytes(b"date,pagePath,count\r\n20160807,/start,1\r\n20160807,/cart,2\r\n")
-    run("diff --run {0}/out --earlier-run {0}/earlier --out {0}/same")
-    assert report_lines(tmp_path / "same/verdicts")[1:] == ["popular_page201608,0,pass"]
-    earlier.write_text("20160807,/start,1\n20160807,/cart,3\n")
+    run("diff --run {0}/out --earlier-run {0}/out --out {0}/same")
+    assert [line.partition(",")[2] for line in report_lines(tmp_path / "same/verdicts")[1:]] == ["0,pass"] * 9
+    shutil.copytree(tmp_path / "out", tmp_path / "earlier", ignore=shutil.ignore_patterns("*.crc", "popular_os*"))
+    (tmp_path / "earlier/popular_page201608/more.csv").write_text("date,pagePath,count\n20160807,/start,01\n")
+    document = tmp_path / "earlier/referral_path20160807.json"
+    document.write_text(document.read_text().replace("/cart", "/bag"))
     run("diff --run {0}/out --earlier-run {0}/earlier --out {0}/changed", status=1)
-    assert report_lines(tmp_path / "changed/verdicts")[1:] == ["popular_page201608,2,fail"]
+    assert [line for line in report_lines(tmp_path / "changed/verdicts") if line.endswith("fail")] == [
+        "popular_os201608,1,fail",
+        "popular_page201608,1,fail",
+        "referral_path20160807.json,4,fail",
+    ]
 
 
 def test_export_files_are_summed_sorted_and_sampled(run, tmp_path):

@@ -31,6 +31,7 @@ TRICKY_LINES = [
     '{"visitStartTime":4,"visitStartTime":5}',
     '{"visit\\u0053tartTime":5,"fullVisitorId":"\\u00e9\\/"}',
     '{"VisitStartTime":5}',
+    f'{{"visitStartTime":5,"fullVisitorId":{10**50 + 1}}}',
     '\ufeff{"visitStartTime":5}',
     '{"visitStartTime":9999999999}',
     '{"visitStartTime":10000000000}',

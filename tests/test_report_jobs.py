@@ -10,7 +10,7 @@ import pytest
 from tests.builders import as_line, visit, write_export
 from tests.compare import report_lines, rows_of, visible_names
 from visitmill.config import DateRange, JobConfig
-from visitmill.jobs import reports, shaping
+from visitmill.jobs import comparison, reports, shaping
 from visitmill.session import session_with, small_table
 from visitmill.sources.csv_reports import read_report, write_report
 from visitmill.sources.dataset import read_visits
@@ -50,9 +50,9 @@ def test_a_run_writes_all_reports_and_quarantines_bad_lines(config, folder, tmp_
         "nodes": [{"name": name} for name in ("search", "/start", "other source", "other target")],
         "links": [{"source": "search", "target": "/start", "value": 2}],
     }
-    assert rows_of(Quarantine(folder / "out").read("file_name string, line string")) == [
-        ("ga_sessions_20160806.json", '{"cut off'),
-        ("ga_sessions_20160807.json", '{"visitStartTime": "1"}'),
+    assert rows_of(Quarantine(folder / "out").read("file_name string, line string, problem string")) == [
+        ("ga_sessions_20160806.json", '{"cut off', "not a JSON object"),
+        ("ga_sessions_20160807.json", '{"visitStartTime": "1"}', "no usable start"),
     ]
     with pytest.raises(FileExistsError, match="already written"):
         reports.run_reports(config, folder / "out")
@@ -109,6 +109,14 @@ def test_a_chart_point_with_a_bad_time_keeps_its_value(folder, tmp_path):
     ]
 
 
+def test_every_compared_page_report_gets_a_verdict(spark, folder):
+    current = [("same", "20160630,,1"), ("same", "20160630,/a,2"), ("changed", "20160630,/a,2"), ("empty", "")]
+    earlier = [("same", '20160630,"/a",02'), ("same", "20160630,,1"), ("changed", "20160630,/a,3")]
+    runs = [small_table(spark, lines, "report string, line string") for lines in (current, earlier)]
+    _, verdicts = comparison.compare_page_reports(*runs, folder)
+    assert rows_of(verdicts) == [("changed", 2, "fail"), ("empty", 0, "pass"), ("same", 0, "pass")]
+
+
 def test_a_second_backfill_replaces_the_documents(spark, awkward_dir, folder, tmp_path):
     visits = read_visits(spark, awkward_dir)
     reports.backfill_referral_flow(visits, folder)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitmill.config import DateRange, JobConfig
-from visitmill.jobs import incremental, repair, reports, rewriting, shaping
+from visitmill.jobs import comparison, incremental, repair, reports, rewriting, shaping
 from visitmill.plans.catalog import QUERIES
 from visitmill.schema import VISIT
 from visitmill.sources.exports import is_archive, is_delivered, named_within, read_exports
@@ -37,10 +37,6 @@ def _history(spark: SparkSession, location: str | None) -> DataFrame | None:
     return spark.read.schema(VISIT).parquet(location) if location else None
 
 
-def _page_report_lines(spark: SparkSession, run: str) -> DataFrame:
-    return read_report_lines(SharedPath(spark, run)).where(F.col("report").startswith(reports.PAGE_HITS.name))
-
-
 def _serving_table(spark: SparkSession, location: str) -> ServingTable:
     """A database is named in a file, so that its password stays off the command line."""
     if not location.endswith(".json"):
@@ -72,13 +68,13 @@ def write_chart_data(
 
 def rank_pages(spark: SparkSession, run: str, out: str) -> None:
     """Write each day's ten most visited pages, taken from written page reports."""
-    shaping.write_page_ranking(_page_report_lines(spark, run), SharedPath(spark, out))
+    lines = read_report_lines(SharedPath(spark, run)).where(F.col("report").startswith(reports.PAGE_HITS.name))
+    shaping.write_page_ranking(lines, SharedPath(spark, out))
 
 
 def compare_runs(spark: SparkSession, run: str, earlier_run: str, out: str) -> int:
-    """Compare the page reports of two runs, ignoring row order; the exit status is 1 if they differ."""
-    sides = [_page_report_lines(spark, folder) for folder in (run, earlier_run)]
-    differences, verdicts = shaping.compare_page_reports(*sides, SharedPath(spark, out))
+    """Compare the reports of two runs, ignoring row order; the exit status is 1 if they differ."""
+    differences, verdicts = comparison.compare_runs(*[SharedPath(spark, name) for name in (run, earlier_run, out)])
     verdicts.show(truncate=False)
     return 0 if differences.isEmpty() else 1
 

@@ -8,7 +8,7 @@ doubtful text is parsed again: for its syntax alone, or into variants, which rem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType, VariantType
 
 from visitmill.schema import struct_of
 
@@ -20,9 +20,6 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
-# How a number, a boolean, an array or an object begins once ``from_json`` has turned it into text.
-_NON_STRING = r'\n(?:[-0-9\[{"]|true|false)'
-
 
 def _in_envelope(text: Column, schema: StructType) -> Column:
     """The ``~values`` in the text, whether the envelope's ``~end`` was reached, and ``misfit`` after any error."""
@@ -52,30 +49,30 @@ def utf8_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def may_hold_non_string(texts: Column) -> Column:
-    """A cheap test on an array of parsed text fields: if it is false, all of them were JSON strings or null."""
-    return F.concat_ws("\n", F.lit(""), texts).rlike(_NON_STRING)
+def _is_boolean_or_begins_with(parsed: Column, characters: str) -> Column:
+    return F.ascii(parsed).isin([ord(character) for character in characters]) | parsed.isin("true", "false")
 
 
-def _json_type(value: Column) -> Column:
-    return F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "(", 1)
+def may_be_no_text(parsed: Column) -> Column:
+    """A cheap test on a field that was parsed as text: unless it is true, the field was a JSON string or null."""
+    return _is_boolean_or_begins_with(parsed, "[{-0123456789")
 
 
-def is_text(value: Column) -> Column:
-    """Whether a variant is a JSON string, a JSON null or missing."""
-    return _json_type(value).isin("STRING", "VOID")
+def may_be_no_id(parsed: Column) -> Column:
+    """Like :func:`may_be_no_text`, but a number will do as well."""
+    return _is_boolean_or_begins_with(parsed, "[{")
 
 
-def is_id(value: Column) -> Column:
-    """Like :func:`is_text`, but a number will do as well."""
-    return _json_type(value).isin("STRING", "VOID", "BIGINT", "DECIMAL")
+def member_of(text: Column, name: str) -> Column:
+    """One member of a JSON object, as a variant."""
+    return F.from_json(text, struct_of(**{name: VariantType()}))[name]
 
 
-def text_at(value: Column, path: str) -> Column:
-    """The string at a dotted path in a variant; null if anything else is there. Only strings cast to bytes."""
-    return F.try_variant_get(value, f"$.{path}", "binary").cast("string")
+def is_text(value: Column) -> Column:
+    """Whether a variant is a JSON string, a JSON null or missing."""
+    return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
 
 
-def as_id(value: Column) -> Column:
-    """The text of a variant, or the digits of its number; null if it holds anything else."""
-    return F.when(is_id(value), value.cast("string"))
+def text_at(value: Column, path: str) -> Column:
+    """The string at a JSON path in a variant; null if anything else is there. Only strings cast to bytes."""
+    return F.try_variant_get(value, path, "binary").cast("string")

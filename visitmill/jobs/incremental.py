@@ -12,6 +12,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from visitmill.functions.clock import local_day
 from visitmill.jobs.intake import Delivery, intake
+from visitmill.operators.groups import join_summaries
 from visitmill.operators.pages import count_hits
 from visitmill.schema import START, VISIT, VISITOR, struct_of
 from visitmill.sources.day_table import DayTable, Progress
@@ -61,15 +62,15 @@ def merge_exports(numbered_lines: DataFrame, table: DayTable) -> list[str]:
 
     def merge(delivery: Delivery, progress: Progress) -> None:
         both = table.read(delivery.days).unionByName(delivery.visits.withColumn("origin", F.lit("inserted")))
-        # The winners are found on the key columns alone, with partial aggregation for much repeated keys.
-        winners = (
-            both.where(F.col(VISITOR).isNotNull())
-            .groupBy(*key)
-            .agg(F.max(line).alias("winner"), F.bool_or(F.col("origin") != "inserted").alias("in_history"))
-            .where(F.col("winner").isNotNull())
+        # Only the few keys that occur more than once need a winner, and it is found on the key columns alone.
+        versions = both.groupBy(*key).agg(
+            F.max(line).alias("winner"),
+            F.bool_or(F.col("origin") != "inserted").alias("in_history"),
+            F.count("*").alias("versions"),
         )
+        contested = stored(versions.where(F.col("versions") > 1))
         merged = (
-            both.join(stored(winners), key, "left")
+            join_summaries(both, contested, key, size="versions", how="left")
             .where(F.col("winner").isNull() | (F.col("winner") == line))
             .withColumn("origin", F.when(F.col("in_history"), "replaced").otherwise(F.col("origin")))
         )

@@ -46,5 +46,6 @@ def intake(lines: DataFrame, output: SharedPath) -> Iterator[Delivery]:
         log.info("%d export files hold %d visits and %d invalid lines", len(files), visits, rejects)
         if rejects:
             lot = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
-            Quarantine(output).keep(parsed.where(rejected).select(*lines.columns), f"files-{lot}")
-        yield Delivery(parsed.where(valid).drop("valid", "blank", "line").withColumn("day", day), days, files)
+            Quarantine(output).keep(parsed.where(rejected), lines.columns, f"files-{lot}")
+        usable = parsed.where(valid).drop("valid", "problem", "blank", "line")
+        yield Delivery(usable.withColumn("day", day), days, files)

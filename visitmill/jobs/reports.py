@@ -14,7 +14,7 @@ from visitmill.operators import audience, pages, referrals, traffic
 from visitmill.session import in_parallel
 from visitmill.sources.csv_reports import read_report, report_origin, write_report
 from visitmill.sources.exports import named_within, read_exports
-from visitmill.sources.flow_documents import document_name, write_documents
+from visitmill.sources.flow_documents import document_name, read_document, write_documents
 from visitmill.sources.paths import SharedPath
 
 
@@ -91,6 +91,9 @@ class Edition:
     def read(self, report: Report) -> DataFrame:
         return read_report(self.folder(report), report.schema)
 
+    def read_flow(self) -> DataFrame:
+        return read_document(self.out / document_name(self.stop_date))
+
 
 def run_reports(config: JobConfig, out: SharedPath, label: str = "") -> Edition:
     """Write the daily reports, the monthly ones or both, as ``config`` says.

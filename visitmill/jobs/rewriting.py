@@ -8,6 +8,7 @@ from visitmill.operators.groups import spread
 from visitmill.operators.ordered import ROW_ID, sorted_slices, with_positions
 from visitmill.operators.parsing import parse_visit_keys
 from visitmill.schema import START
+from visitmill.session import cached
 from visitmill.sources.line_files import write_lines
 from visitmill.sources.paths import SharedPath
 from visitmill.sources.quarantine import Quarantine
@@ -25,12 +26,11 @@ def sort_files(lines: DataFrame, out: SharedPath) -> DataFrame:
     stripped = spread(lines).withColumn("stripped", F.btrim("line", F.lit(JSON_SPACE)))
     sortable = F.col(START).isNotNull()
     text = F.when(sortable, F.col("stripped")).otherwise(F.col("line"))
-    parsed = parse_visit_keys(stripped, "stripped").select("file_name", "line_no", START, text.alias("line")).persist()
-    try:
-        Quarantine(out).keep(parsed.where(~sortable).drop(START), "unsortable")
-        slices = sorted_slices(parsed.where(sortable), ["file_name", START, "line", "line_no"])
-    finally:
-        parsed.unpersist()
+    parsed = parse_visit_keys(stripped, "stripped").withColumns({"line": text, "valid": sortable})
+    order = ["file_name", START, "line", "line_no"]
+    with cached(parsed.select(*order, "valid", "problem")) as checked:
+        Quarantine(out).keep(checked, lines.columns, "unsortable")
+        slices = sorted_slices(checked.where("valid").select(*order), order)
     write_lines(slices, out / "sorted", ROW_ID)
     return with_positions(slices, "file_name").select("file_name", "position", START, "line")
 

@@ -1,4 +1,4 @@
-"""Jobs on written reports: chart series, the daily page ranking, and the comparison of two runs."""
+"""Jobs on written reports: the data behind the charts, and the daily page ranking."""
 
 from functools import reduce
 
@@ -10,10 +10,8 @@ from visitmill.functions.clock import DAY, HOUR, parse_time_label
 from visitmill.jobs import reports
 from visitmill.jobs.reports import Edition, Report
 from visitmill.operators.audience import pivot_days
-from visitmill.operators.audits import count_both
 from visitmill.operators.pages import rank_pages
-from visitmill.operators.parsing import parse_page_records
-from visitmill.schema import PAGE
+from visitmill.operators.parsing import page_records
 from visitmill.sources.csv_reports import read_report, write_report
 from visitmill.sources.paths import SharedPath
 
@@ -48,30 +46,8 @@ def write_chart_data(edition: Edition, dates: DateRange, out: SharedPath) -> Non
     write_report(pivot_days(edition.read(reports.COUNTRIES), "country", dates.days()), out / "countries", ["country"])
 
 
-def _page_records(lines: DataFrame, *keep: str) -> DataFrame:
-    return parse_page_records(lines).where("valid").select(*keep, "date", PAGE, "count")
-
-
 def write_page_ranking(lines: DataFrame, folder: SharedPath) -> DataFrame:
     """Write and return each day's top ten among the records in the ``line`` column; repeats are not summed."""
-    ranking = rank_pages(_page_records(lines), ["date"])
+    ranking = rank_pages(page_records(lines), ["date"])
     write_report(ranking, folder, ["date", "rank"])
     return read_report(folder, ranking.schema)
-
-
-def compare_page_reports(current: DataFrame, earlier: DataFrame, out: SharedPath) -> tuple[DataFrame, DataFrame]:
-    """Compare two runs, given as rows of ``report`` and ``line``, as bags of records.
-
-    Writes and returns the ``differences`` and one of the ``verdicts`` pass and fail per report.
-    """
-    counts = count_both(_page_records(current, "report"), _page_records(earlier, "report"))
-    differences = counts.where(F.col("out_rows") != F.col("prev_rows"))
-    write_report(differences, out / "differences")
-    differences = read_report(out / "differences", differences.schema)
-
-    names = current.select("report").union(earlier.select("report"))
-    flagged = names.unionByName(differences.select("report", "out_rows"), allowMissingColumns=True)
-    totals = flagged.groupBy("report").agg(F.count("out_rows").alias("differences"))
-    verdicts = totals.withColumn("verdict", F.when(F.col("differences") == 0, "pass").otherwise("fail"))
-    write_report(verdicts, out / "verdicts", ["report"])
-    return differences, read_report(out / "verdicts", verdicts.schema)

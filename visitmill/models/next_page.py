@@ -20,13 +20,8 @@ _SITE = "site"
 
 
 def _contexts(page: Column) -> Column:
-    """From narrow to broad: the page, the page without its query, two sections around it, and the site."""
-    named = {
-        "page": page,
-        "plain": F.substring_index(page, "?", 1),
-        "folder": deepest_section(page),
-        "menu": deepest_section(page, MENU_DEPTH),
-    }
+    """From narrow to broad: the page without its query, its menu section, and the site."""
+    named = {"page": F.substring_index(page, "?", 1), "section": deepest_section(page, MENU_DEPTH)}
     return F.array(*[F.concat(F.lit(f"{kind} "), value) for kind, value in named.items()], F.lit(_SITE))
 
 

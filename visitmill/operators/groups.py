@@ -28,17 +28,19 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
-def join_summaries(rows: DataFrame, summaries: DataFrame, group: Sequence[str], size: str) -> DataFrame:
-    """Inner-join rows to their group's one row in the stored table ``summaries``, salting the largest groups.
+def join_summaries(
+    rows: DataFrame, summaries: DataFrame, group: Sequence[str], size: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to their group's one row in the stored table ``summaries``, salting the largest groups.
 
-    The summaries' column ``size`` tells how many rows a group has.
+    The summaries' column ``size`` tells how many rows a group has. ``how`` is ``inner`` or ``left``.
     """
     key = F.xxhash64(*group)
     largest = summaries.orderBy(F.desc(size)).limit(HOT_GROUPS).select(key).collect()
     is_hot = key.isin([hashed for (hashed,) in largest])
     salted = rows.withColumn("salt", F.when(is_hot, salt()).otherwise(0))
     copies = summaries.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
-    return salted.join(copies, [*group, "salt"]).drop("salt")
+    return salted.join(copies, [*group, "salt"], how).drop("salt")
 
 
 def spread(rows: DataFrame) -> DataFrame:

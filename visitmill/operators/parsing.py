@@ -1,37 +1,37 @@
 """Validate raw lines and messages and give them typed columns.
 
-Every function keeps all rows and their columns, and says in ``valid`` whether a row can be used, so
-that a job can set the others aside instead of failing.
+Every parser keeps all rows and their columns. It says in ``valid`` whether a row can be used and in
+``problem`` why not, so that a job can set the others aside instead of failing.
 """
 
-from functools import reduce
-from operator import getitem
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType, VariantType
 
 from visitmill.functions.clock import DAY, parse_time_label
-from visitmill.functions.json_text import as_id, is_id, is_text, json_object, may_hold_non_string, text_at, utf8_text
+from visitmill.functions.json_text import (
+    is_text,
+    json_object,
+    may_be_no_id,
+    may_be_no_text,
+    member_of,
+    text_at,
+    utf8_text,
+)
 from visitmill.schema import PAGE, START, VISIT, VISITOR, struct_of, visit_schema
 
 # A larger start is not in seconds.
 LATEST_START = 9_999_999_999
 
-_KEYS = struct_of(fullVisitorId=VariantType(), visitStartTime=LongType())
+_NO_OBJECT = "not a JSON object"
+
+_KEYS = StructType([VISIT[VISITOR], VISIT[START]])
 _SOURCE = VISIT["trafficSource"].dataType
 _PAGES = ArrayType(struct_of(page=struct_of(pagePath=StringType())))
 _KEYS_AND_PAGES = StructType([*_KEYS, *struct_of(trafficSource=_SOURCE, hits=_PAGES)])
 
-_TEXT_FIELDS = (
-    "device.browser",
-    "device.deviceCategory",
-    "device.operatingSystem",
-    "geoNetwork.country",
-    "trafficSource.source",
-    "trafficSource.referralPath",
-)
-
 # An ISO time; group 1 is its clock time without fraction and offset.
 _ISO_TIME = r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 
@@ -41,48 +41,55 @@ def is_blank_line() -> Column:
     return F.col("line").rlike(r"\A[ \t]*\z")
 
 
-def _plausible_start() -> Column:
-    return F.coalesce(F.col("record")[START].between(0, LATEST_START), F.lit(False))
+def _checked(parsed: DataFrame, columns: Sequence[Column | str], checks: Mapping[str, Column]) -> DataFrame:
+    """``columns``, the name of the first check that does not hold as ``problem``, and ``valid``."""
+    problem = F.coalesce(*[F.when(holds, None).otherwise(name) for name, holds in checks.items()])
+    return parsed.select(*columns, problem.alias("problem")).withColumn("valid", F.col("problem").isNull())
 
 
-def _paths_of(record: Column) -> Column:
-    return F.coalesce(record["hits"]["page"][PAGE], F.array())
+def _start_checks() -> dict[str, Column]:
+    record = F.col("record")
+    return {_NO_OBJECT: record.isNotNull(), "no usable start": record[START].between(0, LATEST_START)}
 
 
-def _texts_of(record: Column) -> Column:
-    """All text fields of a visit but its id, as one array."""
-    fields = [reduce(getitem, field.split("."), record) for field in _TEXT_FIELDS]
-    return F.concat(F.array(*fields), _paths_of(record))
+def _visitor_id(text: Column) -> Column:
+    """The id's text or the digits of its number; null if it is anything else."""
+    parsed = F.col("record")[VISITOR]
+    return F.when(may_be_no_id(parsed), text_at(member_of(text, VISITOR), "$")).otherwise(parsed).alias(VISITOR)
 
 
-def _has_proper_texts() -> Column:
-    """Whether the text fields of ``record`` were JSON strings. Only the rare doubtful line is parsed again."""
-    record = F.col("record")
-    unusual_id = F.when(~record[VISITOR].rlike(r"\A[0-9]+\z"), record[VISITOR])
-    doubtful = may_hold_non_string(F.array_append(_texts_of(record), unusual_id))
-    with_types = F.array(F.from_json("line", visit_schema(VariantType())))
-    checked = F.forall(with_types, lambda typed: is_id(typed[VISITOR]) & F.forall(_texts_of(typed), is_text))
-    return F.when(doubtful, checked).otherwise(True)
+def _texts_of(record: Column, parts: Sequence[str] = ("device", "geoNetwork", "trafficSource")) -> Column:
+    """The text fields in these parts of a visit and its page paths, as one array."""
+    fields = [(part, field) for part in parts for field in VISIT[part].dataType]
+    texts = [record[part][field.name] for part, field in fields if field.dataType == StringType()]
+    return F.concat(F.array(*texts), F.coalesce(record["hits"]["page"][PAGE], F.array()))
 
 
 def parse_visit_lines(lines: DataFrame) -> DataFrame:
-    """Add ``valid``, ``blank`` and the visit's columns to rows with a ``line``.
+    """Add ``blank`` and the visit's columns to rows with a ``line``.
 
     A line is valid if it is a JSON object whose known fields all have the declared types and whose
     start is an integer from 0 to ``LATEST_START``. Missing and extra fields are allowed, and so is a
     visitor id written as a number.
     """
-    valid = _plausible_start() & F.col("fits") & _has_proper_texts()
-    parsed = lines.select("*", json_object(utf8_text(F.col("line")), VISIT))
-    return parsed.select(*lines.columns, valid.alias("valid"), is_blank_line().alias("blank"), "record.*")
+    text, record = utf8_text(F.col("line")), F.col("record")
+    doubtful = F.exists(_texts_of(record), may_be_no_text)
+    with_types = F.array(F.from_json(text, visit_schema(VariantType())))
+    has_texts = F.forall(with_types, lambda typed: F.forall(_texts_of(typed), is_text))
+    has_id = record[VISITOR].eqNullSafe(_visitor_id(text))
+    has_types = F.col("fits") & has_id & F.when(doubtful, has_texts).otherwise(True)
+    columns = [*lines.columns, is_blank_line().alias("blank"), "record.*"]
+    return _checked(lines.select("*", json_object(text, VISIT)), columns, {**_start_checks(), "wrong type": has_types})
 
 
 def parse_visit_keys(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``valid``, the visitor and the start to rows whose ``column`` holds a visit as text or bytes.
+    """Add the visitor and the start to rows whose ``column`` holds a visit as text or bytes.
 
     Only the start is checked. It is also given for an object whose integer start is out of range.
     """
-    return rows.select("*", json_object(utf8_text(F.col(column)), _KEYS)).select(*rows.columns, *_keys())
+    text = utf8_text(F.col(column))
+    columns = [*rows.columns, _visitor_id(text), f"record.{START}"]
+    return _checked(rows.select("*", json_object(text, _KEYS)), columns, _start_checks())
 
 
 def parse_visit_pages(rows: DataFrame, column: str) -> DataFrame:
@@ -91,58 +98,58 @@ def parse_visit_pages(rows: DataFrame, column: str) -> DataFrame:
     Any part of those two that has the wrong type is null; the rest of the visit is still used.
     """
     text, record = utf8_text(F.col(column)), F.col("record")
-    texts = F.concat(F.array(*[record["trafficSource"][name] for name in _SOURCE.names]), _paths_of(record))
-    doubtful = ~F.col("fits") | may_hold_non_string(texts)
-
-    def as_variant(name: str) -> Column:
-        return F.from_json(text, struct_of(**{name: VariantType()}))[name]
+    doubtful = ~F.col("fits") | F.exists(_texts_of(record, ["trafficSource"]), may_be_no_text)
 
     def with_page_only(hit: Column) -> Column:
-        return F.struct(F.struct(text_at(hit, "page.pagePath").alias(PAGE)).alias("page"))
+        return F.struct(F.struct(text_at(hit, "$.page.pagePath").alias(PAGE)).alias("page"))
 
+    source, hits = member_of(text, "trafficSource"), member_of(text, "hits")
     salvaged = {
-        "trafficSource": F.struct(*[text_at(as_variant("trafficSource"), name).alias(name) for name in _SOURCE.names]),
-        "hits": F.transform(F.try_variant_get(as_variant("hits"), "$", "array<variant>"), with_page_only),
+        "trafficSource": F.struct(*[text_at(source, f"$.{name}").alias(name) for name in _SOURCE.names]),
+        "hits": F.transform(F.try_variant_get(hits, "$", "array<variant>"), with_page_only),
     }
     parts = [F.when(doubtful, part).otherwise(record[name]).alias(name) for name, part in salvaged.items()]
-    return rows.select("*", json_object(text, _KEYS_AND_PAGES)).select(*rows.columns, *_keys(), *parts)
-
-
-def _keys() -> list[Column]:
-    record = F.col("record")
-    return [_plausible_start().alias("valid"), as_id(record[VISITOR]).alias(VISITOR), record[START].alias(START)]
+    columns = [*rows.columns, _visitor_id(text), f"record.{START}", *parts]
+    return _checked(rows.select("*", json_object(text, _KEYS_AND_PAGES)), columns, _start_checks())
 
 
 def parse_count_updates(messages: DataFrame) -> DataFrame:
-    """Add ``valid``, ``begin`` and ``num`` to messages like ``{"begin":"2016-06-15T04:13:00.000Z","num":25}``.
+    """Add ``begin`` and ``num`` to messages like ``{"begin":"2016-06-15T04:13:00.000Z","num":25}``.
 
     ``begin`` is the clock time as written: a fraction or an offset is dropped, not applied.
     """
-    schema = struct_of(begin=StringType(), num=LongType())
-    begin = F.regexp_extract("record.begin", _ISO_TIME, 1).try_cast("timestamp_ntz")
-    return (
-        messages.select("*", json_object(utf8_text(F.col("value")), schema))
-        .select(*messages.columns, begin.alias("begin"), "record.num")
-        .withColumn("valid", F.col("begin").isNotNull() & F.col("num").isNotNull())
-    )
+    schema, record = struct_of(begin=StringType(), num=LongType()), F.col("record")
+    begin = F.regexp_extract(record["begin"], _ISO_TIME, 1).try_cast("timestamp_ntz")
+    parsed = messages.select("*", json_object(utf8_text(F.col("value")), schema)).withColumn("begin", begin)
+    checks = {
+        _NO_OBJECT: record.isNotNull(),
+        "no usable begin": F.col("begin").isNotNull(),
+        "no usable num": record["num"].isNotNull(),
+    }
+    return _checked(parsed, [*messages.columns, "begin", "record.num"], checks)
 
 
 def parse_page_records(lines: DataFrame) -> DataFrame:
-    """Add ``valid``, ``date``, ``pagePath`` and ``count`` to the lines of CSV page reports.
+    """Add ``date``, ``pagePath`` and ``count`` to the lines of CSV page reports.
 
     A record has exactly three fields: a real ``yyyyMMdd`` date, a path (empty means null) and a count
     of 1 to 18 digits. Headers are not records.
     """
     schema = "date string, pagePath string, count string, misfit string"
     fields = F.from_csv("line", schema, {"escape": '"', "columnNameOfCorruptRecord": "misfit"})
-    count = F.when(F.col("count").rlike(r"\A[0-9]{1,18}\z") & F.col("misfit").isNull(), F.col("count"))
-    return (
-        lines.select("*", F.inline(F.array(fields)))
-        .select(
-            *lines.columns,
-            parse_time_label("date", DAY).cast("date").alias("date"),
-            F.nullif(PAGE, F.lit("")).alias(PAGE),
-            count.try_cast("bigint").alias("count"),
-        )
-        .withColumn("valid", F.col("date").isNotNull() & F.col("count").isNotNull())
-    )
+    typed = {
+        "date": parse_time_label("date", DAY).cast("date"),
+        PAGE: F.nullif(PAGE, F.lit("")),
+        "count": F.when(F.col("count").rlike(r"\A[0-9]{1,18}\z"), F.col("count").try_cast("bigint")),
+    }
+    checks = {
+        "not three fields": F.col("misfit").isNull(),
+        "no usable date": F.col("date").isNotNull(),
+        "no usable count": F.col("count").isNotNull(),
+    }
+    return _checked(lines.select("*", F.inline(F.array(fields))).withColumns(typed), [*lines.columns, *typed], checks)
+
+
+def page_records(lines: DataFrame, *keep: str) -> DataFrame:
+    """Only the records among the lines of page reports, with the columns in ``keep``."""
+    return parse_page_records(lines).where("valid").select(*keep, "date", PAGE, "count")

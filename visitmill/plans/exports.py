@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from visitmill.config import DateRange, JobConfig
 from visitmill.functions import visit
 from visitmill.functions.clock import DAY, time_label
-from visitmill.jobs import incremental, reports, rewriting, shaping
+from visitmill.jobs import comparison, incremental, reports, rewriting, shaping
 from visitmill.jobs.reports import Edition, Report
 from visitmill.operators import audits
 from visitmill.operators.groups import spread
@@ -18,7 +18,7 @@ from visitmill.plans.dates import REPORT_DATES, TRAFFIC_EXPORT_DATES
 from visitmill.schema import PAGE, START, VISITOR
 from visitmill.sources.dataset import export_archive, read_table, read_visits
 from visitmill.sources.exports import is_delivered, named_within, read_exports
-from visitmill.sources.flow_documents import FLOW_REPORT, document_name, read_documents
+from visitmill.sources.flow_documents import FLOW_REPORT, document_name
 from visitmill.sources.scratch import fresh_folder
 
 _OUT = "out"
@@ -46,7 +46,7 @@ def run_reports(spark: SparkSession, data_dir: str, dates: DateRange = REPORT_DA
     written = [
         (report.name, edition.folder_name(report), edition.read(report)) for report in reports.DAILY + reports.MONTHLY
     ]
-    written.append((FLOW_REPORT, document_name(dates.stop), read_documents(edition.out, dates.stop)))
+    written.append((FLOW_REPORT, document_name(dates.stop), edition.read_flow()))
     listed = [
         rows.agg(F.lit(name).alias("report"), F.lit(f"{_OUT}/{path}").alias("path"), F.count("*").alias("row_count"))
         for name, path, rows in written
@@ -58,7 +58,7 @@ def daily_reports(spark: SparkSession, data_dir: str, dates: DateRange = REPORT_
     """Write the stop date's hourly visits, hourly visitors and referral flow, and return all their rows."""
     edition = _run(spark, data_dir, dates, daily=True, monthly=False)
     hourly = _stacked(edition, reports.DAILY, "report string, time string, source string, target string, value bigint")
-    links = read_documents(edition.out, dates.stop).select(F.lit(FLOW_REPORT).alias("report"), F.inline("links"))
+    links = edition.read_flow().select(F.lit(FLOW_REPORT).alias("report"), F.inline("links"))
     return hourly.unionByName(links, allowMissingColumns=True)
 
 
@@ -140,5 +140,5 @@ def top_pages_from_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records by which the current run's page reports differ from the previous run's."""
     runs = [_report_lines(spark, data_dir, run) for run in (_OUT, "prev")]
-    differences, _ = shaping.compare_page_reports(*runs, fresh_folder(spark, "report_diff"))
+    differences, _ = comparison.compare_page_reports(*runs, fresh_folder(spark, "report_diff"))
     return differences

@@ -80,7 +80,7 @@ def referral_nodes(spark: SparkSession, data_dir: str, day: date = REPORT_DATES.
     """Write a day's referral document and return its nodes in order."""
     edition = Edition(fresh_folder(spark, "referral_nodes"), day)
     edition.write_flow(read_visits(spark, data_dir))
-    nodes = read_documents(edition.out, day).select(F.posexplode("nodes.name").alias("index", "name"))
+    nodes = edition.read_flow().select(F.posexplode("nodes.name").alias("index", "name"))
     return nodes.select((F.col("index") + 1).alias("position"), "name")
 
 

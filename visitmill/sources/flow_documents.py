@@ -26,9 +26,13 @@ def write_documents(documents: DataFrame, folder: SharedPath) -> None:
             (draft / partition / part).supersede(folder / f"{FLOW_REPORT}{partition.removeprefix('day=')}.json")
 
 
-def read_documents(folder: SharedPath, day: date | None = None) -> DataFrame:
-    """``day``, ``nodes`` and ``links`` of one day's document, or of all in the folder."""
-    names = document_name(day) if day else f"{FLOW_REPORT}*.json"
-    documents = folder.spark.read.schema(_SCHEMA).option("pathGlobFilter", names).json(str(folder))
+def read_document(file: SharedPath) -> DataFrame:
+    """One row with the file's ``nodes`` and ``links``."""
+    return file.spark.read.schema(_SCHEMA).json(str(file))
+
+
+def read_documents(folder: SharedPath) -> DataFrame:
+    """``day``, ``nodes`` and ``links`` of all documents in the folder."""
+    documents = folder.spark.read.schema(_SCHEMA).option("pathGlobFilter", f"{FLOW_REPORT}*.json").json(str(folder))
     label = F.col("_metadata.file_name").substr(len(FLOW_REPORT) + 1, 8)
     return documents.select(parse_time_label(label, DAY).cast("date").alias("day"), "nodes", "links")

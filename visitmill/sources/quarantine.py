@@ -1,5 +1,7 @@
 """Where jobs keep the input that they could not use."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -12,12 +14,15 @@ class Quarantine:
     def __init__(self, output: SharedPath) -> None:
         self._folder = output / "quarantine"
 
-    def keep(self, rejects: DataFrame, lot: str) -> None:
-        """Store the rejects of the run or batch named ``lot``; a repeated one stores nothing again."""
+    def keep(self, parsed: DataFrame, columns: Sequence[str], lot: str) -> None:
+        """Store these raw ``columns`` and the ``problem`` of the rows that are not ``valid``.
+
+        ``lot`` names the run or batch; a repeated one stores nothing again.
+        """
         target = self._folder / lot
         if not target.exists():
             with target.publishing() as draft:
-                rejects.hint("rebalance").write.parquet(str(draft))
+                parsed.where("not valid").select(*columns, "problem").hint("rebalance").write.parquet(str(draft))
 
     def read(self, schema: StructType | str) -> DataFrame:
         """These columns of everything that was kept."""

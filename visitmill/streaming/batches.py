@@ -72,7 +72,7 @@ def consume(
             log.info("%s: batch %d has %d valid and %d invalid rows", home, batch.number, usable, rejected)
             steps = [partial(use, parsed.where(valid), batch)] if usable else []
             if rejected:
-                steps.append(partial(Quarantine(home).keep, parsed.where(~valid).select(*rows.columns), batch.name))
+                steps.append(partial(Quarantine(home).keep, parsed, rows.columns, batch.name))
             in_parallel(rows.sparkSession, steps)
 
     return start_batches(stream, home / "checkpoint", handle)

@@ -51,8 +51,7 @@ def start_counter(visits: Topic, updates: Topic, home: SharedPath) -> list[Strea
                 updates.publish(update_records(changed), batch.name)
 
     def set_aside(messages: DataFrame, batch: Batch) -> None:
-        invalid = parse_visit_keys(messages, "value").where(~F.col("valid"))
-        Quarantine(home).keep(invalid.select(*messages.columns), batch.name)
+        Quarantine(home).keep(parse_visit_keys(messages, "value"), messages.columns, batch.name)
 
     counts = count_per_minute(visits.subscribe(session_with(home.spark, _COUNTER_SETTINGS)))
     return [
