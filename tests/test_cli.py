@@ -51,6 +51,7 @@ def test_reports_are_written_charted_ranked_and_compared(run, tmp_path):
     run("rank-pages --run {0}/out --out {0}/ranking")
     assert report_lines(tmp_path / "ranking")[1:] == ["2016-08-07,/cart,2,1", "2016-08-07,/start,1,2"]
 
+    run("check --run {0}/out --label 201608 --stop-date 20160807")
     run("diff --run {0}/out --earlier-run {0}/out --out {0}/same")
     assert [line.partition(",")[2] for line in report_lines(tmp_path / "same/verdicts")[1:]] == ["0,pass"] * 9
     shutil.copytree(tmp_path / "out", tmp_path / "earlier", ignore=shutil.ignore_patterns("*.crc", "popular_os*"))

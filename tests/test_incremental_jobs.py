@@ -42,7 +42,7 @@ def test_loading_again_after_a_crash_adds_each_visit_once(deliver, folder, crash
 
 
 def test_merging_keeps_the_last_line_whatever_order_the_files_come_in(spark, deliver, folder):
-    history = [visit("2016-08-01", "a"), visit("2016-08-02", "a"), visit("2016-08-02", "a"), visit(None, "z")]
+    history = [visit("2016-08-01", "a"), visit(None, "z")] + [visit("2016-08-02", "a"), visit("2016-08-02", "c")] * 2
     table = incremental.merged_visits(folder / "visits", frame(spark, history))
     untouched = sorted(table.read([FIRST, None]).inputFiles())
 
@@ -58,6 +58,7 @@ def test_merging_keeps_the_last_line_whatever_order_the_files_come_in(spark, del
         ("a", "kept", "/start"),
         ("a", "replaced", "/4"),
         ("b", "inserted", "/2"),
+        *[("c", "kept", "/start")] * 2,
         ("z", "kept", "/start"),
     ]
     assert sorted(table.read([FIRST, None]).inputFiles()) == untouched
@@ -75,16 +76,17 @@ def test_the_page_report_counts_no_file_twice(spark, deliver, folder, crashes):
     assert open_report().read([FIRST]).inputFiles() == untouched
 
 
-def test_a_table_compacts_its_days_and_removes_only_its_own_old_versions(spark, folder, tmp_path, monkeypatch):
-    monkeypatch.setattr(day_table, "MAX_PIECES", 2)
+def test_a_table_merges_pieces_in_tiers_and_removes_only_its_own_old_versions(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(day_table, "PIECES_PER_MERGE", 2)
     monkeypatch.setattr(day_table, "GRACE_UPDATES", 1)
     schema = "day date, number int"
     DayTable(folder, schema).append(small_table(spark, [(FIRST, 0)], schema))
     table = DayTable(folder, schema)
-    snapshot = table.read()
-    for number in range(1, 5):
+    snapshot, files = table.read(), []
+    for number in range(1, 7):
         table.append(small_table(spark, [(FIRST, number)], schema))
-    assert rows_of(table.read()) == [(FIRST, number) for number in range(5)]
-    assert len(table.read().inputFiles()) == 1
-    assert [int(name.removeprefix("version=")) for name in visible_names(tmp_path)] == [1, 3, 4, 5]
+        files.append(len(table.read().inputFiles()))
+    assert rows_of(table.read()) == [(FIRST, number) for number in range(7)]
+    assert files == [2, 1, 2, 3, 2, 1]
+    assert [int(name.removeprefix("version=")) for name in visible_names(tmp_path)] == [1, 3, 6, 7]
     assert rows_of(snapshot) == [(FIRST, 0)]

@@ -81,6 +81,16 @@ def test_a_stopped_run_leaves_no_partial_report_and_can_be_finished(config, fold
     assert Quarantine(folder / "out").read("line string").count() == 2
 
 
+def test_the_totals_check_notices_reports_made_from_different_exports(config, folder, tmp_path):
+    reports.run_reports(replace(config, monthly=False), folder / "out")
+    write_export(tmp_path / "exports", "20160806.json.late", [visit("2016-08-07 23:00")])
+    assert rows_of(comparison.check_totals(reports.run_reports(config, folder / "out"))) == [
+        ("20160701", 1, 1, 1, None, None, None, True),
+        ("20160807", 3, 3, 3, 2, None, 2, False),
+        ("all", 4, 4, 4, None, 4, None, True),
+    ]
+
+
 def test_any_text_survives_a_sorted_report_of_many_parts(spark, folder, tmp_path):
     texts = [None, "", " ", " a ", '"', '""', "#", "01", "\\", '\\"', "a\r\nb", "a,b", "null", "\ufeff", "～", "🎁"]
     session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})

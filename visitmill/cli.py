@@ -16,6 +16,7 @@ COMMANDS = {
     "traffic": commands.write_traffic,
     "charts": commands.write_chart_data,
     "rank-pages": commands.rank_pages,
+    "check": commands.check_run,
     "diff": commands.compare_runs,
     "load": commands.load,
     "merge": commands.merge,

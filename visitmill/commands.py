@@ -72,6 +72,13 @@ def rank_pages(spark: SparkSession, run: str, out: str) -> None:
     shaping.write_page_ranking(lines, SharedPath(spark, out))
 
 
+def check_run(spark: SparkSession, run: str, stop_date: date, label: str = "") -> int:
+    """Check that the daily and monthly reports add up to the same visits; the exit status is 1 if not."""
+    totals = comparison.check_totals(reports.Edition(SharedPath(spark, run), stop_date, label))
+    totals.orderBy("consistent", F.desc("period")).show()
+    return 0 if totals.where("not consistent").isEmpty() else 1
+
+
 def compare_runs(spark: SparkSession, run: str, earlier_run: str, out: str) -> int:
     """Compare the reports of two runs, ignoring row order; the exit status is 1 if they differ."""
     differences, verdicts = comparison.compare_runs(*[SharedPath(spark, name) for name in (run, earlier_run, out)])

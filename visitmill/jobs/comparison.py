@@ -1,11 +1,12 @@
-"""Check the stored reports of a run against those of an earlier one, as bags of records.
+"""Check the stored reports of a run against each other, or against those of an earlier run.
 
-Both jobs write and return the ``differences``, and ``verdicts`` with a pass or a fail for each report.
+Runs are compared as bags of records. That writes and returns the ``differences``, and ``verdicts`` with
+a pass or a fail for each report.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmill.jobs import reports
@@ -17,6 +18,31 @@ from visitmill.sources.flow_documents import FLOW_REPORT, read_document
 from visitmill.sources.paths import SharedPath
 
 
+def check_totals(edition: reports.Edition) -> DataFrame:
+    """The visits that each report adds up to per ``period``, a day or ``all``, and whether they are ``consistent``.
+
+    They differ if a part of a report was lost, or if the exports changed before a stopped run was finished.
+    """
+    stop_day, overall = f"{edition.stop_date:%Y%m%d}", "all"
+    only_for = {reports.VISITS_PER_HOUR.name: stop_day, FLOW_REPORT: stop_day, reports.HOUR_PROFILE.name: overall}
+    counts = {
+        report.name: edition.read(report).select(F.explode(F.array("time", F.lit(overall))), "count")
+        for report in (reports.SYSTEMS, reports.BROWSERS, reports.COUNTRIES)
+    }
+    for report in (reports.VISITS_PER_HOUR, reports.HOUR_PROFILE):
+        counts[report.name] = edition.read(report).select(F.lit(only_for[report.name]), "visits")
+    counts[FLOW_REPORT] = edition.read_flow().select(F.lit(stop_day), F.explode("links.value"))
+
+    def total_of(name: str) -> Column:
+        """Null for a period that the report does not cover."""
+        total = F.zeroifnull(F.sum(F.when(F.col("report") == name, F.col("visits"))))
+        return F.when(F.col("period") == only_for[name], total) if name in only_for else total
+
+    named = [rows.toDF("period", "visits").withColumn("report", F.lit(name)) for name, rows in counts.items()]
+    totals = reduce(DataFrame.union, named).groupBy("period").agg(*[total_of(name).alias(name) for name in counts])
+    return totals.withColumn("consistent", F.least(*counts) == F.greatest(*counts))
+
+
 def compare_page_reports(current: DataFrame, earlier: DataFrame, out: SharedPath) -> tuple[DataFrame, DataFrame]:
     """Compare page reports given as rows of ``report`` and ``line``; lines that are no records are skipped."""
     names = current.select("report").union(earlier.select("report"))

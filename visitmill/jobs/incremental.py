@@ -2,6 +2,7 @@
 
 The names of the files in a table are recorded in the same step as their rows. So each job can be run
 again, with the same files or with more, or after a crash, and takes in every file exactly once.
+A corrected file must therefore come under a new name.
 """
 
 from collections.abc import Callable
@@ -34,7 +35,7 @@ def _take_in(lines: DataFrame, table: DayTable, update: Callable[[Delivery, Prog
 
 def loaded_visits(folder: SharedPath) -> DayTable:
     """The table of :func:`load_exports`: whole visits with their ``file_name`` and local ``day``."""
-    return DayTable(folder, _LOADED)
+    return DayTable(folder, _LOADED, in_time_order=True)
 
 
 def load_exports(lines: DataFrame, table: DayTable) -> list[str]:
@@ -44,7 +45,7 @@ def load_exports(lines: DataFrame, table: DayTable) -> list[str]:
 
 def merged_visits(folder: SharedPath, history: DataFrame | None = None) -> DayTable:
     """The table of :func:`merge_exports`; if it does not exist yet, it starts as a copy of ``history``."""
-    table = DayTable(folder, _MERGED)
+    table = DayTable(folder, _MERGED, in_time_order=True)
     if history is not None and not table.exists():
         table.append(history.withColumns({"day": local_day(START), "origin": F.lit("kept")}).to(_MERGED))
     return table
@@ -72,7 +73,7 @@ def merge_exports(numbered_lines: DataFrame, table: DayTable) -> list[str]:
         merged = (
             join_summaries(both, contested, key, size="versions", how="left")
             .where(F.col("winner").isNull() | (F.col("winner") == line))
-            .withColumn("origin", F.when(F.col("in_history"), "replaced").otherwise(F.col("origin")))
+            .withColumn("origin", F.when(line.isNotNull() & F.col("in_history"), "replaced").otherwise(F.col("origin")))
         )
         table.replace_days(delivery.days, merged, progress)
 

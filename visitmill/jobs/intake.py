@@ -7,12 +7,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmill.functions.clock import local_day
 from visitmill.operators.groups import spread
-from visitmill.operators.parsing import parse_visit_lines
+from visitmill.operators.parsing import parse_visit_lines, without_valid_text
 from visitmill.schema import START
 from visitmill.sources.paths import SharedPath
 from visitmill.sources.quarantine import Quarantine
@@ -31,16 +31,17 @@ class Delivery:
 
 
 @contextmanager
-def intake(lines: DataFrame, output: SharedPath) -> Iterator[Delivery]:
+def intake(lines: DataFrame, output: SharedPath, needs_hits: Column | bool = True) -> Iterator[Delivery]:
     """Parse export lines into a Parquet scratch table that lasts for the block.
 
     JSON is parsed only once however many results are made from it, and each of them reads just its
-    own columns. Lines that are neither a visit nor blank go to the quarantine in ``output``.
+    own columns. The hits are most of the data and are kept only for the visits that ``needs_hits``
+    accepts. Lines that are neither a visit nor blank go to the quarantine in ``output``.
     """
     valid, rejected, day = F.col("valid"), ~F.col("valid") & ~F.col("blank"), local_day(START)
-    parsed = parse_visit_lines(spread(lines)).withColumn("line", F.when(~valid, F.col("line")))
+    parsed = without_valid_text(parse_visit_lines(spread(lines)), "line")
     with shared_folder(lines.sparkSession).temporary_child("intake") as scratch:
-        parsed = stored(parsed, scratch)
+        parsed = stored(parsed.withColumn("hits", F.when(F.lit(needs_hits), F.col("hits"))), scratch)
         names, days = F.sort_array(F.collect_set("file_name")), F.collect_set(F.when(valid, day))
         files, days, visits, rejects = parsed.agg(names, days, F.count_if(valid), F.count_if(rejected)).first()
         log.info("%d export files hold %d visits and %d invalid lines", len(files), visits, rejects)

@@ -6,9 +6,11 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from visitmill.config import DateRange, JobConfig
 from visitmill.functions.clock import HOUR, MINUTE
+from visitmill.functions.visit import starts_between
 from visitmill.jobs.intake import intake
 from visitmill.operators import audience, pages, referrals, traffic
 from visitmill.session import in_parallel
@@ -27,6 +29,7 @@ class Report:
     schema: str
     order: tuple[str, ...] = ()
     stop_date_only: bool = False
+    reads_hits: bool = False
 
 
 def _visits(name: str, step: int) -> Report:
@@ -48,8 +51,10 @@ HOUR_PROFILE = Report("hourly_visit_pattern", traffic.hour_of_day_profile, "time
 SYSTEMS = _breakdown("popular_os", "os")
 BROWSERS = _breakdown("popular_browser", "browser")
 COUNTRIES = replace(_breakdown("country_dist", "country"), order=())
-DURATION = Report("average_visit_duration", traffic.daily_mean_duration, "time string, duration double")
-PAGE_HITS = Report("popular_page", pages.page_hits, "date string, pagePath string, count bigint")
+DURATION = Report(
+    "average_visit_duration", traffic.daily_mean_duration, "time string, duration double", reads_hits=True
+)
+PAGE_HITS = Report("popular_page", pages.page_hits, "date string, pagePath string, count bigint", reads_hits=True)
 
 DAILY = (VISITS_PER_HOUR, VISITORS_PER_HOUR)
 MONTHLY = (HOUR_PROFILE, SYSTEMS, BROWSERS, COUNTRIES, DURATION, PAGE_HITS)
@@ -133,7 +138,10 @@ def _write_edition(
     if not missing and (not with_flow or (out / document_name(edition.stop_date)).exists()):
         raise FileExistsError(f"the run over {dates} has already written its reports to {out}")
 
-    with intake(read_exports(out.spark, exports, named_within(dates)), out) as delivery:
+    needs_hits = F.lit(any(report.reads_hits for report in missing))
+    if with_flow:
+        needs_hits |= starts_between(dates.stop, dates.stop)
+    with intake(read_exports(out.spark, exports, named_within(dates)), out, needs_hits) as delivery:
         writes = [partial(edition.write_flow, delivery.visits)] if with_flow else []
         writes += [partial(edition.write, report, delivery.visits, origin) for report in missing]
         in_parallel(out.spark, writes)

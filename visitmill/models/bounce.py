@@ -18,16 +18,16 @@ PENALTY_VISITS = 10
 
 
 def _traits() -> dict[str, Column]:
+    """Text columns that the hasher takes; it skips those that are null."""
     landing = visit.landing_page()
+    slashes = F.length(landing) - F.length(F.replace(landing, F.lit("/")))
     traits = {
         **{name: F.col(field) for name, field in visit.DIMENSIONS.items()},
         "source": F.col("trafficSource.source"),
         "section": deepest_section(landing),
-        "page_kind": F.concat_ws(" ", deepest_section(landing, 1), F.regexp_count(landing, F.lit("/"))),
-    }
-    return {
-        f"trait_{name}": F.coalesce(F.concat(F.lit("is "), value), F.lit("unknown")) for name, value in traits.items()
+        "page_kind": F.concat_ws(" ", deepest_section(landing, 1), slashes),
     }
+    return {f"trait_{name}": value for name, value in traits.items()}
 
 
 def with_known_outcome(visits: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Per-group steps that stay parallel when one group holds a large share of all rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,10 +44,11 @@ def join_summaries(
     return salted.join(copies, [*group, "salt"], how).drop("salt")
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, filled: float = 1.0) -> DataFrame:
     """Give idle cores a share of a scan that has too few splits for the costly step that follows.
 
-    Large inputs have enough splits and are returned as they are.
+    ``filled`` is the part of the splits that a filter is expected to leave rows in. Large inputs have
+    enough splits and are returned as they are.
     """
-    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.rdd.getNumPartitions() * filled)
     return rows.repartition(min(cores, splits * TASKS_PER_SPLIT)) if 0 < splits <= cores // 2 else rows

@@ -67,11 +67,11 @@ def weekly_page_movers(visits: DataFrame, limit: int = TOP_PAGES) -> DataFrame:
 
 def deepest_section(path: Column, depth: int = SECTION_DEPTH) -> Column:
     """The first ``depth`` non-empty pieces of a path, without its query and fragment, as in ``/shop/bags``."""
-    # Only the rare untidy path pays for a regular expression.
-    is_tidy = path.startswith("/") & ~path.contains("//")
-    tidy = F.when(is_tidy, path).otherwise(F.regexp_replace(F.concat(F.lit("/"), path), "/+", "/"))
-    head = F.substring_index(F.substring_index(F.substring_index(tidy, "/", depth + 1), "?", 1), "#", 1)
-    return F.concat(F.lit("/"), F.btrim(head, F.lit("/")))
+    plain = F.substring_index(F.substring_index(path, "?", 1), "#", 1)
+    rejoined = F.concat(F.lit("/"), F.array_join(F.slice(F.array_remove(F.split(plain, "/"), ""), 1, depth), "/"))
+    # Most paths have no empty pieces and need not be taken apart.
+    is_tidy = path.startswith("/") & ~path.contains("//") & ~plain.endswith("/")
+    return F.when(is_tidy, F.substring_index(plain, "/", depth + 1)).otherwise(rejoined)
 
 
 def _with_parents(sections: Column) -> Column:

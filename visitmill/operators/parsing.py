@@ -41,6 +41,11 @@ def is_blank_line() -> Column:
     return F.col("line").rlike(r"\A[ \t]*\z")
 
 
+def without_valid_text(parsed: DataFrame, column: str) -> DataFrame:
+    """Keep the raw ``column`` only where the quarantine needs it, which makes the rows cheap to hold."""
+    return parsed.withColumn(column, F.when(~F.col("valid"), F.col(column)))
+
+
 def _checked(parsed: DataFrame, columns: Sequence[Column | str], checks: Mapping[str, Column]) -> DataFrame:
     """``columns``, the name of the first check that does not hold as ``problem``, and ``valid``."""
     problem = F.coalesce(*[F.when(holds, None).otherwise(name) for name, holds in checks.items()])

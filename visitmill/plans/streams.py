@@ -118,6 +118,12 @@ def feed_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_feed(spread(lines), spread(messages))
 
 
+def rejected_input_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the export files and of both topics the jobs quarantine, and for which reasons."""
+    topics = [spread(read_table(spark, data_dir, name)) for name in ("visit_messages", "count_messages")]
+    return audits.count_problems(spread(read_exports(spark, export_archive(data_dir))), *topics)
+
+
 def stream_archive_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the visit topic, archived if valid and quarantined if not."""
     return _followed(visitor_views.VisitArchive(fresh_folder(spark, "archive")), data_dir)

@@ -4,6 +4,7 @@ from visitmill.plans import reports_sql
 from visitmill.plans.common_sql import (
     ALL_MESSAGES,
     DELIVERED,
+    IS_VISIT,
     LINES,
     LOCAL_START,
     MESSAGES,
@@ -24,11 +25,13 @@ SELECT file_name, make_timestamp(visitStartTime * 1000000) AS event_time, line A
 FROM lines WHERE usable AND {named_within()}"""
 
 _CLOCK_TIME = r"^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?$"
-UPSERT_MINUTE_COUNTS = f"""
-WITH updates AS (
+_UPDATES = f"""updates AS (
     SELECT *, {integer_at('doc', '$.num')} AS num,
            try_strptime(regexp_extract({text_at('doc', '$.begin')}, '{_CLOCK_TIME}', 1), '%Y-%m-%dT%H:%M:%S') AS begin
-    FROM (SELECT *, CASE WHEN json_valid(try(decode(value))) THEN try(decode(value)) END AS doc FROM count_messages)),
+    FROM (SELECT *, CASE WHEN json_valid(try(decode(value))) THEN try(decode(value)) END AS doc FROM count_messages))"""
+
+UPSERT_MINUTE_COUNTS = f"""
+WITH {_UPDATES},
 latest AS (
     SELECT begin, num FROM updates WHERE begin >= TIMESTAMP '0001-01-01' AND num IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY begin ORDER BY arrived_at DESC, partition_id DESC, msg_offset DESC) = 1)
@@ -63,6 +66,22 @@ FROM (SELECT *, 'both' AS side FROM (FROM filed INTERSECT FROM streamed)
       UNION ALL SELECT *, 'topic' FROM (FROM streamed EXCEPT FROM filed))
 GROUP BY 1"""
 
+_NO_OBJECT = "WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'not a JSON object'"
+REJECTED_INPUT_CAUSES = f"""
+WITH {LINES}, {ALL_MESSAGES}, {_UPDATES},
+checked AS (
+    SELECT 'export files' AS input,
+           CASE {_NO_OBJECT} WHEN NOT usable THEN 'no usable start'
+                WHEN NOT ({IS_VISIT}) THEN 'wrong type' END AS problem
+    FROM lines WHERE NOT regexp_full_match(line, '[ \\t]*')
+    UNION ALL SELECT 'visit topic', CASE {_NO_OBJECT} WHEN NOT usable THEN 'no usable start' END FROM all_messages
+    UNION ALL SELECT 'count topic',
+           CASE {_NO_OBJECT} WHEN (begin >= TIMESTAMP '0001-01-01') IS NOT TRUE THEN 'no usable begin'
+                WHEN num IS NULL THEN 'no usable num' END
+    FROM updates)
+SELECT input, problem, count(*) AS rejected, count(*) / sum(count(*)) OVER (PARTITION BY input) AS share
+FROM checked GROUP BY input, problem QUALIFY problem IS NOT NULL"""
+
 STREAM_ARCHIVE_VISITS = f"""
 WITH {ALL_MESSAGES}
 SELECT partition_id, msg_offset, usable AS valid,

@@ -16,7 +16,12 @@ T = TypeVar("T")
 
 def start_session(name: str, ui: bool = False) -> SparkSession:
     """The session of a command. Master, resources and ``spark.checkpoint.dir`` are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(f"visitmill {name}").config("spark.ui.enabled", ui)
+    settings = {
+        "spark.ui.enabled": ui,
+        "spark.cleaner.referenceTracking.cleanCheckpoints": True,
+        "spark.python.sql.dataFrameDebugging.enabled": False,
+    }
+    builder = SparkSession.builder.appName(f"visitmill {name}").config(map=settings)
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 

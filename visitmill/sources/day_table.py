@@ -5,12 +5,10 @@ went into it. Here each update writes its days to a new folder ``version=N``, to
 index of where every day now lies and of the job's progress, and one rename makes it all visible.
 """
 
-from __future__ import annotations
-
 import json
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,58 +20,78 @@ from visitmill.sources.paths import SharedPath
 Day = date | None
 Progress = Mapping[str, Any]
 
-# A day that has been appended to this often is rewritten as one piece.
-MAX_PIECES = 32
+# This many appended pieces of a day are merged into one, this many of those in turn, and so on.
+PIECES_PER_MERGE = 16
 # A version that nothing points to any more stays for this many updates, for readers still using it.
 GRACE_UPDATES = 16
 
 _NO_DAY = "day=__HIVE_DEFAULT_PARTITION__"
 
 
+class _Piece(NamedTuple):
+    """The rows that ``version`` wrote for a day, which have been through so many ``merges``."""
+
+    version: int
+    merges: int
+
+
+_Pieces = Mapping[str, list[_Piece]]
+
+
+class _Index(NamedTuple):
+    version: int
+    pieces: _Pieces
+    progress: Progress
+
+
 def days_of(rows: DataFrame) -> list[Day]:
     """The distinct values of ``day``: at most one per calendar day, however many rows there are."""
     return [row.day for row in rows.select("day").distinct().collect()]
 
 
-def _partition(day: Day) -> str:
-    return f"day={day.isoformat()}" if day else _NO_DAY
-
-
 class DayTable:
-    """Rows with a ``day`` column, which may be null. One job writes at a time; any number may read."""
+    """Rows with a ``day`` column, which may be null. One job writes at a time; any number may read.
+
+    Rows are shuffled so that a small day becomes one file and a large one is written by many tasks. If
+    they come ``in_time_order``, at least roughly, that shuffle is saved and each task writes its own rows.
+    """
 
-    def __init__(self, folder: SharedPath, schema: StructType | str) -> None:
+    def __init__(self, folder: SharedPath, schema: StructType | str, in_time_order: bool = False) -> None:
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._in_time_order = in_time_order
         self._last_used: dict[int, int] = {}
 
     def exists(self) -> bool:
-        return self._index()["version"] > 0
+        return self._index().version > 0
 
     def progress(self) -> Progress:
         """The notes that updates have left about which input the table holds."""
-        return self._index()["progress"]
+        return self._index().progress
 
     def days(self) -> list[date]:
         """The days that have rows."""
-        names = sorted(self._index()["pieces"].keys() - {_NO_DAY})
+        names = sorted(self._index().pieces.keys() - {_NO_DAY})
         return [date.fromisoformat(name.removeprefix("day=")) for name in names]
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The rows of the given days, or of all, as they are now; later updates don't show in the result."""
-        pieces = self._index()["pieces"]
-        return self._scan(pieces, pieces.keys() if days is None else {_partition(day) for day in days})
+        return self._scan(self._index().pieces if days is None else self._pieces_of(days))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows to their days."""
-        pieces = self._index()["pieces"]
-        crowded = {name for name, versions in pieces.items() if len(versions) >= MAX_PIECES}
+        newest = {name: pieces[-PIECES_PER_MERGE:] for name, pieces in self._index().pieces.items()}
+        due = {
+            name: pieces
+            for name, pieces in newest.items()
+            if len(pieces) == PIECES_PER_MERGE and pieces[0].merges == pieces[-1].merges
+        }
         rows = rows.select(*self.schema.names)
-        self._commit(rows.unionByName(self._scan(pieces, crowded)) if crowded else rows, crowded, progress)
+        self._commit(rows.unionByName(self._scan(due)) if due else rows, due, progress)
 
     def replace_days(self, days: Iterable[Day], rows: DataFrame, progress: Progress | None = None) -> None:
         """Make ``rows`` the whole content of ``days``. The files of other days are not touched."""
-        self._commit(rows.select(*self.schema.names), {_partition(day) for day in days}, progress)
+        self._commit(rows.select(*self.schema.names), self._pieces_of(days), progress)
 
     def add_to_totals(
         self, days: Collection[Day], amounts: DataFrame, measures: Sequence[str], progress: Progress
@@ -86,38 +104,51 @@ class DayTable:
     def _version(self, number: int) -> SharedPath:
         return self.folder / f"version={number:010d}"
 
-    def _index(self) -> dict[str, Any]:
+    def _index(self) -> _Index:
         versions = self.folder.names("version=")
         if not versions:
-            return {"version": 0, "pieces": {}, "progress": {}}
-        return json.loads((self.folder / versions[-1] / "_index.json").read_text())
+            return _Index(0, {}, {})
+        saved = json.loads((self.folder / versions[-1] / "_index.json").read_text())
+        pieces = {name: [_Piece(*piece) for piece in pieces] for name, pieces in saved["pieces"].items()}
+        return _Index(saved["version"], pieces, saved["progress"])
+
+    def _pieces_of(self, days: Iterable[Day]) -> _Pieces:
+        wanted = {f"day={day.isoformat()}" if day else _NO_DAY for day in days}
+        return {name: pieces for name, pieces in self._index().pieces.items() if name in wanted}
 
-    def _scan(self, pieces: Mapping[str, list[int]], partitions: Iterable[str]) -> DataFrame:
+    def _scan(self, chosen: _Pieces) -> DataFrame:
         spark = self.folder.spark
-        paths = [str(self._version(number) / name) for name in partitions for number in pieces.get(name, [])]
+        paths = [str(self._version(piece.version) / name) for name, pieces in chosen.items() for piece in pieces]
         if not paths:
             return small_table(spark, [], self.schema)
         reader = spark.read.schema(self.schema).option("basePath", str(self.folder))
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def _commit(self, rows: DataFrame, replaced: set[str], progress: Progress | None) -> None:
+    def _commit(self, rows: DataFrame, replaced: _Pieces, progress: Progress | None) -> None:
         before = self._index()
-        number = before["version"] + 1
-        pieces = {name: versions for name, versions in before["pieces"].items() if name not in replaced}
+        number = before.version + 1
+        pieces = {
+            name: kept
+            for name, pieces in before.pieces.items()
+            if (kept := [piece for piece in pieces if piece not in replaced.get(name, [])])
+        }
+        if not self._in_time_order:
+            rows = rows.hint("rebalance", "day")
         with self._version(number).publishing() as draft:
-            # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-            rows.hint("rebalance", "day").write.partitionBy("day").parquet(str(draft))
+            rows.write.partitionBy("day").parquet(str(draft))
             for name in draft.names("day="):
-                pieces.setdefault(name, []).append(number)
-            index = {"version": number, "pieces": pieces, "progress": {**before["progress"], **(progress or {})}}
-            (draft / "_index.json").write_text(json.dumps(index))
+                merges = replaced[name][0].merges + 1 if name in replaced else 0
+                pieces.setdefault(name, []).append(_Piece(number, merges))
+            index = _Index(number, pieces, {**before.progress, **(progress or {})})
+            (draft / "_index.json").write_text(json.dumps(index._asdict()))
         self._last_used[number] = number
-        self._drop_unused_own_versions(number, {version for versions in pieces.values() for version in versions})
+        self._drop_unused_own_versions(index)
 
-    def _drop_unused_own_versions(self, current: int, in_use: set[int]) -> None:
+    def _drop_unused_own_versions(self, index: _Index) -> None:
+        in_use = {piece.version for pieces in index.pieces.values() for piece in pieces}
         for number, last_used in list(self._last_used.items()):
             if number in in_use:
-                self._last_used[number] = current
-            elif current - last_used > GRACE_UPDATES:
+                self._last_used[number] = index.version
+            elif index.version - last_used > GRACE_UPDATES:
                 self._version(number).discard()
                 del self._last_used[number]

@@ -39,9 +39,10 @@ def read_exports(
 
     ``location`` is a folder of export files or an archive of one. An archive's line numbers may have gaps.
     """
-    selection = F.lit(True) if selection is None else selection
+    folder, selection = SharedPath(spark, location), F.lit(True) if selection is None else selection
+    if not folder.exists():
+        raise FileNotFoundError(f"{location} does not exist")
     if is_archive(location):
         lines = spark.read.schema(ARCHIVED_LINE).parquet(location).where(selection)
         return lines if numbered else lines.drop("line_no")
-    folder = SharedPath(spark, location)
     return read_numbered_lines(folder, selection) if numbered else read_lines(folder).where(selection)

@@ -116,6 +116,10 @@ class SharedPath:
         """Remove this path. Only for paths that the caller has itself created in this run."""
         self._fs.delete(self._path, True)
 
+    def discard_at_exit(self) -> None:
+        """Like :meth:`discard`, but only when the application ends."""
+        self._fs.deleteOnExit(self._path)
+
     def _hadoop(self, class_name: str):
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
 

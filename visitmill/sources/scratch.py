@@ -37,12 +37,15 @@ def stored(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and continue from there.
 
     Later steps read only the columns they need, and Spark knows the true size, so it broadcasts the
-    table in a join only if it is below the session's broadcast threshold.
+    table in a join only if it is below the session's broadcast threshold. Unless the caller names
+    a ``folder``, the table gets a new one that lasts until the application ends.
     """
     spark = rows.sparkSession
-    location = str(folder or fresh_folder(spark, "stored"))
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    location = folder or fresh_folder(spark, "stored")
+    rows.write.parquet(str(location))
+    if folder is None:
+        location.discard_at_exit()
+    return spark.read.schema(rows.schema).parquet(str(location))
 
 
 def reopened(table: DataFrame, session: SparkSession) -> DataFrame:

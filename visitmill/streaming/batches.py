@@ -22,6 +22,9 @@ from visitmill.sources.quarantine import Quarantine
 
 log = logging.getLogger(__name__)
 
+# The session setting for the time between batches; without it they follow each other at once.
+BATCH_INTERVAL = "spark.visitmill.batchInterval"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -51,6 +54,7 @@ def start_batches(stream: DataFrame, checkpoint: SharedPath, handle: Handler) ->
     identity = (checkpoint / "_identity").remembered_text(lambda: uuid4().hex[:12])
     return (
         stream.writeStream.outputMode("update")
+        .trigger(processingTime=stream.sparkSession.conf.get(BATCH_INTERVAL, "0 seconds"))
         .option("checkpointLocation", str(checkpoint))
         .foreachBatch(lambda rows, number: handle(rows, Batch(identity, number)))
         .start()
@@ -67,15 +71,15 @@ def consume(
     valid = F.col("valid")
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        with cached(parse(rows)) as parsed:
+        with cached(rows) as parsed:
             usable, rejected = parsed.agg(F.count_if(valid), F.count_if(~valid)).first()
             log.info("%s: batch %d has %d valid and %d invalid rows", home, batch.number, usable, rejected)
             steps = [partial(use, parsed.where(valid), batch)] if usable else []
             if rejected:
-                steps.append(partial(Quarantine(home).keep, parsed, rows.columns, batch.name))
+                steps.append(partial(Quarantine(home).keep, parsed, stream.columns, batch.name))
             in_parallel(rows.sparkSession, steps)
 
-    return start_batches(stream, home / "checkpoint", handle)
+    return start_batches(parse(stream), home / "checkpoint", handle)
 
 
 @contextmanager

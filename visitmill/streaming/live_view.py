@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from visitmill.functions.clock import local_day
-from visitmill.operators.parsing import parse_visit_keys
+from visitmill.operators.parsing import parse_visit_keys, without_valid_text
 from visitmill.schema import START
 from visitmill.sources.day_table import DayTable, days_of
 from visitmill.sources.paths import SharedPath
@@ -38,8 +38,8 @@ class LiveView(ABC):
         return consume(stream, self.home, self.parse, self.apply)
 
     def parse(self, rows: DataFrame) -> DataFrame:
-        """Add ``valid`` and the fields of a visit that the view needs."""
-        return parse_visit_keys(rows, "value")
+        """Validate the rows and add the fields of a visit that the view needs."""
+        return without_valid_text(parse_visit_keys(rows, "value"), "value")
 
     def apply(self, visits: DataFrame, batch: Batch) -> None:
         """Take in a batch of valid visits, unless that has happened already."""

@@ -43,6 +43,9 @@ def start_counter(visits: Topic, updates: Topic, home: SharedPath) -> list[Strea
 
     An aggregating query has only one output, so a second one sets the invalid messages aside.
     """
+    counts = count_per_minute(visits.subscribe(session_with(home.spark, _COUNTER_SETTINGS)))
+    messages = visits.subscribe(home.spark)
+    invalid = parse_visit_keys(messages, "value").where("not valid")
 
     def publish(changed: DataFrame, batch: Batch) -> None:
         # The state advances only if the batch is computed, even when the topic has it from an earlier attempt.
@@ -50,13 +53,14 @@ def start_counter(visits: Topic, updates: Topic, home: SharedPath) -> list[Strea
             if changed.count():
                 updates.publish(update_records(changed), batch.name)
 
-    def set_aside(messages: DataFrame, batch: Batch) -> None:
-        Quarantine(home).keep(parse_visit_keys(messages, "value"), messages.columns, batch.name)
+    def set_aside(rejects: DataFrame, batch: Batch) -> None:
+        with cached(rejects):
+            if rejects.count():
+                Quarantine(home).keep(rejects, messages.columns, batch.name)
 
-    counts = count_per_minute(visits.subscribe(session_with(home.spark, _COUNTER_SETTINGS)))
     return [
         start_batches(counts, home / "checkpoint", publish),
-        start_batches(visits.subscribe(home.spark), home / "quarantine_checkpoint", set_aside),
+        start_batches(invalid, home / "quarantine_checkpoint", set_aside),
     ]
 
 

@@ -10,8 +10,7 @@ from visitmill.functions.clock import DAY, HOUR, MINUTE, floor_to, local_day, pe
 from visitmill.functions.visit import DIMENSIONS
 from visitmill.jobs import reports
 from visitmill.operators import audience, pages, referrals
-from visitmill.operators.groups import spread
-from visitmill.operators.parsing import is_blank_line, parse_visit_lines, parse_visit_pages
+from visitmill.operators.parsing import is_blank_line, parse_visit_lines, parse_visit_pages, without_valid_text
 from visitmill.schema import PAGE, START
 from visitmill.sources.paths import SharedPath
 from visitmill.streaming.batches import Batch
@@ -28,7 +27,7 @@ class TopPages(LiveView):
         self._counts = self._day_table("counts", "begin timestamp, pagePath string, count bigint")
 
     def parse(self, rows: DataFrame) -> DataFrame:
-        return parse_visit_pages(spread(rows), "value")
+        return without_valid_text(parse_visit_pages(rows, "value"), "value")
 
     def update(self, visits: DataFrame, days: list[date], batch: Batch) -> None:
         if not batch.is_in(self._counts):
@@ -53,7 +52,7 @@ class ReferralFlow(LiveView):
         self._counts = self._day_table("counts", self.columns)
 
     def parse(self, rows: DataFrame) -> DataFrame:
-        return parse_visit_pages(spread(rows), "value")
+        return without_valid_text(parse_visit_pages(rows, "value"), "value")
 
     def update(self, visits: DataFrame, days: list[date], batch: Batch) -> None:
         if not batch.is_in(self._counts):
@@ -117,7 +116,7 @@ class DailyBreakdowns(LiveView):
         return super().follow(stream.where(~is_blank_line()))
 
     def parse(self, rows: DataFrame) -> DataFrame:
-        return parse_visit_lines(spread(rows)).select(*rows.columns, "valid", START, "device", "geoNetwork")
+        return without_valid_text(parse_visit_lines(rows), "line").drop("trafficSource", "hits")
 
     def update(self, visits: DataFrame, days: list[date], batch: Batch) -> None:
         counts = audience.breakdowns(visits, F.col("day"), self.FIELDS)
