@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from threading import Timer
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, frame, message, utc, visit, write_export
 from tests.compare import assert_same_rows, rows_of, run_sql
 from visitmill.jobs.repair import repair_minute_counts
+from visitmill.operators.groups import TASKS_PER_SPLIT
 from visitmill.operators.parsing import parse_count_updates
 from visitmill.plans import streams, streams_sql
 from visitmill.plans.dates import REPORT_DATES
@@ -71,7 +73,9 @@ def test_only_late_visits_can_be_missing_from_the_counts(spark, request, data):
     assert not counts
 
 
-def test_the_database_ends_up_with_the_published_counts(spark, awkward_dir):
+@pytest.mark.parametrize("is_local", [True, False])
+def test_the_rehearsal_serves_the_published_counts(spark, awkward_dir, monkeypatch, is_local):
+    monkeypatch.setattr(streams, "is_single_process", lambda _: is_local)
     expected = dict(rows_of(read_table(spark, awkward_dir, "served_minutes")))
     expected.update(rows_of(streams.stream_minute_counts(spark, awkward_dir)))
     assert rows_of(streams.broker_to_database_counts(spark, awkward_dir)) == sorted(expected.items())
@@ -129,6 +133,28 @@ def test_the_replay_publishes_no_line_twice(spark, folder, tmp_path, crashes):
     assert rows_of(Quarantine(folder).read("line string")) == [("cut off",)]
 
 
+def test_a_job_keeps_running_until_it_fails(folder, tmp_path, crashes):
+    topic = FolderTopic(folder / "visits")
+    query = feed.start_replay(stream_lines((folder / "exports").make_folder()), topic, folder)
+    write_export(tmp_path / "incoming", "1.json", [visit(NOON)])
+    Timer(2, (tmp_path / "incoming/ga_sessions_1.json").rename, [tmp_path / "exports/ga_sessions_1.json"]).start()
+    with crashes.expect("after", topic.folder):
+        keep_running([query])
+    assert topic.retained(folder.spark).count() == 1
+
+
+def test_a_large_lot_is_published_in_several_files_and_in_arrival_order(spark, awkward_dir, folder, monkeypatch):
+    monkeypatch.setattr(feed, "SMALL_LOT", 10)
+    messages, topic = read_table(spark, awkward_dir, "visit_messages"), FolderTopic(folder / "visits")
+    published = []
+    feed.feed_retained(messages, topic, folder, after_lot=lambda: published.append(topic.retained(spark)))
+    in_order = rows_of(messages.select(*topics.ARRIVAL_ORDER, "value"))
+    so_far = [rows_of(rows.select(*topics.ARRIVAL_ORDER, "value")) for rows in published]
+    assert all(rows == in_order[: len(rows)] for rows in so_far)
+    assert 0 < len(so_far[0]) < len(so_far[1]) < len(so_far[2]) == len(in_order)
+    assert len(published[0].inputFiles()) == min(spark.sparkContext.defaultParallelism, TASKS_PER_SPLIT)
+
+
 def test_a_broker_address_gives_the_connector_its_options(spark):
     topic = topics.open_topic(spark, "kafka://one.invalid:9092,two.invalid:9092/visits?startingOffsets=latest")
     common = {"kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092", "startingOffsets": "latest"}

@@ -2,6 +2,7 @@
 
 import re
 from itertools import accumulate
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -98,3 +99,9 @@ def test_running_aggregates_carry_over_from_task_to_task(skewed, operator, fold)
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (location,) = {name.rpartition("/stored-")[0] for name in scratch.stored(spark.range(3)).inputFiles()}
     assert location.endswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_gets_no_machine_local_scratch_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

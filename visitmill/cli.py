@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import signal
 import sys
 from collections.abc import Callable, Sequence
 
@@ -88,3 +89,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"visitmill {name}: {error}", file=sys.stderr)
         return 2
+    except KeyboardInterrupt:
+        return 128 + signal.SIGINT

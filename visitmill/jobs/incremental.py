@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from visitmill.functions.clock import local_day
+from visitmill.functions.visit import has_start
 from visitmill.jobs.intake import Delivery, intake
 from visitmill.operators.groups import join_summaries
 from visitmill.operators.pages import count_hits
@@ -47,7 +48,8 @@ def merged_visits(folder: SharedPath, history: DataFrame | None = None) -> DayTa
     """The table of :func:`merge_exports`; if it does not exist yet, it starts as a copy of ``history``."""
     table = DayTable(folder, _MERGED, in_time_order=True)
     if history is not None and not table.exists():
-        table.append(history.withColumns({"day": local_day(START), "origin": F.lit("kept")}).to(_MERGED))
+        day = F.when(has_start(), local_day(START))
+        table.append(history.withColumns({"day": day, "origin": F.lit("kept")}).to(_MERGED))
     return table
 
 

@@ -45,6 +45,7 @@ def _breakdown(name: str, dimension: str) -> Report:
     return Report(name, partial(audience.daily_breakdown, dimension=dimension), schema, ("time", dimension))
 
 
+# All reports, under the folder and column names that their readers rely on.
 VISITS_PER_HOUR = replace(_visits("visit_per_hour", HOUR), stop_date_only=True)
 VISITORS_PER_HOUR = replace(_visitors("visitor_per_hour", HOUR), stop_date_only=True)
 HOUR_PROFILE = Report("hourly_visit_pattern", traffic.hour_of_day_profile, "time string, visits bigint", ("time",))
@@ -135,13 +136,16 @@ def _write_edition(
     for report in reports:
         if report not in missing and report_origin(edition.folder(report)) != origin:
             raise FileExistsError(f"{edition.folder(report)} belongs to a run over other dates than {dates}")
-    if not missing and (not with_flow or (out / document_name(edition.stop_date)).exists()):
+    # A document that lies there without its daily reports is left over from another run.
+    has_flow = (out / document_name(edition.stop_date)).exists() and not set(DAILY) <= set(missing)
+    needs_flow = with_flow and not has_flow
+    if not missing and not needs_flow:
         raise FileExistsError(f"the run over {dates} has already written its reports to {out}")
 
     needs_hits = F.lit(any(report.reads_hits for report in missing))
-    if with_flow:
+    if needs_flow:
         needs_hits |= starts_between(dates.stop, dates.stop)
     with intake(read_exports(out.spark, exports, named_within(dates)), out, needs_hits) as delivery:
-        writes = [partial(edition.write_flow, delivery.visits)] if with_flow else []
+        writes = [partial(edition.write_flow, delivery.visits)] if needs_flow else []
         writes += [partial(edition.write, report, delivery.visits, origin) for report in missing]
         in_parallel(out.spark, writes)

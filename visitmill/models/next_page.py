@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmill.functions import visit
-from visitmill.operators.groups import top_per_group
+from visitmill.operators.groups import join_summaries, top_per_group
 from visitmill.operators.navigation import count_links
 from visitmill.operators.pages import MENU_DEPTH, deepest_section
 from visitmill.schema import PAGE
@@ -33,27 +33,29 @@ def learn(links: DataFrame) -> DataFrame:
     totals = counts.groupBy("context").agg((F.sum("steps") + DOUBT_STEPS).alias("total"))
     best = top_per_group(counts, ["context"], [F.desc("steps"), "target"], GUESSES + 1).join(totals, "context")
     option = F.struct((1 - F.col("steps") / F.col("total")).alias("miss_chance"), "target")
-    return best.groupBy("context").agg(F.collect_list(option).alias("options"))
+    return best.groupBy("context").agg(F.collect_list(option).alias("options"), F.max("total").alias("total"))
 
 
 def guess(model: DataFrame, pages: DataFrame) -> DataFrame:
-    """For each distinct ``source``, seen before or not, the ``guesses`` that any of its contexts rates best."""
-    options = pages.select("source", F.explode(_contexts(F.col("source"))).alias("context")).join(model, "context")
+    """Add to rows with distinct ``source``, seen before or not, the ``guesses`` that its contexts rate best."""
+    contexts = pages.withColumn("context", F.explode(_contexts(F.col("source"))))
+    options = join_summaries(contexts, model, ["context"], size="total", how="left")
     targets = F.array_distinct(F.sort_array(F.flatten(F.collect_list("options")))["target"])
-    return options.groupBy("source").agg(F.slice(F.array_remove(targets, F.col("source")), 1, GUESSES).alias("guesses"))
+    guesses = F.slice(F.array_remove(targets, F.col("source")), 1, GUESSES)
+    return options.groupBy(*pages.columns).agg(guesses.alias("guesses"))
 
 
 def evaluate(visits: DataFrame, cutoff: date) -> DataFrame:
     """Learn from visits before ``cutoff``; per page, count the later ``steps`` and those guessed ``correct``."""
     dated = visits.where(visit.has_start()).withColumn("is_past", visit.starts_before(cutoff))
     links = stored(count_links(dated, "is_past"))
-    tests = links.where(~F.col("is_past")).dropna()
-    guesses = stored(guess(stored(learn(links.where("is_past"))), tests.select("source").distinct()))
+    tests = links.where(~F.col("is_past")).dropna().withColumnRenamed("steps", "taken")
+    pages = tests.groupBy("source").agg(F.sum("taken").alias("steps"))
+    guesses = stored(guess(stored(learn(links.where("is_past"))), pages))
     columns = [F.get("guesses", index).alias(f"guess_{index + 1}") for index in range(GUESSES)]
-    is_correct = F.array_contains("guesses", F.col("target"))
-    scored = (
-        tests.join(guesses, "source", "left")
-        .groupBy(F.col("source").alias(PAGE), *columns)
-        .agg(F.sum("steps").alias("steps"), F.sum(F.when(is_correct, F.col("steps")).otherwise(0)).alias("correct"))
+    correct = F.when(F.array_contains("guesses", F.col("target")), F.col("taken")).otherwise(0)
+    return (
+        join_summaries(tests, guesses, ["source"], size="steps")
+        .groupBy(F.col("source").alias(PAGE), "steps", *columns)
+        .agg(F.sum(correct).alias("correct"))
     )
-    return scored.select(PAGE, "steps", *[f"guess_{index + 1}" for index in range(GUESSES)], "correct")

@@ -45,7 +45,8 @@ class PageGraph:
     """Stored tables for iterative work, in which numbers stand for the long paths.
 
     ``pages`` has ``id``, ``pagePath``, the steps ``leaving`` the page and its number of ``targets``.
-    ``links`` has the ids ``source`` and ``target``, their ``steps``, and the source's two totals.
+    ``links`` has the ids ``source`` and ``target``, their ``steps``, and the source's two totals. Steps are
+    summed before any join, so even the front page has only one row for each page next to it.
     """
 
     pages: DataFrame

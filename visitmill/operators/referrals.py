@@ -10,6 +10,7 @@ from visitmill.functions.clock import local_day
 from visitmill.operators.groups import top_per_group
 from visitmill.schema import START
 
+# How many names of each side are kept, and what the pool of all others is called.
 TOP_NAMES = 5
 POOLED = {"source": "other source", "target": "other target"}
 

@@ -5,6 +5,7 @@ the batch's name or together with its number, so the second attempt adds only wh
 """
 
 import logging
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -105,6 +106,9 @@ def keep_running(queries: Sequence[StreamingQuery], once: bool = False) -> None:
     with running(queries) as catch_up:
         if once:
             catch_up()
-            return
-        while not any(query.awaitTermination(timeout=1) for query in queries):
-            continue
+        # Waiting here rather than in the JVM lets an interrupt end the queries cleanly.
+        while not once and all(query.isActive for query in queries):
+            time.sleep(1)
+        for query in queries:
+            if failure := query.exception():
+                raise failure

@@ -2,6 +2,7 @@
 
 Without a lateness limit Spark's state store could never forget anything. So these views keep what
 they must remember in tables split by day, and a batch reads and writes only the days it touches.
+Its cost follows the size of those days, so on a busy site the batches should be minutes apart.
 """
 
 from abc import ABC, abstractmethod

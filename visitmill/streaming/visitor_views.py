@@ -49,7 +49,7 @@ class DistinctVisits(LiveView):
     def update(self, visits: DataFrame, days: list[date], batch: Batch) -> None:
         key = [VISITOR, START]
         firsts = top_per_group(visits.where(F.col(VISITOR).isNotNull()), key, ARRIVAL_ORDER, 1).drop("rank")
-        # Asked this way round, a small batch is looked up in the stored days without shuffling them.
+        # With the stored days on the left, a small batch is looked up in them without shuffling them.
         seen = self.table.read(days).join(visits.select(*key).distinct(), key, "semi")
         unseen = firsts.join(seen, key, "anti")
         self.table.append(unseen.unionByName(visits.where(F.col(VISITOR).isNull())), batch.progress)
