@@ -13,6 +13,7 @@ from tests.compare import report_lines, rows_of, visible_names
 from visitmill import cli
 from visitmill.config import DateRange, JobConfig
 from visitmill.jobs import incremental
+from visitmill.plans.catalog import QUERIES
 from visitmill.sources import serving
 from visitmill.streaming import report_views, visitor_views
 
@@ -70,6 +71,7 @@ def test_export_files_are_summed_sorted_and_sampled(run, tmp_path):
     run(f"traffic {RANGE} --out {{0}}/out")
     assert report_lines(tmp_path / "out/visitorsPerMin20160806to20160807") == ["time,visitors", "201608070900,2"]
     run("sort --exports {0}/exports --out {0}/out")
+    run("sort --exports {0}/exports --out {0}/out", status=2)
     run("sample --exports {0}/out/sorted --every 2 --out {0}/out")
     (part,) = tmp_path.glob("out/sampled/*/part-*")
     assert json.loads(part.read_text())["fullVisitorId"] == "b"
@@ -128,6 +130,15 @@ def test_a_bad_config_is_refused_with_a_message(run, tmp_path, capsys, mistake):
     assert capsys.readouterr().err.count("visitmill reports: ") == 2
 
 
+def test_every_query_is_listed_with_its_purpose_and_named_in_the_readme(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main(["--list-queries"])
+    purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert purposes.keys() == QUERIES.keys()
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in [*QUERIES, *cli.COMMANDS] if f"`{name}`" not in readme] == []
+
+
 def test_the_example_config_is_valid():
     config = JobConfig.from_json((Path(__file__).parents[1] / "examples/job.json").read_text())
     assert config == JobConfig(DateRange(date(2016, 8, 1), date(2016, 8, 7)), True, True, "exports")

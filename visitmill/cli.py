@@ -55,11 +55,18 @@ _OPTIONS = {
     "home": {"help": "folder for the job's progress, quarantine and results; give it again to resume"},
     "once": {"action": "store_true", "help": "stop when all input so far is processed"},
     "view": {"choices": [*commands.VIEWS, commands.RETURNING_VIEW]},
-    "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": QUERIES, "metavar": "NAME", "help": "a ready-made query; see --list-queries"},
     "data": {"help": "folder of Parquet tables"},
 }
 
 
+class _ListQueries(argparse.Action):
+    def __call__(self, parser: argparse.ArgumentParser, *_: object) -> None:
+        for name, query in QUERIES.items():
+            print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
+        parser.exit()
+
+
 def _add_options(parser: argparse.ArgumentParser, command: Callable[..., int | None]) -> None:
     for name, parameter in inspect.signature(command).parameters.items():
         if name != "spark":
@@ -70,6 +77,9 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable[..., int | N
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="visitmill", description="Web-visit analytics on Spark.")
     parser.add_argument("--version", action="version", version=__version__)
+    parser.add_argument(
+        "--list-queries", action=_ListQueries, nargs=0, default=argparse.SUPPRESS, help="say what each query returns"
+    )
     parser.add_argument("--spark-ui", action="store_true", help="let Spark serve its web UI")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():

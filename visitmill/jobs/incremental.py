@@ -36,7 +36,7 @@ def _take_in(lines: DataFrame, table: DayTable, update: Callable[[Delivery, Prog
 
 def loaded_visits(folder: SharedPath) -> DayTable:
     """The table of :func:`load_exports`: whole visits with their ``file_name`` and local ``day``."""
-    return DayTable(folder, _LOADED, in_time_order=True)
+    return DayTable(folder, _LOADED, shares_per_day=None)
 
 
 def load_exports(lines: DataFrame, table: DayTable) -> list[str]:
@@ -46,7 +46,7 @@ def load_exports(lines: DataFrame, table: DayTable) -> list[str]:
 
 def merged_visits(folder: SharedPath, history: DataFrame | None = None) -> DayTable:
     """The table of :func:`merge_exports`; if it does not exist yet, it starts as a copy of ``history``."""
-    table = DayTable(folder, _MERGED, in_time_order=True)
+    table = DayTable(folder, _MERGED, shares_per_day=None)
     if history is not None and not table.exists():
         day = F.when(has_start(), local_day(START))
         table.append(history.withColumns({"day": day, "origin": F.lit("kept")}).to(_MERGED))

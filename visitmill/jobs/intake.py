@@ -38,12 +38,17 @@ def intake(lines: DataFrame, output: SharedPath, needs_hits: Column | bool = Tru
     own columns. The hits are most of the data and are kept only for the visits that ``needs_hits``
     accepts. Lines that are neither a visit nor blank go to the quarantine in ``output``.
     """
-    valid, rejected, day = F.col("valid"), ~F.col("valid") & ~F.col("blank"), local_day(START)
+    valid, day = F.col("valid"), local_day(START)
+    rejected = ~valid & ~F.col("blank")
     parsed = without_valid_text(parse_visit_lines(spread(lines)), "line")
     with shared_folder(lines.sparkSession).temporary_child("intake") as scratch:
         parsed = stored(parsed.withColumn("hits", F.when(F.lit(needs_hits), F.col("hits"))), scratch)
-        names, days = F.sort_array(F.collect_set("file_name")), F.collect_set(F.when(valid, day))
-        files, days, visits, rejects = parsed.agg(names, days, F.count_if(valid), F.count_if(rejected)).first()
+        files, days, visits, rejects = parsed.agg(
+            F.sort_array(F.collect_set("file_name")),
+            F.collect_set(F.when(valid, day)),
+            F.count_if(valid),
+            F.count_if(rejected),
+        ).first()
         log.info("%d export files hold %d visits and %d invalid lines", len(files), visits, rejects)
         if rejects:
             lot = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]

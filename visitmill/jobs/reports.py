@@ -128,17 +128,26 @@ def backfill_referral_flow(visits: DataFrame, out: SharedPath) -> None:
     write_documents(documents.repartition(out.spark.sparkContext.defaultParallelism, "day"), out)
 
 
+def _missing_reports(edition: Edition, reports: Sequence[Report], dates: DateRange) -> list[Report]:
+    """The reports that are not written yet; the others must come from a run over the same dates."""
+    written = [report for report in reports if edition.folder(report).exists()]
+    for report in written:
+        if report_origin(edition.folder(report)) != str(dates):
+            raise FileExistsError(f"{edition.folder(report)} belongs to a run over other dates than {dates}")
+    return [report for report in reports if report not in written]
+
+
+def _has_flow(edition: Edition) -> bool:
+    """A document that lies there without any daily report is left over from another run."""
+    has_document = (edition.out / document_name(edition.stop_date)).exists()
+    return has_document and any(edition.folder(report).exists() for report in DAILY)
+
+
 def _write_edition(
     edition: Edition, reports: Sequence[Report], exports: str, dates: DateRange, with_flow: bool
 ) -> None:
-    out, origin = edition.out, str(dates)
-    missing = [report for report in reports if not edition.folder(report).exists()]
-    for report in reports:
-        if report not in missing and report_origin(edition.folder(report)) != origin:
-            raise FileExistsError(f"{edition.folder(report)} belongs to a run over other dates than {dates}")
-    # A document that lies there without its daily reports is left over from another run.
-    has_flow = (out / document_name(edition.stop_date)).exists() and not set(DAILY) <= set(missing)
-    needs_flow = with_flow and not has_flow
+    out, missing = edition.out, _missing_reports(edition, reports, dates)
+    needs_flow = with_flow and not _has_flow(edition)
     if not missing and not needs_flow:
         raise FileExistsError(f"the run over {dates} has already written its reports to {out}")
 
@@ -147,5 +156,5 @@ def _write_edition(
         needs_hits |= starts_between(dates.stop, dates.stop)
     with intake(read_exports(out.spark, exports, named_within(dates)), out, needs_hits) as delivery:
         writes = [partial(edition.write_flow, delivery.visits)] if needs_flow else []
-        writes += [partial(edition.write, report, delivery.visits, origin) for report in missing]
+        writes += [partial(edition.write, report, delivery.visits, str(dates)) for report in missing]
         in_parallel(out.spark, writes)

@@ -23,6 +23,7 @@ def sort_files(lines: DataFrame, out: SharedPath) -> DataFrame:
     Lines without an integer start go to the quarantine. Returns the written lines with ``position`` and
     start. ``line_no`` serves as the last sort key only so that a flood of equal lines can be split.
     """
+    target = (out / "sorted").unused()
     stripped = spread(lines).withColumn("stripped", F.btrim("line", F.lit(JSON_SPACE)))
     sortable = F.col(START).isNotNull()
     text = F.when(sortable, F.col("stripped")).otherwise(F.col("line"))
@@ -31,7 +32,7 @@ def sort_files(lines: DataFrame, out: SharedPath) -> DataFrame:
     with cached(parsed.select(*order, "valid", "problem")) as checked:
         Quarantine(out).keep(checked, lines.columns, "unsortable")
         slices = sorted_slices(checked.where("valid").select(*order), order)
-    write_lines(slices, out / "sorted", ROW_ID)
+    write_lines(slices, target, ROW_ID)
     return with_positions(slices, "file_name").select("file_name", "position", START, "line")
 
 
@@ -43,6 +44,7 @@ def sample_files(lines: DataFrame, out: SharedPath, every: int = SAMPLE_STEP, ha
     """
     if every < 1:
         raise ValueError(f"cannot keep one line in {every}")
+    target = (out / "sampled").unused()
     is_chosen = F.col("position") % every == 0
     if has_gaps:
         place = ["file_name", "line_no"]
@@ -51,5 +53,5 @@ def sample_files(lines: DataFrame, out: SharedPath, every: int = SAMPLE_STEP, ha
     else:
         chosen = lines.withColumnRenamed("line_no", "position").where(is_chosen)
     sample = stored(chosen.select("file_name", "position", "line"))
-    write_lines(sample.repartitionByRange("file_name", "position"), out / "sampled", "position")
+    write_lines(sample.repartitionByRange("file_name", "position"), target, "position")
     return sample

@@ -1,4 +1,7 @@
-"""How many clicks each page lies from the front page."""
+"""How many clicks each page lies from the front page.
+
+A walk is a chain of steps from ``start`` to ``pagePath`` whose last step leaves the page ``via``.
+"""
 
 from functools import reduce
 

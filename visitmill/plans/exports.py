@@ -101,7 +101,7 @@ def merge_reexported_visits(spark: SparkSession, data_dir: str, dates: DateRange
 
 
 def refresh_page_report(spark: SparkSession, data_dir: str, dates: DateRange = REPORT_DATES) -> DataFrame:
-    """Store the page report of the loaded visits, add the exports of ``dates``, then catch up with all others."""
+    """Store the page report of the loaded visits, add a date range of exports, then catch up with all others."""
     table = incremental.page_report(fresh_folder(spark, "page_report"), read_visits(spark, data_dir))
     delivered = read_exports(spark, export_archive(data_dir), is_delivered())
     incremental.add_to_page_report(delivered.where(named_within(dates)), table)

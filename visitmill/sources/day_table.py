@@ -52,14 +52,14 @@ def days_of(rows: DataFrame) -> list[Day]:
 class DayTable:
     """Rows with a ``day`` column, which may be null. One job writes at a time; any number may read.
 
-    Rows are shuffled so that a small day becomes one file and a large one is written by many tasks. If
-    they come ``in_time_order``, at least roughly, that shuffle is saved and each task writes its own rows.
+    For writing, each day's rows are shuffled into ``shares_per_day`` shares; Spark merges small shares
+    and splits large ones. None saves the shuffle, which suits rows that come roughly in time order.
     """
 
-    def __init__(self, folder: SharedPath, schema: StructType | str, in_time_order: bool = False) -> None:
+    def __init__(self, folder: SharedPath, schema: StructType | str, shares_per_day: int | None = 1) -> None:
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._in_time_order = in_time_order
+        self._shares_per_day = shares_per_day
         self._last_used: dict[int, int] = {}
 
     def exists(self) -> bool:
@@ -132,8 +132,9 @@ class DayTable:
             for name, pieces in before.pieces.items()
             if (kept := [piece for piece in pieces if piece not in replaced.get(name, [])])
         }
-        if not self._in_time_order:
-            rows = rows.hint("rebalance", "day")
+        if self._shares_per_day:
+            share = F.pmod(F.hash(*rows.columns), F.lit(self._shares_per_day))
+            rows = rows.withColumn("share", share).hint("rebalance", "day", "share").drop("share")
         with self._version(number).publishing() as draft:
             rows.write.partitionBy("day").parquet(str(draft))
             for name in draft.names("day="):

@@ -34,6 +34,12 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def unused(self) -> SharedPath:
+        """This path, which must not exist yet."""
+        if self.exists():
+            raise FileExistsError(f"{self} exists already")
+        return self
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in this folder that start with ``prefix``; none if there is no such folder."""
         if not self.exists():
@@ -75,9 +81,7 @@ class SharedPath:
 
     def move_to(self, target: SharedPath) -> None:
         """Rename this file or folder; ``target`` must not exist."""
-        if target.exists():
-            raise FileExistsError(f"{target} exists already")
-        if not self._fs.rename(self._path, target._path):
+        if not self._fs.rename(self._path, target.unused()._path):
             raise OSError(f"could not move {self} to {target}")
 
     def supersede(self, target: SharedPath) -> None:
@@ -106,9 +110,7 @@ class SharedPath:
 
         Readers thus find this path complete or not at all, and its existence proves that it is done.
         """
-        if self.exists():
-            raise FileExistsError(f"{self} exists already")
-        with self.parent.temporary_child("_draft") as draft:
+        with self.unused().parent.temporary_child("_draft") as draft:
             yield draft
             draft.move_to(self)
 

@@ -19,6 +19,9 @@ from visitmill.sources.day_table import DayTable, days_of
 from visitmill.sources.paths import SharedPath
 from visitmill.streaming.batches import Batch, consume
 
+# Nearly all of a batch belongs to the current day, so that day is shared among several writing tasks.
+SHARES_PER_DAY = 8
+
 
 def shifted(days: Iterable[date], *offsets: int) -> set[date]:
     """The days that lie one of ``offsets`` days after any of ``days``."""
@@ -57,4 +60,4 @@ class LiveView(ABC):
         return self.table.read().drop("day")
 
     def _day_table(self, name: str, columns: str) -> DayTable:
-        return DayTable(self.home / name, f"day date, {columns}")
+        return DayTable(self.home / name, f"day date, {columns}", SHARES_PER_DAY)
