@@ -6,7 +6,7 @@ from datetime import date
 from tests.builders import at, frame, visit
 from tests.compare import rows_of
 from visitmill.functions.clock import HOUR
-from visitmill.operators import audience, facts, pages, referrals, traffic
+from visitmill.operators import attribution, audience, facts, pages, referrals, traffic, visitors
 from visitmill.sources.dataset import read_visits
 
 DAY = date(2016, 8, 7)
@@ -38,6 +38,12 @@ def test_starts_outside_the_calendar_stop_nothing(spark):
     assert [row[-1] for row in rows_of(facts.hit_facts(visits))] == [None] * 3
 
 
+def test_a_start_in_milliseconds_counts_where_only_the_order_matters(spark):
+    visits = frame(spark, [visit(NOON, source="mail"), visit(at(NOON) * 1000, pages=["/checkout/done"])])
+    assert rows_of(attribution.conversion_attribution(visits)) == [("mail", 1, 0, 0.5), ("search", 0, 1, 0.5)]
+    assert [row[1] for row in rows_of(visitors.stitch_visits(visits))] == [at(NOON), at(NOON) * 1000]
+
+
 def test_tied_pages_rank_by_path_with_null_first(spark):
     visits = frame(spark, [visit(NOON, pages=["/z", "/z", "/b", "/a", None, "/B"])])
     assert [row[1:] for row in rows_of(pages.top_pages(visits, limit=3))] == [(None, 1, 2), ("/B", 1, 3), ("/z", 2, 1)]

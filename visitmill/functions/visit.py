@@ -14,6 +14,8 @@ from visitmill.schema import START, VISITOR
 
 # Epoch seconds of 0001-01-02 and 9999-12-31: a start outside them has no yyyyMMdd day.
 _CALENDAR = (-62_135_510_400, 253_402_214_400)
+# Starts up to this size can be doubled and subtracted without overflow, even if they are in nanoseconds.
+_LARGEST_START = 2**61
 
 DIMENSIONS = {
     "os": "device.operatingSystem",
@@ -29,10 +31,15 @@ def has_start() -> Column:
 
 
 def has_visitor_and_start() -> Column:
-    """Whether the visit can be placed in a visitor's history."""
+    """Whether the visit can be placed in a visitor's calendar."""
     return F.col(VISITOR).isNotNull() & has_start()
 
 
+def has_place_in_history() -> Column:
+    """Whether the visit can be put in order with the visitor's others, which takes no calendar day."""
+    return F.col(VISITOR).isNotNull() & F.col(START).between(-_LARGEST_START, _LARGEST_START)
+
+
 def starts_before(day: date) -> Column:
     """Whether the visit starts before the local ``day``; a plain comparison that a scan can use."""
     return F.col(START) < local_midnight(day)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from visitmill.functions import visit
 from visitmill.models.logistic import predicted_chance, with_both_outcomes
 from visitmill.operators.pages import deepest_section
+from visitmill.schema import START
 from visitmill.sources.scratch import stored
 
 # Values are hashed, so the model has a fixed size and needs no list of the values seen in training.
@@ -32,7 +33,7 @@ def _traits() -> dict[str, Column]:
 
 def with_known_outcome(visits: DataFrame) -> DataFrame:
     """The visits that have a start and a length, with ``bounced``."""
-    return visits.where(visit.has_start() & visit.last_hit_ms().isNotNull()).withColumn("bounced", visit.is_bounce())
+    return visits.withColumn("bounced", visit.is_bounce()).dropna(subset=[START, "bounced"])
 
 
 def train(visits: DataFrame) -> PipelineModel:

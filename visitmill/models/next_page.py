@@ -47,7 +47,7 @@ def guess(model: DataFrame, pages: DataFrame) -> DataFrame:
 
 def evaluate(visits: DataFrame, cutoff: date) -> DataFrame:
     """Learn from visits before ``cutoff``; per page, count the later ``steps`` and those guessed ``correct``."""
-    dated = visits.where(visit.has_start()).withColumn("is_past", visit.starts_before(cutoff))
+    dated = visits.withColumn("is_past", visit.starts_before(cutoff)).dropna(subset="is_past")
     links = stored(count_links(dated, "is_past"))
     tests = links.where(~F.col("is_past")).dropna().withColumnRenamed("steps", "taken")
     pages = tests.groupBy("source").agg(F.sum("taken").alias("steps"))

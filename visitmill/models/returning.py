@@ -23,7 +23,7 @@ def visitors_as_of(visits: DataFrame, cutoff: date) -> DataFrame:
     is_past = visit.starts_before(cutoff)
     age = F.when(is_past, (local_midnight(cutoff) - F.col(START)) / DAY)
     return (
-        visits.where(visit.has_visitor_and_start() & visit.starts_before(cutoff + HORIZON))
+        visits.where(visit.has_place_in_history() & visit.starts_before(cutoff + HORIZON))
         .groupBy(VISITOR)
         .agg(
             F.count_if(is_past).alias("past_visits"),

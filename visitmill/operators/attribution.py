@@ -25,7 +25,7 @@ _TOUCH_ORDER = (START, "converts", "source")
 
 def _touches(visits: DataFrame, source: Column, goal: str) -> DataFrame:
     """The visitor, start and ``source`` of each visit, and whether it ``converts``."""
-    known = visits.where(visit.has_visitor_and_start())
+    known = visits.where(visit.has_place_in_history())
     return known.select(VISITOR, START, visit.reaches(goal).alias("converts"), source.alias("source"))
 
 
@@ -109,7 +109,7 @@ def source_removal_effect(visits: DataFrame, channels: int = 5, goal: str = GOAL
     the moves between them; the chain has one state per channel and is solved in closed form.
     """
     source = F.col("trafficSource.source")
-    sources = visits.where(visit.has_visitor_and_start() & source.isNotNull()).groupBy(source.alias("source")).count()
+    sources = visits.where(visit.has_place_in_history() & source.isNotNull()).groupBy(source.alias("source")).count()
     main = [row.source for row in sources.orderBy(F.desc("count"), "source").limit(channels).collect()]
     channel = F.when(source.isin(main), source).otherwise(POOLED["source"])
     moves = _channel_moves(_counted(_touches(visits, channel, goal))).collect()

@@ -98,7 +98,7 @@ def merge_spans(spans: DataFrame, measures: Sequence[str], gap: int = SESSION_GA
 
 def stitch_visits(visits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Join a visitor's visits into sessions that end when ``gap`` seconds pass after the last hit."""
-    spans = visits.where(visit.has_visitor_and_start()).select(
+    spans = visits.where(visit.has_place_in_history()).select(
         VISITOR,
         F.col(START).alias("first"),
         (F.col(START) + visit.time_spent_seconds()).alias("last"),
