@@ -3,4 +3,5 @@
 ``data_dir`` holds the Parquet tables described in :mod:`visitmill.sources.dataset`. A query that
 runs a job gives it a fresh folder under ``spark.checkpoint.dir`` and returns what the job wrote.
 The ``*_sql`` module beside each module states the same results in DuckDB SQL, for the tests.
+:mod:`visitmill.plans.catalog` lists all queries by name.
 """
