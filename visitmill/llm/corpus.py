@@ -10,6 +10,7 @@ from visitmill.sources.scratch import stored
 
 # The columns that identify a document even where ids are missing or used twice.
 DOC = ["doc_id", "text_hash"]
+DOC_SCHEMA = "doc_id long, text_hash long"
 # A word between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 

@@ -7,14 +7,20 @@ The folder holds the Parquet tables ``documents`` (doc_id, text, lang, source),
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitmill.llm.decontamination import find_contamination
 from visitmill.llm.exact_dedup import exact_duplicates
+from visitmill.llm.language_id import identify_languages, train_language_model
 from visitmill.llm.license_templates import BASE_PHRASES
 from visitmill.llm.licenses import scan_licenses
 from visitmill.llm.line_dedup import dedup_lines
 from visitmill.llm.mixing import mix_sources, rotating_weights
 from visitmill.llm.near_dedup import near_duplicates
+from visitmill.llm.quality import resample_by_importance
+from visitmill.llm.toxicity import score_toxicity, train_toxicity_model
 from visitmill.llm.url_filter import RULE, filter_urls
+from visitmill.operators.joins import broadcast_if_small
 from visitmill.session import small_table
+from visitmill.sources.scratch import stored
 
 # The production mix: the weights that the sources take in turn, its size in corpora, and the most repeats.
 SOURCE_WEIGHTS, MIX_BUDGET, MAX_EPOCHS = (3, 1, 2), 1.5, 2
@@ -32,6 +38,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents labelled as good, which are the target of the quality filter."""
+    good = stored(read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id"))
+    return read_table(spark, data_dir).join(broadcast_if_small(good), "doc_id", "left_semi")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of one and a half times the corpus takes."""
     docs = read_table(spark, data_dir)
@@ -55,6 +67,24 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance for a corpus like the documents labelled as good, and whether it is drawn."""
+    return resample_by_importance(read_table(spark, data_dir), good_documents(spark, data_dir)).drop("text_hash")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity by a model that learned from the labels of four fifths of the ids."""
+    docs, held_out = read_table(spark, data_dir), _fold(5) == 0
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a copy of a benchmark item, and which item, where and how close."""
+    return find_contamination(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")).drop("text_hash")
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
     return dedup_lines(read_table(spark, data_dir)).drop("text_hash")
@@ -65,6 +95,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(read_table(spark, data_dir, "pages"), small_table(spark, URL_RULES, RULE))
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by a model that learned from three quarters of the ids."""
+    docs, held_out = read_table(spark, data_dir), _fold(4) == 2
+    model = train_language_model(docs.where(~held_out))
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near copies."""
     groups = near_duplicates(read_table(spark, data_dir)).drop("text_hash")
@@ -76,5 +113,9 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir)).drop("text_hash")
 
 
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def _listed(labels: str) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
