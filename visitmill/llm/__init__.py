@@ -9,3 +9,10 @@ an operator treats odd input like this:
   ``text_hash`` beside ``doc_id``, which tells apart different texts under one id.
 - An empty table gives an empty result with the usual columns.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# The code that runs inside tasks travels with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,6 +1,7 @@
 """Tokens, hashes and sparse lookups for whole Arrow batches, shared by the operators that run NumPy in their tasks."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -8,7 +9,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
@@ -32,6 +34,17 @@ def map_chunks(rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], s
     return rows.mapInArrow(run, schema)
 
 
+class Shared[T]:
+    """A broadcast value that, unlike Spark's own, brings the classes of this package along."""
+
+    def __init__(self, spark: SparkSession, value: T) -> None:
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    @cached_property
+    def value(self) -> T:
+        return cloudpickle.loads(self._pickled.value)
+
+
 class Tokens(NamedTuple):
     """The tokens of some texts in order: each one's place in ``vocabulary`` and the number of its text."""
 
@@ -112,7 +125,7 @@ class SparseTable:
         self.keys = pd.Index(keys[order][self.firsts])
         self.columns, self.values, self.width = columns[order], values[order], width
 
-    def sums(self, rows: np.ndarray, keys: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    def sums(self, rows: np.ndarray, keys: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
         """For each of ``count`` rows, the weighted sum of the matrix rows that its keys name, and their number."""
         found = self.keys.get_indexer(keys)
         known = np.flatnonzero(found >= 0)

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitmill.llm.batches import SparseTable, Tokens, grams, hash_strings, map_chunks, spelled, tokenize
+from visitmill.llm.batches import Shared, SparseTable, Tokens, grams, hash_strings, map_chunks, spelled, tokenize
 from visitmill.llm.corpus import DOC, DOC_SCHEMA, texts_of, whole_text
 from visitmill.session import small_table
 from visitmill.sources.scratch import stored
@@ -52,7 +52,8 @@ def train_language_model(examples: DataFrame, longest_gram: int = 4, max_feature
     least = max(len(totals), 1) / max_features
     totals = F.broadcast(small_table(examples.sparkSession, totals, "lang string, order int, total long"))
     ratios = counts.join(totals, ["lang", "order"]).withColumn("ratio", F.col("count") / F.col("total") / least)
-    kept = ratios.where(F.col("ratio") >= 1).select("lang", "feature", F.log(2 * F.col("ratio")).alias("gain")).toArrow()
+    # What a language lacks counts as half as frequent as the rarest feature that it could have kept.
+    kept = ratios.where("ratio >= 1").select("lang", "feature", F.log(2 * F.col("ratio")).alias("gain")).toArrow()
     columns = pc.index_in(kept["lang"], pa.array(languages, pa.string())).to_numpy()
     gains = SparseTable(kept["feature"].to_numpy(), columns, kept["gain"].to_numpy(), len(languages))
     return LanguageModel(languages, gains, longest_gram)
@@ -65,7 +66,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     every text under a model that learned nothing. Ties go to the language that sorts first. The score is the
     winner's share of the likelihood, tempered by the root of the number of words because they are not independent.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def identify(chunk: pa.RecordBatch) -> list:
         words = _words(chunk["text"])

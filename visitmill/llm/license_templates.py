@@ -63,7 +63,11 @@ NOTICES = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
         "is hereby granted",
     ),
-    Template("unlicense-notice", "unlicense", "This is free and unencumbered software released into the public domain."),
+    Template(
+        "unlicense-notice",
+        "unlicense",
+        "This is free and unencumbered software released into the public domain.",
+    ),
 )
 
 TEMPLATES = (*BASE_PHRASES, *MARKS, *NOTICES)

@@ -114,8 +114,8 @@ def _cell_links(members: DataFrame, near: DataFrame, min_similarity: float) -> D
     """
     heads = members.where(F.col("line") == F.col("cell")).select("fingerprint", "cell", "symbols")
     divided = heads.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint", "fingerprint")
-    pairs = near.union(divided).toDF("print_a", "print_b")
-    pairs = pairs.join(heads.toDF("print_a", "a", "one"), "print_a").join(heads.toDF("print_b", "b", "other"), "print_b")
+    pairs = near.union(divided).toDF("print_a", "print_b").join(heads.toDF("print_a", "a", "one"), "print_a")
+    pairs = pairs.join(heads.toDF("print_b", "b", "other"), "print_b")
     pairs = pairs.where((F.col("print_a") != F.col("print_b")) | (F.col("a") < F.col("b")))
     similar = _similar("one", "other", min_similarity)
     tried = stored(pairs.select("a", "b", similar.alias("similar")))

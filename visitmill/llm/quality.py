@@ -60,7 +60,7 @@ def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray) -> np.ndarray:
 
 
 def hashed_grams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and bucket of every unigram and bigram. Tokens are words and runs of punctuation, in their case."""
+    """The text number and bucket of every unigram and bigram of words, in their case, and runs of punctuation."""
     tokens = tokenize(texts, lambda pieces: pc.replace_substring_regex(pieces, r"[^\pL\pM\pN]+", r" \0 "))
     hashes = tokens.hashes()
     for back in (1, 2):

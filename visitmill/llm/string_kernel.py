@@ -10,11 +10,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from visitmill.llm.batches import SparseTable, grams, run_starts, spelled
 
 # Kernel values are worked out for this many words at once.
-WORDS_PER_STEP = 512
+WORDS_PER_STEP = 256
+# A task forgets the words that it has scored once they take up this many bytes.
+REMEMBERED_BYTES = 16 << 20
 
 
 class SubsequenceKernel(NamedTuple):
@@ -25,9 +28,9 @@ class SubsequenceKernel(NamedTuple):
     """
 
     length: int = 3
-    max_gaps: int = 2
-    decay: float = 0.7
-    degree: int = 4
+    max_gaps: int = 3
+    decay: float = 0.9
+    degree: int = 3
 
     def weights(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The word number, hash and weight of each distinct subsequence; a word's weights have unit length."""
@@ -53,13 +56,10 @@ class Landmarks:
 
     def matrix(self, words: pa.Array) -> np.ndarray:
         """The kernel of each word with each landmark."""
-        return np.concatenate([np.zeros((0, len(self.words)), np.float32), *self._steps(words)])
+        return np.concatenate([np.zeros((0, len(self.words)), np.float32), *self.steps(words)])
 
-    def expansion(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
-        """The product of :meth:`matrix` and ``coefficients``, in memory that does not grow with both."""
-        return np.concatenate([np.zeros(0), *(step @ coefficients.astype(np.float32) for step in self._steps(words))])
-
-    def _steps(self, words: pa.Array) -> Iterator[np.ndarray]:
+    def steps(self, words: pa.Array) -> Iterator[np.ndarray]:
+        """The rows of :meth:`matrix`, a few at a time."""
         for first in range(0, len(words), WORDS_PER_STEP):
             part = words.slice(first, WORDS_PER_STEP)
             cosines, _ = self._table.sums(*self.kernel.weights(part), len(part))
@@ -69,6 +69,27 @@ class Landmarks:
             yield values
 
 
+class Expansion:
+    """The function that gives words the sum of their kernels with the landmarks, weighted by ``coefficients``."""
+
+    def __init__(self, landmarks: Landmarks, coefficients: np.ndarray) -> None:
+        self.landmarks, self.coefficients = landmarks, coefficients.astype(np.float32)
+        self._forget()
+
+    def __call__(self, words: pa.Array) -> np.ndarray:
+        if self._words.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0).cast(self._words.type)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._values = np.concatenate([self._values, *(step @ self.coefficients for step in self.landmarks.steps(new))])
+        return self._values[places]
+
+    def _forget(self) -> None:
+        self._words, self._values = pa.array([], pa.string()), np.zeros(0)
+
+
 def fit_nystrom_svm(
     kernels: np.ndarray, positive: np.ndarray, gram_matrix: np.ndarray, cost: float
 ) -> tuple[np.ndarray, float]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from visitmill.llm.batches import Tokens, lists_by_row, map_chunks, run_starts, tokenize
 from visitmill.llm.corpus import DOC, DOC_SCHEMA, texts_of, whole_text
-from visitmill.llm.string_kernel import Landmarks, SubsequenceKernel, fit_linear_svm, fit_nystrom_svm
+from visitmill.llm.string_kernel import Expansion, Landmarks, SubsequenceKernel, fit_linear_svm, fit_nystrom_svm
 from visitmill.operators.groups import top_per_group
 from visitmill.operators.joins import prefiltered
 from visitmill.session import small_table
@@ -38,10 +38,9 @@ _EXAMPLE = "features binary, toxic boolean"
 
 
 class SentenceMachine(NamedTuple):
-    """A sentence's margin is the ``intercept`` plus its kernels with the ``landmarks`` times the ``coefficients``."""
+    """A sentence's margin is the ``intercept`` plus the ``pull`` of each of its distinct words."""
 
-    landmarks: Landmarks
-    coefficients: np.ndarray
+    pull: Expansion
     intercept: float
 
     def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +49,7 @@ class SentenceMachine(NamedTuple):
         The signs are its worst margin, and the logarithms of how many words are toxic alone and how many it has.
         """
         words, owners = _sentence_words(texts)
-        pulls = self.landmarks.expansion(words.vocabulary, self.coefficients)[words.ids]
+        pulls = self.pull(words.vocabulary)[words.ids]
         margins = np.bincount(words.rows, pulls, len(owners)) + self.intercept
         worst = np.full(len(texts), -1.0)
         np.maximum.at(worst, owners, np.minimum(margins, 1))
@@ -72,7 +71,7 @@ def train_toxicity_model(
     labels: DataFrame,
     max_texts: int = 20_000,
     landmarks: int = 512,
-    cost: float = 3.0,
+    cost: float = 10.0,
     kernel: SubsequenceKernel = SubsequenceKernel(),
 ) -> ToxicityModel:
     """Learn from the texts for which ``labels`` (``doc_id``, ``toxic``) says 0 or 1: at most ``max_texts`` of each.
@@ -92,11 +91,12 @@ def train_toxicity_model(
     words = stored(words.where(F.length("text") <= LANDMARK_LETTERS))
     cues = _cues(sentences, uses, words, landmarks // 2)
     if not cues:
-        return ToxicityModel(SentenceMachine(Landmarks([], kernel), np.zeros(0), -1.0), np.zeros(3), -1.0)
+        return ToxicityModel(SentenceMachine(Expansion(Landmarks([], kernel), np.zeros(0)), -1.0), np.zeros(3), -1.0)
     look_alikes = _look_alikes(words, Landmarks(cues, kernel), landmarks * LOOK_ALIKES_PER_LANDMARK)
     chosen = Landmarks([*cues, *look_alikes][:landmarks], kernel)
     kernels, toxic = _kernel_rows(_border_sentences(sentences, cues, look_alikes), chosen)
-    machine = SentenceMachine(chosen, *fit_nystrom_svm(kernels, toxic, chosen.matrix(chosen.words), cost))
+    coefficients, intercept = fit_nystrom_svm(kernels, toxic, chosen.matrix(chosen.words), cost)
+    machine = SentenceMachine(Expansion(chosen, coefficients), intercept)
     return ToxicityModel(machine, *fit_linear_svm(*_sign_rows(sentences, machine), cost))
 
 
@@ -172,10 +172,10 @@ def _cues(sentences: DataFrame, uses: DataFrame, words: DataFrame, limit: int) -
 
 def _look_alikes(words: DataFrame, cues: Landmarks, limit: int) -> list[str]:
     """The words of clean texts that a machine knowing only the cues would be likeliest to take for one."""
-    as_cue = np.linalg.lstsq(cues.matrix(cues.words).astype(np.float64), np.ones(len(cues.words)))[0]
+    as_cue = Expansion(cues, np.linalg.lstsq(cues.matrix(cues.words).astype(np.float64), np.ones(len(cues.words)))[0])
 
     def measure(chunk: pa.RecordBatch) -> list:
-        return [chunk["text"], cues.expansion(chunk["text"], as_cue).round(4)]
+        return [chunk["text"], as_cue(chunk["text"]).round(4)]
 
     clean = words.where((F.col("toxic") < F.col("texts")) & ~F.col("text").isin(cues.words.to_pylist()))
     likeness = map_chunks(clean.select("text"), measure, "text string, likeness double")
