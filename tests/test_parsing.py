@@ -20,6 +20,10 @@ TRICKY_LINES = [
     '{"visitStartTime":5},{}]}',
     '{"visitStartTime":5}]}',
     '{"visitStartTime":5},{"visitStartTime":6}',
+    '{"visitStartTime":5}],"x":[1',
+    '{"visitStartTime":5}],"x":[{}',
+    '{"visitStartTime":5},{}],"x":[{}',
+    '{"visitStartTime":5}],"~end":true} junk',
     '{"visitStartTime":5,}',
     '{"fullVisitorId":"\\q,"visitStartTime":5}',
     '{"visitStartTime":05}',
@@ -57,7 +61,10 @@ def texts() -> list[str]:
     rng, sound = random.Random(7), visit(1470553200, "007", ["/start", "/cart"], ms=40, referral_path="/x")
     retyped = [json.dumps(with_a_stranger(sound, rng)) for _ in range(2000)]
     mistyped = [with_a_typo(text, rng) for text in retyped + [json.dumps(sound)] * 2000]
-    return sorted({*retyped, *mistyped, *BROKEN_LINES, *TRICKY_LINES})
+    joints = ["", ",", "]", "]}", '],"x":[', '],"x":', "}]}", ",{}]}", '],"x":[[']
+    whole = json.dumps(sound)
+    spliced = [whole[:end] + joint + whole[start:] for joint in joints for end in (-1, None) for start in (0, -1, -9)]
+    return sorted({*retyped, *mistyped, *spliced, *BROKEN_LINES, *TRICKY_LINES})
 
 
 @pytest.fixture(scope="module")

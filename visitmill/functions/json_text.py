@@ -2,10 +2,12 @@
 
 ``from_json`` alone is too forgiving to validate input: it ignores whatever follows the first value,
 it reads on after a syntax error inside a field, and it turns any value into text when the schema
-asks for a string. So the text is parsed inside an envelope whose end must be reached, and the rare
-doubtful text is parsed again: for its syntax alone, or into variants, which remember their JSON type.
+asks for a string. So the text is parsed as the first element of a list whose second one must be a seal, and the
+rare doubtful text is parsed again: for its syntax alone, or into variants, which remember their JSON type.
 """
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType, VariantType
@@ -19,12 +21,16 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+# Names both the list and its last element. No text can know it, so none can close the list and forge its end.
+_SEAL = f"seal_{token_hex(8)}"
 
 
 def _in_envelope(text: Column, schema: StructType) -> Column:
-    """The ``~values`` in the text, whether the envelope's ``~end`` was reached, and ``misfit`` after any error."""
-    envelope = struct_of(**{"~values": ArrayType(schema), "~end": BooleanType()}, misfit=StringType())
-    return F.from_json(F.concat(F.lit('{"~values":['), text, F.lit('],"~end":true}')), envelope, _STANDARD_JSON)
+    """The list of the values in the text and the seal after them, and ``misfit`` after any error."""
+    sealed = StructType([*schema, *struct_of(**{_SEAL: BooleanType()})])
+    envelope = struct_of(**{_SEAL: ArrayType(sealed)}, misfit=StringType())
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    return F.from_json(wrapped, envelope, _STANDARD_JSON)
 
 
 def json_object(text: Column, schema: StructType) -> Column:
@@ -37,9 +43,9 @@ def json_object(text: Column, schema: StructType) -> Column:
     has_sound_syntax = _in_envelope(text, StructType())["misfit"].isNull()
 
     def unwrap(parsed: Column) -> Column:
-        fits, values = parsed["misfit"].isNull(), parsed["~values"]
-        is_object = parsed["~end"] & (F.array_size(values) == 1) & (fits | has_sound_syntax)
-        return F.struct(F.when(is_object, F.get(values, 0)).alias("record"), fits.alias("fits"))
+        fits, values = parsed["misfit"].isNull(), parsed[_SEAL]
+        is_object = F.get(values, 1)[_SEAL] & (fits | has_sound_syntax)
+        return F.struct(F.when(is_object, F.get(values, 0).dropFields(_SEAL)).alias("record"), fits.alias("fits"))
 
     return F.inline(F.transform(F.array(_in_envelope(text, schema)), unwrap))
 
