@@ -76,7 +76,7 @@ def test_depth_follows_long_chains_with_shortcuts_and_ties(spark):
 def test_depth_is_exact_when_the_rest_of_the_site_stays_dense(spark):
     layers = [["/start"], *[[f"/{layer}/{number}" for number in range(4)] for layer in range(7)]]
     records = [visit(None, pages=[a, b, a]) for upper, lower in pairwise(layers) for a in upper for b in lower]
-    assert rows_of(depth.click_depth(frame(spark, records), max_growth=0)) == searched(records)
+    assert rows_of(depth.click_depth(frame(spark, records))) == searched(records)
 
 
 def test_communities_find_the_areas_that_visitors_stay_in(spark):
@@ -100,6 +100,12 @@ def test_communities_fit_the_steps_better_than_the_menu_does(spark, request, dat
     assert [row[0] for row in rows] == pages
     assert all(community[name] == name and size == sizes[name] for _, name, size, *_ in rows)
     assert modularity(steps, community) > modularity(steps, {row[0]: row[3] for row in rows})
+    between, ends = Counter(), Counter()
+    for pair, count in steps.items():
+        between[frozenset(map(community.get, pair))] += count
+        ends.update(community[page] for page in pair * count)
+    mergeable = [(count, *map(ends.get, pair)) for pair, count in between.items() if len(pair) == 2]
+    assert all(count * ends.total() <= one * other for count, one, other in mergeable)
 
 
 @pytest.mark.parametrize("query", [queries.page_importance, queries.page_communities])

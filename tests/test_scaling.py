@@ -1,6 +1,8 @@
 """What keeps the queries fast on large data: narrow scans, no Python in tasks, and hot groups that are split."""
 
+import math
 import re
+from functools import partial
 from itertools import accumulate
 from types import SimpleNamespace
 
@@ -8,8 +10,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.builders import frame, visit
 from tests.compare import rows_of
-from visitmill.operators import groups, ordered
+from visitmill.operators import audience, communities, depth, groups, importance, joins, navigation, ordered
 from visitmill.plans import estimates, pages, reports, traffic, visitors
 from visitmill.session import session_with
 from visitmill.sources import scratch
@@ -47,6 +50,14 @@ def skewed(spark) -> DataFrame:
     return session_with(spark, settings).range(ROWS, numPartitions=64).withColumns(columns)
 
 
+@pytest.fixture
+def on_write(spark, monkeypatch):
+    """Takes a function to call with every DataFrame that is about to be written."""
+    kind = type(spark.range(0))
+    write = kind.write.fget
+    return lambda look: monkeypatch.setattr(kind, "write", property(lambda rows: look(rows) or write(rows)))
+
+
 def plan_of(rows: DataFrame, capsys) -> str:
     rows.explain("formatted")
     return capsys.readouterr().out
@@ -58,9 +69,10 @@ def largest_share(rows: DataFrame) -> float:
 
 
 @pytest.mark.parametrize("query", LEAVES)
-def test_a_query_reads_only_its_fields_and_stays_in_the_jvm(spark, sample_dir, capsys, query):
+def test_a_query_reads_only_its_fields_and_stays_in_the_jvm(spark, sample_dir, capsys, on_write, query):
+    on_write(lambda rows: rows.explain("formatted"))
     plan = plan_of(query(spark, sample_dir), capsys)
-    scanned = " ".join(re.findall(r"ReadSchema: .*", plan))
+    scanned = " ".join(re.findall(r"web_visits.parquet\]\n(?:\w+Filters: .*\n)*ReadSchema: (.*)", plan))
     assert set(re.findall(r"(\w+):(?:string|bigint|boolean)", scanned)) == set(LEAVES[query].split())
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
@@ -80,6 +92,45 @@ def test_a_salted_join_splits_the_hot_group_and_loses_nothing(skewed):
     assert largest_share(salted) < 0.25 and largest_share(plain) > 0.5
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_split_join_finds_the_hot_key_itself_and_loses_nothing(skewed, how):
+    partners = skewed.where("id < 700 AND (id = 0 OR `group` % 3 > 0)").select("group", F.col("id").alias("partner"))
+    split = joins.split_join(skewed, partners, ["group"], how)
+    assert rows_of(split) == rows_of(skewed.join(partners, "group", how))
+    assert largest_share(split) < 0.25
+
+
+def test_a_bloom_filter_passes_all_wanted_rows_and_few_others(skewed):
+    wanted = skewed.where(F.col("id") % 100 == 0)
+    passed = rows_of(joins.prefiltered(skewed, wanted, ["id", "group"]))
+    assert set(rows_of(wanted)) <= set(passed) and len(passed) < 0.011 * ROWS
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        audience.audience_cube,
+        partial(importance.page_importance, max_error=math.inf, links_per_task=1000),
+        communities.page_communities,
+        depth.click_depth,
+    ],
+)
+def test_no_join_key_holds_the_rows_of_the_busiest_visitor_or_the_hub_page(skewed, monkeypatch, operator):
+    size, join, shares = 2000, type(skewed).join, []
+    records = [visit(0, str(n % 2 * n), ["/start", f"/{n}", "/start"], country=str(n)) for n in range(size)]
+    visits = frame(skewed.sparkSession, records)
+
+    def measured_join(rows: DataFrame, other: DataFrame, on, *how) -> DataFrame:
+        (largest,) = rows.groupBy(on).count().agg(F.zeroifnull(F.max("count"))).first()
+        shares.append(largest / size)
+        return join(rows, other, on, *how)
+
+    monkeypatch.setattr(navigation, "MIN_LINKS_PER_TASK", 500)
+    monkeypatch.setattr(type(skewed), "join", measured_join)
+    operator(visits)
+    assert 0 < max(shares) < 0.15
+
+
 def test_positions_run_through_a_group_that_spans_many_tasks(skewed):
     slices = ordered.sorted_slices(skewed, ["group", "id"])
     assert largest_share(slices) < 0.25

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from visitmill.functions.json_text import JSON_SPACE
 from visitmill.operators.groups import spread
+from visitmill.operators.joins import prefiltered
 from visitmill.operators.ordered import ROW_ID, sorted_slices, with_positions
 from visitmill.operators.parsing import parse_visit_keys
 from visitmill.schema import START
@@ -40,7 +41,7 @@ def sample_files(lines: DataFrame, out: SharedPath, every: int = SAMPLE_STEP, ha
     """Write each file's lines number ``every``, 2 × ``every`` and so on to ``out/sampled``, and return them.
 
     Unless ``line_no`` has gaps, it is the line's position and only the sample is shuffled. Otherwise the
-    numbers alone are sorted, and the text of the chosen lines is fetched afterwards.
+    numbers alone are sorted, and the text of the chosen lines is fetched through a Bloom filter of their numbers.
     """
     if every < 1:
         raise ValueError(f"cannot keep one line in {every}")
@@ -49,7 +50,8 @@ def sample_files(lines: DataFrame, out: SharedPath, every: int = SAMPLE_STEP, ha
     if has_gaps:
         place = ["file_name", "line_no"]
         numbered = with_positions(sorted_slices(lines.select(*place), place), "file_name")
-        chosen = lines.join(stored(numbered.where(is_chosen)), place)
+        places = stored(numbered.where(is_chosen))
+        chosen = prefiltered(lines, places, place).join(places, place)
     else:
         chosen = lines.withColumnRenamed("line_no", "position").where(is_chosen)
     sample = stored(chosen.select("file_name", "position", "line"))

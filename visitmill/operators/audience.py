@@ -6,13 +6,15 @@ Text is compared as it is, and null is a value of its own.
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmill.functions import visit
 from visitmill.functions.clock import DAY, HOUR, local_day, local_time, month_label, month_of, time_label
 from visitmill.functions.visit import DIMENSIONS
+from visitmill.operators.groups import join_summaries
 from visitmill.schema import START, VISITOR
+from visitmill.sources.scratch import stored
 
 # The axes of the audience cube, as bits in the order of its ``grain``.
 _AXIS_BITS = {"month": 0b1000, "country": 0b0100, "category": 0b0010, "source": 0b0001}
@@ -78,9 +80,9 @@ def audience_cube(visits: DataFrame) -> DataFrame:
     ``grain`` has a ``1`` for each of these that the row is split by and a ``0`` for each that it is
     totalled over, which tells a total from a real null.
 
-    Visits are first summed per visitor and finest cell, so the busiest visitor has no more rows than the
-    result. A total can count a visitor twice only along an axis in which their own cells differ. So just
-    those axes are totalled visitor by visitor, and the others after the visitors have been summed.
+    Visits are first summed per visitor and finest cell. A total can count a visitor twice only along an axis
+    in which their own cells differ. So just those axes are totalled visitor by visitor, and the others after
+    the visitors have been summed. No step gathers all cells of one visitor in a task.
     """
     axes = {
         "month": month_of(local_day(START)),
@@ -95,24 +97,23 @@ def audience_cube(visits: DataFrame) -> DataFrame:
         "total_ms": F.sum(visit.engaged_ms().cast("double")),
     }
     sums = [F.sum(name).alias(name) for name in measures]
-    of_visitor, varying = Window.partitionBy(VISITOR), F.col("varying")
-    differing = [
-        F.when(F.col(name).eqNullSafe(F.first(name).over(of_visitor)), 0).otherwise(bit)
-        for name, bit in _AXIS_BITS.items()
-    ]
-    cells = (
+    cells = stored(
         visits.where(visit.has_start())
         .groupBy(VISITOR, *[value.alias(name) for name, value in axes.items()])
         .agg(*[value.alias(name) for name, value in measures.items()])
-        .withColumn("differing", sum(differing))
-        .withColumns({"varying": F.bit_or("differing").over(of_visitor), "totalled": F.lit(0)})
     )
+    # Inside a struct, the unknown visitor joins like any other.
+    cells, varying = cells.withColumn(VISITOR, F.struct(VISITOR)), F.col("varying")
+    hashes = {bit: F.xxhash64(axis) for axis, bit in _AXIS_BITS.items()}
+    differing = [F.when(F.min(hashed) < F.max(hashed), bit).otherwise(0) for bit, hashed in hashes.items()]
+    roamers = cells.groupBy(VISITOR).agg(sum(differing).alias("varying"), F.count("*").alias("cells"))
+    cells = join_summaries(cells, stored(roamers.where(varying > 0)), [VISITOR], size="cells", how="left")
     summed = (
-        _totalled_further(cells, varying)
-        .groupBy(VISITOR, varying, "totalled", *axes)
-        .agg(*sums)
+        _totalled_further(cells.withColumns({"varying": F.zeroifnull(varying), "totalled": F.lit(0)}), varying)
+        .groupBy(F.when(varying > 0, F.col(f"{VISITOR}.{VISITOR}")), varying, "totalled", *axes)
+        .agg(F.when(varying > 0, 1).otherwise(F.count("*")).alias("visitors"), *sums)
         .groupBy(varying, "totalled", *axes)
-        .agg(F.count("*").alias("visitors"), *sums)
+        .agg(F.sum("visitors").alias("visitors"), *sums)
     )
     totals = _totalled_further(summed, _ALL_AXES - varying).groupBy("totalled", *axes)
     return totals.agg(F.sum("visitors").alias("visitors"), *sums).select(

@@ -3,57 +3,62 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitmill.operators.navigation import PageGraph
+from visitmill.operators.joins import HotKeys, split_join
+from visitmill.operators.navigation import PageGraph, iteration_session
 from visitmill.operators.pages import MENU_DEPTH, deepest_section
 from visitmill.schema import PAGE
-from visitmill.sources.scratch import stored
+from visitmill.sources.scratch import stored, stored_and_counted
 
 
-def _relabelled(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    renames = merges.select(F.col("area").alias(column), "into")
-    return rows.join(renames, column, "left").withColumn(column, F.coalesce("into", column)).drop("into")
+def _relabelled(rows: DataFrame, columns: list[str], merges: DataFrame, hubs: HotKeys) -> DataFrame:
+    """The old names stay until all joins are done, since they are what tells a hub's rows apart."""
+    joined = rows
+    for name in columns:
+        joined = hubs.join(joined, merges.selectExpr(f"area AS `{name}`", f"`into` AS new_{name}"), [name], "left")
+    return joined.withColumns({name: F.coalesce(f"new_{name}", name) for name in columns}).select(*rows.columns)
 
 
-def _best_merges(ties: DataFrame, total: int) -> DataFrame:
-    """Each ``area`` that should go ``into`` another, and the modularity ``gain`` of that merge.
+def _best_merges(ties: DataFrame, total: int, hubs: HotKeys) -> DataFrame:
+    """Each ``area`` that should go ``into`` another to gain modularity.
 
     An area wants the neighbour with which it gains most, if that one is the busier of the two. It gets
     its wish only if the neighbour stays put: chains of merges would run together at the front page.
     """
-    busyness = stored(ties.groupBy("area").agg((F.sum("steps") / total).alias("share")))
+    busyness = ties.groupBy("area").agg((F.sum("steps") / total).alias("share"))
     gain = 2 * (F.col("steps") / total - F.col("share") * F.col("other_share"))
     is_busier = F.struct(F.col("other_share").alias("share"), F.col("other").alias("area")) > F.struct("share", "area")
     option = F.struct(gain.alias("gain"), F.col("other").alias("into"), is_busier.alias("is_busier"))
-    wishes = stored(
-        ties.where(F.col("area") != F.col("other"))
-        .join(busyness, "area")
-        .join(busyness.toDF("other", "other_share"), "other")
-        .groupBy("area")
-        .agg(F.max(option).alias("best"))
-        .where(F.col("best.is_busier") & (F.col("best.gain") > 0))
-        .select("area", "best.into", "best.gain")
-    )
-    return stored(wishes.join(wishes.select(F.col("area").alias("into")), "into", "anti"))
+    weighed = hubs.join(ties.where(F.col("area") != F.col("other")), busyness, ["area"])
+    weighed = hubs.join(weighed, busyness.toDF("other", "other_share"), ["other"])
+    best = weighed.where(gain > 0).groupBy("area").agg(F.max(option).alias("best"))
+    wishes = best.where("best.is_busier").select("area", "best.into")
+    return hubs.join(wishes, wishes.select(F.col("area").alias("into")), ["into"], "left_anti").select("area", "into")
 
 
-def find_areas(graph: PageGraph, min_gain: float = 0.005) -> DataFrame:
-    """The ``area`` of every page ``id``, by merging areas in parallel while a pass adds ``min_gain`` modularity.
+def find_areas(graph: PageGraph) -> DataFrame:
+    """The pages with their ``area``, found by merging areas in parallel until no merge adds modularity.
 
     Steps count in both directions. An area is named by the id of the page around which it formed. Each
-    pass works on the graph of the areas so far, which shrinks quickly.
+    pass works on the graph of the areas so far, which shrinks quickly, and shares the ties of its hubs among
+    tasks. The merges are then followed from the last pass back, so the pages are touched only once.
     """
-    one_way = graph.links.select(F.col("source").alias("area"), F.col("target").alias("other"), "steps")
-    ties = one_way.union(one_way.select("other", "area", "steps"))
-    (total,) = ties.agg(F.sum("steps")).first()
-    members = graph.pages.select("id", F.col("id").alias("area"))
-    gain = 1.0 if total else 0.0
-    while gain >= min_gain:
+    links, total = graph.links.agg(F.count("*"), 2 * F.sum("steps")).first()
+    session = iteration_session(graph.links.sparkSession, 2 * links)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    one_way = graph.in_session(session).links.selectExpr("source AS area", "target AS other", "steps")
+    ties, passes = one_way.union(one_way.select("other", "area", "steps")), []
+    while True:
         ties = stored(ties.groupBy("area", "other").agg(F.sum("steps").alias("steps")))
-        merges = _best_merges(ties, total)
-        (gain,) = merges.agg(F.zeroifnull(F.sum("gain"))).first()
-        ties = _relabelled(_relabelled(ties, "area", merges), "other", merges)
-        members = _relabelled(members, "area", merges)
-    return members
+        hubs = HotKeys.of(ties, ["area"])
+        merges, count = stored_and_counted(_best_merges(ties, total or 1, hubs))
+        if not count:
+            break
+        passes.append((merges, hubs))
+        ties = _relabelled(ties, ["area", "other"], merges, hubs)
+    for earlier, hubs in reversed(passes):
+        merges = stored(_relabelled(earlier, ["into"], merges, hubs).unionByName(merges))
+    placed = graph.pages.join(merges.withColumnRenamed("area", "id"), "id", "left")
+    return placed.withColumn("area", F.coalesce("into", "id")).drop("into")
 
 
 def page_communities(visits: DataFrame) -> DataFrame:
@@ -62,9 +67,7 @@ def page_communities(visits: DataFrame) -> DataFrame:
     ``section`` is where the menu puts the page, and ``main_section`` where it puts the pages that most
     of the community's steps leave. Pages where the two differ are used apart from their menu neighbours.
     """
-    graph = PageGraph.of(visits)
-    placed = graph.pages.join(find_areas(graph), "id")
-    placed = stored(placed.withColumn("section", deepest_section(F.col(PAGE), MENU_DEPTH)))
+    placed = stored(find_areas(PageGraph.of(visits)).withColumn("section", deepest_section(F.col(PAGE), MENU_DEPTH)))
     sections = placed.groupBy("area", "section").agg(
         F.count("*").alias("pages"),
         F.sum("leaving").alias("steps"),
@@ -75,4 +78,4 @@ def page_communities(visits: DataFrame) -> DataFrame:
         F.sum("pages").alias("community_pages"),
         F.max(F.struct("steps", "section"))["section"].alias("main_section"),
     )
-    return placed.join(stored(areas), "area").select(PAGE, "community", "community_pages", "section", "main_section")
+    return split_join(placed, areas, ["area"]).select(PAGE, "community", "community_pages", "section", "main_section")

@@ -1,63 +1,48 @@
-"""How many clicks each page lies from the front page.
-
-A walk is a chain of steps from ``start`` to ``pagePath`` whose last step leaves the page ``via``.
-"""
+"""How many clicks each page lies from the front page."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitmill.operators.navigation import count_links
+from visitmill.operators.joins import HotKeys
+from visitmill.operators.navigation import count_links, iteration_session
 from visitmill.schema import PAGE
-from visitmill.sources.scratch import stored
+from visitmill.sources.scratch import reopened, stored, stored_and_counted
 
 FRONT_PAGE = "/start"
 
-# How many passes of the search run before the walks into reached pages are dropped for good.
-PASSES_PER_CUT = 3
-
-
-def _reached_from(frontier: DataFrame, walks: DataFrame, length: int) -> DataFrame:
-    """The pages to which ``walks`` of ``length`` steps lead from the frontier, with their ``depth`` and ``via``."""
-    starts = frontier.select(F.col(PAGE).alias("start"), (F.col("depth") + length).alias("depth"))
-    ends = walks.join(starts, "start").groupBy(PAGE).agg(F.min(F.struct("depth", "via")).alias("best"))
-    return stored(ends.select(PAGE, "best.*"))
-
-
-def _growth(first: DataFrame, second: DataFrame) -> float:
-    """How many more ways there are to continue the ``first`` walks with the ``second`` than there are first walks."""
-    ends = first.select(PAGE, F.lit(True).alias("arrives")).union(second.select("start", F.lit(False)))
-    by_page = ends.groupBy(PAGE).agg(F.count_if("arrives").alias("into"), F.count_if(~F.col("arrives")).alias("out"))
-    (growth,) = by_page.agg(F.sum(F.col("into").cast("double") * (F.col("out") - 1))).first()
-    return growth
+# How many levels are searched before the links into their pages are dropped for good.
+LEVELS_PER_CUT = 4
 
 
-def _joined(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The ``first`` walks continued with the ``second``."""
-    heads, tails = first.select("start", F.col(PAGE).alias("middle")), second.withColumnRenamed("start", "middle")
-    return stored(heads.join(tails, "middle").groupBy("start", PAGE).agg(F.min("via").alias("via")))
+def _next_level(links: DataFrame, recent: list[DataFrame], hubs: HotKeys) -> DataFrame:
+    """The pages that the last of the ``recent`` levels links to and that none of them has, with their ``via``."""
+    onward = hubs.join(links, recent[-1].select(F.col(PAGE).alias("via")), ["via"]).withColumn("is_new", F.lit(True))
+    reached = reduce(DataFrame.union, recent).withColumn("is_new", F.lit(False))
+    pages = onward.unionByName(reached).groupBy(PAGE).agg(F.min("via").alias("via"), F.min("is_new").alias("is_new"))
+    return pages.where("is_new").drop("is_new")
 
 
-def click_depth(visits: DataFrame, origin: str = FRONT_PAGE, max_growth: int = 100_000) -> DataFrame:
+def click_depth(visits: DataFrame, origin: str = FRONT_PAGE) -> DataFrame:
     """The fewest steps (``depth``) from ``origin`` to every page, and the smallest page it is reached ``via``.
 
-    Both are null for pages that no chain of steps reaches. This is a breadth-first search without a depth
-    limit. After a few levels, what remains is typically long thin chains, such as the pages of a listing.
-    So whenever it adds at most ``max_growth`` rows, the remaining walks are joined into ones of twice the
-    length, and each later pass covers twice as many levels. That changes only the speed, never the result.
+    Both are null for pages that no chain of steps reaches. This is a breadth-first search without a depth limit.
+    The links of hub pages are shared among tasks, and the deep levels work on the few links that still lead on.
     """
-    links = stored(count_links(visits))
-    pages = links.select(F.col("source").alias(PAGE)).distinct()
-    at_origin = {"depth": F.lit(0), "via": F.lit(None).cast("string")}
-    passes = [stored(pages.where(F.col(PAGE) == origin).withColumns(at_origin))]
-    walks = links.select("source", "target", "source").toDF("start", PAGE, "via").where(F.col(PAGE) != origin)
-    frontier, length = passes[0], 1
-    while not (found := _reached_from(frontier, walks, length)).isEmpty():
-        is_cut = len(passes) % PASSES_PER_CUT == 0
-        before = stored(walks) if is_cut else walks
-        frontier, walks = found, before.join(found, PAGE, "anti")
-        if is_cut and _growth(before, walks) <= max_growth:
-            frontier, walks, length = found.union(passes[-1]), _joined(before, walks), 2 * length
-        passes.append(found)
-    return pages.join(reduce(DataFrame.union, passes), PAGE, "left")
+    named, size = stored_and_counted(count_links(visits))
+    steps = reopened(named, iteration_session(visits.sparkSession, size))
+    links = steps.where(F.col("target").isNotNull()).selectExpr("source AS via", f"target AS {PAGE}")
+    hubs, magnets = HotKeys.of(links, ["via"]), HotKeys.of(links, [PAGE])
+    start = steps.where(F.col("source") == origin).selectExpr(f"source AS {PAGE}", "cast(null AS string) AS via")
+    (level, found), levels, recent = stored_and_counted(start.distinct()), [], []
+    while True:
+        levels.append(level.withColumn("depth", F.lit(len(levels))))
+        if not found:
+            break
+        recent.append(level)
+        if len(recent) == LEVELS_PER_CUT:
+            links, recent = stored(magnets.join(links, reduce(DataFrame.union, recent), [PAGE], "left_anti")), [level]
+        level, found = stored_and_counted(_next_level(links, recent, hubs))
+    pages = named.select(F.col("source").alias(PAGE)).distinct()
+    return pages.join(reduce(DataFrame.union, levels), PAGE, "left").select(PAGE, "depth", "via")

@@ -19,6 +19,12 @@ def salt() -> Column:
     return F.spark_partition_id() % SALTS
 
 
+def fingerprint(hashes: Column | str) -> Column:
+    """An aggregate: sixteen hex digits that tell one bag of row hashes from another."""
+    total = F.sum((F.col(hashes) if isinstance(hashes, str) else hashes).cast("decimal(28,0)"))
+    return F.lower(F.lpad(F.hex(F.xxhash64(total, F.count("*"))), 16, "0"))
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``rank`` from 1.
 

@@ -2,49 +2,36 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitmill.operators.navigation import PageGraph
+from visitmill.operators.navigation import LINKS_PER_TASK, PageGraph, iteration_session
 from visitmill.schema import PAGE
-from visitmill.session import session_with
-from visitmill.sources.scratch import checkpointed, reopened
+from visitmill.sources.scratch import checkpointed
 
 # How many iterations run before the lineage is cut and the error is looked at.
 ITERATIONS_PER_CUT = 5
-# Fewer links than this are not worth a task of their own.
-MIN_LINKS_PER_TASK = 50_000
+# A page's links are cut into shards of bounded size; all but the largest hubs have just one.
+_KEY = ["id", "shard"]
 
 
-def _iteration_session(spark: SparkSession, links: int, links_per_task: int) -> SparkSession:
-    """Every iteration has the same plan and a known size, so it is neither planned adaptively nor compiled anew."""
-    tasks = max(links // links_per_task, min(links // MIN_LINKS_PER_TASK, spark.sparkContext.defaultParallelism), 2)
-    settings = {
-        "spark.sql.shuffle.partitions": tasks,
-        "spark.sql.adaptive.enabled": False,
-        "spark.sql.codegen.useIdInClassName": False,
-    }
-    return session_with(spark, settings)
-
-
-def _fans(graph: PageGraph, key: list[str], damping: float, links_per_task: int) -> DataFrame:
-    """The ``links`` that leave page ``id``, in ``shards`` arrays of bounded size, partitioned by ``key`` for good.
+def _fans(graph: PageGraph, damping: float, links_per_task: int) -> DataFrame:
+    """The ``links`` that leave page ``id``, in ``shards`` arrays of bounded size, partitioned by shard for good.
 
     Each page also gets a link to itself that carries no weight, so that it hears from every iteration.
     """
     links = graph.links.select("source", "target", damping * F.col("steps") / F.col("leaving"), "targets")
     loops = graph.pages.select("id", F.col("id").alias("target"), F.lit(0.0).alias("part"), "targets")
     shards = F.floor(F.col("targets") / links_per_task) + 1
-    by_key = loops.union(links).withColumn("shard", F.pmod(F.xxhash64("target"), shards)).groupBy(*key)
+    by_key = loops.union(links).withColumn("shard", F.pmod(F.xxhash64("target"), shards)).groupBy(*_KEY)
     fans = by_key.agg(F.collect_list(F.struct("target", "part")).alias("links"), F.max(shards).alias("shards"))
     return checkpointed(fans)
 
 
-def _iterate(weights: DataFrame, fans: DataFrame, key: list[str]) -> DataFrame:
+def _iterate(weights: DataFrame, fans: DataFrame) -> DataFrame:
     """Send each page's ``weight`` along its links; ``before`` is the weight that it had."""
-    if "shard" in key:
-        weights = weights.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    senders = fans.join(weights.select(*key, "weight").hint("shuffle_hash"), key)
+    weights = weights.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    senders = fans.join(weights.select(*_KEY, "weight").hint("shuffle_hash"), _KEY)
     sent = senders.select(F.col("id").alias("source"), "weight", "shards", F.inline("links"))
     is_own = F.col("source") == F.col("target")
     return sent.groupBy(F.col("target").alias("id")).agg(
@@ -55,7 +42,7 @@ def _iterate(weights: DataFrame, fans: DataFrame, key: list[str]) -> DataFrame:
 
 
 def page_importance(
-    visits: DataFrame, damping: float = 0.85, max_error: float = 0.01, links_per_task: int = 1_000_000
+    visits: DataFrame, damping: float = 0.85, max_error: float = 0.01, links_per_task: int = LINKS_PER_TASK
 ) -> DataFrame:
     """The share of time (``score``) that a random walker along the observed steps spends on each page.
 
@@ -66,17 +53,15 @@ def page_importance(
     has its links spread over several tasks.
     """
     graph = PageGraph.of(visits)
-    links, most_targets = graph.pages.agg(F.zeroifnull(F.sum("targets")), F.zeroifnull(F.max("targets"))).first()
-    session = _iteration_session(visits.sparkSession, links, links_per_task)
-    key = ["id", "shard"] if most_targets >= links_per_task else ["id"]
-    in_session = PageGraph(reopened(graph.pages, session), reopened(graph.links, session))
-    fans = _fans(in_session, key, damping, links_per_task)
+    (links,) = graph.pages.agg(F.zeroifnull(F.sum("targets"))).first()
+    session = iteration_session(visits.sparkSession, links, links_per_task)
+    fans = _fans(graph.in_session(session), damping, links_per_task)
 
     even = 1 / (1 - damping)
     weights = fans.groupBy("id").agg(F.lit(even).alias("weight"), F.max("shards").alias("shards"))
     while True:
         for _ in range(ITERATIONS_PER_CUT):
-            weights = _iterate(weights, fans, key)
+            weights = _iterate(weights, fans)
         weights = checkpointed(weights)
         change, total = weights.agg(F.max(F.abs(1 - F.col("before") / F.col("weight"))), F.sum("weight")).first()
         # A relative change can recur until the damping has shrunk the total to one page's weight; then it fades.

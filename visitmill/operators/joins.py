@@ -1,8 +1,11 @@
 """Joins that stay balanced under hot keys, and that avoid shuffling rows which cannot match."""
 
+from __future__ import annotations
+
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +15,8 @@ from visitmill.operators.groups import SALTS
 
 # A join cuts at most this many keys into parts; no other key can hold even 0.2% of the rows.
 HOT_KEYS = 500
+# Parts go to tasks by chance, so they are made this many times smaller than a task's share.
+PARTS_PER_TASK = 4
 # A Bloom filter has at most this many words of 64 bits, which serve some twenty million keys well.
 FILTER_WORDS = 1 << 21
 # Tables of a few numbers per row are broadcast up to this many rows.
@@ -39,6 +44,39 @@ def prefiltered(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFram
     return probed.where(mask.bitwiseAND(F.col("filter_bits")) == mask).select(*rows.columns)
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of a table's largest keys, by the number of parts, a power of two, that each is cut into."""
+
+    by_parts: Mapping[int, list[int]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, on: Sequence[str], largest_part: float = math.inf) -> HotKeys:
+        """Count the keys of ``rows``. One is hot if it has more rows than an average task, or than ``largest_part``."""
+        counts = rows.select(F.xxhash64(*on).alias("key")).rollup("key").count()
+        sizes = dict(counts.orderBy(F.desc("count")).take(HOT_KEYS + 1))
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        part = min(math.ceil(sizes.pop(None, 0) / tasks), largest_part)
+        by_parts = defaultdict(list)
+        for hashed, size in sizes.items():
+            if size > part:
+                by_parts[min(2 ** math.ceil(math.log2(PARTS_PER_TASK * size / part)), SALTS)].append(hashed)
+        return cls(by_parts)
+
+    def join(
+        self, rows: DataFrame, partners: DataFrame, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """An inner, left, semi or anti equi-join that cuts these keys of ``rows`` up and repeats their partners.
+
+        Rows are dealt to the parts by a hash of ``spread_by``, by default of all their columns.
+        """
+        key = F.xxhash64(*on)
+        parts = F.coalesce(*[F.when(key.isin(keys), parts) for parts, keys in self.by_parts.items()], F.lit(1))
+        cut = rows.withColumn("key_part", F.pmod(F.xxhash64(*(spread_by or rows.columns)), parts).cast("int"))
+        repeated = partners.withColumn("key_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        return cut.join(repeated, [*on, "key_part"], how).drop("key_part")
+
+
 def split_join(
     rows: DataFrame,
     partners: DataFrame,
@@ -47,25 +85,5 @@ def split_join(
     largest_part: float = math.inf,
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
-    """An inner or left equi-join that cuts the hot keys of ``rows`` into parts and repeats their partners.
-
-    A key is hot if it has more rows than an average task gets, or than ``largest_part``. Its rows are dealt
-    out by a hash of ``spread_by``, by default of all their columns. Keys are counted in a pass of their
-    own, so ``rows`` should be a stored table or follow cheaply from one.
-    """
-    parts = _parts_per_key(rows, F.xxhash64(*on), largest_part)
-    cut = rows.withColumn("key_part", F.pmod(F.xxhash64(*(spread_by or rows.columns)), parts).cast("int"))
-    repeated = partners.withColumn("key_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return cut.join(repeated, [*on, "key_part"], how).drop("key_part")
-
-
-def _parts_per_key(rows: DataFrame, key: Column, largest_part: float) -> Column:
-    """Into how many parts each key is cut: a power of two, so that a few set lookups can tell."""
-    sizes = dict(rows.select(key.alias("key")).rollup("key").count().orderBy(F.desc("count")).take(HOT_KEYS + 1))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = min(math.ceil(sizes.pop(None, 0) / tasks), largest_part)
-    keys_by_parts = defaultdict(list)
-    for hashed, size in sizes.items():
-        if size > part:
-            keys_by_parts[min(2 ** math.ceil(math.log2(size / part)), SALTS)].append(hashed)
-    return F.coalesce(*[F.when(key.isin(keys), parts) for parts, keys in keys_by_parts.items()], F.lit(1))
+    """Find the :class:`HotKeys` of ``rows`` and join. That reads ``rows`` twice, so they should be cheap or stored."""
+    return HotKeys.of(rows, on, largest_part).join(rows, partners, on, how, spread_by)

@@ -8,13 +8,29 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitmill.functions import visit
 from visitmill.operators.groups import join_summaries
+from visitmill.operators.joins import HotKeys, split_join
 from visitmill.schema import PAGE
-from visitmill.sources.scratch import stored
+from visitmill.session import session_with
+from visitmill.sources.scratch import reopened, stored
+
+# A task of an iteration works on about this many links, and on no fewer than the second figure.
+LINKS_PER_TASK, MIN_LINKS_PER_TASK = 1_000_000, 50_000
+
+
+def iteration_session(spark: SparkSession, links: int, links_per_task: int = LINKS_PER_TASK) -> SparkSession:
+    """Every iteration has the same plan and a known size, so it is neither planned adaptively nor compiled anew."""
+    tasks = max(links // links_per_task, min(links // MIN_LINKS_PER_TASK, spark.sparkContext.defaultParallelism), 2)
+    settings = {
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.codegen.useIdInClassName": False,
+    }
+    return session_with(spark, settings)
 
 
 def count_links(visits: DataFrame, *keep: str) -> DataFrame:
@@ -46,7 +62,8 @@ class PageGraph:
 
     ``pages`` has ``id``, ``pagePath``, the steps ``leaving`` the page and its number of ``targets``.
     ``links`` has the ids ``source`` and ``target``, their ``steps``, and the source's two totals. Steps are
-    summed before any join, so even the front page has only one row for each page next to it.
+    summed before any join, so even the front page has only one row for each page next to it,
+    and those rows are shared among tasks.
     """
 
     pages: DataFrame
@@ -57,9 +74,11 @@ class PageGraph:
         named = stored(count_links(visits))
         totals = _source_totals(named).withColumnRenamed("source", PAGE)
         pages = stored(totals.orderBy(PAGE).withColumn("id", F.monotonically_increasing_id()))
-        links = (
-            named.join(pages.select(F.col(PAGE).alias("target"), F.col("id").alias("target_id")), "target")
-            .join(pages.withColumnRenamed(PAGE, "source"), "source")
-            .select(F.col("id").alias("source"), F.col("target_id").alias("target"), "steps", "leaving", "targets")
-        )
-        return cls(pages, stored(links))
+        targets = pages.select(F.col(PAGE).alias("target"), F.col("id").alias("target_id"))
+        links = split_join(named.where(F.col("target").isNotNull()), targets, ["target"])
+        links = HotKeys.of(named, ["source"]).join(links, pages.withColumnRenamed(PAGE, "source"), ["source"])
+        numbered = links.selectExpr("id AS source", "target_id AS target", "steps", "leaving", "targets")
+        return cls(pages, stored(numbered))
+
+    def in_session(self, session: SparkSession) -> PageGraph:
+        return PageGraph(reopened(self.pages, session), reopened(self.links, session))

@@ -5,11 +5,12 @@ All visits count, with or without a start, and so do all hits of a visit.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmill.functions import visit
 from visitmill.operators.groups import spread
+from visitmill.operators.joins import split_join
 from visitmill.schema import PAGE
 from visitmill.sources.scratch import stored
 
@@ -35,13 +36,10 @@ def _frequent_pairs(baskets: DataFrame, needed: int) -> DataFrame:
     pairs = firsts.select("a", F.explode(F.slice("ids", F.col("index") + 2, size)).alias("b"), "count")
     counted = pairs.groupBy("a", "b").agg(F.sum("count").alias("count"))
     proposed = stored(counted.where(F.col("count") >= needed - spared))
-    in_long_baskets = (
-        baskets.where(size > longest)
-        .withColumn("a", F.explode("ids"))
-        .join(proposed.drop("count"), "a")
-        .where(F.array_contains("ids", F.col("b")))
-    )
-    totals = proposed.unionByName(in_long_baskets.drop("ids")).groupBy("a", "b").agg(F.sum("count").alias("together"))
+    members = baskets.where(size > longest).select("basket", "count", F.explode("ids").alias("a"))
+    seconds = members.select("basket", F.col("a").alias("b"))
+    in_long_baskets = split_join(members, proposed.drop("count"), ["a"]).join(seconds, ["basket", "b"]).drop("basket")
+    totals = proposed.unionByName(in_long_baskets).groupBy("a", "b").agg(F.sum("count").alias("together"))
     return totals.where(F.col("together") >= needed)
 
 
@@ -61,19 +59,28 @@ def pages_viewed_together(visits: DataFrame, min_visits: int = 2, one_visit_in:
     frequent = stored(frequent.orderBy(PAGE).withColumn("id", F.monotonically_increasing_id()))
     by_basket = members.join(frequent, PAGE).groupBy("basket", "count")
     baskets = by_basket.agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    pairs = _frequent_pairs(stored(baskets.where(F.size("ids") > 1).drop("basket")), needed)
+    pairs = _frequent_pairs(stored(baskets.where(F.size("ids") > 1)), needed)
     for side in "ab":
         pairs = pairs.join(frequent.toDF(f"page_{side}", f"visits_{side}", side), side)
     lift = F.col("together") * float(total) / (F.col("visits_a").cast("double") * F.col("visits_b"))
     return pairs.select("page_a", "page_b", "together", "visits_a", "visits_b", lift.alias("lift"))
 
 
+def _indexed(paths: Column) -> Column:
+    """A list of pages as each distinct ``pagePath`` with the rising ``places`` at which it stands."""
+    places = F.sequence(F.lit(0), F.size(paths) - 1)
+    return F.transform(
+        F.array_distinct(paths),
+        lambda page: F.struct(page.alias(PAGE), F.filter(places, lambda place: paths[place] == page).alias("places")),
+    )
+
+
 def _extended(routes: DataFrame) -> DataFrame:
-    """Each ``route`` with one more page of its visit's ``rest``, and what follows that page's first occurrence."""
-    page = F.col(PAGE)
-    rest = F.slice("rest", F.array_position("rest", page) + 1, F.size("rest"))
-    onward = routes.withColumn(PAGE, F.explode(F.array_distinct("rest")))
-    return onward.select(F.array_append("route", page).alias("route"), rest.alias("rest"), "count")
+    """Each ``route`` with one more of its sequence's ``pages``, and the earliest place at which it can then ``end``."""
+    onward = routes.select("sequence", "count", "route", "end", F.inline("pages"))
+    end = F.get(F.filter("places", lambda place: place > F.col("end")), 0)
+    onward = onward.where(F.element_at("places", -1) > F.col("end"))
+    return onward.select("sequence", "count", F.array_append("route", F.col(PAGE)).alias("route"), end.alias("end"))
 
 
 def frequent_page_sequences(
@@ -84,20 +91,24 @@ def frequent_page_sequences(
     A visit contains a route if it hits its pages in that order, with any hits between. Visits are cut down
     to the pages that are frequent alone, of which there are at most ``one_visit_in`` times the mean pages
     per visit, and equal ones are counted once. Then, as in PrefixSpan, only frequent routes grow by another
-    page. The visits of a route are never gathered: each task counts its own and only counts are shuffled.
+    page, from the stored place at which they end. The visits of a route are never gathered: each task counts its own.
     """
     needed = _needed(visits.count(), min_visits, one_visit_in)
     pages = visits.select(F.explode(visit.distinct_pages()).alias(PAGE)).groupBy(PAGE).count()
     common = [page for page, _ in pages.where(F.col("count") >= needed).collect()]
     kept = F.filter(visit.page_paths(), lambda path: path.isin(common))
-    sequences = stored(visits.groupBy(kept.alias("rest")).count())
+    distinct = spread(stored(visits.groupBy(kept.alias("paths")).count().where(F.size("paths") > 1)))
+    numbered = {"sequence": F.monotonically_increasing_id(), "pages": _indexed(F.col("paths"))}
+    sequences = stored(distinct.withColumns(numbered).drop("paths"))
 
-    routes = _extended(spread(sequences).withColumn("route", F.array().cast("array<string>")))
+    routes = sequences.withColumn("first", F.explode("pages"))
+    routes = routes.withColumns({"route": F.array(f"first.{PAGE}"), "end": F.col("first.places")[0]})
     found = []
-    for _ in range(2, longest + 1):
-        routes = _extended(routes)
-        totals = routes.groupBy("route").agg(F.sum("count").alias("visits"))
+    for length in range(2, longest + 1):
+        longer = _extended(routes)
+        totals = longer.groupBy("route").agg(F.sum("count").alias("visits"))
         found.append(stored(totals.where(F.col("visits") >= needed)))
-        routes = routes.join(found[-1], "route", "semi")
+        if length < longest:
+            routes = stored(longer.join(found[-1], "route", "semi").drop("count")).join(sequences, "sequence")
     columns = [F.get("route", index).alias(f"page_{index + 1}") for index in range(longest)]
     return reduce(DataFrame.union, found).select(*columns, "visits")

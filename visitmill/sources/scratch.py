@@ -5,7 +5,8 @@ import tempfile
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from visitmill.sources.paths import SharedPath
 
@@ -48,6 +49,13 @@ def stored(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(str(location))
 
 
+def stored_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`stored`, and the number of rows as the write saw them."""
+    written = Observation()
+    table = stored(rows.observe(written, F.count(F.lit(1)).alias("rows")))
+    return table, written.get["rows"]
+
+
 def reopened(table: DataFrame, session: SparkSession) -> DataFrame:
     """A table that :func:`stored` returned, for use in another session."""
     return session.read.schema(table.schema).parquet(unquote(table.inputFiles()[0].rpartition("/")[0]))
