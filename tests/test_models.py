@@ -1,7 +1,7 @@
 """The models are judged on visits that they have not seen, and must not learn from those."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from itertools import islice, pairwise
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, frame, last_ms_of, paths_of, read_records, visit
 from tests.compare import assert_same_rows, rows_of, run_sql
 from visitmill.functions.visit import starts_before
-from visitmill.models import bounce, forecast, next_page, recommendations, returning, segments
+from visitmill.models import bounce, fitting, forecast, next_page, recommendations, returning, segments
 from visitmill.plans import predictions
 from visitmill.plans.common_sql import ALL_VISITS, KNOWN_VISITS, VISITS
 from visitmill.plans.dates import FORECAST_WEEK, MODEL_CUTOFF
@@ -108,6 +108,21 @@ def test_forecast_extends_a_short_steady_history(spark):
     assert [row[3] for row in rows] == pytest.approx([2.0] * 168)
 
 
+def test_the_weekday_pattern_comes_from_the_whole_history(spark):
+    weeks = [date(2016, 8, 8) - timedelta(weeks=age) for age in range(1, 41)]
+    history = [visit(f"{monday + timedelta(days=day)} 12:00") for monday in weeks for day in range(7)]
+    history += [visit(f"{monday} 12:00") for monday in weeks[16:]] * 8
+    rows = rows_of(forecast.forecast_week(frame(spark, history), date(2016, 8, 8)))
+    assert rows[12][3] == pytest.approx(5 * rows[24 + 12][3])
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_ITERATIONS", 1)
+    for query in (predictions.bounce_model, predictions.return_model, predictions.visitor_segments):
+        with pytest.raises(ArithmeticError, match="did not converge"):
+            query(spark, awkward_dir)
+
+
 @BOTH
 def test_segments_are_tight_and_stable(spark, request, data):
     data_dir = request.getfixturevalue(data)
@@ -161,7 +176,15 @@ def test_recommendations_follow_the_visitors_circle(spark):
     assert rows_of(offers) == [("me", 1, "/shop/tea/black"), ("me", 2, "/shop/hats/red")]
 
 
-def test_a_visitor_who_has_seen_the_whole_shortlist_still_gets_the_remaining_pages(spark):
+def test_a_keen_visitor_gets_pages_from_far_down_their_circles_ranking(spark):
+    teas = [f"/shop/tea/{number:02}" for number in range(80)]
+    visits = [visit(0, "me", teas[:62]), visit(0, "connoisseur", teas)]
+    visits += [visit(0, f"hat {number}", [f"/shop/hats/{hat}" for hat in range(5)]) for number in range(9)]
+    offers = recommendations.recommend_pages(frame(spark, visits)).where(F.col("fullVisitorId") == "me")
+    assert rows_of(offers) == [("me", *entry) for entry in enumerate(teas[62:67], start=1)]
+
+
+def test_a_visitor_who_has_seen_nearly_everything_still_gets_the_remaining_pages(spark):
     pages = [f"/shop/tea/{number:03}" for number in range(100)]
     skipped = [pages[40], pages[41], pages[99]]
     visits = [visit(0, "crawler", pages), visit(0, "me", [page for page in pages if page not in skipped])]

@@ -17,6 +17,8 @@ SECOND = 1
 MINUTE = 60
 HOUR = 3600
 DAY = 86400
+# A timestamp holds epoch seconds up to about this size, with a few days to spare.
+LARGEST_INSTANT = 2**63 // 10**6 - 10 * DAY
 
 # How many characters of yyyyMMddHHmmss name a period of each length.
 _LABEL_WIDTH = {DAY: 8, HOUR: 10, MINUTE: 12, SECOND: 14}
@@ -58,6 +60,13 @@ def local_day(seconds: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(_local_seconds(seconds) / DAY).cast("int"))
 
 
+def day_number(seconds: Column | str) -> Column:
+    """Local days since 1970 for any epoch ``seconds``; those too large for a timestamp are taken as UTC."""
+    seconds = _column(seconds)
+    local = F.when(seconds.between(-LARGEST_INSTANT, LARGEST_INSTANT), _local_seconds(seconds)).otherwise(seconds)
+    return F.call_function("div", local, F.lit(DAY)) - (local % DAY < 0).cast("int")
+
+
 def local_midnight(day: date) -> int:
     """The epoch second at which the local ``day`` begins."""
     return int(datetime.combine(day, time(), ZoneInfo(SITE_ZONE)).timestamp())

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmill.functions import visit
+from visitmill.models.fitting import converged
 from visitmill.models.logistic import predicted_chance, with_both_outcomes
 from visitmill.operators.pages import deepest_section
 from visitmill.schema import START
@@ -43,10 +44,9 @@ def train(visits: DataFrame) -> PipelineModel:
     examples = with_both_outcomes(stored(labelled.groupBy(*traits, "label").agg(F.count("*").alias("weight"))))
     (total,) = examples.agg(F.sum("weight")).first()
     hasher = FeatureHasher(numFeatures=HASH_BUCKETS, inputCols=list(traits), outputCol="features")
-    regression = LogisticRegression(
-        weightCol="weight", regParam=PENALTY_VISITS / total, standardization=False, maxIter=30, tol=1e-4
-    )
-    return PipelineModel([hasher, regression.fit(hasher.transform(examples))])
+    penalty = PENALTY_VISITS / total
+    regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4)
+    return PipelineModel([hasher, converged(regression, hasher.transform(examples))])
 
 
 def score(model: PipelineModel, visits: DataFrame) -> DataFrame:

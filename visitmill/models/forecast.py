@@ -14,8 +14,6 @@ from visitmill.sources.scratch import stored
 WEEK_HOURS = 7 * 24
 # For a country's level, each week counts this much of the week after it.
 WEEKLY_DECAY = 0.6
-# The pattern of the week is taken from this many of the latest days.
-WEEKDAY_HISTORY_DAYS = 16 * 7
 # A country's daily pattern starts out as this many visits spread like those of the whole site.
 PATTERN_PRIOR_VISITS = 200
 
@@ -27,8 +25,8 @@ def _shares(counts: dict[int, float], size: int) -> list[float]:
 
 
 def _weekday_shares(daily: dict[int, int]) -> list[float]:
-    """Each weekday's share of a week by its median day, which a campaign or an outage does not move."""
-    history = range(min(daily, default=0), 0)[-WEEKDAY_HISTORY_DAYS:]
+    """Each weekday's share of a week by its median over all days, which no campaign or outage moves."""
+    history = range(min(daily, default=0), 0)
     typical = {}
     for weekday in range(7):
         days = [day for day in history if day % 7 == weekday] or history

@@ -1,97 +1,75 @@
 """Pages for each visitor that similar visitors have viewed and they have not."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitmill.functions import visit
 from visitmill.operators.groups import join_summaries, spread, top_per_group
+from visitmill.operators.joins import split_join
 from visitmill.operators.ordered import sorted_slices, with_positions
 from visitmill.operators.pages import MENU_DEPTH, deepest_section
 from visitmill.schema import PAGE, VISITOR
 from visitmill.sources.scratch import stored
 
-# The length of a circle's shortlist. Its seen places are noted as the bits of one 64-bit number.
-SHORTLIST = 30
-# Each visitor has one vote of this size, shared among their visits, so a robot has no more say than anyone else.
-VOTE = 1_000_000
 
+def _seen_pages(visits: DataFrame) -> DataFrame:
+    """Each visitor and page once, with the visits that have the page (``views``) and those that it ``opens``."""
+    known = spread(visits.where(F.col(VISITOR).isNotNull()).select(VISITOR, visit.distinct_pages().alias("pages")))
+    views = known.select(VISITOR, F.posexplode("pages").alias("index", PAGE))
+    return views.groupBy(VISITOR, PAGE).agg(F.count("*").alias("views"), F.count_if(F.col("index") == 0).alias("opens"))
 
-def _by_votes() -> list[Column | str]:
-    return [F.desc("votes"), PAGE]
 
-
-def _in_rank_order() -> Column:
-    return F.sort_array(F.collect_list(F.struct("rank", PAGE)))[PAGE]
-
-
-def _tastes(views: DataFrame) -> DataFrame:
-    """Each visitor's number of ``visits`` and their ``circle``: the menu section that they view most."""
-    pages = views.select(VISITOR, F.posexplode("pages").alias("index", PAGE))
-    sections = pages.groupBy(VISITOR, deepest_section(F.col(PAGE), MENU_DEPTH).alias("section")).agg(
-        F.count("*").alias("views"), F.count_if(F.col("index") == 0).alias("visits")
+def _tastes(seen: DataFrame) -> DataFrame:
+    """Each visitor's numbers of ``visits`` and ``pages``, and their ``circle``: the menu section they view most."""
+    sections = seen.groupBy(VISITOR, deepest_section(F.col(PAGE), MENU_DEPTH).alias("section")).agg(
+        F.sum("views").alias("views"), F.sum("opens").alias("visits"), F.count("*").alias("pages")
     )
     # On a tie the deeper section says more about the visitor.
     favourite = F.max(F.struct("views", F.regexp_count("section", F.lit("/")), "section"))["section"]
-    return sections.groupBy(VISITOR).agg(favourite.alias("circle"), F.sum("visits").alias("visits"))
-
-
-def _shortlists(votes: DataFrame, overall: DataFrame) -> DataFrame:
-    """Each circle's best pages, filled up with the best ones overall, and the circle's ``votes`` for them."""
-    fillers = [page for (page,) in overall.orderBy(*_by_votes()).limit(SHORTLIST).select(PAGE).collect()]
-    shortlist = F.slice(F.array_union(_in_rank_order(), F.lit(fillers)), 1, SHORTLIST)
-    by_circle = top_per_group(votes, ["circle"], _by_votes(), SHORTLIST).groupBy("circle")
-    return by_circle.agg(shortlist.alias("shortlist"), F.sum("votes").alias("votes"))
+    totals = [F.sum(name).alias(name) for name in ("visits", "pages")]
+    return sections.groupBy(VISITOR).agg(favourite.alias("circle"), *totals)
 
 
-def _offers(members: DataFrame, shortlists: DataFrame, count: int) -> DataFrame:
-    """Each visitor's ``offer``: the first ``count`` pages of their circle's shortlist that none of their visits has."""
-    listed = join_summaries(members, shortlists, ["circle"], size="votes").withColumn(PAGE, F.explode("pages"))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.array_position("shortlist", F.col(PAGE)))
-    seen = listed.groupBy(VISITOR, "circle", "visits").agg(F.bit_or(bit).alias("seen"))
-    unseen = F.filter("shortlist", lambda _, index: F.bit_get("seen", index + 1) == 0)
-    offers = join_summaries(seen, shortlists, ["circle"], size="votes")
-    return offers.select(VISITOR, "visits", F.slice(unseen, 1, count).alias("offer"))
+def _first_unseen(tastes: DataFrame, seen: DataFrame, votes: DataFrame, count: int) -> DataFrame:
+    """Each visitor's first ``count`` pages in their circle's whole ranking that are not ``seen``, with their ``rank``.
 
-
-def _reserves(views: DataFrame, overall: DataFrame, count: int) -> DataFrame:
-    """Each visitor's ``reserve``: their first ``count`` unseen pages in the ranking of all pages.
-
-    Such a page lies at most ``count`` places behind a seen one or behind the top. So it is found from the
-    visitor's own views, however many those are, without pairing the visitor with all pages.
+    Those lie within the first ``pages + count`` places. The seen ones among these are noted as bits, 64 to a row,
+    so the search costs a visitor no more rows than they have pages, and is shared among tasks for the busiest.
     """
-    position = F.col("position")
-    ranking = stored(with_positions(sorted_slices(overall, _by_votes())).select(PAGE, position))
-    seen = views.select(VISITOR, F.explode("pages").alias(PAGE)).distinct().join(ranking, PAGE)
-    nearby = F.concat(F.sequence(F.lit(1), F.lit(count)), F.sequence(position, position + count))
-    unseen = (
-        seen.withColumn("place", F.explode(nearby))
-        .groupBy(VISITOR, "place")
-        .agg(F.bool_or(F.col("place") == position).alias("is_seen"))
-        .where(~F.col("is_seen"))
-        .select(VISITOR, F.col("place").alias("position"))
-    )
-    firsts = top_per_group(unseen, [VISITOR], ["position"], count).join(ranking, "position")
-    return firsts.groupBy(VISITOR).agg(_in_rank_order().alias("reserve"))
+    ranking = with_positions(sorted_slices(votes, ["circle", F.desc("votes"), PAGE]), "circle")
+    ranking = stored(ranking.select("circle", PAGE, (F.col("position") - 1).alias("place")))
+    taken = split_join(seen, ranking, ["circle", PAGE]).where(F.col("place") < F.col("pages") + count)
+    marks = taken.selectExpr(VISITOR, "circle", "place div 64 AS word", "shiftleft(1L, int(place % 64)) AS bits")
+    blanks = tastes.selectExpr(VISITOR, "circle", f"explode(sequence(0, (pages + {count} - 1) div 64))", "0L")
+    words = marks.union(blanks).groupBy(VISITOR, "circle", "word").agg(F.bit_or("bits").alias("bits"))
+    gaps = F.slice(F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.bit_get("bits", bit) == 0), 1, count)
+    free = words.withColumn("gap", F.explode(gaps)).selectExpr(VISITOR, "circle", "word * 64 + gap AS place")
+    firsts = stored(top_per_group(free, [VISITOR], ["place"], count))
+    return split_join(firsts, ranking, ["circle", "place"]).select(VISITOR, "rank", PAGE)
 
 
 def recommend_pages(visits: DataFrame, count: int = 5) -> DataFrame:
     """``count`` unseen pages per visitor, ranked from 1; fewer only if the visits have no more pages.
 
-    Visitors with the same favourite section form a circle, whose visits vote for a shortlist of pages.
-    A visitor gets the first unseen pages of it. For the few who have seen nearly all of it, the ranking
-    of all pages supplies the rest.
+    Visitors with the same favourite section form a circle, whose visits vote for its pages. Each visitor has one
+    vote, shared among their visits, so a robot has no more say than anyone else. A visitor gets the first unseen
+    pages of their circle. Only when it has no more does the ranking of all pages supply the rest.
     """
-    views = visits.where(F.col(VISITOR).isNotNull()).select(VISITOR, visit.distinct_pages().alias("pages"))
-    members = join_summaries(views, stored(_tastes(spread(views))), [VISITOR], size="visits")
-    ballots = members.select("circle", F.explode("pages").alias(PAGE), F.floor(VOTE / F.col("visits")).alias("votes"))
-    votes = stored(ballots.groupBy("circle", PAGE).agg(F.sum("votes").alias("votes")))
-    overall = votes.groupBy(PAGE).agg(F.sum("votes").alias("votes"))
-    offers = stored(_offers(members, stored(_shortlists(votes, overall)), count))
-
-    short = stored(offers.where(F.size("offer") < count).drop("offer"))
-    if not short.isEmpty():
-        reserves = stored(_reserves(join_summaries(views, short, [VISITOR], size="visits"), overall, count))
-        filled = F.coalesce(F.slice(F.array_union("offer", "reserve"), 1, count), "offer")
-        offers = offers.join(reserves, VISITOR, "left").withColumn("offer", filled)
-    listed = offers.select(VISITOR, F.posexplode("offer").alias("index", PAGE))
-    return listed.select(VISITOR, (F.col("index") + 1).alias("rank"), PAGE)
+    seen = stored(_seen_pages(visits))
+    tastes = stored(_tastes(seen))
+    members = stored(join_summaries(seen.drop("opens"), tastes, [VISITOR], size="pages"))
+    # Decimals add up to the same sum in any order, so ties stay ties.
+    share = (F.col("views") / F.col("visits")).cast("decimal(20,18)")
+    votes = stored(members.groupBy("circle", PAGE).agg(F.sum(share).alias("votes")))
+    offers = stored(_first_unseen(tastes, members.select(VISITOR, "circle", PAGE, "pages"), votes, count))
+
+    served = tastes.join(offers.groupBy(VISITOR).agg(F.count("*").alias("offered")), VISITOR, "left").fillna(0)
+    everyone = {"circle": F.lit(""), "pages": F.col("pages") + F.col("offered")}
+    short = stored(served.where(F.col("offered") < count).withColumns(everyone))
+    if short.isEmpty():
+        return offers
+    used = join_summaries(seen.select(VISITOR, PAGE).union(offers.drop("rank")), short, [VISITOR], size="pages")
+    overall = votes.groupBy(F.lit("").alias("circle"), PAGE).agg(F.sum("votes").alias("votes"))
+    reserves = _first_unseen(short, stored(used), overall, count).join(short, VISITOR)
+    reserves = reserves.select(VISITOR, (F.col("rank") + F.col("offered")).cast("int").alias("rank"), PAGE)
+    return offers.union(reserves.where(F.col("rank") <= count))

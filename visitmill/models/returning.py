@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from visitmill.functions import visit
 from visitmill.functions.clock import DAY, local_midnight
+from visitmill.models.fitting import converged
 from visitmill.models.logistic import predicted_chance, with_both_outcomes
 from visitmill.schema import START, VISITOR
 from visitmill.sources.scratch import stored
@@ -45,6 +46,6 @@ def predict_returns(visits: DataFrame, cutoff: date) -> DataFrame:
     earlier = visitors_as_of(visits, cutoff - HORIZON).withColumn("label", F.col("returned").cast("double"))
     examples = with_both_outcomes(stored(earlier.select(*_FEATURES, "label", F.lit(1.0).alias("weight"))))
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    model = LogisticRegression(weightCol="weight", regParam=0.002, maxIter=15).fit(assembler.transform(examples))
+    model = converged(LogisticRegression(weightCol="weight", regParam=0.002), assembler.transform(examples))
     scored = model.transform(assembler.transform(visitors_as_of(visits, cutoff)))
     return scored.select(VISITOR, "past_visits", "returned", predicted_chance())

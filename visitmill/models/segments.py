@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitmill.functions import visit
+from visitmill.models.fitting import converged
 from visitmill.schema import VISITOR
 from visitmill.sources.scratch import stored
 
@@ -41,8 +42,8 @@ def visitor_segments(visits: DataFrame, segments: int = 5, seed: int = 1) -> Dat
     )
     if cells.isEmpty():
         return totals.withColumn("segment", F.lit(0))
-    clustering = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100, tol=GRID_STEP / 2, solver="row")
-    model = clustering.fit(cells.withColumn("features", array_to_vector("mean")))
+    clustering = KMeans(k=segments, weightCol="weight", seed=seed, tol=GRID_STEP / 2, solver="row")
+    model = converged(clustering, cells.withColumn("features", array_to_vector("mean")))
     centres = np.array(model.clusterCenters()).tolist()
     distances = F.array(*[sum((axis - value) ** 2 for axis, value in zip(point, centre)) for centre in centres])
     return totals.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitmill.functions import visit
-from visitmill.functions.clock import DAY, HOUR, MINUTE, floor_to, local_day, local_time, time_label
+from visitmill.functions.clock import DAY, HOUR, LARGEST_INSTANT, MINUTE, floor_to, local_day, local_time, time_label
 from visitmill.schema import START, VISITOR
 from visitmill.sources.scratch import stored
 
@@ -92,9 +92,9 @@ def concurrent_visits(visits: DataFrame) -> DataFrame:
 
     A visit runs from its start through the second of its last hit, for a day at most. Visits are cut
     at full hours, so each hour's running total needs nothing from other hours, and after summing the
-    changes per second an hour has at most 3600 rows.
+    changes per second an hour has at most 3600 rows. Every start counts whose minute a timestamp can hold.
     """
-    spans = visits.where(visit.has_start()).select(
+    spans = visits.where(F.col(START).between(-LARGEST_INSTANT, LARGEST_INSTANT)).select(
         F.col(START).alias("first"), (F.col(START) + F.least(visit.time_spent_seconds(), F.lit(DAY))).alias("last")
     )
     pieces = spans.withColumn("hour", F.explode(F.sequence(floor_to("first", HOUR), "last", F.lit(HOUR))))

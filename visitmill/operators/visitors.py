@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitmill.functions import visit
-from visitmill.functions.clock import MINUTE, floor_to, local_day, monday_of
+from visitmill.functions.clock import MINUTE, day_number, floor_to, local_day, monday_of
 from visitmill.operators.traffic import calendar_of
 from visitmill.schema import START, VISITOR
 from visitmill.sources.scratch import stored
@@ -22,8 +22,8 @@ BURST_SPAN = 10 * MINUTE
 
 def visitor_profiles(visits: DataFrame) -> DataFrame:
     """One lifetime summary per visitor; ties for the first source and the usual browser go to the smaller text."""
-    known = visits.where(visit.has_visitor_and_start())
-    days = known.groupBy(VISITOR, local_day(START)).agg(
+    known = visits.dropna(subset=[VISITOR, START])
+    days = known.groupBy(VISITOR, day_number(START)).agg(
         F.min(F.struct(START, visit.referral_label().alias("label"))).alias("first"),
         F.max(START).alias("last_start"),
         F.count("*").alias("visits"),
