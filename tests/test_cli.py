@@ -49,6 +49,8 @@ def test_reports_are_written_charted_ranked_and_compared(run, tmp_path):
     run("charts --run {0}/out --label 201608 --start-date 20160806 --stop-date 20160807 --out {0}/charts")
     assert report_lines(tmp_path / "charts/countries") == ["country,d20160806,d20160807", "Utopia,,2"]
     assert "visit_per_hour,visits,2016-08-07T09:00:00.000,2.0" in report_lines(tmp_path / "charts/series")
+    bars = ["country_dist,Utopia,2016-08-07,1,0,2", "hourly_visit_pattern,09,,1,0,2"]
+    assert report_lines(tmp_path / "charts/bars")[1:] == bars
     run("rank-pages --run {0}/out --out {0}/ranking")
     assert report_lines(tmp_path / "ranking")[1:] == ["2016-08-07,/cart,2,1", "2016-08-07,/start,1,2"]
 
@@ -77,6 +79,38 @@ def test_export_files_are_summed_sorted_and_sampled(run, tmp_path):
     assert json.loads(part.read_text())["fullVisitorId"] == "b"
 
 
+def test_a_single_file_keeps_its_name(run, tmp_path):
+    run("sort --exports {0}/exports/ga_sessions_20160807.json --out {0}/out")
+    assert visible_names(tmp_path / "out/sorted") == ["_SUCCESS", "file_name=ga_sessions_20160807.json"]
+
+
+def test_the_ranking_keeps_a_path_that_spans_lines(run, tmp_path):
+    (tmp_path / "out/popular_page201608").mkdir(parents=True)
+    records = 'date,pagePath,count\n20160807,"/a\nb",9\n20160807,/short\n20160807,/long,5,5\n20160807,/c,1\n'
+    (tmp_path / "out/popular_page201608/part.csv").write_text(records)
+    run("rank-pages --run {0}/out --out {0}/ranking")
+    assert report_lines(tmp_path / "ranking")[1:] == ['2016-08-07,"/a', 'b",9,1', "2016-08-07,/c,1,2"]
+
+
+def test_queries_run_on_a_table_that_was_merged_twice(run, tmp_path, spark, capsys):
+    run(f"merge {RANGE} --table {{0}}/web_visits.parquet")
+    write_export(tmp_path / "exports", "20160806.json", [visit(START, "c")])
+    run(f"restate {RANGE} --table {{0}}/web_visits.parquet --report-table {{0}}/reports")
+    run("query --name visits_by_os --data {0} --out {0}/systems")
+    assert rows_of(spark.read.parquet(str(tmp_path / "systems"))) == [("20160807", "Plan", 3)]
+    run("superseded --table {0}/web_visits.parquet --keep-updates 0")
+    assert capsys.readouterr().out.endswith(f"\n{tmp_path}/web_visits.parquet/version=0000000001\n")
+
+
+def test_analysing_a_range_again_counts_no_visit_twice(run, tmp_path):
+    for out in ("first", "second"):
+        run(f"analyse {RANGE} --table {{0}}/visits --out {{0}}/{out}")
+        assert report_lines(tmp_path / out)[1:3] == [
+            "browser,2016-08-07T09:00:00.000,Kite,2.0,",
+            "duration,2016-08-07T09:00:00.000,,3.0,",
+        ]
+
+
 def test_tables_are_loaded_merged_and_refreshed(spark, run, folder):
     frame(spark, [visit(START)]).write.parquet(str(folder / "history"))
     run(f"load {RANGE} --table {{0}}/loaded")
@@ -94,7 +128,7 @@ def test_replayed_visits_are_counted_served_and_repaired(run, folder):
     run("serve --updates {0}/updates --serving {0}/served --home {0}/serve --once")
     table = serving.ParquetServingTable(folder / "served")
     assert rows_of(table.read()) == [(utc(START), 2)]
-    run(f"feed {RANGE} --visits {{0}}/visits --home {{0}}/feed --lots 1")
+    run(f"feed {RANGE} --visits {{0}}/visits --home {{0}}/feed --slice-rows 1")
     run("repair --visits {0}/visits --serving {0}/served")
     assert rows_of(table.read()) == [(utc(START), 4)]
 

@@ -1,5 +1,6 @@
 """Stored tables take in every export file exactly once. The broken lines are made up for the tests."""
 
+import os
 from datetime import date
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from tests.builders import frame, visit, write_export
 from tests.compare import rows_of, visible_names
 from visitmill.functions.visit import landing_page
-from visitmill.jobs import incremental
+from visitmill.jobs import incremental, restating
 from visitmill.schema import VISIT
 from visitmill.session import small_table
 from visitmill.sources import day_table
@@ -24,7 +25,7 @@ def deliver(spark, tmp_path):
 
     def add(name: str, *lines):
         write_export(tmp_path / "exports", name, lines)
-        return read_exports(spark, str(tmp_path / "exports"), numbered=True)
+        return read_exports(spark, str(tmp_path / "exports"), numbered=True, dated=True)
 
     return add
 
@@ -64,6 +65,65 @@ def test_merging_keeps_the_last_line_whatever_order_the_files_come_in(spark, del
     assert sorted(table.read([FIRST, None]).inputFiles()) == untouched
 
 
+def test_a_file_that_comes_again_under_its_name_replaces_its_visits(deliver, folder):
+    table = incremental.merged_visits(folder / "visits")
+    first = [visit("2016-08-01", None), visit("2016-08-02", "b"), visit("2016-08-02", "a", ["/wrong"])]
+    incremental.merge_exports(deliver("20160802.json", *first), table)
+    lines = deliver("20160802.json", visit("2016-08-02", "a", ["/right"]), visit("2016-08-02", None, ["/moved"]))
+    assert incremental.merge_exports(lines, table) == ["ga_sessions_20160802.json"]
+    assert incremental.merge_exports(lines, table) == []
+    expected = [(None, "/moved"), ("a", "/right"), ("b", "/start")]
+    assert rows_of(table.read().select("fullVisitorId", landing_page())) == expected
+
+
+@pytest.mark.parametrize(
+    ("open_table", "job"),
+    [(incremental.loaded_visits, incremental.load_exports), (incremental.page_report, incremental.add_to_page_report)],
+)
+def test_a_job_that_can_only_add_refuses_a_changed_file_but_not_a_rewritten_one(deliver, folder, open_table, job):
+    table = open_table(folder / "table")
+    job(deliver("20160801.json", visit("2016-08-01")), table)
+    assert job(deliver("20160801.json", visit("2016-08-01")), table) == []
+    with pytest.raises(ValueError, match="other versions of ga_sessions_20160801.json"):
+        job(deliver("20160801.json", visit("2016-08-01", "other")), table)
+
+
+def test_a_file_with_its_old_modification_time_is_not_read_again(spark, deliver, folder, tmp_path):
+    table, file = incremental.loaded_visits(folder / "visits"), tmp_path / "exports/ga_sessions_20160801.json"
+    incremental.load_exports(deliver("20160801.json", visit("2016-08-01")), table)
+    modified = file.stat().st_mtime_ns
+    file.write_text("would be refused if it were read")
+    os.utime(file, ns=(modified, modified))
+    assert incremental.load_exports(read_exports(spark, str(file.parent), dated=True), table) == []
+
+
+@pytest.mark.parametrize("output", ["visits/version=0000000002", "reports/version=0000000002"])
+def test_reports_are_restated_for_the_touched_days_only_also_after_a_crash(spark, deliver, folder, crashes, output):
+    history = frame(spark, [visit("2016-08-01", "a"), visit("2016-08-02", "a", browser="Old")])
+    visits = incremental.merged_visits(folder / "visits", history)
+    reports = restating.stored_reports(folder / "reports")
+    lines = deliver("20160802.json", visit("2016-08-02", "a", browser="New"))
+    with crashes.expect("after", folder / output):
+        restating.restate_reports(lines, visits, reports)
+    restating.restate_reports(lines, visits, reports)
+    counts = restating.restate_reports(deliver("20160802.json", visit("2016-08-02", "a")), visits, reports)
+    changed = counts.where("old_count <> new_count").drop("report", "time")
+    assert rows_of(changed) == [("Kite", 0, 1), ("New", 1, 0)]
+    assert rows_of(reports.read([SECOND]).drop("day")) == rows_of(reports.read([FIRST]).drop("day"))
+    assert reports.days_written_after(1) == {SECOND}
+
+
+def test_superseded_folders_are_those_that_no_recent_update_uses(spark, folder):
+    schema = "day date, number int"
+    table = DayTable(folder, schema)
+    table.append(small_table(spark, [(FIRST, 0), (SECOND, 0)], schema))
+    for number in range(3):
+        DayTable(folder, schema).replace_days([SECOND], small_table(spark, [(SECOND, number)], schema))
+    oldest = [f"{folder}/version=0000000001/day={SECOND}", f"{folder}/version=0000000002"]
+    assert list(map(str, table.superseded(keep_updates=1))) == oldest
+    assert list(map(str, table.superseded(keep_updates=0))) == [*oldest, f"{folder}/version=0000000003"]
+
+
 def test_the_page_report_counts_no_file_twice(spark, deliver, folder, crashes):
     def open_report() -> DayTable:
         return incremental.page_report(folder / "pages", frame(spark, [visit("2016-08-01"), visit("2016-08-02")]))

@@ -2,23 +2,25 @@
 
 import json
 from datetime import datetime
+from itertools import pairwise
 from threading import Timer
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, message, utc, visit, write_export
+from tests.builders import at, frame, message, utc, visit, write_export, write_tables
 from tests.compare import assert_same_rows, rows_of, run_sql
 from visitmill.jobs.repair import repair_minute_counts
-from visitmill.operators.groups import TASKS_PER_SPLIT
-from visitmill.operators.parsing import parse_count_updates
+from visitmill.operators.parsing import parse_count_updates, parse_visit_keys
 from visitmill.plans import streams, streams_sql
 from visitmill.plans.dates import REPORT_DATES
-from visitmill.session import small_table
+from visitmill.session import BATCH_BYTES, session_with, small_table
 from visitmill.sources import serving, topics
 from visitmill.sources.dataset import export_archive, read_table
 from visitmill.sources.exports import named_within, read_exports
 from visitmill.sources.line_files import stream_lines
+from visitmill.sources.paths import SharedPath
 from visitmill.sources.quarantine import Quarantine
 from visitmill.sources.topics import FolderTopic
 from visitmill.streaming import feed, minute_counts
@@ -42,14 +44,14 @@ def table(request, spark, folder) -> serving.ServingTable:
     return in_database
 
 
-def test_the_counter_publishes_changed_minutes_closes_old_ones_and_resumes(spark, folder):
+def test_the_counter_publishes_changed_minutes_closes_old_ones_and_resumes(spark, folder, caplog):
     visits, updates = FolderTopic(folder / "visits"), FolderTopic(folder / "updates")
     seen = []
 
     def send(catch_up, *values) -> dict[str, int]:
         records = [visit(NOON + value) if isinstance(value, int) else value for value in values]
         messages = frame(spark, [message(*entry) for entry in enumerate(records)], "visit_messages")
-        visits.publish(messages.select("value"), f"lot-{visits.folder.entry_count()}")
+        visits.publish(messages.select("value"), f"lot-{len(visits.folder.names())}")
         catch_up()
         published = updates.retained(spark).orderBy(*topics.ARRIVAL_ORDER).collect()[len(seen) :]
         seen.extend(published)
@@ -62,6 +64,7 @@ def test_the_counter_publishes_changed_minutes_closes_old_ones_and_resumes(spark
         assert send(catch_up, None) == {}
         assert send(catch_up, 59, 60) == {"2016-08-07T12:01:00.000Z": 2}
     assert rows_of(Quarantine(folder).read("value binary")) == [(None,), (b"\xff",)]
+    assert caplog.text.count("came too late for 1 closed windows") == 1
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
@@ -73,14 +76,59 @@ def test_only_late_visits_can_be_missing_from_the_counts(spark, request, data):
     assert not counts
 
 
-@pytest.mark.parametrize("is_local", [True, False])
-def test_the_rehearsal_serves_the_published_counts(spark, awkward_dir, monkeypatch, is_local):
-    monkeypatch.setattr(streams, "is_single_process", lambda _: is_local)
+def test_the_rehearsal_serves_the_published_counts(spark, awkward_dir):
     expected = dict(rows_of(read_table(spark, awkward_dir, "served_minutes")))
     expected.update(rows_of(streams.stream_minute_counts(spark, awkward_dir)))
     assert rows_of(streams.broker_to_database_counts(spark, awkward_dir)) == sorted(expected.items())
 
 
+def test_the_database_gets_the_counts_of_all_but_the_closed_minutes(spark, tmp_path):
+    seconds = [0, 30, 3600, 3601, 3660, 3661, 10, 3602, 3720]
+    messages = [message(offset, visit(NOON + second)) for offset, second in enumerate(seconds)]
+    served = [{"begin": minute(0), "num": 50}, {"begin": minute(9), "num": 4}]
+    data_dir = write_tables(tmp_path, visit_messages=messages, served_minutes=served)
+    counts = streams.broker_to_database_counts(spark, data_dir)
+    assert rows_of(counts) == [(minute(0), 2), (minute(9), 4), (minute(60), 3), (minute(61), 2), (minute(62), 1)]
+
+
+def test_a_cluster_must_be_told_its_database():
+    with pytest.raises(ValueError, match=serving.DATABASE_URL):
+        serving.configured_database(SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf={}))
+
+
+def test_an_ordered_feed_loses_no_visit_at_one_file_per_batch(spark, awkward_dir, tmp_path):
+    home = SharedPath(session_with(spark, {BATCH_BYTES: 1}), str(tmp_path))
+    visits, updates = FolderTopic(home / "visits"), FolderTopic(home / "updates")
+    lines = read_exports(spark, export_archive(awkward_dir), named_within(REPORT_DATES))
+    feed.feed_exports(lines, visits, home / "feed", slice_rows=50)
+    arrived = rows_of(parse_visit_keys(visits.retained(spark), "value").select(*topics.ARRIVAL_ORDER, "visitStartTime"))
+    assert [row[-1] for row in arrived] == sorted(row[-1] for row in arrived)
+
+    table = serving.ParquetServingTable(home / "served", read_table(spark, awkward_dir, "served_minutes"))
+    keep_running(minute_counts.start_live_path(visits, updates, table, home), once=True)
+    assert_same_rows(rows_of(table.read()), run_sql(streams_sql.LIVE_COUNTS_END_TO_END, awkward_dir)[1])
+    assert len(updates.folder.names("batch-")) == len(visits.folder.names("lot-")) >= len(arrived) / 50 > feed.MIN_LOTS
+    assert len((home / "counter/condensed").names("batch-")) == 1
+
+
+def test_a_feed_sends_other_input_but_not_the_same_again(spark, folder, tmp_path):
+    topic, sent = FolderTopic(folder / "visits"), []
+    for day in (1, 2):
+        write_export(tmp_path / "exports", f"2016080{day}.json", [visit(NOON + day)] * day + [f"cut off {day}"])
+    for day in (1, 1, 2):
+        lines = read_exports(spark, str(folder / "exports"), F.col("file_name").contains(f"080{day}"))
+        feed.feed_exports(lines, topic, folder)
+        sent.append(topic.retained(spark).count())
+    assert sent == [1, 1, 3]
+    assert rows_of(Quarantine(folder).read("line string")) == [("cut off 1",), ("cut off 2",)]
+
+
+@pytest.mark.parametrize("name", ["replay_session_files", "stream_daily_breakdowns"])
+def test_export_files_may_come_one_per_batch(spark, awkward_dir, name):
+    result = getattr(streams, name)(session_with(spark, {BATCH_BYTES: 1}), awkward_dir)
+    assert_same_rows(rows_of(result), run_sql(getattr(streams_sql, name.upper()), awkward_dir)[1])
+
+
 def test_every_stage_of_the_live_path_resumes_after_a_crash(spark, awkward_dir, folder, crashes):
     visits, updates = FolderTopic(folder / "visits"), FolderTopic(folder / "updates")
     table = serving.ParquetServingTable(folder / "served", read_table(spark, awkward_dir, "served_minutes"))
@@ -108,6 +156,13 @@ def test_the_last_arrival_wins_and_a_repeated_batch_changes_nothing(spark, table
         assert rows_of(table.read()) == [(minute(0), 3), (minute(1), 6), (minute(9), None)]
 
 
+def test_an_overtaken_update_in_a_later_batch_changes_nothing(spark, table):
+    for second, num, expected in [(5, 7, 7), (4, 6, 7), (-10**10, 5, 7), (6, 2, 2)]:
+        update = message(0, {"begin": minute(0).isoformat(), "num": num}, second)
+        table.upsert(parse_count_updates(frame(spark, [update], "count_messages")))
+        assert rows_of(table.read())[0] == (minute(0), expected)
+
+
 def test_a_second_repair_only_confirms(spark, table):
     messages = frame(spark, [message(second, visit(NOON + second)) for second in (0, 1, 60)], "visit_messages")
     kept = (minute(9), None, None, "kept")
@@ -143,16 +198,15 @@ def test_a_job_keeps_running_until_it_fails(folder, tmp_path, crashes):
     assert topic.retained(folder.spark).count() == 1
 
 
-def test_a_large_lot_is_published_in_several_files_and_in_arrival_order(spark, awkward_dir, folder, monkeypatch):
-    monkeypatch.setattr(feed, "SMALL_LOT", 10)
+def test_a_retained_topic_is_published_in_bounded_lots_and_in_arrival_order(spark, awkward_dir, folder):
     messages, topic = read_table(spark, awkward_dir, "visit_messages"), FolderTopic(folder / "visits")
     published = []
-    feed.feed_retained(messages, topic, folder, after_lot=lambda: published.append(topic.retained(spark)))
+    feed.feed_retained(messages, topic, folder, 10, after_lot=lambda: published.append(topic.retained(spark)))
     in_order = rows_of(messages.select(*topics.ARRIVAL_ORDER, "value"))
     so_far = [rows_of(rows.select(*topics.ARRIVAL_ORDER, "value")) for rows in published]
-    assert all(rows == in_order[: len(rows)] for rows in so_far)
-    assert 0 < len(so_far[0]) < len(so_far[1]) < len(so_far[2]) == len(in_order)
-    assert len(published[0].inputFiles()) == min(spark.sparkContext.defaultParallelism, TASKS_PER_SPLIT)
+    assert all(rows == in_order[: len(rows)] for rows in so_far) and so_far[-1] == in_order
+    most = 10 * spark.sparkContext.defaultParallelism
+    assert all(0 < len(later) - len(earlier) <= most for earlier, later in pairwise([[], *so_far]))
 
 
 def test_a_broker_address_gives_the_connector_its_options(spark):

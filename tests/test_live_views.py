@@ -10,13 +10,14 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 from visitmill.plans import streams_sql
 from visitmill.plans.common_sql import ALL_MESSAGES
 from visitmill.sources.dataset import read_table, read_visits
+from visitmill.sources.day_table import DayTable
 from visitmill.sources.line_files import stream_lines
 from visitmill.sources.quarantine import Quarantine
 from visitmill.sources.scratch import fresh_folder
 from visitmill.sources.topics import FolderTopic
 from visitmill.streaming import feed, report_views, visitor_views
-from visitmill.streaming.batches import Batch, keep_running, running
-from visitmill.streaming.live_view import LiveView
+from visitmill.streaming.batches import keep_running, running
+from visitmill.streaming.live_view import LiveView, StatefulView
 
 EXPECTED = {
     visitor_views.VisitArchive: streams_sql.STREAM_ARCHIVE_VISITS,
@@ -39,9 +40,9 @@ def resumed_view(request, spark, awkward_dir, crashes):
 
         def run() -> LiveView:
             view = kind(home, read_visits(spark, awkward_dir)) if kind is visitor_views.ReturningVisits else kind(home)
-            with running([view.follow(topic.subscribe(spark))]) as catch_up:
+            with running(view.follow(topic.subscribe(spark))) as catch_up:
                 messages = read_table(spark, awkward_dir, "visit_messages")
-                feed.feed_retained(messages, topic, home / "feed", lots=2, after_lot=catch_up)
+                feed.feed_retained(messages, topic, home / "feed", after_lot=catch_up)
             return view
 
         for moment in ("after", "before"):
@@ -64,10 +65,48 @@ def test_a_view_resumes_after_crashes(request, resumed_view, awkward_dir, kind):
 def after_batch(view: LiveView, number: int, *seconds: int) -> list[tuple]:
     """The view once it has taken in visits that start so many seconds after midnight."""
     messages = [message(offset, visit(MIDNIGHT + second)) for offset, second in enumerate(seconds)]
-    view.apply(view.parse(frame(view.home.spark, messages, "visit_messages")), Batch("test", number))
+    topic, spark = FolderTopic(view.home / "visits"), view.home.spark
+    topic.publish(frame(spark, messages, "visit_messages"), f"lot-{number}")
+    keep_running(view.follow(topic.subscribe(spark)), once=True)
     return rows_of(view.result())
 
 
+@pytest.fixture(scope="module")
+def rows_touched(request, spark):
+    """How many table rows a view reads and writes for one visit, after a day with 300 others and with 3000."""
+
+    def measure(kind: type[LiveView]) -> list[int]:
+        home, touched, costs = fresh_folder(spark, "view"), [], []
+        crowd = [visit(MIDNIGHT + n % 300, f"visitor {n}", [f"/{n:04}"], source=f"{n:04}") for n in range(3000)]
+        view = kind(home, frame(spark, crowd)) if kind is visitor_views.ReturningVisits else kind(home)
+
+        def counted(rows):
+            touched.append(rows.count())
+            return rows
+
+        for table in [value for value in vars(view).values() if isinstance(value, DayTable)]:
+            table._scan = lambda pieces, scan=table._scan: counted(scan(pieces))
+            table._commit = lambda rows, *more, commit=table._commit: commit(counted(rows), *more)
+        topic = FolderTopic(home / "visits")
+        with running(view.follow(topic.subscribe(spark))) as catch_up:
+            for number, lot in enumerate([crowd[:300], crowd[:1], crowd[300:], crowd[:1]]):
+                touched.clear()
+                messages = [message(*entry) for entry in enumerate(lot)]
+                topic.publish(frame(spark, messages, "visit_messages"), f"lot-{number}")
+                catch_up()
+                costs.append(sum(touched))
+        return costs[1::2]
+
+    with run_ahead(request, test_a_batch_costs_no_more_on_a_full_day, lambda kind: partial(measure, kind)) as result:
+        yield result
+
+
+@pytest.mark.parametrize("kind", [kind for kind in EXPECTED if issubclass(kind, StatefulView)])
+def test_a_batch_costs_no_more_on_a_full_day(request, rows_touched, kind):
+    early, late = rows_touched(request)
+    assert early == late < 60
+
+
 def test_a_late_visit_bridges_two_sessions_across_midnight(folder):
     view, early, late = visitor_views.VisitorSessions(folder), MIDNIGHT - 1801, MIDNIGHT + 1799
     assert after_batch(view, 0, -1801, 1799) == [("1", early, early, 1), ("1", late, late, 1)]
@@ -86,7 +125,7 @@ def test_the_folder_watch_reads_no_file_twice(folder, tmp_path):
     for name in ("20160807.json", "20160801.json"):
         # The broken line is made up for the test.
         write_export(tmp_path / "exports", name, [visit(MIDNIGHT, browser=None), "", "cut off"])
-        keep_running([view.follow(stream_lines(folder / "exports"))], once=True)
+        keep_running(view.follow(stream_lines(folder / "exports")), once=True)
     labels = {"country_dist": "Utopia", "popular_browser": None, "popular_os": "Plan"}
     assert rows_of(view.result()) == [(report, "20160807", label, 2) for report, label in labels.items()]
     assert rows_of(Quarantine(folder).read("line string")) == [("cut off",)] * 2

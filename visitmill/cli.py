@@ -20,7 +20,10 @@ COMMANDS = {
     "check": commands.check_run,
     "diff": commands.compare_runs,
     "load": commands.load,
+    "analyse": commands.analyse,
     "merge": commands.merge,
+    "restate": commands.restate,
+    "superseded": commands.list_superseded,
     "refresh-pages": commands.refresh_pages,
     "sort": commands.sort,
     "sample": commands.sample,
@@ -38,7 +41,7 @@ COMMANDS = {
 _TOPIC = "kafka://host:port/name or a folder"
 _OPTIONS = {
     "config": {"help": "JSON file with start_date, stop_date, daily, monthly and folder"},
-    "exports": {"help": "folder of export files"},
+    "exports": {"help": "an export file or a folder of them"},
     "start_date": {"type": parse_day, "help": "first day, as yyyyMMdd"},
     "stop_date": {"type": parse_day, "help": "last day, as yyyyMMdd"},
     "label": {"help": "what follows a monthly report's name in its folder name (default: the stop date)"},
@@ -46,9 +49,11 @@ _OPTIONS = {
     "run": {"help": "folder with the reports of a run"},
     "earlier_run": {"help": "folder with the reports of the run to compare with"},
     "table": {"help": "folder of the table to keep up to date"},
-    "history": {"help": "Parquet table of earlier visits"},
+    "report_table": {"help": "folder of the stored daily reports to keep up to date"},
+    "keep_updates": {"type": int, "help": "keep what this many earlier updates use (default: %(default)s)"},
+    "history": {"help": "earlier visits: a Parquet table, or a table that load or merge keeps"},
     "every": {"type": int, "help": "keep one line in this many (default: %(default)s)"},
-    "lots": {"type": int, "help": "how many portions to publish (default: %(default)s)"},
+    "slice_rows": {"type": int, "help": "about how many messages to publish at a time (default: %(default)s)"},
     "visits": {"help": f"topic of raw visits: {_TOPIC}"},
     "updates": {"help": f"topic of minute counts: {_TOPIC}"},
     "serving": {"help": "serving table: a folder, or a JSON file with url, table and further JDBC properties"},

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitmill.config import DateRange, JobConfig
-from visitmill.jobs import comparison, incremental, repair, reports, rewriting, shaping
+from visitmill.jobs import analyses, comparison, incremental, repair, reports, restating, rewriting, shaping
 from visitmill.plans.catalog import QUERIES
-from visitmill.schema import VISIT
+from visitmill.sources.csv_reports import write_report
+from visitmill.sources.dataset import open_visits
+from visitmill.sources.day_table import GRACE_UPDATES, DayTable
 from visitmill.sources.exports import is_archive, is_delivered, named_within, read_exports
-from visitmill.sources.line_files import read_report_lines, stream_lines
+from visitmill.sources.line_files import stream_lines
 from visitmill.sources.paths import SharedPath
 from visitmill.sources.serving import ParquetServingTable, ServingTable, SqlServingTable
 from visitmill.sources.topics import open_topic
@@ -34,7 +36,7 @@ RETURNING_VIEW = "returning-visits"
 
 
 def _history(spark: SparkSession, location: str | None) -> DataFrame | None:
-    return spark.read.schema(VISIT).parquet(location) if location else None
+    return open_visits(SharedPath(spark, location)) if location else None
 
 
 def _serving_table(spark: SparkSession, location: str) -> ServingTable:
@@ -61,15 +63,14 @@ def write_traffic(spark: SparkSession, exports: str, start_date: date, stop_date
 def write_chart_data(
     spark: SparkSession, run: str, start_date: date, stop_date: date, out: str, label: str = ""
 ) -> None:
-    """Turn written reports into the time series and the country matrix that charts are drawn from."""
+    """Turn written reports into the time series, the bars and the country matrix that charts are drawn from."""
     edition = reports.Edition(SharedPath(spark, run), stop_date, label)
     shaping.write_chart_data(edition, DateRange(start_date, stop_date), SharedPath(spark, out))
 
 
 def rank_pages(spark: SparkSession, run: str, out: str) -> None:
     """Write each day's ten most visited pages, taken from written page reports."""
-    lines = read_report_lines(SharedPath(spark, run)).where(F.col("report").startswith(reports.PAGE_HITS.name))
-    shaping.write_page_ranking(lines, SharedPath(spark, out))
+    shaping.write_page_ranking(shaping.read_page_records(SharedPath(spark, run)), SharedPath(spark, out))
 
 
 def check_run(spark: SparkSession, run: str, stop_date: date, label: str = "") -> int:
@@ -88,22 +89,52 @@ def compare_runs(spark: SparkSession, run: str, earlier_run: str, out: str) -> i
 
 def load(spark: SparkSession, exports: str, start_date: date, stop_date: date, table: str) -> None:
     """Load the export files of a date range into a visit table split by day, each file once."""
-    lines = read_exports(spark, exports, named_within(DateRange(start_date, stop_date)))
+    lines = read_exports(spark, exports, named_within(DateRange(start_date, stop_date)), dated=True)
     incremental.load_exports(lines, incremental.loaded_visits(SharedPath(spark, table)))
 
 
+def analyse(spark: SparkSession, exports: str, start_date: date, stop_date: date, table: str, out: str) -> None:
+    """Load a date range as load does, and write its hourly systems, browsers and duration and its daily top pages."""
+    target = SharedPath(spark, out).unused()
+    found = analyses.analyse_exports(exports, DateRange(start_date, stop_date), SharedPath(spark, table))
+    write_report(found, target, ["analysis", "time", "rank", "label"])
+
+
 def merge(
     spark: SparkSession, exports: str, start_date: date, stop_date: date, table: str, history: str | None = None
 ) -> None:
     """Upsert the export files of a date range into a visit table, replacing older versions of their visits."""
-    lines = read_exports(spark, exports, named_within(DateRange(start_date, stop_date)), numbered=True)
+    lines = read_exports(spark, exports, named_within(DateRange(start_date, stop_date)), numbered=True, dated=True)
     incremental.merge_exports(lines, incremental.merged_visits(SharedPath(spark, table), _history(spark, history)))
 
 
+def restate(
+    spark: SparkSession,
+    exports: str,
+    start_date: date,
+    stop_date: date,
+    table: str,
+    report_table: str,
+    history: str | None = None,
+) -> None:
+    """Merge a date range as merge does, correct the stored daily reports, and show the counts that changed."""
+    lines = read_exports(spark, exports, named_within(DateRange(start_date, stop_date)), numbered=True, dated=True)
+    visits = incremental.merged_visits(SharedPath(spark, table), _history(spark, history))
+    counts = restating.restate_reports(lines, visits, restating.stored_reports(SharedPath(spark, report_table)))
+    change = F.abs(F.col("new_count") - F.col("old_count"))
+    counts.where(change > 0).orderBy(change.desc(), "report", "time", "label").show(truncate=False)
+
+
+def list_superseded(spark: SparkSession, table: str, keep_updates: int = GRACE_UPDATES) -> None:
+    """Print the folders of a table split by day that hold only superseded rows and may be removed."""
+    for folder in DayTable(SharedPath(spark, table), "day date").superseded(max(keep_updates, 0)):
+        print(folder)
+
+
 def refresh_pages(spark: SparkSession, exports: str, table: str, history: str | None = None) -> None:
     """Add the export files that have come since the last run to the stored daily page report."""
     report = incremental.page_report(SharedPath(spark, table), _history(spark, history))
-    incremental.add_to_page_report(read_exports(spark, exports, is_delivered()), report)
+    incremental.add_to_page_report(read_exports(spark, exports, is_delivered(), dated=True), report)
 
 
 def sort(spark: SparkSession, exports: str, out: str) -> None:
@@ -126,11 +157,17 @@ def replay(
 
 
 def feed_in_order(
-    spark: SparkSession, exports: str, start_date: date, stop_date: date, visits: str, home: str, lots: int = feed.LOTS
+    spark: SparkSession,
+    exports: str,
+    start_date: date,
+    stop_date: date,
+    visits: str,
+    home: str,
+    slice_rows: int = feed.SLICE_ROWS,
 ) -> None:
     """Publish the lines of a date range of export files to the visit topic in order of visit start."""
     lines = read_exports(spark, exports, named_within(DateRange(start_date, stop_date)))
-    feed.feed_exports(lines, open_topic(spark, visits), SharedPath(spark, home), lots)
+    feed.feed_exports(lines, open_topic(spark, visits), SharedPath(spark, home), slice_rows)
 
 
 def count(spark: SparkSession, visits: str, updates: str, home: str, once: bool = False) -> None:
@@ -167,13 +204,13 @@ def keep_view(
         live_view = visitor_views.ReturningVisits(SharedPath(spark, home), _history(spark, history))
     else:
         raise ValueError(f"the view {view} needs --history")
-    keep_running([live_view.follow(open_topic(spark, visits).subscribe(spark))], once)
+    keep_running(live_view.follow(open_topic(spark, visits).subscribe(spark)), once)
 
 
 def watch_exports(spark: SparkSession, exports: str, home: str, once: bool = False) -> None:
     """Keep the daily system, browser and country reports current as export files land."""
     lines = stream_lines(SharedPath(spark, exports)).where(is_delivered())
-    keep_running([report_views.DailyBreakdowns(SharedPath(spark, home)).follow(lines)], once)
+    keep_running(report_views.DailyBreakdowns(SharedPath(spark, home)).follow(lines), once)
 
 
 def run_query(spark: SparkSession, name: str, data: str, out: str | None = None) -> None:

@@ -1,23 +1,25 @@
 """Jobs that bring a stored table up to date with export files.
 
-The names of the files in a table are recorded in the same step as their rows. So each job can be run
-again, with the same files or with more, or after a crash, and takes in every file exactly once.
-A corrected file must therefore come under a new name.
+The names and fingerprints of the files in a table are recorded in the same step as their rows. So each job can
+be run again, with the same files or with more, or after a crash, and takes in every file exactly once. A file
+that has changed under its old name is merged again; jobs that can only add refuse it.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from visitmill.functions.clock import local_day
 from visitmill.functions.visit import has_start
-from visitmill.jobs.intake import Delivery, intake
+from visitmill.jobs.intake import Delivery, FileVersion, file_versions, intake
 from visitmill.operators.groups import join_summaries
 from visitmill.operators.pages import count_hits
 from visitmill.schema import START, VISIT, VISITOR, struct_of
-from visitmill.sources.day_table import DayTable, Progress
+from visitmill.sources.day_table import DayTable, Progress, days_of
+from visitmill.sources.exports import MODIFIED
 from visitmill.sources.paths import SharedPath
 from visitmill.sources.scratch import stored
 
@@ -25,13 +27,29 @@ _LOADED = StructType([*VISIT, *struct_of(file_name=StringType(), day=DateType())
 _MERGED = StructType([*_LOADED, *struct_of(line_no=LongType(), origin=StringType())])
 
 
-def _take_in(lines: DataFrame, table: DayTable, update: Callable[[Delivery, Progress], None]) -> list[str]:
-    """Call ``update`` with the visits of the files that are not in the table yet; returns their names."""
-    known = table.progress().get("files", [])
-    with intake(lines.where(~F.col("file_name").isin(known)), table.folder) as delivery:
+def _changed_files(lines: DataFrame, known: Mapping[str, FileVersion], modified: Column) -> list[str]:
+    """The known files whose lines differ now. Those still at the time in the map ``modified`` are not read."""
+    suspects = lines.where(F.map_contains_key(modified, F.col("file_name")))
+    if MODIFIED in lines.columns:
+        suspects = suspects.where(~F.unix_millis(MODIFIED).eqNullSafe(F.try_element_at(modified, "file_name")))
+    return sorted(name for name, version in file_versions(suspects).items() if version.content != known[name].content)
+
+
+def _take_in(
+    lines: DataFrame, table: DayTable, update: Callable[[Delivery, Progress], None], takes_changes: bool = False
+) -> list[str]:
+    """Call ``update`` with the visits of the files that are new to the table or changed; returns their names."""
+    known = {name: FileVersion(*version) for name, version in table.progress().get("files", {}).items()}
+    times = json.dumps({name: version.modified for name, version in known.items()})
+    modified = F.from_json(F.lit(times), "map<string, bigint>")
+    changed = _changed_files(lines, known, modified) if known else []
+    if changed and not takes_changes:
+        raise ValueError(f"{table.folder} holds other versions of {', '.join(changed)}; only a merge can replace them")
+    is_due = ~F.map_contains_key(modified, F.col("file_name")) | F.col("file_name").isin(changed)
+    with intake(lines.where(is_due), table.folder) as delivery:
         if delivery.files:
-            update(delivery, {"files": known + delivery.files})
-        return delivery.files
+            update(delivery, {"files": known | delivery.files})
+        return list(delivery.files)
 
 
 def loaded_visits(folder: SharedPath) -> DayTable:
@@ -41,7 +59,7 @@ def loaded_visits(folder: SharedPath) -> DayTable:
 
 def load_exports(lines: DataFrame, table: DayTable) -> list[str]:
     """Append the visits of new files, repeats included."""
-    return _take_in(lines, table, lambda delivery, progress: table.append(delivery.visits, progress))
+    return _take_in(lines.drop("line_no"), table, lambda delivery, progress: table.append(delivery.visits, progress))
 
 
 def merged_visits(folder: SharedPath, history: DataFrame | None = None) -> DayTable:
@@ -54,17 +72,24 @@ def merged_visits(folder: SharedPath, history: DataFrame | None = None) -> DayTa
 
 
 def merge_exports(numbered_lines: DataFrame, table: DayTable) -> list[str]:
-    """Upsert the visits of new files by visitor and start, rewriting only their days.
+    """Upsert the visits of new and changed files by visitor and start, rewriting only their days.
 
     Of a key's lines, the one with the greatest file name and line number wins, whichever run brought
     it. Its ``origin`` is ``replaced`` if the history had the key, else ``inserted``; untouched history is
     ``kept``. Visits without a visitor match nothing.
+
+    A changed file's lines beat those of its earlier version. Visits that only the earlier version has stay,
+    except those without a visitor, which would otherwise be there twice.
     """
     key = [VISITOR, START]
-    line = F.when(F.col("file_name").isNotNull(), F.struct("file_name", "line_no"))
+    line = F.when(F.col("file_name").isNotNull(), F.struct("file_name", "is_new", "line_no"))
 
     def merge(delivery: Delivery, progress: Progress) -> None:
-        both = table.read(delivery.days).unionByName(delivery.visits.withColumn("origin", F.lit("inserted")))
+        changed = sorted(delivery.files.keys() & table.progress().get("files", {}))
+        outdated = F.col(VISITOR).isNull() & F.col("file_name").isin(changed).eqNullSafe(True)
+        days = {*delivery.days, *(days_of(table.read().where(outdated)) if changed else [])}
+        delivered = delivery.visits.withColumns({"origin": F.lit("inserted"), "is_new": F.lit(True)})
+        both = table.read(days).where(~outdated).withColumn("is_new", F.lit(False)).unionByName(delivered)
         # Only the few keys that occur more than once need a winner, and it is found on the key columns alone.
         versions = both.groupBy(*key).agg(
             F.max(line).alias("winner"),
@@ -77,9 +102,9 @@ def merge_exports(numbered_lines: DataFrame, table: DayTable) -> list[str]:
             .where(F.col("winner").isNull() | (F.col("winner") == line))
             .withColumn("origin", F.when(line.isNotNull() & F.col("in_history"), "replaced").otherwise(F.col("origin")))
         )
-        table.replace_days(delivery.days, merged, progress)
+        table.replace_days(days, merged, progress)
 
-    return _take_in(numbered_lines, table, merge)
+    return _take_in(numbered_lines, table, merge, takes_changes=True)
 
 
 def page_report(folder: SharedPath, history: DataFrame | None = None) -> DayTable:
@@ -97,4 +122,4 @@ def add_to_page_report(lines: DataFrame, table: DayTable) -> list[str]:
         hits = count_hits(delivery.visits, day=F.col("day")).withColumn("added", F.col("count"))
         table.add_to_totals(delivery.days, hits, ["count", "added"], progress)
 
-    return _take_in(lines, table, add)
+    return _take_in(lines.drop("line_no"), table, add)

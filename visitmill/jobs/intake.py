@@ -6,14 +6,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmill.functions.clock import local_day
-from visitmill.operators.groups import spread
+from visitmill.operators.groups import fingerprint, spread
 from visitmill.operators.parsing import parse_visit_lines, without_valid_text
 from visitmill.schema import START
+from visitmill.sources.exports import MODIFIED
 from visitmill.sources.paths import SharedPath
 from visitmill.sources.quarantine import Quarantine
 from visitmill.sources.scratch import shared_folder, stored
@@ -21,13 +23,36 @@ from visitmill.sources.scratch import shared_folder, stored
 log = logging.getLogger(__name__)
 
 
+class FileVersion(NamedTuple):
+    """A fingerprint of a file's lines, and the epoch millisecond at which it was modified, if that is known."""
+
+    content: str
+    modified: int | None
+
+
 @dataclass(frozen=True)
 class Delivery:
     """The valid ``visits``, each with its ``file_name`` and local ``day``; those ``days``; and all ``files`` read."""
 
     visits: DataFrame
     days: list[date]
-    files: list[str]
+    files: dict[str, FileVersion]
+
+
+def _with_version_columns(lines: DataFrame) -> DataFrame:
+    hashed = F.xxhash64(*[name for name in ("line_no", "line") if name in lines.columns])
+    modified = F.unix_millis(MODIFIED) if MODIFIED in lines.columns else F.lit(None).cast("bigint")
+    return lines.withColumns({"line_hash": hashed, "modified": modified}).drop(MODIFIED)
+
+
+def _version() -> Column:
+    return F.struct(fingerprint("line_hash"), F.max("modified")).alias("version")
+
+
+def file_versions(lines: DataFrame) -> dict[str, FileVersion]:
+    """The version of each file, without parsing it. The order of its lines counts if they are numbered."""
+    versions = _with_version_columns(lines).groupBy("file_name").agg(_version())
+    return {name: FileVersion(*version) for name, version in versions.collect()}
 
 
 @contextmanager
@@ -40,18 +65,17 @@ def intake(lines: DataFrame, output: SharedPath, needs_hits: Column | bool = Tru
     """
     valid, day = F.col("valid"), local_day(START)
     rejected = ~valid & ~F.col("blank")
-    parsed = without_valid_text(parse_visit_lines(spread(lines)), "line")
+    parsed = without_valid_text(parse_visit_lines(_with_version_columns(spread(lines))), "line")
     with shared_folder(lines.sparkSession).temporary_child("intake") as scratch:
         parsed = stored(parsed.withColumn("hits", F.when(F.lit(needs_hits), F.col("hits"))), scratch)
-        files, days, visits, rejects = parsed.agg(
-            F.sort_array(F.collect_set("file_name")),
-            F.collect_set(F.when(valid, day)),
-            F.count_if(valid),
-            F.count_if(rejected),
-        ).first()
+        counts = [F.collect_set(F.when(valid, day)), F.count_if(valid), F.count_if(rejected)]
+        tally = parsed.groupBy("file_name").agg(_version(), *counts)
+        tally = sorted(tally.toDF("name", "version", "days", "visits", "rejects").collect())
+        files = {file.name: FileVersion(*file.version) for file in tally}
+        visits, rejects = sum(file.visits for file in tally), sum(file.rejects for file in tally)
         log.info("%d export files hold %d visits and %d invalid lines", len(files), visits, rejects)
         if rejects:
-            lot = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
-            Quarantine(output).keep(parsed.where(rejected), lines.columns, f"files-{lot}")
-        usable = parsed.where(valid).drop("valid", "problem", "blank", "line")
-        yield Delivery(usable.withColumn("day", day), days, files)
+            lot = hashlib.sha256(repr([(name, files[name].content) for name in files]).encode()).hexdigest()[:16]
+            Quarantine(output).keep(parsed.where(rejected), lines.drop(MODIFIED).columns, f"files-{lot}")
+        usable = parsed.where(valid).drop("valid", "problem", "blank", "line", "line_hash", "modified")
+        yield Delivery(usable.withColumn("day", day), sorted({day for file in tally for day in file.days}), files)

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitmill.config import DateRange, JobConfig
-from visitmill.functions.clock import HOUR, MINUTE
-from visitmill.functions.visit import starts_between
+from visitmill.functions.clock import HOUR, MINUTE, local_day
+from visitmill.functions.visit import DIMENSIONS, starts_between
 from visitmill.jobs.intake import intake
 from visitmill.operators import audience, pages, referrals, traffic
+from visitmill.schema import START
 from visitmill.session import in_parallel
 from visitmill.sources.csv_reports import read_report, report_origin, write_report
 from visitmill.sources.exports import named_within, read_exports
@@ -68,6 +69,13 @@ TRAFFIC_RANGE = (
 )
 
 
+def daily_breakdowns(visits: DataFrame) -> DataFrame:
+    """The system, browser and country reports from one scan: ``day``, ``report``, ``label`` and ``count``."""
+    dimensions = {SYSTEMS.name: "os", BROWSERS.name: "browser", COUNTRIES.name: "country"}
+    fields = {report: DIMENSIONS[dimension] for report, dimension in dimensions.items()}
+    return audience.breakdowns(visits, local_day(START), fields).toDF("day", "report", "label", "count")
+
+
 @dataclass(frozen=True)
 class Edition:
     """The reports of one run: folders in ``out`` named by the report and the stop date.

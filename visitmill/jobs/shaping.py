@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitmill.config import DateRange
@@ -11,7 +11,7 @@ from visitmill.jobs import reports
 from visitmill.jobs.reports import Edition, Report
 from visitmill.operators.audience import pivot_days
 from visitmill.operators.pages import rank_pages
-from visitmill.operators.parsing import page_records
+from visitmill.operators.parsing import PAGE_FIELDS, parse_page_fields
 from visitmill.sources.csv_reports import read_report, write_report
 from visitmill.sources.paths import SharedPath
 
@@ -40,14 +40,42 @@ def chart_series(edition: Edition) -> DataFrame:
     return reduce(DataFrame.union, charts).where(F.col("series") != "")
 
 
+def bar_segments(edition: Edition) -> DataFrame:
+    """The segments of the two bar charts: visits by hour of day, and by country stacked by ``day``.
+
+    A ``bar`` has its ``position`` from 1 in the order of the names, and a segment of height ``value`` begins
+    at ``base``. Countries without a name share the first bar.
+    """
+    hours = edition.read(reports.HOUR_PROFILE).select(F.lit(reports.HOUR_PROFILE.name), "time", F.lit(None), "visits")
+    countries = edition.read(reports.COUNTRIES).select(
+        F.lit(reports.COUNTRIES.name).alias("chart"),
+        F.nullif("country", F.lit("")).alias("bar"),
+        parse_time_label("time", DAY).cast("date").alias("day"),
+        "count",
+    )
+    segments = countries.union(hours).groupBy("chart", "bar", "day").agg(F.sum("count").alias("value"))
+    position = F.dense_rank().over(Window.partitionBy("chart").orderBy("bar"))
+    base = F.sum("value").over(Window.partitionBy("chart", "bar").orderBy("day")) - F.col("value")
+    return segments.select("chart", "bar", "day", position.alias("position"), base.alias("base"), "value")
+
+
 def write_chart_data(edition: Edition, dates: DateRange, out: SharedPath) -> None:
-    """Write what the charts are drawn from: the line charts' ``series`` and the ``countries`` by day."""
+    """Write what the charts are drawn from: the lines' ``series``, the ``bars`` and the ``countries`` by day."""
     write_report(chart_series(edition), out / "series", ["chart", "series", "time"])
+    write_report(bar_segments(edition), out / "bars", ["chart", "position", "day"])
     write_report(pivot_days(edition.read(reports.COUNTRIES), "country", dates.days()), out / "countries", ["country"])
 
 
-def write_page_ranking(lines: DataFrame, folder: SharedPath) -> DataFrame:
-    """Write and return each day's top ten among the records in the ``line`` column; repeats are not summed."""
-    ranking = rank_pages(page_records(lines), ["date"])
+def read_page_records(run: SharedPath) -> DataFrame:
+    """The sound records of all page reports in the folder of a run, also those whose path spans several lines."""
+    parts = [read_report(run / name, PAGE_FIELDS) for name in run.names(reports.PAGE_HITS.name)]
+    if not parts:
+        raise FileNotFoundError(f"there are no page reports in {run}")
+    return parse_page_fields(reduce(DataFrame.union, parts)).where("valid").drop("valid", "problem")
+
+
+def write_page_ranking(records: DataFrame, folder: SharedPath) -> DataFrame:
+    """Write and return each day's top ten among the records of page reports; repeats are not summed."""
+    ranking = rank_pages(records, ["date"])
     write_report(ranking, folder, ["date", "rank"])
     return read_report(folder, ranking.schema)

@@ -25,6 +25,9 @@ from visitmill.schema import PAGE, START, VISIT, VISITOR, struct_of, visit_schem
 # A larger start is not in seconds.
 LATEST_START = 9_999_999_999
 
+# The fields of a page report as text; ``misfit`` holds a record that has more or fewer.
+PAGE_FIELDS = "date string, pagePath string, count string, misfit string"
+
 _NO_OBJECT = "not a JSON object"
 
 _KEYS = StructType([VISIT[VISITOR], VISIT[START]])
@@ -70,6 +73,12 @@ def _texts_of(record: Column, parts: Sequence[str] = ("device", "geoNetwork", "t
     return F.concat(F.array(*texts), F.coalesce(record["hits"]["page"][PAGE], F.array()))
 
 
+def json_objects(rows: DataFrame, column: str) -> DataFrame:
+    """Only the rows whose ``column`` is exactly one JSON object, whatever its fields."""
+    parsed = rows.select("*", json_object(utf8_text(F.col(column)), _KEYS))
+    return parsed.where(F.col("record").isNotNull()).select(*rows.columns)
+
+
 def parse_visit_lines(lines: DataFrame) -> DataFrame:
     """Add ``blank`` and the visit's columns to rows with a ``line``.
 
@@ -135,13 +144,17 @@ def parse_count_updates(messages: DataFrame) -> DataFrame:
 
 
 def parse_page_records(lines: DataFrame) -> DataFrame:
-    """Add ``date``, ``pagePath`` and ``count`` to the lines of CSV page reports.
+    """Add ``date``, ``pagePath`` and ``count`` to the lines of CSV page reports."""
+    fields = F.from_csv("line", PAGE_FIELDS, {"escape": '"', "columnNameOfCorruptRecord": "misfit"})
+    return parse_page_fields(lines.select("*", F.inline(F.array(fields))), *lines.columns)
+
+
+def parse_page_fields(fields: DataFrame, *keep: str) -> DataFrame:
+    """Give their types to the ``PAGE_FIELDS`` of a CSV page report, beside the columns in ``keep``.
 
     A record has exactly three fields: a real ``yyyyMMdd`` date, a path (empty means null) and a count
     of 1 to 18 digits. Headers are not records.
     """
-    schema = "date string, pagePath string, count string, misfit string"
-    fields = F.from_csv("line", schema, {"escape": '"', "columnNameOfCorruptRecord": "misfit"})
     typed = {
         "date": parse_time_label("date", DAY).cast("date"),
         PAGE: F.nullif(PAGE, F.lit("")),
@@ -152,7 +165,7 @@ def parse_page_records(lines: DataFrame) -> DataFrame:
         "no usable date": F.col("date").isNotNull(),
         "no usable count": F.col("count").isNotNull(),
     }
-    return _checked(lines.select("*", F.inline(F.array(fields))).withColumns(typed), [*lines.columns, *typed], checks)
+    return _checked(fields.withColumns(typed), [*keep, *typed], checks)
 
 
 def page_records(lines: DataFrame, *keep: str) -> DataFrame:

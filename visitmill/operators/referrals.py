@@ -21,35 +21,44 @@ def count_referrals(visits: DataFrame) -> DataFrame:
     return visits.where(visit.has_start()).groupBy(*keys).agg(F.count("*").alias("value"))
 
 
-def rank_names(counts: DataFrame, limit: int = TOP_NAMES) -> DataFrame:
-    """The commonest non-null ``name`` per ``day`` and ``side`` (source or target); ties go to the smaller text."""
+def name_totals(counts: DataFrame) -> DataFrame:
+    """The ``visits`` of each non-null ``name`` per ``day`` and ``side`` (source or target)."""
     ends = F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("name")) for side in POOLED])
     named = counts.select("day", "value", F.inline(ends)).where(F.col("name").isNotNull())
-    totals = named.groupBy("day", "side", "name").agg(F.sum("value").alias("visits"))
+    return named.groupBy("day", "side", "name").agg(F.sum("value").alias("visits"))
+
+
+def rank_totals(totals: DataFrame, limit: int = TOP_NAMES) -> DataFrame:
+    """The largest :func:`name_totals` of each day and side, with their ``rank``; ties go to the smaller text."""
     return top_per_group(totals, ["day", "side"], [F.desc("visits"), "name"], limit)
 
 
-def _leaders(counts: DataFrame) -> DataFrame:
+def rank_names(counts: DataFrame, limit: int = TOP_NAMES) -> DataFrame:
+    """The commonest sources and landing pages of each day."""
+    return rank_totals(name_totals(counts), limit)
+
+
+def _leaders(ranked: DataFrame) -> DataFrame:
     """One row per day, with ``top_source`` and ``top_target`` as arrays in rank order."""
 
     def in_rank_order(side: str) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("side") == side, F.struct("rank", "name"))))["name"]
 
-    return rank_names(counts).groupBy("day").agg(*[in_rank_order(side).alias(f"top_{side}") for side in POOLED])
+    return ranked.groupBy("day").agg(*[in_rank_order(side).alias(f"top_{side}") for side in POOLED])
 
 
-def _pooled(counts: DataFrame) -> DataFrame:
+def _pooled(counts: DataFrame, ranked: DataFrame | None = None) -> DataFrame:
     names = {
         side: F.when(F.array_contains(f"top_{side}", F.col(side)), F.col(side)).otherwise(other)
         for side, other in POOLED.items()
     }
     # Ten names per calendar day are broadcast, whatever the number of visits, sources and pages.
-    return counts.join(F.broadcast(_leaders(counts)), "day").withColumns(names)
+    return counts.join(F.broadcast(_leaders(ranked or rank_names(counts))), "day").withColumns(names)
 
 
-def flow_links(counts: DataFrame) -> DataFrame:
-    """:func:`count_referrals` with all names outside the day's top five pooled."""
-    return _pooled(counts).groupBy("day", "source", "target").agg(F.sum("value").alias("value"))
+def flow_links(counts: DataFrame, ranked: DataFrame | None = None) -> DataFrame:
+    """:func:`count_referrals` with all names pooled that are not ``ranked``, by default the day's top five."""
+    return _pooled(counts, ranked).groupBy("day", "source", "target").agg(F.sum("value").alias("value"))
 
 
 def flow_documents(counts: DataFrame) -> DataFrame:

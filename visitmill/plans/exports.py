@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 from visitmill.config import DateRange, JobConfig
 from visitmill.functions import visit
 from visitmill.functions.clock import DAY, time_label
-from visitmill.jobs import comparison, incremental, reports, rewriting, shaping
+from visitmill.jobs import analyses, comparison, incremental, reports, restating, rewriting, shaping
 from visitmill.jobs.reports import Edition, Report
-from visitmill.operators import audits
+from visitmill.operators import audits, shapes
 from visitmill.operators.groups import spread
+from visitmill.operators.parsing import page_records
 from visitmill.plans.dates import REPORT_DATES, TRAFFIC_EXPORT_DATES
 from visitmill.schema import PAGE, START, VISITOR
 from visitmill.sources.dataset import export_archive, read_table, read_visits
@@ -92,6 +93,11 @@ def load_session_files(spark: SparkSession, data_dir: str, dates: DateRange = RE
     )
 
 
+def notebook_analyses(spark: SparkSession, data_dir: str, dates: DateRange = TRAFFIC_EXPORT_DATES) -> DataFrame:
+    """Load a date range of export files and give its hourly systems, browsers and duration and its daily top pages."""
+    return analyses.analyse_exports(export_archive(data_dir), dates, fresh_folder(spark, "analysed_visits"))
+
+
 def merge_reexported_visits(spark: SparkSession, data_dir: str, dates: DateRange = REPORT_DATES) -> DataFrame:
     """Upsert a date range of export files into a copy of the loaded visits, and say where each visit came from."""
     table = incremental.merged_visits(fresh_folder(spark, "merged_visits"), read_visits(spark, data_dir))
@@ -100,6 +106,14 @@ def merge_reexported_visits(spark: SparkSession, data_dir: str, dates: DateRange
     return table.read().select(VISITOR, START, "origin", *summary)
 
 
+def restate_reports(spark: SparkSession, data_dir: str, dates: DateRange = REPORT_DATES) -> DataFrame:
+    """Store the loaded visits and four daily reports, merge a date range of exports, and show old and new counts."""
+    home = fresh_folder(spark, "restated")
+    visits = incremental.merged_visits(home / "visits", read_visits(spark, data_dir))
+    lines = read_exports(spark, export_archive(data_dir), named_within(dates), numbered=True)
+    return restating.restate_reports(lines, visits, restating.stored_reports(home / "reports"))
+
+
 def refresh_page_report(spark: SparkSession, data_dir: str, dates: DateRange = REPORT_DATES) -> DataFrame:
     """Store the page report of the loaded visits, add a date range of exports, then catch up with all others."""
     table = incremental.page_report(fresh_folder(spark, "page_report"), read_visits(spark, data_dir))
@@ -126,6 +140,11 @@ def export_file_audit(spark: SparkSession, data_dir: str, dates: DateRange = REP
     return audits.audit_export_files(spread(read_exports(spark, export_archive(data_dir))), named_within(dates))
 
 
+def export_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every nested field that the export files really have, with its types per file."""
+    return shapes.profile_schema(spread(read_exports(spark, export_archive(data_dir))))
+
+
 def _report_lines(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     lines = read_table(spark, data_dir, "page_report_lines").where(F.col("folder").startswith(f"{run}/"))
     return lines.select(F.substr("folder", F.lit(len(run) + 2)).alias("report"), "line")
@@ -134,7 +153,7 @@ def _report_lines(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
 def top_pages_from_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each day's ten most visited pages, taken from the current run's stored page reports."""
     lines = _report_lines(spark, data_dir, _OUT).where(F.col("report").startswith(reports.PAGE_HITS.name))
-    return shaping.write_page_ranking(lines, fresh_folder(spark, "page_ranking"))
+    return shaping.write_page_ranking(page_records(lines), fresh_folder(spark, "page_ranking"))
 
 
 def report_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,18 +63,41 @@ SELECT file_name, day, fullVisitorId, visitStartTime, device.*, geoNetwork.*, tr
        hit_count::INT AS hit_count, landing_page, last_ms AS last_hit_ms
 FROM visits"""
 
-MERGE_REEXPORTED_VISITS = f"""
-WITH {ALL_VISITS}, {_SELECTED},
+NOTEBOOK_ANALYSES = f"""
+WITH {exported(named_within(stop='20160803'))}, hourly AS (SELECT *, date_trunc('hour', started) AS time FROM visits)
+SELECT 'os' AS analysis, time, device.operatingSystem AS label, count(*)::DOUBLE AS value, NULL::INT AS rank
+FROM hourly GROUP BY 2, 3
+UNION ALL SELECT 'browser', time, device.browser, count(*), NULL FROM hourly GROUP BY 2, 3
+UNION ALL SELECT 'duration', time, NULL, avg(last_ms) / 1000, NULL FROM hourly WHERE last_ms <> 0 GROUP BY 2
+UNION ALL SELECT 'top_pages', day, page, count(*),
+                 row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, page NULLS FIRST)::INT AS rank
+FROM (SELECT day, unnest(paths) AS page FROM visits) GROUP BY 2, 3 QUALIFY rank <= 10"""
+
+_MERGED = f"""{ALL_VISITS}, {_SELECTED},
 winners AS (
     SELECT * FROM visits
     QUALIFY fullVisitorId IS NULL
-         OR row_number() OVER (PARTITION BY fullVisitorId, visitStartTime ORDER BY file_name DESC, line_no DESC) = 1)
-SELECT fullVisitorId, visitStartTime, 'kept' AS origin, hit_count::INT AS hit_count, landing_page
-FROM all_visits ANTI JOIN winners USING (fullVisitorId, visitStartTime)
-UNION ALL SELECT fullVisitorId, visitStartTime, 'replaced', hit_count::INT, landing_page
-FROM winners SEMI JOIN all_visits USING (fullVisitorId, visitStartTime)
-UNION ALL SELECT fullVisitorId, visitStartTime, 'inserted', hit_count::INT, landing_page
-FROM winners ANTI JOIN all_visits USING (fullVisitorId, visitStartTime)"""
+         OR row_number() OVER (PARTITION BY fullVisitorId, visitStartTime ORDER BY file_name DESC, line_no DESC) = 1),
+merged AS (
+    SELECT *, 'kept' AS origin FROM all_visits ANTI JOIN winners USING (fullVisitorId, visitStartTime)
+    UNION ALL BY NAME
+    SELECT *, 'replaced' AS origin FROM winners SEMI JOIN all_visits USING (fullVisitorId, visitStartTime)
+    UNION ALL BY NAME
+    SELECT *, 'inserted' AS origin FROM winners ANTI JOIN all_visits USING (fullVisitorId, visitStartTime))"""
+
+MERGE_REEXPORTED_VISITS = f"""
+WITH {_MERGED} SELECT fullVisitorId, visitStartTime, origin, hit_count::INT AS hit_count, landing_page FROM merged"""
+
+RESTATE_REPORTS = f"""
+WITH {_MERGED},
+sides AS (SELECT *, false AS is_new FROM all_visits UNION ALL BY NAME SELECT *, true AS is_new FROM merged)
+SELECT report, strftime(day, '%Y%m%d') AS time, label,
+       count(*) FILTER (NOT is_new) AS old_count, count(*) FILTER (is_new) AS new_count
+FROM (SELECT day, is_new, 'popular_os' AS report, device.operatingSystem AS label FROM sides
+      UNION ALL SELECT day, is_new, 'popular_browser', device.browser FROM sides
+      UNION ALL SELECT day, is_new, 'country_dist', geoNetwork.country FROM sides
+      UNION ALL SELECT day, is_new, 'popular_page', unnest(paths) FROM sides)
+WHERE day IS NOT NULL GROUP BY ALL"""
 
 REFRESH_PAGE_REPORT = f"""
 WITH {VISITS}, {exported(DELIVERED, 'delivered')}

@@ -70,6 +70,13 @@ def chart_series(spark: SparkSession, data_dir: str, day: date = REPORT_DATES.st
     return shaping.chart_series(edition)
 
 
+def bar_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the two reports that are drawn as bar charts and read them back as ordered, stacked segments."""
+    edition, visits = Edition(fresh_folder(spark, "bar_charts"), REPORT_DATES.stop), read_visits(spark, data_dir)
+    in_parallel(spark, [partial(edition.write, report, visits) for report in (reports.HOUR_PROFILE, reports.COUNTRIES)])
+    return shaping.bar_segments(edition)
+
+
 def referral_flow(spark: SparkSession, data_dir: str, day: date = REPORT_DATES.stop) -> DataFrame:
     """A day's visits from its top five sources to its top five landing pages, the rest pooled."""
     counts = referrals.count_referrals(traffic.on_day(read_visits(spark, data_dir), day))

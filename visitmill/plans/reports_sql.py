@@ -40,6 +40,14 @@ UNION ALL SELECT 'popular_os', os, strptime(time, '%Y%m%d'), count FROM ({SYSTEM
 UNION ALL SELECT 'popular_browser', browser, strptime(time, '%Y%m%d'), count FROM ({BROWSERS}) WHERE browser <> ''
 UNION ALL SELECT 'average_visit_duration', 'duration', strptime(time, '%Y%m%d'), duration FROM ({DURATION})"""
 
+BAR_CHART_DATA = f"""
+WITH {VISITS}
+SELECT chart, bar, day, dense_rank() OVER (PARTITION BY chart ORDER BY bar NULLS FIRST)::INT AS position,
+       (sum(value) OVER (PARTITION BY chart, bar ORDER BY day) - value)::BIGINT AS base, value
+FROM (SELECT 'country_dist' AS chart, nullif(geoNetwork.country, '') AS bar, day, count(*) AS value
+      FROM visits GROUP BY ALL
+      UNION ALL SELECT 'hourly_visit_pattern', time, NULL, visits FROM ({HOUR_PROFILE}))"""
+
 _FLOW = f"WITH {VISITS}, {referral_flow('visits')}"
 
 REFERRAL_FLOW = f"{_FLOW} SELECT source, target, value FROM flow WHERE {STOP_DAY}"

@@ -1,9 +1,11 @@
 """The streaming jobs, run over the retained topics and archived exports until all of it is consumed.
 
-Retained messages are published again in their arrival order, a lot at a time, and the job catches up
+Retained messages are published again in their arrival order, in lots of bounded size, and the job catches up
 after each lot. So late messages meet a result that has already been written, as they do in production.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from visitmill.config import DateRange
@@ -15,8 +17,8 @@ from visitmill.sources.dataset import export_archive, read_table, read_visits
 from visitmill.sources.exports import is_delivered, named_within, read_exports
 from visitmill.sources.line_files import stream_lines, write_lines
 from visitmill.sources.paths import SharedPath
-from visitmill.sources.scratch import fresh_folder, is_single_process, stored
-from visitmill.sources.serving import ParquetServingTable, SqlServingTable, embedded_database
+from visitmill.sources.scratch import fresh_folder, stored
+from visitmill.sources.serving import ParquetServingTable, SqlServingTable, configured_database
 from visitmill.sources.topics import FolderTopic
 from visitmill.streaming import feed, minute_counts, report_views, visitor_views
 from visitmill.streaming.batches import running
@@ -28,23 +30,22 @@ def _serving_copy(data_dir: str, home: SharedPath) -> ParquetServingTable:
 
 
 def _database_copy(spark: SparkSession, data_dir: str) -> SqlServingTable:
-    table = SqlServingTable(spark, embedded_database(spark), "visits_per_minute")
+    table = SqlServingTable(spark, configured_database(spark), f"visits_per_minute_{uuid4().hex[:12]}")
     table.create(read_table(spark, data_dir, "served_minutes"))
     return table
 
 
 def _export_stream(data_dir: str, selection: Column, home: SharedPath) -> DataFrame:
-    """Unpack the selected files of the archive into a folder and watch it, a share of the files per batch."""
+    """Unpack the selected files of the archive into a folder and watch it."""
     lines, folder = read_exports(home.spark, export_archive(data_dir), selection, numbered=True), home / "exports"
     write_lines(lines, folder, "line_no")
-    files = len(home.spark.read.text(str(folder)).inputFiles())
-    return stream_lines(folder, files_per_batch=files // feed.LOTS + 1).where(selection)
+    return stream_lines(folder).where(selection)
 
 
 def _followed(view: LiveView, data_dir: str) -> DataFrame:
     """The view's result after the whole visit topic."""
     topic, messages = FolderTopic(view.home / "visits"), read_table(view.home.spark, data_dir, "visit_messages")
-    with running([view.follow(topic.subscribe(view.home.spark))]) as catch_up:
+    with running(view.follow(topic.subscribe(view.home.spark))) as catch_up:
         feed.feed_retained(messages, topic, view.home / "feed", after_lot=catch_up)
     return view.result()
 
@@ -89,13 +90,11 @@ def live_counts_end_to_end(spark: SparkSession, data_dir: str, dates: DateRange
 def broker_to_database_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rehearsal of the deployed live path: visit topic, count topic, and upserts over JDBC into an SQL table.
 
-    Folders stand in for the broker and an embedded database for the SQL server. The executors of a cluster
-    cannot reach that database, so there the Parquet serving table takes its place. The ``live`` command
-    runs the same jobs against a real broker and server.
+    Folders stand in for the broker. The table is a new one in the database that ``spark.visitmill.databaseUrl``
+    names; a local session may leave that to an embedded one. The ``live`` command runs the same jobs for good.
     """
     home = fresh_folder(spark, "database_counts")
-    visits = FolderTopic(home / "visits")
-    table = _database_copy(spark, data_dir) if is_single_process(spark) else _serving_copy(data_dir, home)
+    visits, table = FolderTopic(home / "visits"), _database_copy(spark, data_dir)
     with running(minute_counts.start_live_path(visits, FolderTopic(home / "updates"), table, home)) as catch_up:
         feed.feed_retained(read_table(spark, data_dir, "visit_messages"), visits, home / "feed", after_lot=catch_up)
     return stored(table.read(), home / "result")
@@ -168,6 +167,6 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily system, browser and country reports, kept current as export files land."""
     view = report_views.DailyBreakdowns(fresh_folder(spark, "breakdowns"))
-    with running([view.follow(_export_stream(data_dir, is_delivered(), view.home))]) as catch_up:
+    with running(view.follow(_export_stream(data_dir, is_delivered(), view.home))) as catch_up:
         catch_up()
     return view.result()

@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# The session setting for how many bytes of input one micro-batch takes at most, and its default per core.
+BATCH_BYTES = "spark.visitmill.batchBytes"
+BATCH_BYTES_PER_CORE = 32 << 20
+
 
 def start_session(name: str, ui: bool = False) -> SparkSession:
     """The session of a command. Master, resources and ``spark.checkpoint.dir`` are left to ``spark-submit``."""
@@ -25,6 +29,11 @@ def start_session(name: str, ui: bool = False) -> SparkSession:
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input a stream takes at once, so that a backlog becomes many batches rather than one."""
+    return int(spark.conf.get(BATCH_BYTES, None) or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a block. What is lost with an executor is computed again."""

@@ -34,7 +34,10 @@ def report_origin(folder: SharedPath) -> str:
 
 
 def read_report(folder: SharedPath, schema: StructType | str) -> DataFrame:
-    """Read all parts of a report with a declared schema, so that ``01`` stays text."""
+    """Read all parts of a report with a declared schema, so that ``01`` stays text.
+
+    If the schema has a column ``misfit``, it gets the text of each record that does not fit the others.
+    """
     # With the default null marker, which is empty text, a quoted empty field would be read as null too.
     reader = folder.spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue=uuid4().hex)
-    return reader.csv(str(folder))
+    return reader.option("columnNameOfCorruptRecord", "misfit").csv(str(folder))

@@ -1,6 +1,6 @@
 """The Parquet tables of a data folder, each stored as ``<name>.parquet``.
 
-``web_visits``         the loaded visits
+``web_visits``         the loaded visits: plain Parquet, or a table that ``load`` or ``merge`` keeps
 ``session_lines``      archived export files, one row per line
 ``page_report_lines``  archived CSV page reports, one row per line
 ``visit_messages``     the retained visit topic
@@ -9,9 +9,12 @@
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StructType
 
-from visitmill.schema import VISIT
+from visitmill.schema import VISIT, struct_of
+from visitmill.sources.day_table import DayTable
 from visitmill.sources.exports import ARCHIVED_LINE
+from visitmill.sources.paths import SharedPath
 from visitmill.sources.topics import MESSAGE
 
 SCHEMAS = {
@@ -28,8 +31,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def open_visits(folder: SharedPath) -> DataFrame:
+    """The visits in a Parquet table or, without their superseded versions, in a table split by day."""
+    table = DayTable(folder, StructType([*VISIT, *struct_of(day=DateType())]))
+    return table.read().drop("day") if table.exists() else folder.spark.read.schema(VISIT).parquet(str(folder))
+
+
 def read_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "web_visits")
+    return open_visits(SharedPath(spark, data_dir) / "web_visits.parquet")
 
 
 def export_archive(data_dir: str) -> str:

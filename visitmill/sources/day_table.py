@@ -62,8 +62,12 @@ class DayTable:
         self._shares_per_day = shares_per_day
         self._last_used: dict[int, int] = {}
 
+    def version(self) -> int:
+        """The number of updates so far."""
+        return self._index().version
+
     def exists(self) -> bool:
-        return self._index().version > 0
+        return self.version() > 0
 
     def progress(self) -> Progress:
         """The notes that updates have left about which input the table holds."""
@@ -71,8 +75,25 @@ class DayTable:
 
     def days(self) -> list[date]:
         """The days that have rows."""
-        names = sorted(self._index().pieces.keys() - {_NO_DAY})
-        return [date.fromisoformat(name.removeprefix("day=")) for name in names]
+        return sorted(self.days_written_after(0))
+
+    def days_written_after(self, version: int) -> set[date]:
+        names = {name for name, pieces in self._index().pieces.items() if pieces[-1].version > version}
+        return {date.fromisoformat(name.removeprefix("day=")) for name in names - {_NO_DAY}}
+
+    def superseded(self, keep_updates: int = GRACE_UPDATES) -> list[SharedPath]:
+        """The folders that the table has not used in its last ``keep_updates`` updates, and that may be removed."""
+        latest, used = self.version(), set()
+        numbers = [int(name.removeprefix("version=")) for name in self.folder.names("version=")]
+        for number in (number for number in numbers if number >= latest - keep_updates):
+            pieces = self._index_in(self._version(number)).pieces
+            used.update((piece.version, name) for name in pieces for piece in pieces[name])
+        unused = []
+        for number in (number for number in numbers if number < latest - keep_updates):
+            version = self._version(number)
+            days = [name for name in version.names("day=") if (number, name) not in used]
+            unused += [version] if days == version.names("day=") else [version / name for name in days]
+        return unused
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The rows of the given days, or of all, as they are now; later updates don't show in the result."""
@@ -105,10 +126,11 @@ class DayTable:
         return self.folder / f"version={number:010d}"
 
     def _index(self) -> _Index:
-        versions = self.folder.names("version=")
-        if not versions:
-            return _Index(0, {}, {})
-        saved = json.loads((self.folder / versions[-1] / "_index.json").read_text())
+        latest = self.folder.last_name("version=")
+        return self._index_in(self.folder / latest) if latest else _Index(0, {}, {})
+
+    def _index_in(self, version: SharedPath) -> _Index:
+        saved = json.loads((version / "_index.json").read_text())
         pieces = {name: [_Piece(*piece) for piece in pieces] for name, pieces in saved["pieces"].items()}
         return _Index(saved["version"], pieces, saved["progress"])
 

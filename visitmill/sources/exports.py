@@ -11,6 +11,7 @@ from visitmill.sources.paths import SharedPath
 EXPORT_NAME = "ga_sessions_{day:%Y%m%d}.json"
 
 ARCHIVED_LINE = "file_name string, line_no bigint, line string"
+MODIFIED = "file_modification_time"
 
 
 def named_within(dates: DateRange) -> Column:
@@ -33,11 +34,12 @@ def is_archive(location: str) -> bool:
 
 
 def read_exports(
-    spark: SparkSession, location: str, selection: Column | None = None, numbered: bool = False
+    spark: SparkSession, location: str, selection: Column | None = None, numbered: bool = False, dated: bool = False
 ) -> DataFrame:
     """``file_name`` and ``line``, and ``line_no`` if ``numbered``, of the files that ``selection`` accepts.
 
-    ``location`` is a folder of export files or an archive of one. An archive's line numbers may have gaps.
+    ``location`` is an export file, a folder of them or an archive of one. An archive's line numbers may have gaps.
+    If ``dated``, lines of real files also have the column ``MODIFIED``, by which a filter skips files unread.
     """
     folder, selection = SharedPath(spark, location), F.lit(True) if selection is None else selection
     if not folder.exists():
@@ -45,4 +47,7 @@ def read_exports(
     if is_archive(location):
         lines = spark.read.schema(ARCHIVED_LINE).parquet(location).where(selection)
         return lines if numbered else lines.drop("line_no")
-    return read_numbered_lines(folder, selection) if numbered else read_lines(folder).where(selection)
+    metadata = [MODIFIED] if dated else []
+    if numbered:
+        return read_numbered_lines(folder, selection, metadata)
+    return read_lines(folder, metadata).where(selection)

@@ -7,10 +7,12 @@ form, so that no file has to pass through a single task. A line ends at a line f
 ``file_name`` is derived from file metadata, so a filter on it leaves the other files unread.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitmill.session import session_with
+from visitmill.session import batch_bytes, session_with
 from visitmill.sources.paths import SharedPath
 from visitmill.sources.scratch import stored
 
@@ -26,7 +28,9 @@ def _unescape(text: Column) -> Column:
 
 
 def _path_within(folder: SharedPath) -> Column:
-    root, path = folder.uri_path().rstrip("/") + "/", F.col("_metadata.file_path")
+    """A single file in the place of ``folder`` is taken as a folder that holds nothing else."""
+    root = (folder.parent if folder.is_file() else folder).uri_path().rstrip("/") + "/"
+    path = F.col("_metadata.file_path")
     return _unescape(F.substr(path, F.instr(path, root) + len(root)))
 
 
@@ -37,24 +41,23 @@ def _file_name(folder: SharedPath) -> Column:
     return F.when(~path.contains("/"), path).when(path.startswith(_PARTS_PREFIX), of_parts).alias("file_name")
 
 
-def _lines(text: DataFrame, folder: SharedPath, *more: Column) -> DataFrame:
-    return text.select(_file_name(folder), F.col("value").alias("line"), *more).where(F.col("file_name").isNotNull())
+def _lines(text: DataFrame, folder: SharedPath, metadata: Sequence[str] = ()) -> DataFrame:
+    lines = text.select(_file_name(folder), F.col("value").alias("line"), *[f"_metadata.{name}" for name in metadata])
+    return lines.where(F.col("file_name").isNotNull())
 
 
-def read_lines(folder: SharedPath) -> DataFrame:
-    """``file_name`` and ``line`` for every line in the folder."""
-    return _lines(folder.spark.read.options(**_TEXT_OPTIONS).text(str(folder)), folder)
+def read_lines(folder: SharedPath, metadata: Sequence[str] = ()) -> DataFrame:
+    """``file_name``, ``line`` and these fields of its file's ``metadata`` for every line in the folder."""
+    return _lines(folder.spark.read.options(**_TEXT_OPTIONS).text(str(folder)), folder, metadata)
 
 
-def stream_lines(folder: SharedPath, files_per_batch: int | None = None) -> DataFrame:
-    """:func:`read_lines` as a stream that picks up files as they land."""
+def stream_lines(folder: SharedPath) -> DataFrame:
+    """:func:`read_lines` as a stream that picks up files as they land, the oldest first."""
     reader = folder.spark.readStream.options(**_TEXT_OPTIONS, **ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _lines(reader.text(str(folder)), folder)
+    return _lines(reader.option("maxBytesPerTrigger", batch_bytes(folder.spark)).text(str(folder)), folder)
 
 
-def read_numbered_lines(folder: SharedPath, selection: Column) -> DataFrame:
+def read_numbered_lines(folder: SharedPath, selection: Column, metadata: Sequence[str] = ()) -> DataFrame:
     """``file_name``, ``line_no`` (from 1) and ``line`` for the files that ``selection`` accepts.
 
     The files are scanned twice instead of being sorted: once to count the lines of each split, and
@@ -65,19 +68,12 @@ def read_numbered_lines(folder: SharedPath, selection: Column) -> DataFrame:
     session = session_with(folder.spark, {"spark.sql.files.minPartitionNum": cores})
     split = ["file_path", "file_block_start"]
     text = session.read.options(**_TEXT_OPTIONS).text(str(folder))
-    lines = _lines(text, folder, *[F.col("_metadata")[name].alias(name) for name in split]).where(selection)
+    lines = _lines(text, folder, [*split, *metadata]).where(selection)
     lines = lines.withColumn("row_id", F.monotonically_increasing_id())
     sizes = lines.groupBy("file_name", *split).agg(F.count("*").alias("size"), F.max("row_id").alias("last_id"))
     last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy(*split))
     shifts = stored(sizes.select(*split, (last_line_no - F.col("last_id")).alias("shift")))
-    return lines.join(shifts, split).select("file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line")
-
-
-def read_report_lines(root: SharedPath) -> DataFrame:
-    """``report`` (the folder below ``root``) and ``line`` for every line of every CSV file under ``root``."""
-    text = root.spark.read.options(**_TEXT_OPTIONS, pathGlobFilter="*.csv").text(str(root))
-    report = F.substring_index(_path_within(root), "/", 1)
-    return text.select(report.alias("report"), F.rtrim("value", F.lit("\r")).alias("line"))
+    return lines.join(shifts, split).selectExpr("file_name", "row_id + shift AS line_no", "line", *metadata)
 
 
 def write_lines(lines: DataFrame, folder: SharedPath, order: str) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
@@ -40,15 +41,23 @@ class SharedPath:
             raise FileExistsError(f"{self} exists already")
         return self
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in this folder that start with ``prefix``; none if there is no such folder."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if name.startswith(prefix))
-
-    def entry_count(self) -> int:
-        return len(self._fs.listStatus(self._path)) if self.exists() else 0
+        statuses = self._fs.listStatus(self._path, self._hadoop("GlobFilter")(f"{prefix}*")) if self.exists() else []
+        return sorted(status.getPath().getName() for status in statuses)
+
+    def last_name(self, prefix: str) -> str | None:
+        """The last of :meth:`names`, found without fetching the others from the JVM."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._location.rstrip("/"))
+        in_order = self._fs.globStatus(self._hadoop("Path")(f"{literal}/{prefix}*"))
+        return in_order[-1].getPath().getName() if in_order else None
+
+    def touch(self, epoch_ms: int) -> None:
+        """Set this file's modification time."""
+        self._fs.setTimes(self._path, epoch_ms, -1)
 
     def make_folder(self) -> SharedPath:
         self._fs.mkdirs(self._path)

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from visitmill.sources.day_table import DayTable, days_of
 from visitmill.sources.paths import SharedPath
+from visitmill.sources.scratch import is_single_process
 from visitmill.sources.topics import ARRIVAL_ORDER
 
+DATABASE_URL = "spark.visitmill.databaseUrl"
+
 
 def latest_counts(updates: DataFrame) -> DataFrame:
     """Each ``begin`` with the ``num`` of its message that arrived last."""
@@ -64,10 +67,11 @@ class ParquetServingTable:
 
 
 class SqlServingTable:
-    """A table in an SQL database, reached through JDBC, with ``begin`` as its unique key.
+    """A table in an SQL database, reached through JDBC, with the unique key ``begin``, ``num`` and ``arrival``.
 
     The executors load a batch's latest counts into a staging table, and a single statement merges that
-    into the serving table, so readers see a batch whole or not at all.
+    into the serving table, so readers see a batch whole or not at all. ``arrival`` is text that sorts as the
+    messages arrived, so neither a repeated nor an overtaken update changes a row.
     """
 
     # How many connections load a batch at once.
@@ -81,27 +85,35 @@ class SqlServingTable:
         """Create the table with these rows."""
         with self._connected() as statement:
             statement.execute(create_statement(self._url, self._name))
-        self._insert(initial, self._name)
+        self._insert(initial.withColumn("arrival", F.lit("")), self._name)
 
     def upsert(self, updates: DataFrame) -> None:
-        self.correct(latest_counts(updates))
+        # With the sign bit flipped, hex digits sort as the numbers do.
+        place = [F.unix_micros("arrived_at"), F.col("partition_id"), F.col("msg_offset")]
+        arrival = F.concat(*[F.lpad(F.hex(part.bitwiseXOR(-(2**63))), 16, "0") for part in place])
+        latest = updates.groupBy("begin").agg(F.max(F.struct(arrival.alias("arrival"), "num")).alias("latest"))
+        self._merge(latest.select("begin", "latest.*"), only_later=True)
 
     def correct(self, counts: DataFrame) -> None:
+        """Set the given minutes' ``num``; only messages not seen before can change them again."""
+        self._merge(counts.withColumn("arrival", F.lit("")), only_later=False)
+
+    def read(self) -> DataFrame:
+        reader = self._spark.read.option("preferTimestampNTZ", True)
+        return reader.jdbc(self._url, self._name, properties=self._properties).select("begin", "num")
+
+    def _merge(self, rows: DataFrame, only_later: bool) -> None:
         staging = f"{self._name}_{uuid4().hex[:12]}"
         with self._connected() as statement:
             statement.execute(create_statement(self._url, staging))
             try:
-                self._insert(counts, staging)
-                statement.execute(merge_statement(self._url, self._name, staging))
+                self._insert(rows, staging)
+                statement.execute(merge_statement(self._url, self._name, staging, only_later))
             finally:
                 statement.execute(f"DROP TABLE {staging}")
 
-    def read(self) -> DataFrame:
-        reader = self._spark.read.option("preferTimestampNTZ", True)
-        return reader.jdbc(self._url, self._name, properties=self._properties).select("begin", "num")
-
     def _insert(self, rows: DataFrame, table: str) -> None:
-        writer = rows.select("begin", "num").write.option("numPartitions", self.WRITERS)
+        writer = rows.select("begin", "num", "arrival").write.option("numPartitions", self.WRITERS)
         writer.jdbc(self._url, table, mode="append", properties=self._properties)
 
     @contextmanager
@@ -119,25 +131,40 @@ def _is_mysql(url: str) -> bool:
 
 
 def create_statement(url: str, table: str) -> str:
+    arrival = "VARCHAR(48) DEFAULT '' NOT NULL"
     if _is_mysql(url):
-        return f"CREATE TABLE {table} (`begin` DATETIME NOT NULL PRIMARY KEY, `num` BIGINT)"
-    return f'CREATE TABLE {table} ("begin" TIMESTAMP NOT NULL PRIMARY KEY, "num" BIGINT)'
+        return f"CREATE TABLE {table} (`begin` DATETIME NOT NULL PRIMARY KEY, `num` BIGINT, `arrival` {arrival})"
+    return f'CREATE TABLE {table} ("begin" TIMESTAMP NOT NULL PRIMARY KEY, "num" BIGINT, "arrival" {arrival})'
 
 
-def merge_statement(url: str, table: str, staging: str) -> str:
-    """The upsert in MySQL's dialect, or else as a standard ``MERGE``."""
+def merge_statement(url: str, table: str, staging: str, only_later: bool = True) -> str:
+    """The upsert in MySQL's dialect, or else as a standard ``MERGE``; with ``only_later``, of later arrivals only."""
     if _is_mysql(url):
+        guarded = (
+            f"`num` = IF(s.`arrival` > {table}.`arrival`, s.`num`, {table}.`num`), "
+            f"`arrival` = GREATEST(s.`arrival`, {table}.`arrival`)"
+        )
         return (
-            f"INSERT INTO {table} (`begin`, `num`) SELECT s.`begin`, s.`num` FROM {staging} s "
-            "ON DUPLICATE KEY UPDATE `num` = s.`num`"
+            f"INSERT INTO {table} (`begin`, `num`, `arrival`) SELECT s.`begin`, s.`num`, s.`arrival` FROM {staging} s "
+            f"ON DUPLICATE KEY UPDATE {guarded if only_later else '`num` = s.`num`'}"
         )
+    guard, noting = ('AND s."arrival" > t."arrival"', ', "arrival" = s."arrival"') if only_later else ("", "")
     return (
         f'MERGE INTO {table} t USING {staging} s ON t."begin" = s."begin" '
-        'WHEN MATCHED THEN UPDATE SET "num" = s."num" '
-        'WHEN NOT MATCHED THEN INSERT ("begin", "num") VALUES (s."begin", s."num")'
+        f'WHEN MATCHED {guard} THEN UPDATE SET "num" = s."num"{noting} '
+        'WHEN NOT MATCHED THEN INSERT ("begin", "num", "arrival") VALUES (s."begin", s."num", s."arrival")'
     )
 
 
+def configured_database(spark: SparkSession) -> str:
+    """The JDBC URL in the session setting ``DATABASE_URL``. Only a local session may leave it to an embedded one."""
+    if url := spark.conf.get(DATABASE_URL, None):
+        return url
+    if not is_single_process(spark):
+        raise ValueError(f"set {DATABASE_URL} to the JDBC URL of a database that all executors reach")
+    return embedded_database(spark)
+
+
 def embedded_database(spark: SparkSession) -> str:
     """The JDBC URL of a new in-memory Derby database, which only this JVM can see."""
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")

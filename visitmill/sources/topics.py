@@ -4,6 +4,7 @@ Published rows have a binary ``value`` and may have a ``key`` and ``headers`` (a
 rows have ``partition_id``, ``msg_offset``, ``arrived_at`` and ``value``.
 """
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -13,21 +14,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from visitmill.session import batch_bytes
 from visitmill.sources.line_files import ANY_FILE_AGE
 from visitmill.sources.paths import SharedPath
 
 ARRIVAL_ORDER = ("arrived_at", "partition_id", "msg_offset")
 
 MESSAGE = "partition_id bigint, msg_offset bigint, arrived_at timestamp, value binary"
-_RECORD = f"{MESSAGE}, key string, headers map<string, string>"
+RECORD = f"{MESSAGE}, key string, headers map<string, string>"
 
-# monotonically_increasing_id() counts a task's rows in its lowest 33 bits.
-_ROWS_PER_TASK = 1 << 33
+# A broker bounds a batch by its number of messages, which are taken to be of this size.
+_MESSAGE_BYTES = 1000
+
+
+def placed(records: DataFrame, lot: str) -> DataFrame:
+    """Records as a folder stores them. A lot is a shard of its own, in which they arrive in the order of their rows.
+
+    Records that come from a retained topic keep their place in its arrival order.
+    """
+    if "arrived_at" not in records.columns:
+        place = F.current_timestamp(), F.shiftrightunsigned(F.xxhash64(F.lit(lot)), 1), F.monotonically_increasing_id()
+        records = records.withColumns(dict(zip(ARRIVAL_ORDER, place)))
+    return records.to(StructType.fromDDL(RECORD))
 
 
 class Topic(Protocol):
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream, from the earliest one."""
+        """The messages as a stream, from the earliest one, in batches of bounded size."""
 
     def retained(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now."""
@@ -35,34 +48,36 @@ class Topic(Protocol):
     def publish(self, records: DataFrame, lot: str) -> None:
         """Send the records of the batch named ``lot``."""
 
+    def take_over(self, file: SharedPath, lot: str) -> None:
+        """Send a Parquet file of :func:`placed` records in their order, after all earlier ones, and move it away."""
+
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Each published lot is a subfolder that appears all at once, and only once. One job publishes at a time."""
+    """Each published lot is a file or subfolder that appears all at once, and only once."""
 
     folder: SharedPath
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(MESSAGE).options(recursiveFileLookup=True, **ANY_FILE_AGE)
-        return reader.parquet(str(self.folder.make_folder()))
+        return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(str(self.folder.make_folder()))
 
     def retained(self, spark: SparkSession) -> DataFrame:
         """These messages also have their ``key`` and ``headers``."""
-        reader = spark.read.schema(_RECORD).option("recursiveFileLookup", True)
+        reader = spark.read.schema(RECORD).option("recursiveFileLookup", True)
         return reader.parquet(str(self.folder.make_folder()))
 
     def publish(self, records: DataFrame, lot: str) -> None:
-        """Records that come from a retained topic keep their place in its arrival order."""
         segment = self.folder / lot
-        if segment.exists():
-            return
-        if "arrived_at" not in records.columns:
-            row = F.monotonically_increasing_id() % _ROWS_PER_TASK
-            offset = self.folder.entry_count() * _ROWS_PER_TASK + row
-            place = {"arrived_at": F.current_timestamp(), "partition_id": F.spark_partition_id(), "msg_offset": offset}
-            records = records.withColumns(place)
-        with segment.publishing() as draft:
-            records.to(StructType.fromDDL(_RECORD)).write.parquet(str(draft))
+        if not segment.exists():
+            with segment.publishing() as draft:
+                placed(records, lot).write.parquet(str(draft))
+
+    def take_over(self, file: SharedPath, lot: str) -> None:
+        """Streams take files in the order of their modification times, so no two get the same millisecond."""
+        file.touch(time.time_ns() // 10**6)
+        file.move_to(self.folder.make_folder() / f"{lot}.parquet")
+        time.sleep(0.001)
 
 
 @dataclass(frozen=True)
@@ -74,7 +89,8 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.read_options()).load())
+        reader = spark.readStream.option("maxOffsetsPerTrigger", batch_bytes(spark) // _MESSAGE_BYTES + 1)
+        return from_kafka_records(reader.format("kafka").options(**self.read_options()).load())
 
     def retained(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.format("kafka").options(**self.read_options()).load())
@@ -82,6 +98,10 @@ class KafkaTopic:
     def publish(self, records: DataFrame, lot: str) -> None:
         to_kafka_records(records).write.format("kafka").options(**self.write_options()).save()
 
+    def take_over(self, file: SharedPath, lot: str) -> None:
+        self.publish(file.spark.read.parquet(str(file)).coalesce(1).sortWithinPartitions(*ARRIVAL_ORDER), lot)
+        file.move_to(file.parent / f"_sent-{lot}")
+
     def read_options(self) -> dict[str, str]:
         source = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
         return {**source, **self.options}

@@ -6,7 +6,7 @@ the batch's name or together with its number, so the second attempt adds only wh
 
 import logging
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from visitmill.session import cached, in_parallel
+from visitmill.session import cached, in_parallel, session_with, small_table
 from visitmill.sources.day_table import DayTable, Progress
+from visitmill.sources.line_files import ANY_FILE_AGE
 from visitmill.sources.paths import SharedPath
 from visitmill.sources.quarantine import Quarantine
 
@@ -26,6 +27,15 @@ log = logging.getLogger(__name__)
 # The session setting for the time between batches; without it they follow each other at once.
 BATCH_INTERVAL = "spark.visitmill.batchInterval"
 
+# For state that grows with the stream: it lies on the executors' disks, and a batch saves only what it changed.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -48,6 +58,7 @@ class Batch:
 
 
 Handler = Callable[[DataFrame, Batch], None]
+Step = Callable[[DataFrame], DataFrame]
 
 
 def start_batches(stream: DataFrame, checkpoint: SharedPath, handle: Handler) -> StreamingQuery:
@@ -62,9 +73,7 @@ def start_batches(stream: DataFrame, checkpoint: SharedPath, handle: Handler) ->
     )
 
 
-def consume(
-    stream: DataFrame, home: SharedPath, parse: Callable[[DataFrame], DataFrame], use: Handler
-) -> StreamingQuery:
+def consume(stream: DataFrame, home: SharedPath, parse: Step, use: Handler) -> StreamingQuery:
     """Parse each batch once, quarantine its invalid rows as they came, and pass the valid ones, if any, to ``use``.
 
     ``home`` holds the job's checkpoint and quarantine.
@@ -83,6 +92,55 @@ def consume(
     return start_batches(parse(stream), home / "checkpoint", handle)
 
 
+def consume_with_state(
+    stream: DataFrame,
+    home: SharedPath,
+    parse: Step,
+    condense: Step,
+    track: Step,
+    use: Handler,
+    settings: Mapping[str, str | int],
+    initial: DataFrame | None = None,
+) -> list[StreamingQuery]:
+    """Like :func:`consume`, with Spark's keyed state between the valid rows and ``use``.
+
+    A stateful query has only one output and so cannot quarantine. One query therefore parses each batch and writes
+    what ``condense`` makes of it to a folder. A second one, with the session ``settings``, reads that folder
+    through the stateful step ``track`` and passes the changes to ``use``. The first waits for the second, so both
+    see the same batches. ``initial`` condensed rows go through ``track`` once, before any others.
+    """
+    folder, written = (home / "condensed").make_folder(), []
+
+    def apply(changes: DataFrame, batch: Batch) -> None:
+        # The state advances only if the batch is computed, even when its output exists from an earlier attempt.
+        with cached(changes):
+            if changes.count():
+                use(changes, batch)
+        # Both queries are past all batches but the newest.
+        while len(written) > 1:
+            written.pop(0).discard()
+
+    def pass_on(valid: DataFrame, batch: Batch) -> None:
+        if not (lot := folder / batch.name).exists():
+            with lot.publishing() as draft:
+                condense(valid).write.parquet(str(draft))
+                written.append(lot)
+        tracker.processAllAvailable()
+        progress = tracker.lastProgress
+        if late := progress and sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+            log.warning("%s: batch %d came too late for %d closed windows", home, batch.number, late)
+
+    schema = condense(parse(small_table(home.spark, [], stream.schema))).schema
+    if initial is not None and not (folder / "initial").exists():
+        with (folder / "initial").publishing() as draft:
+            initial.write.parquet(str(draft))
+    at_once = {BATCH_INTERVAL: "0 seconds", "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    reader = session_with(home.spark, {**settings, **at_once}).readStream.schema(schema)
+    condensed = reader.options(recursiveFileLookup=True, **ANY_FILE_AGE).parquet(str(folder))
+    tracker = start_batches(track(condensed), home / "state", apply)
+    return [consume(stream, home, parse, pass_on), tracker]
+
+
 @contextmanager
 def running(queries: Sequence[StreamingQuery]) -> Iterator[Callable[[], None]]:
     """Keep queries running for a block and stop them afterwards.

@@ -1,8 +1,8 @@
 """Tables that are kept current from a stream of visits, counting every visit however late it comes.
 
-Without a lateness limit Spark's state store could never forget anything. So these views keep what
-they must remember in tables split by day, and a batch reads and writes only the days it touches.
-Its cost follows the size of those days, so on a busy site the batches should be minutes apart.
+A batch costs what it brings, not what its days already hold. What a view must remember about single visitors,
+pages or sources is keyed state, in which a batch looks up only its own keys. A table is either appended to,
+or has a bounded number of rows per day. Since nothing is ever too late, the state forgets nothing.
 """
 
 from abc import ABC, abstractmethod
@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from visitmill.functions.clock import local_day
 from visitmill.operators.parsing import parse_visit_keys, without_valid_text
 from visitmill.schema import START
-from visitmill.sources.day_table import DayTable, days_of
+from visitmill.sources.day_table import DayTable
 from visitmill.sources.paths import SharedPath
-from visitmill.streaming.batches import Batch, consume
+from visitmill.streaming.batches import LARGE_STATE, Batch, consume, consume_with_state
 
 # Nearly all of a batch belongs to the current day, so that day is shared among several writing tasks.
 SHARES_PER_DAY = 8
@@ -28,6 +28,10 @@ def shifted(days: Iterable[date], *offsets: int) -> set[date]:
     return {day + timedelta(days=offset) for day in days for offset in offsets}
 
 
+def _dated(visits: DataFrame) -> DataFrame:
+    return visits.withColumn("day", local_day(START))
+
+
 class LiveView(ABC):
     """A result table with the ``columns`` given by the subclass, kept in ``home`` with all else the job needs."""
 
@@ -37,23 +41,22 @@ class LiveView(ABC):
         self.home = home
         self.table = self._day_table("result", self.columns)
 
-    def follow(self, stream: DataFrame) -> StreamingQuery:
+    def follow(self, stream: DataFrame) -> list[StreamingQuery]:
         """Start or resume keeping the view current."""
-        return consume(stream, self.home, self.parse, self.apply)
+        return [consume(stream, self.home, self.parse, lambda visits, batch: self.apply(_dated(visits), batch))]
 
     def parse(self, rows: DataFrame) -> DataFrame:
         """Validate the rows and add the fields of a visit that the view needs."""
         return without_valid_text(parse_visit_keys(rows, "value"), "value")
 
-    def apply(self, visits: DataFrame, batch: Batch) -> None:
-        """Take in a batch of valid visits, unless that has happened already."""
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        """Take in a batch of rows that have a ``day``, unless that has happened already."""
         if not batch.is_in(self.table):
-            dated = visits.withColumn("day", local_day(START))
-            self.update(dated, days_of(dated), batch)
+            self.update(rows, batch)
 
     @abstractmethod
-    def update(self, visits: DataFrame, days: list[date], batch: Batch) -> None:
-        """Add visits of these ``days`` to all tables; ``self.table`` comes last and records the batch."""
+    def update(self, rows: DataFrame, batch: Batch) -> None:
+        """Add the batch to all tables; ``self.table`` comes last and records it."""
 
     def result(self) -> DataFrame:
         """The view as of the last finished batch."""
@@ -61,3 +64,26 @@ class LiveView(ABC):
 
     def _day_table(self, name: str, columns: str) -> DayTable:
         return DayTable(self.home / name, f"day date, {columns}", SHARES_PER_DAY)
+
+
+class StatefulView(LiveView):
+    """A view that is updated with what each batch changes in Spark's keyed state, rather than with its visits.
+
+    The state has as many partitions as the cluster has cores when the view is first started.
+    """
+
+    # Condensed rows that the state starts from.
+    initial: DataFrame | None = None
+
+    def follow(self, stream: DataFrame) -> list[StreamingQuery]:
+        settings = {**LARGE_STATE, "spark.sql.shuffle.partitions": self.home.spark.sparkContext.defaultParallelism}
+        steps = self.parse, lambda visits: self.condense(_dated(visits)), self.track
+        return consume_with_state(stream, self.home, *steps, self.apply, settings, self.initial)
+
+    @abstractmethod
+    def condense(self, visits: DataFrame) -> DataFrame:
+        """What the state needs of one batch of valid visits, summed so that no key has many rows."""
+
+    @abstractmethod
+    def track(self, condensed: DataFrame) -> DataFrame:
+        """The stateful step, in update mode, on the stream of condensed rows."""

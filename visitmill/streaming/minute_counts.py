@@ -4,26 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from visitmill.functions.clock import MINUTE, floor_to
 from visitmill.operators.audits import LATENESS_LIMIT
-from visitmill.operators.parsing import parse_count_updates, parse_visit_keys
-from visitmill.schema import START
-from visitmill.session import cached, session_with
+from visitmill.operators.parsing import parse_count_updates, parse_visit_keys, without_valid_text
+from visitmill.schema import START, VISITOR
 from visitmill.sources.paths import SharedPath
-from visitmill.sources.quarantine import Quarantine
 from visitmill.sources.serving import ServingTable, latest_counts
 from visitmill.sources.topics import Topic
-from visitmill.streaming.batches import Batch, consume, start_batches
+from visitmill.streaming.batches import Batch, consume, consume_with_state
 
-# Tasks pre-aggregate and only open minutes are held, so the state is tiny at any message rate.
-# In update mode a batch without data would publish nothing.
-_COUNTER_SETTINGS = {"spark.sql.shuffle.partitions": "2", "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# Only open minutes are held, so the state is tiny at any message rate.
+# With a single stateful operator, Spark closes a minute at once rather than one batch later.
+_COUNTER_SETTINGS = {"spark.sql.shuffle.partitions": "1", "spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
-def count_per_minute(messages: DataFrame, lateness: int = LATENESS_LIMIT) -> DataFrame:
+def _parse_starts(messages: DataFrame) -> DataFrame:
+    return without_valid_text(parse_visit_keys(messages, "value"), "value").drop(VISITOR)
+
+
+def _minutes_of_batch(visits: DataFrame) -> DataFrame:
+    """A batch's ``visits`` per minute, stamped with the newest start among them, which is all a watermark needs."""
+    newest = F.timestamp_seconds(F.max(START)).alias("event_time")
+    return visits.groupBy(floor_to(START, MINUTE).alias("minute")).agg(newest, F.count("*").alias("visits"))
+
+
+def running_counts(minutes: DataFrame, lateness: int = LATENESS_LIMIT) -> DataFrame:
     """``begin`` and ``num`` per minute of visit start; a minute closes ``lateness`` seconds after its end."""
-    visits = parse_visit_keys(messages, "value").where("valid").select(F.timestamp_seconds(START).alias("event_time"))
-    windows = visits.withWatermark("event_time", f"{lateness} seconds").groupBy(F.window("event_time", "1 minute"))
-    return windows.agg(F.count("*").alias("num")).select(F.col("window.start").alias("begin"), "num")
+    windows = minutes.withWatermark("event_time", f"{lateness} seconds").groupBy(F.window("event_time", "1 minute"))
+    return windows.agg(F.sum("visits").alias("num")).select(F.col("window.start").alias("begin"), "num")
 
 
 def update_records(counts: DataFrame) -> DataFrame:
@@ -39,29 +47,13 @@ def last_published(updates: DataFrame) -> DataFrame:
 
 
 def start_counter(visits: Topic, updates: Topic, home: SharedPath) -> list[StreamingQuery]:
-    """Publish the running totals of the minutes that each batch of visits changes.
-
-    An aggregating query has only one output, so a second one sets the invalid messages aside.
-    """
-    counts = count_per_minute(visits.subscribe(session_with(home.spark, _COUNTER_SETTINGS)))
-    messages = visits.subscribe(home.spark)
-    invalid = parse_visit_keys(messages, "value").where("not valid")
+    """Publish the running totals of the minutes that each batch of visits changes, and log what came too late."""
 
     def publish(changed: DataFrame, batch: Batch) -> None:
-        # The state advances only if the batch is computed, even when the topic has it from an earlier attempt.
-        with cached(changed):
-            if changed.count():
-                updates.publish(update_records(changed), batch.name)
-
-    def set_aside(rejects: DataFrame, batch: Batch) -> None:
-        with cached(rejects):
-            if rejects.count():
-                Quarantine(home).keep(rejects, messages.columns, batch.name)
-
-    return [
-        start_batches(counts, home / "checkpoint", publish),
-        start_batches(invalid, home / "quarantine_checkpoint", set_aside),
-    ]
+        updates.publish(update_records(changed), batch.name)
+
+    steps = _parse_starts, _minutes_of_batch, running_counts
+    return consume_with_state(visits.subscribe(home.spark), home, *steps, publish, _COUNTER_SETTINGS)
 
 
 def start_upserts(updates: Topic, table: ServingTable, home: SharedPath) -> StreamingQuery:

@@ -1,63 +1,84 @@
 """Live versions of the reports: top pages, the referral flow, traffic spikes and the daily breakdowns."""
 
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from visitmill.functions.clock import DAY, HOUR, MINUTE, floor_to, local_day, period_begin, time_label
-from visitmill.functions.visit import DIMENSIONS
 from visitmill.jobs import reports
-from visitmill.operators import audience, pages, referrals
+from visitmill.operators import pages, referrals
 from visitmill.operators.parsing import is_blank_line, parse_visit_lines, parse_visit_pages, without_valid_text
 from visitmill.schema import PAGE, START
+from visitmill.sources.day_table import days_of
 from visitmill.sources.paths import SharedPath
 from visitmill.streaming.batches import Batch
-from visitmill.streaming.live_view import LiveView, shifted
+from visitmill.streaming.live_view import LiveView, StatefulView, shifted
 
 
-class TopPages(LiveView):
-    """Each hour's ten most hit pages. A batch appends its counts and ranks only its own hours anew."""
+def _contenders(leaders: DataFrame, changed: DataFrame, key: Sequence[str], total: str) -> DataFrame:
+    """Totals only grow, so a leader is either one already or has just changed. ``led`` tells the former."""
+    both = leaders.withColumn("led", F.lit(True)).unionByName(changed, allowMissingColumns=True)
+    return both.groupBy(*key).agg(F.max(total).alias(total), (F.count("led") > 0).alias("led"))
 
-    columns = "begin timestamp, rank int, pagePath string, count bigint"
 
-    def __init__(self, home: SharedPath) -> None:
-        super().__init__(home)
-        self._counts = self._day_table("counts", "begin timestamp, pagePath string, count bigint")
+class TopPages(StatefulView):
+    """Each hour's ten most hit pages. The state holds the hits of every hour and page."""
+
+    columns = "begin timestamp, rank int, pagePath string, count bigint"
 
     def parse(self, rows: DataFrame) -> DataFrame:
         return without_valid_text(parse_visit_pages(rows, "value"), "value")
 
-    def update(self, visits: DataFrame, days: list[date], batch: Batch) -> None:
-        if not batch.is_in(self._counts):
-            counts = pages.count_hits(visits, day=F.col("day"), begin=period_begin(START, HOUR))
-            self._counts.append(counts, batch.progress)
+    def condense(self, visits: DataFrame) -> DataFrame:
+        return pages.count_hits(visits, day=F.col("day"), begin=period_begin(START, HOUR))
 
-        # There are at most 25 of these for each day, however large the batch is.
-        hours = [hour for (hour,) in visits.select(floor_to(START, HOUR)).distinct().collect()]
-        is_touched = F.unix_seconds("begin").isin(hours)
-        by_page = self._counts.read(days).where(is_touched).groupBy("day", "begin", PAGE)
-        ranked = pages.rank_pages(by_page.agg(F.sum("count").alias("count")), ["begin"])
-        self.table.replace_days(days, self.table.read(days).where(~is_touched).unionByName(ranked), batch.progress)
+    def track(self, condensed: DataFrame) -> DataFrame:
+        return condensed.groupBy("day", "begin", PAGE).agg(F.sum("count").alias("count"))
 
+    def update(self, rows: DataFrame, batch: Batch) -> None:
+        days = days_of(rows)
+        contenders = _contenders(self.table.read(days), rows, ["day", "begin", PAGE], "count")
+        self.table.replace_days(days, pages.rank_pages(contenders, ["begin"]), batch.progress)
 
-class ReferralFlow(LiveView):
-    """Each day's referral flow, pooled by the top five of all its visits so far."""
+
+class ReferralFlow(StatefulView):
+    """Each day's referral flow, pooled by the top five of all its visits so far.
+
+    The state holds the visits of every source and landing page. A batch is pooled and added to the flow; only
+    when it brings a new name into a day's top five are that day's logged counts pooled anew.
+    """
 
     columns = "source string, target string, value bigint"
 
     def __init__(self, home: SharedPath) -> None:
         super().__init__(home)
         self._counts = self._day_table("counts", self.columns)
+        self._leaders = self._day_table("leaders", "side string, name string, visits bigint, rank int, led boolean")
 
     def parse(self, rows: DataFrame) -> DataFrame:
         return without_valid_text(parse_visit_pages(rows, "value"), "value")
 
-    def update(self, visits: DataFrame, days: list[date], batch: Batch) -> None:
+    def condense(self, visits: DataFrame) -> DataFrame:
+        return referrals.count_referrals(visits)
+
+    def track(self, condensed: DataFrame) -> DataFrame:
+        return referrals.name_totals(condensed).unionByName(condensed, allowMissingColumns=True)
+
+    def update(self, rows: DataFrame, batch: Batch) -> None:
+        days, is_total = days_of(rows), F.col("side").isNotNull()
+        counts = rows.where(~is_total).select(*self._counts.schema.names)
         if not batch.is_in(self._counts):
-            self._counts.add_to_totals(days, referrals.count_referrals(visits), ["value"], batch.progress)
-        self.table.replace_days(days, referrals.flow_links(self._counts.read(days)), batch.progress)
+            self._counts.append(counts, batch.progress)
+        if not batch.is_in(self._leaders):
+            contenders = _contenders(self._leaders.read(days), rows.where(is_total), ["day", "side", "name"], "visits")
+            self._leaders.replace_days(days, referrals.rank_totals(contenders), batch.progress)
+        leaders = self._leaders.read(days)
+        upset = days_of(leaders.where(~F.col("led")))
+        settled = self.table.read(days).unionByName(counts).where(~F.col("day").isin(upset))
+        flow = referrals.flow_links(settled.unionByName(self._counts.read(upset)), leaders)
+        self.table.replace_days(days, flow, batch.progress)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -79,9 +100,10 @@ class SpikeAlerts(LiveView):
         super().__init__(home)
         self._counts = self._day_table("counts", "minute bigint, count bigint")
 
-    def update(self, visits: DataFrame, days: list[date], batch: Batch) -> None:
+    def update(self, rows: DataFrame, batch: Batch) -> None:
+        days = days_of(rows)
         if not batch.is_in(self._counts):
-            minutes = visits.groupBy("day", floor_to(START, MINUTE).alias("minute")).count()
+            minutes = rows.groupBy("day", floor_to(START, MINUTE).alias("minute")).count()
             self._counts.add_to_totals(days, minutes, ["count"], batch.progress)
         changed = shifted(days, 0, 1)
         alerts = self._alerts(self._counts.read(shifted(days, -1, 0, 1)))
@@ -104,21 +126,14 @@ class SpikeAlerts(LiveView):
 class DailyBreakdowns(LiveView):
     """The daily system, browser and country reports. It follows a stream of export lines, not a topic."""
 
-    FIELDS = {
-        reports.SYSTEMS.name: DIMENSIONS["os"],
-        reports.BROWSERS.name: DIMENSIONS["browser"],
-        reports.COUNTRIES.name: DIMENSIONS["country"],
-    }
-
     columns = "report string, time string, label string, count bigint"
 
-    def follow(self, stream: DataFrame) -> StreamingQuery:
+    def follow(self, stream: DataFrame) -> list[StreamingQuery]:
         return super().follow(stream.where(~is_blank_line()))
 
     def parse(self, rows: DataFrame) -> DataFrame:
         return without_valid_text(parse_visit_lines(rows), "line").drop("trafficSource", "hits")
 
-    def update(self, visits: DataFrame, days: list[date], batch: Batch) -> None:
-        counts = audience.breakdowns(visits, F.col("day"), self.FIELDS)
-        named = counts.withColumnsRenamed({"period": "day", "dimension": "report", "value": "label"})
-        self.table.add_to_totals(days, named.withColumn("time", time_label("day", DAY)), ["count"], batch.progress)
+    def update(self, rows: DataFrame, batch: Batch) -> None:
+        counts = reports.daily_breakdowns(rows).withColumn("time", time_label("day", DAY))
+        self.table.add_to_totals(days_of(rows), counts, ["count"], batch.progress)

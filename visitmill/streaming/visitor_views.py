@@ -1,12 +1,15 @@
 """Live views of single visits and of the visitors behind them."""
 
-from datetime import date
+from collections.abc import Iterable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from visitmill.functions.clock import HOUR, MINUTE, floor_to, local_day, period_begin
 from visitmill.operators.groups import top_per_group
+from visitmill.operators.joins import split_join
 from visitmill.operators.parsing import parse_visit_keys
 from visitmill.operators.visitors import SESSION_GAP, merge_spans
 from visitmill.schema import START, VISITOR
@@ -15,7 +18,7 @@ from visitmill.sources.paths import SharedPath
 from visitmill.sources.quarantine import Quarantine
 from visitmill.sources.topics import ARRIVAL_ORDER
 from visitmill.streaming.batches import Batch
-from visitmill.streaming.live_view import LiveView, shifted
+from visitmill.streaming.live_view import LiveView, StatefulView
 
 
 class VisitArchive(LiveView):
@@ -26,8 +29,8 @@ class VisitArchive(LiveView):
     def parse(self, rows: DataFrame) -> DataFrame:
         return parse_visit_keys(rows, "value")
 
-    def update(self, visits: DataFrame, days: list[date], batch: Batch) -> None:
-        decoded = visits.withColumns({"event_time": F.timestamp_seconds(START), "visitorId": F.col(VISITOR)})
+    def update(self, rows: DataFrame, batch: Batch) -> None:
+        decoded = rows.withColumns({"event_time": F.timestamp_seconds(START), "visitorId": F.col(VISITOR)})
         self.table.append(decoded, batch.progress)
 
     def result(self) -> DataFrame:
@@ -38,30 +41,33 @@ class VisitArchive(LiveView):
         return both.select("partition_id", "msg_offset", "valid", "event_time", "visitorId")
 
 
-class DistinctVisits(LiveView):
-    """The first message of each visitor and start, and all messages without a visitor."""
+class DistinctVisits(StatefulView):
+    """The first message of each visitor and start, which are the state, and all messages without a visitor."""
 
     columns = "partition_id bigint, msg_offset bigint, fullVisitorId string, visitStartTime bigint, value binary"
 
     def parse(self, rows: DataFrame) -> DataFrame:
         return parse_visit_keys(rows, "value")
 
-    def update(self, visits: DataFrame, days: list[date], batch: Batch) -> None:
-        key = [VISITOR, START]
-        firsts = top_per_group(visits.where(F.col(VISITOR).isNotNull()), key, ARRIVAL_ORDER, 1).drop("rank")
-        # With the stored days on the left, a small batch is looked up in them without shuffling them.
-        seen = self.table.read(days).join(visits.select(*key).distinct(), key, "semi")
-        unseen = firsts.join(seen, key, "anti")
-        self.table.append(unseen.unionByName(visits.where(F.col(VISITOR).isNull())), batch.progress)
+    def condense(self, visits: DataFrame) -> DataFrame:
+        firsts = top_per_group(visits.where(F.col(VISITOR).isNotNull()), [VISITOR, START], ARRIVAL_ORDER, 1)
+        return firsts.drop("rank").unionByName(visits.where(F.col(VISITOR).isNull())).select(*self.table.schema.names)
+
+    def track(self, condensed: DataFrame) -> DataFrame:
+        is_known = F.col(VISITOR).isNotNull()
+        return condensed.where(is_known).dropDuplicates([VISITOR, START]).unionByName(condensed.where(~is_known))
+
+    def update(self, rows: DataFrame, batch: Batch) -> None:
+        self.table.append(rows, batch.progress)
 
     def result(self) -> DataFrame:
         return super().result().drop("value")
 
 
-class ActiveVisitors(LiveView):
+class ActiveVisitors(StatefulView):
     """Visits and exact distinct visitors in windows of ``LENGTH`` seconds that begin every ``SLIDE`` seconds.
 
-    A visitor is added to a window by the first batch that brings one of their visits into it.
+    The state holds each window's visitors, so one is added by the first batch that brings them into it.
     """
 
     LENGTH = 30 * MINUTE
@@ -69,92 +75,90 @@ class ActiveVisitors(LiveView):
 
     columns = "begin timestamp, visits bigint, visitors bigint"
 
-    def __init__(self, home: SharedPath) -> None:
-        super().__init__(home)
-        self._slots = self._day_table("slots", "fullVisitorId string, slot bigint, count bigint, batch string")
-
-    def update(self, visits: DataFrame, days: list[date], batch: Batch) -> None:
-        if not batch.is_in(self._slots):
-            slots = visits.groupBy("day", VISITOR, floor_to(START, self.SLIDE).alias("slot")).count()
-            self._slots.append(slots.withColumn("batch", F.lit(batch.name)), batch.progress)
+    def condense(self, visits: DataFrame) -> DataFrame:
+        return visits.groupBy(VISITOR, floor_to(START, self.SLIDE).alias("slot")).agg(F.count("*").alias("visits"))
 
-        present = visits.select(F.col(VISITOR).alias("present")).distinct()
-        nearby = self._slots.read(shifted(days, -1, 0, 1))
-        is_new = F.col("batch") == batch.name
+    def track(self, condensed: DataFrame) -> DataFrame:
         begins = F.sequence(F.col("slot") - self.LENGTH + self.SLIDE, "slot", F.lit(self.SLIDE))
-        gains = (
-            nearby.join(present, F.col(VISITOR).eqNullSafe(F.col("present")), "semi")
-            .withColumn("begin", F.explode(begins))
-            .groupBy("begin", VISITOR)
-            .agg(F.sum(F.when(is_new, F.col("count"))).alias("visits"), F.bool_and(is_new).alias("is_first"))
-            .where(F.col("visits") > 0)
-            .groupBy(local_day("begin").alias("day"), F.timestamp_seconds("begin").alias("begin"))
-            .agg(F.sum("visits").alias("visits"), F.count_if("is_first").alias("visitors"))
-        )
-        self.table.add_to_totals(shifted(days, -1, 0), gains, ["visits", "visitors"], batch.progress)
+        windows = condensed.select(F.explode(begins).alias("begin"), VISITOR, "visits")
+        newcomers = windows.drop("visits").dropDuplicates().selectExpr("begin", "0L AS visits", "1L AS visitors")
+        return newcomers.union(windows.selectExpr("begin", "visits", "0L"))
 
+    def update(self, rows: DataFrame, batch: Batch) -> None:
+        gains = rows.withColumns({"day": local_day("begin"), "begin": F.timestamp_seconds("begin")})
+        self.table.add_to_totals(days_of(gains), gains, ["visits", "visitors"], batch.progress)
 
-class VisitorSessions(LiveView):
-    """Each visitor's runs of visits at most ``SESSION_GAP`` apart, stored under the day on which they end.
 
-    A visit can only touch sessions that end no earlier than one gap before it, so older days are not read.
-    """
+class VisitorSessions(StatefulView):
+    """Each visitor's runs of visits at most ``SESSION_GAP`` apart.
 
-    columns = "fullVisitorId string, first bigint, last bigint, visits bigint"
+    The state holds a visitor's sessions, of which a day has room for 48. The table is only appended to: a new
+    session comes with the ``sign`` 1, and one that has been extended or merged is taken back by a row with -1.
+    """
 
-    def update(self, visits: DataFrame, days: list[date], batch: Batch) -> None:
-        added = visits.where(F.col(VISITOR).isNotNull()).select(
-            "day", VISITOR, F.col(START).alias("first"), F.col(START).alias("last"), F.lit(1).alias("visits")
-        )
-        reach = added.groupBy(F.col(VISITOR).alias("visitor")).agg(
-            (F.min("first") - SESSION_GAP).alias("since"), (F.max("last") + SESSION_GAP).alias("until")
+    columns = "fullVisitorId string, first bigint, last bigint, visits bigint, sign int"
+
+    def condense(self, visits: DataFrame) -> DataFrame:
+        spans = visits.selectExpr(VISITOR, f"{START} AS first", f"{START} AS last", "1 AS visits")
+        return merge_spans(spans.where(F.col(VISITOR).isNotNull()), ["visits"])
+
+    def track(self, condensed: DataFrame) -> DataFrame:
+        def take_in(key: tuple, spans: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            before = [tuple(session) for session in state.get[0]] if state.exists else []
+            after = []
+            for first, last, visits in sorted(before + [tuple(row[1:]) for part in spans for row in part.to_numpy()]):
+                if after and first - after[-1][1] <= SESSION_GAP:
+                    after[-1] = (after[-1][0], max(after[-1][1], last), after[-1][2] + visits)
+                else:
+                    after.append((first, last, visits))
+            state.update((after,))
+            changes = [(*key, *session, -1) for session in set(before) - set(after)]
+            changes += [(*key, *session, 1) for session in set(after) - set(before)]
+            yield pd.DataFrame(changes, columns=[VISITOR, "first", "last", "visits", "sign"])
+
+        return condensed.groupBy(VISITOR).applyInPandasWithState(
+            take_in, self.columns, "sessions array<array<bigint>>", "update", GroupStateTimeout.NoTimeout
         )
-        in_reach = [
-            F.col(VISITOR) == F.col("visitor"),
-            F.col("last") >= F.col("since"),
-            F.col("first") <= F.col("until"),
-        ]
-        earliest = min(shifted(days, -1))
-        recent = self.table.read(day for day in self.table.days() if day >= earliest)
-        # A merged session ends where one of its parts did, so no other days can change.
-        changed = {*days, *days_of(recent.join(reach, in_reach, "semi"))}
-        sessions = self.table.read(changed)
-        merged = merge_spans(sessions.join(reach, in_reach, "semi").unionByName(added), ["visits"])
-        rows = sessions.join(reach, in_reach, "anti").unionByName(merged.withColumn("day", local_day("last")))
-        self.table.replace_days(changed, rows, batch.progress)
+
+    def update(self, rows: DataFrame, batch: Batch) -> None:
+        self.table.append(rows.withColumn("day", local_day("last")), batch.progress)
 
     def result(self) -> DataFrame:
-        return super().result().withColumnsRenamed({"first": "first_start", "last": "last_start"})
+        sessions = super().result().groupBy(VISITOR, "first", "last", "visits").agg(F.sum("sign").alias("sign"))
+        return sessions.where(F.col("sign") > 0).drop("sign").toDF(VISITOR, "first_start", "last_start", "visits")
 
 
-class ReturningVisits(LiveView):
+class ReturningVisits(StatefulView):
     """Hourly visits by ``kind``: ``returning`` if ``history`` has an earlier visit, else ``new`` or ``unknown``.
 
-    The history is reduced to each visitor's first start once, when the job is first set up.
+    Each visitor's first start in the history goes into the state once, when the view is first started.
     """
 
     columns = "begin timestamp, kind string, visits bigint"
 
     def __init__(self, home: SharedPath, history: DataFrame) -> None:
         super().__init__(home)
-        first_seen = history.select(VISITOR, START).dropna().groupBy(VISITOR).agg(F.min(START).alias("first_seen"))
-        folder = home / "first_seen"
-        if not folder.exists():
-            with folder.publishing() as draft:
-                first_seen.write.parquet(str(draft))
-        self._first_seen = home.spark.read.schema(first_seen.schema).parquet(str(folder))
-
-    def update(self, visits: DataFrame, days: list[date], batch: Batch) -> None:
+        self.initial = history.select(VISITOR, START).dropna().groupBy(VISITOR).agg(F.min(START).alias("first_seen"))
+
+    def condense(self, visits: DataFrame) -> DataFrame:
         starts = visits.groupBy("day", VISITOR, START).agg(F.count("*").alias("visits"))
-        known = self._first_seen.join(visits.select(VISITOR).distinct(), VISITOR, "semi")
+        return starts.withColumn("first_seen", F.lit(None).cast("bigint"))
+
+    def track(self, condensed: DataFrame) -> DataFrame:
+        """In update mode the aggregate returns the state of just the visitors in the batch."""
+        looked_up = condensed.groupBy(VISITOR).agg(F.min("first_seen").alias("first_seen"))
+        return looked_up.unionByName(condensed.where(F.col("visits") > 0), allowMissingColumns=True)
+
+    def update(self, rows: DataFrame, batch: Batch) -> None:
+        starts = rows.where(F.col("visits") > 0).drop("first_seen")
         kind = (
             F.when(F.col(VISITOR).isNull(), "unknown")
             .when(F.col("first_seen") < F.col(START), "returning")
             .otherwise("new")
         )
         counts = (
-            starts.join(known, VISITOR, "left")
+            split_join(starts, rows.select(VISITOR, "first_seen").dropna(), [VISITOR], "left")
             .groupBy("day", period_begin(START, HOUR).alias("begin"), kind.alias("kind"))
             .agg(F.sum("visits").alias("visits"))
         )
-        self.table.add_to_totals(days, counts, ["visits"], batch.progress)
+        self.table.add_to_totals(days_of(starts), counts, ["visits"], batch.progress)
