@@ -43,10 +43,10 @@ class SentenceMachine(NamedTuple):
     pull: Expansion
     intercept: float
 
-    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Three signs per text, and its number of toxic sentences.
+    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Three signs per text, its number of toxic sentences and its number of words.
 
-        The signs are its worst margin, and the logarithms of how many words are toxic alone and how many it has.
+        The signs are its worst margin, how many of its words are toxic alone and, if any are, how long it is.
         """
         words, owners = _sentence_words(texts)
         pulls = self.pull(words.vocabulary)[words.ids]
@@ -54,8 +54,9 @@ class SentenceMachine(NamedTuple):
         worst = np.full(len(texts), -1.0)
         np.maximum.at(worst, owners, np.minimum(margins, 1))
         insults = np.bincount(owners[words.rows], np.clip(pulls + self.intercept + 0.5, 0, 1), len(texts))
-        signs = np.c_[worst, np.log1p(insults), np.log1p(np.bincount(owners[words.rows], minlength=len(texts)))]
-        return signs, np.bincount(owners[margins >= 0], minlength=len(texts))
+        sizes = np.bincount(owners[words.rows], minlength=len(texts))
+        signs = np.c_[worst, np.log1p(insults), np.minimum(insults, 1) * np.log1p(sizes)]
+        return signs, np.bincount(owners[margins >= 0], minlength=len(texts)), sizes
 
 
 class ToxicityModel(NamedTuple):
@@ -108,9 +109,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(chunk: pa.RecordBatch) -> list:
-        signs, toxic_sentences = model.machine.measure(chunk["text"])
+        signs, toxic_sentences, sizes = model.machine.measure(chunk["text"])
         scores = (1 + np.tanh(SLOPE * (signs @ model.weights + model.intercept) / 2)) / 2
-        return [*chunk.select(DOC).columns, np.where(signs[:, -1] > 0, scores, 0), toxic_sentences]
+        return [*chunk.select(DOC).columns, np.where(sizes > 0, scores, 0), toxic_sentences]
 
     texts = texts_of(docs).withColumn("text", _unspaced(F.col("text")))
     return map_chunks(texts, score, f"{DOC_SCHEMA}, score double, toxic_sentences long")
