@@ -50,6 +50,12 @@ def test_held_out_sentences_get_their_language_from_a_model_of_bounded_size(spar
     assert np.mean(np.array(by_id(found, "lang_pred")) == truth) >= 0.99
 
 
+def test_bytes_that_are_not_utf_8_part_words(spark):
+    # The broken byte is made up for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, 'aa' AS lang, cast(X'6261FF6265' AS string) AS text")
+    assert by_id(identify_languages(docs, train_language_model(docs)), "lang_pred") == ["aa"]
+
+
 def test_texts_without_letters_are_undetermined_and_ties_go_to_the_first_language(spark):
     examples = small_table(spark, [("b", "same"), ("a", "same")], EXAMPLE)
     docs = documents(spark, ["same", "日本", "12 ½ … \u0301!\u0301", None])

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
@@ -21,7 +22,10 @@ _ODD = np.int64(0x2545F4914F6CDD1D)
 
 
 def map_chunks(rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
-    """The columns that ``compute`` returns for each chunk of ``rows``, whose ``text`` must not be null."""
+    """The columns that ``compute`` returns for each chunk of ``rows``, whose ``text`` must not be null.
+
+    Bytes that are not UTF-8 reach it as the replacement character.
+    """
     columns = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,7 +35,7 @@ def map_chunks(rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], s
                 values = compute(batch.slice(first, stop - first))
                 yield pa.record_batch(list(values), names=columns.names).cast(columns)
 
-    return rows.mapInArrow(run, schema)
+    return rows.withColumn("text", F.make_valid_utf8("text")).mapInArrow(run, schema)
 
 
 class Shared[T]:

@@ -23,6 +23,8 @@ from visitmill.sources.scratch import stored
 MATCH, MISMATCH, GAP = 2, -1, -1
 # A shared run of this many words always holds a seed, and no weaker alignment counts unless it is a whole item.
 SURE_RUN = 8
+# An n-gram in this many documents is rare however small the corpus is.
+FEW = 10
 # Tasks test n-grams against a bit set of this many 64-bit words before anything is shuffled.
 SIEVE_WORDS = 1 << 20
 # An alignment step works on about this many cells at once.
@@ -48,6 +50,8 @@ def find_contamination(
     ``item_id``, ``score``, ``first_word`` and ``last_word`` (from 0); ties go to the smaller id, then the earlier
     place. Clean, null and empty texts have score 0 and nulls. Items with fewer words than a seed match nothing,
     and repeated items count once.
+    Repeated rows and rows without an id are judged like any other.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts, items = texts_of(docs), stored(_items(benchmark, seed_words))
     item_grams = items.select("item", F.posexplode("grams").alias("offset", "gram"))
@@ -117,7 +121,7 @@ def _seeds(item_grams: DataFrame, seen: DataFrame, seed_words: int, rare_share:
     run = along.rowsBetween(0, further)
     whole_run = (F.count("*").over(run) > further) | (F.col("offset") == 0)
     runs = counted.withColumn("sharing", F.when(whole_run, F.min("documents").over(run)))
-    allowed = 2 * F.max("sharing").over(along.rowsBetween(-further, 0)) + max(rare_share * seen.count(), 10)
+    allowed = 2 * F.max("sharing").over(along.rowsBetween(-further, 0)) + max(rare_share * seen.count(), FEW)
     return runs.withColumn("rare", F.col("documents") <= allowed).where("rare").select("gram", "item").distinct()
 
 

@@ -35,6 +35,7 @@ def exact_duplicates(docs: DataFrame, fan_in: int = 4, entries_per_node: int = 5
     Returns for every row ``doc_id``, ``text_hash``, ``keep_id`` (the group's smallest id), ``group_size``,
     ``kept`` and ``text_sha256``. Null and empty texts form one group. A missing id is the ``keep_id`` only of a
     group without any other. Repeated rows all count in ``group_size`` and get the same decision.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
 
     A node merges ``fan_in`` runs per level, and there are enough nodes for each to hold about
     ``entries_per_node`` entries of 60 bytes. Neither changes the result.

@@ -65,6 +65,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Words are runs of letters in lower case. A text that is null or has no letter is ``und`` with score 0, as is
     every text under a model that learned nothing. Ties go to the language that sorts first. The score is the
     winner's share of the likelihood, tempered by the root of the number of words because they are not independent.
+    Repeated rows and rows without an id are judged like any other.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     shared = Shared(docs.sparkSession, model)
 

@@ -31,6 +31,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
     ``first_word`` and ``last_word`` (from 0), ``template``, ``label`` and ``similarity``: one less the word edits
     per word. Only words that stand in a k-gram of the template count as right, so it is never too high.
     Templates shorter than ``gram_words`` are one k-gram. Null and empty texts have no words and no spans.
+    Repeated rows and rows without an id are judged like any other.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     grams, wordings = _template_tables(docs.sparkSession, templates, gram_words)
     shortest = min([gram_words, *(len(_words(template)) for template in templates)])

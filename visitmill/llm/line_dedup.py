@@ -28,6 +28,7 @@ def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
     Returns for every row ``doc_id``, ``text_hash``, the remaining ``text``, ``n_lines`` and ``n_removed``.
     Lines without words stay, and a null or empty text is one such line. Rows without an id come last.
     A repeated row is the same document again, and gets the same result.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = texts_of(docs)
     lines = stored(_distinct_lines(texts))

@@ -37,6 +37,7 @@ def mix_sources(
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target``, ``taken`` (words, repeats counted),
     ``copies``, ``source`` and ``budget``. Null is a source like any other, and one without a positive weight
     or without words gets nothing. Null and empty texts have size 0. Repeated rows all count, and go together.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     sized = _sized(docs, seed)
     mix = split_join(sized, _thresholds(sized, weights, budgets, max_epochs), ["stratum"])

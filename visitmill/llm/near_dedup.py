@@ -17,6 +17,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     ``group_size`` and ``kept``, which holds for the rows with that id. Null and empty texts have the fingerprint 0
     and link like any other. A missing id is the ``component_id`` only of a group without any other. Repeated rows
     all count and get the same result. The number of ``segments`` changes the cost of the search, not its result.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     prints = stored(document_fingerprints(docs, shingle_words))
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows")))

@@ -41,6 +41,7 @@ def resample_by_importance(
     Returns for every row ``doc_id``, ``text_hash``, ``log_weight``, ``sample_key`` (with the noise) and ``kept``.
     A null or blank text has no weight and is never drawn. The noise follows from ``seed``, id and text, so reruns
     agree and repeated rows go together. With an empty target all weights are 0 and the draw is uniform.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     raw_counts, target_counts = _bucket_counts(docs, buckets), _bucket_counts(target, buckets)
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *DOC), 12) + 0.5) / 2**52

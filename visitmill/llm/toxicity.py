@@ -106,6 +106,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Scores lie between 0 and 1, and those from 0.5 on mean toxic. A text that is null or has no word scores 0.
     Case and marks inside a word are ignored, and letters spelled out with spaces are read as one word.
+    Repeated rows and rows without an id are judged like any other.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def score(chunk: pa.RecordBatch) -> list:

@@ -25,7 +25,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", pref
     The host runs from the first ``://`` to ``/``, ``?`` or ``#`` and has A to Z lower-cased; the path follows up
     to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Every row is judged, also a repeated
     one or one without an id, and other columns are not read. A rule's null path is empty; rules that are
-    otherwise incomplete are ignored.
+    otherwise incomplete are ignored. Long URLs are read whole, and an empty table gives no rows.
     """
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, part) for part in (1, 2))
     page = F.struct("page_id", F.xxhash64("url").alias("url_hash")).alias("page")
