@@ -1,10 +1,12 @@
 """From raw documents to a training mix: quality, exact copies, near copies, benchmark leaks, source weights.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder, from which it
-reads only its side tables. All stages keep the columns of their input, whatever those are, and an empty
-input gives an empty output.
+reads only what it judges them by. All stages read texts whole and keep the columns of their input, whatever
+their names and nulls, and an empty input gives an empty output.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,13 @@ from visitmill.llm.mixing import mixed_corpus, rotating_weights
 from visitmill.llm.near_dedup import near_duplicates
 from visitmill.llm.quality import resample_by_importance
 from visitmill.llm.queries import MAX_EPOCHS, MIX_BUDGET, SOURCE_WEIGHTS, good_documents, read_table
+from visitmill.session import start_session
+from visitmill.sources.paths import SharedPath
 from visitmill.sources.scratch import stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what importance resampling towards the documents labelled as good does not draw, null and blank texts too."""
+    """Keep what importance resampling draws towards the documents labelled as good; never null or blank texts."""
     return without(docs, resample_by_importance(docs, good_documents(spark, sf_dir)).where(~F.col("kept")))
 
 
@@ -58,3 +62,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the mix, which appears only when it is complete")
+    options = parser.parse_args()
+    spark = start_session("corpus")
+    with SharedPath(spark, options.out).publishing() as draft:
+        run(spark, options.data).write.parquet(str(draft))
+
+
+if __name__ == "__main__":
+    main()
