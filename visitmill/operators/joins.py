@@ -70,6 +70,8 @@ class HotKeys:
 
         Rows are dealt to the parts by a hash of ``spread_by``, by default of all their columns.
         """
+        if not self.by_parts:
+            return rows.join(partners, list(on), how)
         key = F.xxhash64(*on)
         parts = F.coalesce(*[F.when(key.isin(keys), parts) for parts, keys in self.by_parts.items()], F.lit(1))
         cut = rows.withColumn("key_part", F.pmod(F.xxhash64(*(spread_by or rows.columns)), parts).cast("int"))
