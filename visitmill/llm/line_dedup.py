@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from visitmill.llm.components import connected_components
 from visitmill.llm.corpus import DOC, join_docs, texts_of
 from visitmill.llm.simhash import pigeonhole_neighbours, simhash
+from visitmill.operators.groups import join_summaries
 from visitmill.operators.joins import prefiltered, split_join
 from visitmill.sources.scratch import stored
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Letters, marks and digits. Naming a to z first spares most characters the Unicode lookup.
+_WORD = r"[a-z\p{L}\p{M}\p{N}]++"
 # The code points from U+1000 up to the surrogates; each word is hashed to one of them for the edit distance.
 _FIRST_SYMBOL, _SYMBOLS = 0x1000, 0xD800 - 0x1000
 
@@ -32,7 +34,9 @@ def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
     """
     texts = texts_of(docs)
     lines = stored(_distinct_lines(texts))
-    beaten = _beaten_lines(texts, lines, max_distance, min_similarity)
+    # A line is too short to be similar to any other if even one more word would be too great an edit.
+    editable = lines.where(F.col("size") >= min_similarity * (F.col("size") + 1) - 1e-9).drop("size")
+    beaten = _beaten_lines(texts, editable, max_distance, min_similarity)
     firsts = lines.join(beaten, ["line", "fingerprint"], "left_anti").select("place.*")
     return _rebuilt(texts, firsts.groupBy(*DOC).agg(F.collect_list("line_no").alias("firsts")))
 
@@ -43,17 +47,19 @@ def line_words(line: Column | str) -> Column:
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """Each normalised ``line`` as a hash, with its first ``place`` and its ``fingerprint``.
+    """Each normalised ``line`` as a hash, with its ``size`` in words, its first ``place`` and its ``fingerprint``.
 
     The fingerprint weighs each distinct word by its length. Counting words instead would let the
     short, frequent ones pull all lines of a language into the same few buckets.
     """
     lines = texts.select(*DOC, F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    worded = lines.select(*DOC, "line_no", line_words("raw").alias("words")).withColumn("line", F.xxhash64("words"))
-    words = worded.withColumn("word", F.explode(F.array_distinct("words")))
+    worded = lines.select(*DOC, "line_no", line_words("raw").alias("words"))
+    hashed = worded.withColumns({"line": F.xxhash64("words"), "size": F.size("words")})
+    words = hashed.withColumn("word", F.explode(F.array_distinct("words")))
     features = words.withColumns({"feature": F.xxhash64("word"), "weight": F.octet_length("word")})
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOC, "line_no")
-    return simhash(features, [*DOC, "line_no", "line"]).groupBy("line", "fingerprint").agg(F.min(place).alias("place"))
+    prints = simhash(features, [*DOC, "line_no", "line", "size"])
+    return prints.groupBy("line", "size", "fingerprint").agg(F.min(place).alias("place"))
 
 
 def _beaten_lines(texts: DataFrame, lines: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
@@ -75,7 +81,8 @@ def _suspects(lines: DataFrame, prints: DataFrame, near: DataFrame) -> DataFrame
     ends = near.select(F.explode(F.array("a", "b")).alias("fingerprint"))
     wanted = ends.union(prints.where(F.col("lines") > 1).select("fingerprint"))
     leaders = stored(prefiltered(prints, wanted, ["fingerprint"]).join(wanted, "fingerprint", "left_semi"))
-    return stored(prefiltered(lines, leaders, ["fingerprint"]).join(leaders.drop("lines"), "fingerprint"))
+    suspects = join_summaries(prefiltered(lines, leaders, ["fingerprint"]), leaders, ["fingerprint"], size="lines")
+    return stored(suspects.drop("lines"))
 
 
 def _spelled(texts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -129,7 +136,7 @@ def _cell_links(members: DataFrame, near: DataFrame, min_similarity: float) -> D
 
 def _rebuilt(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     """The texts with only their ``firsts`` and their lines without words."""
-    split = join_docs(texts, firsts, "left").withColumn("lines", F.split("text", "\n"))
+    split = join_docs(texts, firsts.hint("shuffle_hash"), "left").withColumn("lines", F.split("text", "\n"))
     wordless = F.array_compact(F.transform("lines", lambda line, line_no: F.when(~line.rlike(_WORD), line_no)))
     staying = split.withColumn("stay", F.sort_array(F.concat(F.coalesce("firsts", F.array()), wordless)))
     return staying.select(
