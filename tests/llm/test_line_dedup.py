@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -16,6 +16,7 @@ from tests.llm.corpora import (
     majority_bits,
     smallest_reachable,
 )
+from visitmill.llm import line_dedup
 from visitmill.llm.line_dedup import dedup_lines
 
 
@@ -57,6 +58,7 @@ def test_one_line_of_each_connected_group_stays(spark, distance, similarity):
             words[a], words[b] = (words[b], words[a]) if rng.random() < 0.7 else (words[a], "new")
             lines.append(" ".join(words))
         lines.append(" ".join(reversed(words)))
+    lines += ["again " * times for times in [*range(1, 30), *range(45, 60, 2), 90]]
     rng.shuffle(lines)
     texts = ["\n".join(lines[at : at + 6]) for at in range(0, len(lines), 6)]
     expected = deduplicated(texts, distance, similarity)
@@ -64,6 +66,15 @@ def test_one_line_of_each_connected_group_stays(spark, distance, similarity):
     assert deduplicated(texts, distance, 1.0) != expected != deduplicated(texts, distance, 0.0)
 
 
+def test_a_flood_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    words, links = " ".join(made_up_words(random.Random(8), 300)), []
+    texts = [f"{words} {''.join(name)}" for name in product("abcdefghijklmn", repeat=3)]
+    components = line_dedup.connected_components
+    monkeypatch.setattr(line_dedup, "connected_components", lambda found: links.append(found) or components(found))
+    assert sum(by_id(dedup_lines(documents(spark, texts)), "n_removed")) == len(texts) - 1
+    assert links[0].count() < 3 * len(texts)
+
+
 def test_case_punctuation_and_numbers_make_no_new_line(spark):
     texts = ["Page 1 of 20\n\nÉté à Paris.\r\npage 2 of 20!", "Own words\n\n  été, à PARIS", "PAGE 3 OF 7", None]
     assert sorted(dedup_lines(documents(spark, texts)).drop("text_hash").collect()) == [

@@ -4,6 +4,8 @@ Lines travel as hashes. Their words are read a second time only where fingerprin
 documents learn which of their lines come first in a group, so no step joins on a frequent line.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +13,15 @@ from visitmill.llm.components import connected_components
 from visitmill.llm.corpus import DOC, join_docs, texts_of
 from visitmill.llm.simhash import pigeonhole_neighbours, simhash
 from visitmill.operators.groups import join_summaries
-from visitmill.operators.joins import prefiltered, split_join
+from visitmill.operators.joins import HotKeys, prefiltered, split_join
 from visitmill.sources.scratch import stored
 
 # Letters, marks and digits. Naming a to z first spares most characters the Unicode lookup.
 _WORD = r"[a-z\p{L}\p{M}\p{N}]++"
 # The code points from U+1000 up to the surrogates; each word is hashed to one of them for the edit distance.
 _FIRST_SYMBOL, _SYMBOLS = 0x1000, 0xD800 - 0x1000
+# The lines of a fingerprint are compared in several tasks if it has more than this many.
+_LINES_PER_TASK = 256
 
 
 def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8) -> DataFrame:
@@ -32,6 +36,8 @@ def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
     A repeated row is the same document again, and gets the same result.
     Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
     texts = texts_of(docs)
     lines = stored(_distinct_lines(texts))
     # A line is too short to be similar to any other if even one more word would be too great an edit.
@@ -64,7 +70,7 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 
 def _beaten_lines(texts: DataFrame, lines: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
     """The distinct lines that are linked, directly or not, to one with an earlier place."""
-    prints = stored(lines.groupBy("fingerprint").agg(F.min("line").alias("leader"), F.count("*").alias("lines")))
+    prints = stored(lines.groupBy("fingerprint").agg(F.count("*").alias("lines")))
     near = stored(pigeonhole_neighbours(prints, max_distance))
     suspects = stored(_spelled(texts, _suspects(lines, prints, near)))
     members = stored(_cells(suspects, min_similarity))
@@ -77,12 +83,11 @@ def _beaten_lines(texts: DataFrame, lines: DataFrame, max_distance: int, min_sim
 
 
 def _suspects(lines: DataFrame, prints: DataFrame, near: DataFrame) -> DataFrame:
-    """The lines that share their fingerprint or have one nearby, each with the ``leader`` of its fingerprint."""
+    """The lines that share their fingerprint or have one nearby."""
     ends = near.select(F.explode(F.array("a", "b")).alias("fingerprint"))
     wanted = ends.union(prints.where(F.col("lines") > 1).select("fingerprint"))
-    leaders = stored(prefiltered(prints, wanted, ["fingerprint"]).join(wanted, "fingerprint", "left_semi"))
-    suspects = join_summaries(prefiltered(lines, leaders, ["fingerprint"]), leaders, ["fingerprint"], size="lines")
-    return stored(suspects.drop("lines"))
+    chosen = stored(prefiltered(prints, wanted, ["fingerprint"]).join(wanted, "fingerprint", "left_semi"))
+    return stored(join_summaries(prefiltered(lines, chosen, ["fingerprint"]), chosen, ["fingerprint"], size="lines"))
 
 
 def _spelled(texts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -104,34 +109,39 @@ def _similar(one: str, other: str, min_similarity: float) -> Column:
 
 
 def _cells(suspects: DataFrame, min_similarity: float) -> DataFrame:
-    """Add ``cell``: the leader of the line's fingerprint if the two are similar, else the line itself.
+    """Add ``cell``: the leader of the lines with this fingerprint and about this length if it is similar to that one.
 
-    A cell is connected already, so its lines are never compared with each other.
+    Any other line is a cell of its own. A cell is connected already, so its lines are never compared with each other.
     """
-    leaders = suspects.where(F.col("line") == F.col("leader")).selectExpr("leader", "symbols AS leader_symbols")
-    cell = F.when(_similar("symbols", "leader_symbols", min_similarity), F.col("leader")).otherwise(F.col("line"))
-    cell = F.when(F.col("line") == F.col("leader"), F.col("line")).otherwise(cell)
-    compared = split_join(suspects, leaders, ["leader"], spread_by=["line"])
+    band = F.floor(F.log(F.length("symbols")) / -math.log(min_similarity - 1e-9))
+    peers = suspects.withColumn("band", band)
+    leaders = peers.groupBy("fingerprint", "band").agg(F.min(F.struct("line", "symbols")).alias("leader"))
+    follows = (F.col("line") != F.col("leader.line")) & _similar("symbols", "leader.symbols", min_similarity)
+    cell = F.when(follows, F.col("leader.line")).otherwise(F.col("line"))
+    compared = split_join(peers, leaders, ["fingerprint", "band"], spread_by=["line"])
     return compared.select("line", "fingerprint", "place", "symbols", cell.alias("cell"))
 
 
 def _cell_links(members: DataFrame, near: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs of cells with close fingerprints that hold a pair of similar lines.
 
-    The lines that name the cells are compared first, and the others only if those two differ.
+    The lines that name the cells are compared first. Only if those differ does each line of the one cell look
+    for a similar one in the other.
     """
-    heads = members.where(F.col("line") == F.col("cell")).select("fingerprint", "cell", "symbols")
+    crowded = HotKeys.of(members, ["fingerprint"], largest_part=_LINES_PER_TASK)
+
+    def with_lines(pairs: DataFrame, lines: DataFrame, side: str) -> DataFrame:
+        named = lines.select("fingerprint", "cell", "symbols").toDF(f"print_{side}", side, f"symbols_{side}")
+        return crowded.join(named, pairs, [name for name in named.columns if name in pairs.columns])
+
+    heads, similar = members.where(F.col("line") == F.col("cell")), _similar("symbols_a", "symbols_b", min_similarity)
     divided = heads.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint", "fingerprint")
-    pairs = near.union(divided).toDF("print_a", "print_b").join(heads.toDF("print_a", "a", "one"), "print_a")
-    pairs = pairs.join(heads.toDF("print_b", "b", "other"), "print_b")
+    pairs = with_lines(with_lines(near.union(divided).toDF("print_a", "print_b"), heads, "a"), heads, "b")
     pairs = pairs.where((F.col("print_a") != F.col("print_b")) | (F.col("a") < F.col("b")))
-    similar = _similar("one", "other", min_similarity)
-    tried = stored(pairs.select("a", "b", similar.alias("similar")))
-    lines = members.select("cell", "line", "symbols")
-    rest = tried.where(~F.col("similar")).join(lines.toDF("a", "line_a", "one"), "a")
-    rest = rest.join(lines.toDF("b", "line_b", "other"), "b")
-    rest = rest.where(((F.col("line_a") != F.col("a")) | (F.col("line_b") != F.col("b"))) & similar)
-    return tried.where("similar").select("a", "b").union(rest.select("a", "b").distinct())
+    tried = stored(pairs.select("print_a", "a", "b", similar.alias("similar")))
+    others = members.selectExpr("cell", "symbols AS symbols_b")
+    found = with_lines(tried.where("NOT similar"), members, "a").join(others, F.expr("b = cell") & similar, "left_semi")
+    return tried.where("similar").select("a", "b").union(found.select("a", "b").distinct())
 
 
 def _rebuilt(texts: DataFrame, firsts: DataFrame) -> DataFrame:
