@@ -53,7 +53,7 @@ def test_whole_edited_and_partial_copies_are_found_and_clean_texts_are_left_alon
         (True, 1, n, pytest.approx(best_points(items[n], words) / MATCH / len(items[n])), 3000, 2999 + len(words))
         for n, words in planted
     ]
-    assert [row[2:] for row in sorted(found.collect())] == expected + [(False, 0, None, 0, None, None)] * len(clean)
+    assert [row[2:-1] for row in sorted(found.collect())] == expected + [(False, 0, None, 0, None, None)] * len(clean)
 
 
 def test_a_much_leaked_item_keeps_its_seeds_but_its_stock_phrase_is_none(spark, monkeypatch):
@@ -72,5 +72,5 @@ def test_ties_go_to_the_smaller_item_and_an_empty_benchmark_finds_nothing(spark)
     text = " ".join(made_up_words(random.Random(19), 20))
     docs = documents(spark, [text])
     found = find_contamination(docs, benchmark(spark, [text, text]).union(benchmark(spark, [text])))
-    assert found.select("n_items", "item_id").collect() == [(2, 0)]
+    assert found.select("n_items", "item_id", "matches").collect() == [(2, 0, [(0, 0, 19, 1.0), (1, 0, 19, 1.0)])]
     assert by_id(find_contamination(docs, benchmark(spark, [])), "contaminated") == [False]

@@ -48,8 +48,8 @@ def find_contamination(
 
     Returns for every row ``doc_id``, ``text_hash``, ``contaminated``, ``n_items``, and of the best alignment the
     ``item_id``, ``score``, ``first_word`` and ``last_word`` (from 0); ties go to the smaller id, then the earlier
-    place. Clean, null and empty texts have score 0 and nulls. Items with fewer words than a seed match nothing,
-    and repeated items count once.
+    place. ``matches`` has the same for every item found. Clean, null and empty texts have score 0 and nulls.
+    Items with fewer words than a seed match nothing, and repeated items count once.
     Repeated rows and rows without an id are judged like any other.
     Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
@@ -196,16 +196,21 @@ def smith_waterman(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray,
 
 
 def _report(documents: DataFrame, copies: DataFrame) -> DataFrame:
-    shortfall = (1 - F.col("points") / (MATCH * F.col("item_length"))).alias("shortfall")
+    rank = (-F.col("points") / (MATCH * F.col("item_length"))).alias("rank")
     ends = [(F.col("start") + F.col(end)).alias(f"{end}_word") for end in ("first", "last")]
-    per_item = copies.groupBy(*DOC, "item_id").agg(F.min(F.struct(shortfall, "item_id", *ends)).alias("best"))
-    found = per_item.groupBy(*DOC).agg(F.count("*").alias("n_items"), F.min("best").alias("best"))
-    return join_docs(documents, found, "left").select(
+    per_item = copies.groupBy(*DOC, "item_id").agg(F.min(F.struct(rank, "item_id", *ends)).alias("best"))
+    found = per_item.groupBy(*DOC).agg(F.sort_array(F.collect_list("best")).alias("found"))
+    matches = F.transform(
+        F.coalesce("found", F.array()), lambda match: match.withField("score", -match["rank"]).dropFields("rank")
+    )
+    reported = join_docs(documents, found, "left").withColumn("matches", matches)
+    return reported.withColumn("best", F.get("matches", 0)).select(
         *DOC,
         F.col("best").isNotNull().alias("contaminated"),
-        F.zeroifnull("n_items").alias("n_items"),
+        F.size("matches").alias("n_items"),
         "best.item_id",
-        F.zeroifnull(1 - F.col("best.shortfall")).alias("score"),
+        F.zeroifnull("best.score").alias("score"),
         "best.first_word",
         "best.last_word",
+        "matches",
     )

@@ -82,7 +82,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a copy of a benchmark item, and which item, where and how close."""
-    return find_contamination(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")).drop("text_hash")
+    found = find_contamination(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.drop("text_hash", "matches")
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
