@@ -47,7 +47,7 @@ def multi_index_neighbours(fingerprints: DataFrame, max_distance: int, segments:
     flip = F.explode(F.array(*[_longs(_ball(mask, radius)) for mask in masks])[F.col("table")])
     flipped = table.withColumn("flip", flip).withColumn("probe", F.col("key").bitwiseXOR(F.col("flip")))
     probes = flipped.where(F.col("probe") <= F.col("key")).selectExpr("table", "probe AS key", "a AS b", "flip")
-    matches = split_join(table, probes, ["key", "table"], largest_part=BUCKET_PART)
+    matches = _looked_up(table, probes)
     return _verified(matches.where((F.col("flip") != 0) | (F.col("a") < F.col("b"))), masks, radius, max_distance)
 
 
@@ -60,7 +60,7 @@ def pigeonhole_neighbours(fingerprints: DataFrame, max_distance: int, blocks: in
     blocks = blocks or _blocks_for(fingerprints.count(), max_distance)
     masks = [sum(chosen) for chosen in combinations(_segment_masks(blocks), blocks - max_distance)]
     table = _keyed(fingerprints, masks)
-    matches = split_join(table, table.withColumnRenamed("a", "b"), ["key", "table"], largest_part=BUCKET_PART)
+    matches = _looked_up(table, table.withColumnRenamed("a", "b"))
     return _verified(matches.where(F.col("a") < F.col("b")), masks, 0, max_distance)
 
 
@@ -92,6 +92,11 @@ def _keyed(fingerprints: DataFrame, masks: Sequence[int]) -> DataFrame:
     return entries.select("table", F.col("a").bitwiseAND(F.col("mask")).alias("key"), "a")
 
 
+def _looked_up(table: DataFrame, probes: DataFrame) -> DataFrame:
+    """Both sides are many times larger than the fingerprints by which Spark estimates them, so neither is broadcast."""
+    return split_join(table.hint("merge"), probes, ["key", "table"], largest_part=BUCKET_PART)
+
+
 def _verified(matches: DataFrame, masks: Sequence[int], radius: int, max_distance: int) -> DataFrame:
     """The matches whose complete distance is small enough, each from the first table that finds it."""
     differing = F.col("a").bitwiseXOR(F.col("b"))
