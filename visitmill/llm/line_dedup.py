@@ -43,8 +43,10 @@ def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
     # A line is too short to be similar to any other if even one more word would be too great an edit.
     editable = lines.where(F.col("size") >= min_similarity * (F.col("size") + 1) - 1e-9).drop("size")
     beaten = _beaten_lines(texts, editable, max_distance, min_similarity)
-    firsts = lines.join(beaten, ["line", "fingerprint"], "left_anti").select("place.*")
-    return _rebuilt(texts, firsts.groupBy(*DOC).agg(F.collect_list("line_no").alias("firsts")))
+    marks = lines.selectExpr("place.*", "false AS beaten").union(beaten.selectExpr("place.*", "true"))
+    firsts = F.array_except(F.collect_list("line_no"), F.collect_list(F.when(F.col("beaten"), F.col("line_no"))))
+    # A document's lines lie scattered over all tasks, so gathering them before the shuffle would gain nothing.
+    return _rebuilt(texts, marks.repartition(*DOC).groupBy(*DOC).agg(firsts.alias("firsts")))
 
 
 def line_words(line: Column | str) -> Column:
@@ -69,24 +71,24 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 
 
 def _beaten_lines(texts: DataFrame, lines: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
-    """The distinct lines that are linked, directly or not, to one with an earlier place."""
+    """The ``place`` of each distinct line that is linked, directly or not, to an earlier one."""
     prints = stored(lines.groupBy("fingerprint").agg(F.count("*").alias("lines")))
     near = stored(pigeonhole_neighbours(prints, max_distance))
     suspects = stored(_spelled(texts, _suspects(lines, prints, near)))
     members = stored(_cells(suspects, min_similarity))
     linked = connected_components(_cell_links(members, near, min_similarity)).toDF("cell", "group")
-    labelled = split_join(members.drop("symbols"), linked, ["cell"], "left")
+    labelled = split_join(members.select("cell", "place"), linked, ["cell"], "left")
     grouped = stored(labelled.withColumn("group", F.coalesce("group", "cell")))
     winners = grouped.groupBy("group").agg(F.min("place").alias("winner"))
     contest = split_join(grouped, winners, ["group"])
-    return contest.where(F.col("place") != F.col("winner")).select("line", "fingerprint")
+    return contest.where(F.col("place") != F.col("winner")).select("place")
 
 
 def _suspects(lines: DataFrame, prints: DataFrame, near: DataFrame) -> DataFrame:
     """The lines that share their fingerprint or have one nearby."""
     ends = near.select(F.explode(F.array("a", "b")).alias("fingerprint"))
     wanted = ends.union(prints.where(F.col("lines") > 1).select("fingerprint"))
-    chosen = stored(prefiltered(prints, wanted, ["fingerprint"]).join(wanted, "fingerprint", "left_semi"))
+    chosen = stored(prefiltered(prints, wanted, ["fingerprint"]).join(wanted.distinct(), "fingerprint"))
     return stored(join_summaries(prefiltered(lines, chosen, ["fingerprint"]), chosen, ["fingerprint"], size="lines"))
 
 
@@ -146,7 +148,7 @@ def _cell_links(members: DataFrame, near: DataFrame, min_similarity: float) -> D
 
 def _rebuilt(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     """The texts with only their ``firsts`` and their lines without words."""
-    split = join_docs(texts, firsts.hint("shuffle_hash"), "left").withColumn("lines", F.split("text", "\n"))
+    split = join_docs(texts, firsts, "left").withColumn("lines", F.split("text", "\n"))
     wordless = F.array_compact(F.transform("lines", lambda line, line_no: F.when(~line.rlike(_WORD), line_no)))
     staying = split.withColumn("stay", F.sort_array(F.concat(F.coalesce("firsts", F.array()), wordless)))
     return staying.select(

@@ -93,8 +93,12 @@ def _keyed(fingerprints: DataFrame, masks: Sequence[int]) -> DataFrame:
 
 
 def _looked_up(table: DataFrame, probes: DataFrame) -> DataFrame:
-    """Both sides are many times larger than the fingerprints by which Spark estimates them, so neither is broadcast."""
-    return split_join(table.hint("merge"), probes, ["key", "table"], largest_part=BUCKET_PART)
+    """Both sides are many times larger than the fingerprints by which Spark estimates them, so neither is broadcast.
+
+    Table and key are hashed into one number, by which Spark can sort without comparing rows.
+    """
+    table, probes = (rows.withColumn("key", F.xxhash64("table", "key")) for rows in (table, probes))
+    return split_join(table.hint("merge"), probes.drop("table"), ["key"], largest_part=BUCKET_PART)
 
 
 def _verified(matches: DataFrame, masks: Sequence[int], radius: int, max_distance: int) -> DataFrame:
