@@ -15,6 +15,8 @@ from visitmill.operators.groups import SALTS
 
 # A join cuts at most this many keys into parts; no other key can hold even 0.2% of the rows.
 HOT_KEYS = 500
+# Hot keys are looked for in one row of this many. They decide only how a join is spread, never what it returns.
+SAMPLE_STEP = 32
 # Parts go to tasks by chance, so they are made this many times smaller than a task's share.
 PARTS_PER_TASK = 4
 # A Bloom filter has at most this many words of 64 bits, which serve some twenty million keys well.
@@ -52,9 +54,10 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, on: Sequence[str], largest_part: float = math.inf) -> HotKeys:
-        """Count the keys of ``rows``. One is hot if it has more rows than an average task, or than ``largest_part``."""
-        counts = rows.select(F.xxhash64(*on).alias("key")).rollup("key").count()
-        sizes = dict(counts.orderBy(F.desc("count")).take(HOT_KEYS + 1))
+        """The keys with more of the ``rows`` than an average task gets, or than ``largest_part``, told by a sample."""
+        counts = rows.select(F.xxhash64(*on).alias("key")).sample(1 / SAMPLE_STEP, seed=0).rollup("key").count()
+        largest = counts.where(F.col("count") > 2).orderBy(F.desc("count")).take(HOT_KEYS + 1)
+        sizes = {hashed: count * SAMPLE_STEP for hashed, count in largest}
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         part = min(math.ceil(sizes.pop(None, 0) / tasks), largest_part)
         by_parts = defaultdict(list)
