@@ -20,8 +20,8 @@ from visitmill.sources.scratch import stored
 _WORD = r"[a-z\p{L}\p{M}\p{N}]++"
 # The code points from U+1000 up to the surrogates; each word is hashed to one of them for the edit distance.
 _FIRST_SYMBOL, _SYMBOLS = 0x1000, 0xD800 - 0x1000
-# The lines of a fingerprint are compared in several tasks if it has more than this many.
-_LINES_PER_TASK = 256
+# The cells of a fingerprint are compared in several tasks if it has more than this many.
+_CELLS_PER_TASK = 256
 
 
 def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8) -> DataFrame:
@@ -130,19 +130,16 @@ def _cell_links(members: DataFrame, near: DataFrame, min_similarity: float) -> D
     The lines that name the cells are compared first. Only if those differ does each line of the one cell look
     for a similar one in the other.
     """
-    crowded = HotKeys.of(members, ["fingerprint"], largest_part=_LINES_PER_TASK)
-
-    def with_lines(pairs: DataFrame, lines: DataFrame, side: str) -> DataFrame:
-        named = lines.select("fingerprint", "cell", "symbols").toDF(f"print_{side}", side, f"symbols_{side}")
-        return crowded.join(named, pairs, [name for name in named.columns if name in pairs.columns])
-
-    heads, similar = members.where(F.col("line") == F.col("cell")), _similar("symbols_a", "symbols_b", min_similarity)
+    heads = members.where(F.col("line") == F.col("cell")).select("fingerprint", "cell", "symbols")
+    crowded = HotKeys.of(heads, ["fingerprint"], largest_part=_CELLS_PER_TASK)
     divided = heads.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint", "fingerprint")
-    pairs = with_lines(with_lines(near.union(divided).toDF("print_a", "print_b"), heads, "a"), heads, "b")
-    pairs = pairs.where((F.col("print_a") != F.col("print_b")) | (F.col("a") < F.col("b")))
-    tried = stored(pairs.select("print_a", "a", "b", similar.alias("similar")))
-    others = members.selectExpr("cell", "symbols AS symbols_b")
-    found = with_lines(tried.where("NOT similar"), members, "a").join(others, F.expr("b = cell") & similar, "left_semi")
+    pairs = near.union(divided).toDF("print_a", "print_b")
+    for side in "ab":
+        pairs = crowded.join(heads.toDF(f"print_{side}", side, f"symbols_{side}"), pairs, [f"print_{side}"])
+    similar = _similar("symbols_a", "symbols_b", min_similarity)
+    tried = stored(pairs.where("print_a <> print_b OR a < b").select("a", "b", similar.alias("similar")))
+    searching = split_join(members.selectExpr("cell AS a", "symbols AS symbols_a"), tried.where("NOT similar"), ["a"])
+    found = searching.join(members.selectExpr("cell", "symbols AS symbols_b"), F.expr("b = cell") & similar, "semi")
     return tried.where("similar").select("a", "b").union(found.select("a", "b").distinct())
 
 
