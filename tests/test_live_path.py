@@ -219,6 +219,16 @@ def test_a_broker_address_gives_the_connector_its_options(spark):
         topics.open_topic(spark, "kafka://one.invalid:9092")
 
 
+def test_a_broker_gets_an_ordered_feed_in_order_and_once(spark, folder, tmp_path, monkeypatch):
+    sent, starts = [], [NOON + second * 37 % 100 for second in range(100)]
+    monkeypatch.setattr(topics.KafkaTopic, "publish", lambda _, records, lot: sent.extend(records.collect()))
+    write_export(tmp_path / "exports", "1.json", map(visit, starts))
+    for _ in range(2):
+        lines = read_exports(spark, str(folder / "exports"))
+        feed.feed_exports(lines, topics.open_topic(spark, "kafka://one.invalid:9092/visits"), folder, slice_rows=25)
+    assert [json.loads(record.value)["visitStartTime"] for record in sent] == sorted(starts)
+
+
 def test_records_convert_to_and_from_the_connectors_columns(spark):
     outgoing = small_table(spark, [("k", b"v", {"h": "x"})], "key string, value binary, headers map<string, string>")
     assert topics.to_kafka_records(outgoing).collect() == [("k", b"v", [("h", b"x")])]
