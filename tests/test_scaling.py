@@ -109,15 +109,14 @@ def test_a_bloom_filter_passes_all_wanted_rows_and_few_others(skewed):
 @pytest.mark.parametrize(
     "operator",
     [
-        audience.audience_cube,
         partial(importance.page_importance, max_error=math.inf, links_per_task=1000),
         communities.page_communities,
         depth.click_depth,
     ],
 )
-def test_no_join_key_holds_the_rows_of_the_busiest_visitor_or_the_hub_page(skewed, monkeypatch, operator):
+def test_no_join_key_holds_the_links_of_the_hub_page(skewed, monkeypatch, operator):
     size, join, shares = 2000, type(skewed).join, []
-    records = [visit(0, str(n % 2 * n), ["/start", f"/{n}", "/start"], country=str(n)) for n in range(size)]
+    records = [visit(0, pages=["/start", f"/{n}", "/start"]) for n in range(size)]
     visits = frame(skewed.sparkSession, records)
 
     def measured_join(rows: DataFrame, other: DataFrame, on, *how) -> DataFrame:
@@ -131,6 +130,15 @@ def test_no_join_key_holds_the_rows_of_the_busiest_visitor_or_the_hub_page(skewe
     assert 0 < max(shares) < 0.15
 
 
+def test_the_cube_shares_the_busiest_visitor_among_tasks_and_still_counts_them_once(skewed, monkeypatch):
+    visits = frame(skewed.sparkSession, [visit(0, str(n) if n % 2 else None, country=str(n)) for n in range(2000)])
+    step, cells = audience._with_varying_axes, []
+    monkeypatch.setattr(audience, "_with_varying_axes", lambda *args: cells.append(step(*args)) or cells[0])
+    totals = audience.audience_cube(visits).where(F.col("grain").isin("0000", "1011")).select("visits", "visitors")
+    assert rows_of(totals) == [(2000, 1001)] * 2
+    assert largest_share(cells[0].where(F.col("varying") >= 0)) < 0.25
+
+
 def test_positions_run_through_a_group_that_spans_many_tasks(skewed):
     slices = ordered.sorted_slices(skewed, ["group", "id"])
     assert largest_share(slices) < 0.25

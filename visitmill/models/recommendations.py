@@ -1,6 +1,6 @@
 """Pages for each visitor that similar visitors have viewed and they have not."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitmill.functions import visit
@@ -11,41 +11,50 @@ from visitmill.operators.pages import MENU_DEPTH, deepest_section
 from visitmill.schema import PAGE, VISITOR
 from visitmill.sources.scratch import stored
 
+# Seen places of a ranking are noted as bits, this many to a row. Nearly all visitors need only the first row.
+_PLACES = 64
 
-def _seen_pages(visits: DataFrame) -> DataFrame:
-    """Each visitor and page once, with the visits that have the page (``views``) and those that it ``opens``."""
-    known = spread(visits.where(F.col(VISITOR).isNotNull()).select(VISITOR, visit.distinct_pages().alias("pages")))
-    views = known.select(VISITOR, F.posexplode("pages").alias("index", PAGE))
-    return views.groupBy(VISITOR, PAGE).agg(F.count("*").alias("views"), F.count_if(F.col("index") == 0).alias("opens"))
 
-
-def _tastes(seen: DataFrame) -> DataFrame:
-    """Each visitor's numbers of ``visits`` and ``pages``, and their ``circle``: the menu section they view most."""
-    sections = seen.groupBy(VISITOR, deepest_section(F.col(PAGE), MENU_DEPTH).alias("section")).agg(
-        F.sum("views").alias("views"), F.sum("opens").alias("visits"), F.count("*").alias("pages")
+def _tastes(views: DataFrame) -> DataFrame:
+    """Each visitor's numbers of ``visits`` and page ``views``, and their ``circle``: the section they view most."""
+    pages = views.select(VISITOR, F.posexplode("pages").alias("index", PAGE))
+    sections = pages.groupBy(VISITOR, deepest_section(F.col(PAGE), MENU_DEPTH).alias("section")).agg(
+        F.count("*").alias("views"), F.count_if(F.col("index") == 0).alias("visits")
     )
     # On a tie the deeper section says more about the visitor.
     favourite = F.max(F.struct("views", F.regexp_count("section", F.lit("/")), "section"))["section"]
-    totals = [F.sum(name).alias(name) for name in ("visits", "pages")]
+    totals = [F.sum(name).alias(name) for name in ("visits", "views")]
     return sections.groupBy(VISITOR).agg(favourite.alias("circle"), *totals)
 
 
 def _first_unseen(tastes: DataFrame, seen: DataFrame, votes: DataFrame, count: int) -> DataFrame:
-    """Each visitor's first ``count`` pages in their circle's whole ranking that are not ``seen``, with their ``rank``.
+    """Each visitor's first ``count`` places in their circle's whole ranking that are not ``seen``.
 
-    Those lie within the first ``pages + count`` places. The seen ones among these are noted as bits, 64 to a row,
-    so the search costs a visitor no more rows than they have pages, and is shared among tasks for the busiest.
+    Returns their ``rank`` and page, which is null beyond the ranking's end. They lie within the first
+    ``views + count`` places, so the search costs a visitor no more rows than they have views.
     """
     ranking = with_positions(sorted_slices(votes, ["circle", F.desc("votes"), PAGE]), "circle")
     ranking = stored(ranking.select("circle", PAGE, (F.col("position") - 1).alias("place")))
-    taken = split_join(seen, ranking, ["circle", PAGE]).where(F.col("place") < F.col("pages") + count)
-    marks = taken.selectExpr(VISITOR, "circle", "place div 64 AS word", "shiftleft(1L, int(place % 64)) AS bits")
-    blanks = tastes.selectExpr(VISITOR, "circle", f"explode(sequence(0, (pages + {count} - 1) div 64))", "0L")
-    words = marks.union(blanks).groupBy(VISITOR, "circle", "word").agg(F.bit_or("bits").alias("bits"))
-    gaps = F.slice(F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.bit_get("bits", bit) == 0), 1, count)
-    free = words.withColumn("gap", F.explode(gaps)).selectExpr(VISITOR, "circle", "word * 64 + gap AS place")
-    firsts = stored(top_per_group(free, [VISITOR], ["place"], count))
-    return split_join(firsts, ranking, ["circle", "place"]).select(VISITOR, "rank", PAGE)
+    top = stored(ranking.where(F.col("place") < _PLACES))
+
+    def looked_up(rows: DataFrame, reaches_far: Column, key: str) -> DataFrame:
+        near = split_join(rows.where(~reaches_far), top, ["circle", key], "left")
+        return near.union(split_join(stored(rows.where(reaches_far).distinct()), ranking, ["circle", key], "left"))
+
+    row, is_keen = F.floor(F.zeroifnull("place") / _PLACES), F.col("views") + count > _PLACES
+    bit = F.expr(f"shiftleft(1L, int(place % {_PLACES}))")
+    marks = looked_up(seen, is_keen, PAGE).select(VISITOR, "circle", row.alias("row"), F.zeroifnull(bit).alias("bits"))
+    all_rows = F.explode(F.sequence(F.lit(0), F.floor((F.col("views") + count) / _PLACES)))
+    blanks = tastes.where(is_keen).select(VISITOR, "circle", all_rows, F.lit(0))
+    bits = marks.union(blanks).groupBy(VISITOR, "circle", "row").agg(F.bit_or("bits").alias("bits"))
+    firsts = top_per_group(bits.where(F.col("bits") != -1), [VISITOR], ["row"], count)
+    free = _PLACES - F.bit_count("bits")
+    firsts = stored(firsts.withColumn("rank", F.sum(free).over(Window.partitionBy(VISITOR).orderBy("row")) - free + 1))
+    reach = F.sequence(F.lit(0), F.least(F.bit_count("bits") + count, F.lit(_PLACES)) - 1)
+    gaps = firsts.select("*", F.posexplode(F.filter(reach, lambda at: F.bit_get("bits", at) == 0)).alias("nth", "gap"))
+    places = gaps.selectExpr(VISITOR, "circle", "int(rank + nth) AS rank", f"row * {_PLACES} + gap AS place")
+    named = looked_up(places.where(F.col("rank") <= count), F.col("place") >= _PLACES, "place")
+    return named.select(VISITOR, "rank", PAGE)
 
 
 def recommend_pages(visits: DataFrame, count: int = 5) -> DataFrame:
@@ -55,21 +64,19 @@ def recommend_pages(visits: DataFrame, count: int = 5) -> DataFrame:
     vote, shared among their visits, so a robot has no more say than anyone else. A visitor gets the first unseen
     pages of their circle. Only when it has no more does the ranking of all pages supply the rest.
     """
-    seen = stored(_seen_pages(visits))
-    tastes = stored(_tastes(seen))
-    members = stored(join_summaries(seen.drop("opens"), tastes, [VISITOR], size="pages"))
+    views = visits.where(F.col(VISITOR).isNotNull()).select(VISITOR, visit.distinct_pages().alias("pages"))
+    tastes = stored(_tastes(spread(views)))
+    seen = stored(join_summaries(views, tastes, [VISITOR], size="visits")).withColumn(PAGE, F.explode("pages"))
     # Decimals add up to the same sum in any order, so ties stay ties.
-    share = (F.col("views") / F.col("visits")).cast("decimal(20,18)")
-    votes = stored(members.groupBy("circle", PAGE).agg(F.sum(share).alias("votes")))
-    offers = stored(_first_unseen(tastes, members.select(VISITOR, "circle", PAGE, "pages"), votes, count))
+    votes = stored(seen.groupBy("circle", PAGE).agg(F.sum((1 / F.col("visits")).cast("decimal(18,17)")).alias("votes")))
+    offers = stored(_first_unseen(tastes, seen.drop("pages"), votes, count))
 
-    served = tastes.join(offers.groupBy(VISITOR).agg(F.count("*").alias("offered")), VISITOR, "left").fillna(0)
-    everyone = {"circle": F.lit(""), "pages": F.col("pages") + F.col("offered")}
-    short = stored(served.where(F.col("offered") < count).withColumns(everyone))
+    unfilled = offers.where(F.col(PAGE).isNull()).groupBy(VISITOR).agg((F.min("rank") - 1).alias("offered"))
+    offers, short = offers.dropna(), stored(tastes.join(stored(unfilled), VISITOR).withColumn("circle", F.lit("")))
     if short.isEmpty():
         return offers
-    used = join_summaries(seen.select(VISITOR, PAGE).union(offers.drop("rank")), short, [VISITOR], size="pages")
+    used = join_summaries(seen.select(VISITOR, PAGE).union(offers.drop("rank")), short, [VISITOR], size="views")
     overall = votes.groupBy(F.lit("").alias("circle"), PAGE).agg(F.sum("votes").alias("votes"))
-    reserves = _first_unseen(short, stored(used), overall, count).join(short, VISITOR)
-    reserves = reserves.select(VISITOR, (F.col("rank") + F.col("offered")).cast("int").alias("rank"), PAGE)
+    reserves = _first_unseen(short, stored(used.distinct()), overall, count).dropna().join(short, VISITOR)
+    reserves = reserves.select(VISITOR, (F.col("rank") + F.col("offered")).alias("rank"), PAGE)
     return offers.union(reserves.where(F.col("rank") <= count))

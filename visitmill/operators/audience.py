@@ -6,15 +6,14 @@ Text is compared as it is, and null is a value of its own.
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitmill.functions import visit
 from visitmill.functions.clock import DAY, HOUR, local_day, local_time, month_label, month_of, time_label
 from visitmill.functions.visit import DIMENSIONS
-from visitmill.operators.groups import join_summaries
+from visitmill.operators.joins import HotKeys
 from visitmill.schema import START, VISITOR
-from visitmill.sources.scratch import stored
 
 # The axes of the audience cube, as bits in the order of its ``grain``.
 _AXIS_BITS = {"month": 0b1000, "country": 0b0100, "category": 0b0010, "source": 0b0001}
@@ -74,6 +73,23 @@ def _totalled_further(cells: DataFrame, free: Column) -> DataFrame:
     return subsets.where(subset.bitwiseAND(free) == subset).withColumns({**blanked, "totalled": totalled})
 
 
+def _with_varying_axes(cells: DataFrame, busiest: HotKeys) -> DataFrame:
+    """Add ``varying``, the axes in which a visitor's cells differ.
+
+    The cells of the ``busiest`` visitors are shared among tasks, so none can tell; all their axes count as varying.
+    """
+    parts, of_visitor = busiest.parts([VISITOR]), Window.partitionBy(VISITOR, "part")
+    differing = [
+        F.when(F.col(name).eqNullSafe(F.first(name).over(of_visitor)), 0).otherwise(bit)
+        for name, bit in _AXIS_BITS.items()
+    ]
+    return (
+        cells.withColumns({"part": F.pmod(F.xxhash64(*_AXIS_BITS), parts), "is_busy": parts > 1})
+        .withColumn("differing", sum(differing))
+        .withColumn("varying", F.when(F.col("is_busy"), _ALL_AXES).otherwise(F.bit_or("differing").over(of_visitor)))
+    )
+
+
 def audience_cube(visits: DataFrame) -> DataFrame:
     """Visits, exact visitors, bounces and mean seconds for all subsets of month, country, category and source.
 
@@ -82,7 +98,7 @@ def audience_cube(visits: DataFrame) -> DataFrame:
 
     Visits are first summed per visitor and finest cell. A total can count a visitor twice only along an axis
     in which their own cells differ. So just those axes are totalled visitor by visitor, and the others after
-    the visitors have been summed. No step gathers all cells of one visitor in a task.
+    the visitors have been summed.
     """
     axes = {
         "month": month_of(local_day(START)),
@@ -97,21 +113,18 @@ def audience_cube(visits: DataFrame) -> DataFrame:
         "total_ms": F.sum(visit.engaged_ms().cast("double")),
     }
     sums = [F.sum(name).alias(name) for name in measures]
-    cells = stored(
+    cells = (
         visits.where(visit.has_start())
         .groupBy(VISITOR, *[value.alias(name) for name, value in axes.items()])
-        .agg(*[value.alias(name) for name, value in measures.items()])
+        .agg(*[value.alias(name) for name, value in measures.items()], F.lit(0).alias("totalled"))
     )
-    # Inside a struct, the unknown visitor joins like any other.
-    cells, varying = cells.withColumn(VISITOR, F.struct(VISITOR)), F.col("varying")
-    hashes = {bit: F.xxhash64(axis) for axis, bit in _AXIS_BITS.items()}
-    differing = [F.when(F.min(hashed) < F.max(hashed), bit).otherwise(0) for bit, hashed in hashes.items()]
-    roamers = cells.groupBy(VISITOR).agg(sum(differing).alias("varying"), F.count("*").alias("cells"))
-    cells = join_summaries(cells, stored(roamers.where(varying > 0)), [VISITOR], size="cells", how="left")
+    varying, is_busy = F.col("varying"), F.col("is_busy")
     summed = (
-        _totalled_further(cells.withColumns({"varying": F.zeroifnull(varying), "totalled": F.lit(0)}), varying)
-        .groupBy(F.when(varying > 0, F.col(f"{VISITOR}.{VISITOR}")), varying, "totalled", *axes)
-        .agg(F.when(varying > 0, 1).otherwise(F.count("*")).alias("visitors"), *sums)
+        _totalled_further(_with_varying_axes(cells, HotKeys.of(visits, [VISITOR])), varying)
+        .groupBy(VISITOR, "part", is_busy, varying, "totalled", *axes)
+        .agg(*sums)
+        .groupBy(F.when(is_busy, F.col(VISITOR)), is_busy, varying, "totalled", *axes)
+        .agg(F.when(is_busy, 1).otherwise(F.count("*")).alias("visitors"), *sums)
         .groupBy(varying, "totalled", *axes)
         .agg(F.sum("visitors").alias("visitors"), *sums)
     )

@@ -66,6 +66,11 @@ class HotKeys:
                 by_parts[min(2 ** math.ceil(math.log2(PARTS_PER_TASK * size / part)), SALTS)].append(hashed)
         return cls(by_parts)
 
+    def parts(self, on: Sequence[str]) -> Column:
+        """Into how many parts the key in the columns ``on`` is cut."""
+        key = F.xxhash64(*on)
+        return F.coalesce(*[F.when(key.isin(keys), parts) for parts, keys in self.by_parts.items()], F.lit(1))
+
     def join(
         self, rows: DataFrame, partners: DataFrame, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
     ) -> DataFrame:
@@ -75,8 +80,7 @@ class HotKeys:
         """
         if not self.by_parts:
             return rows.join(partners, list(on), how)
-        key = F.xxhash64(*on)
-        parts = F.coalesce(*[F.when(key.isin(keys), parts) for parts, keys in self.by_parts.items()], F.lit(1))
+        parts = self.parts(on)
         cut = rows.withColumn("key_part", F.pmod(F.xxhash64(*(spread_by or rows.columns)), parts).cast("int"))
         repeated = partners.withColumn("key_part", F.explode(F.sequence(F.lit(0), parts - 1)))
         return cut.join(repeated, [*on, "key_part"], how).drop("key_part")

@@ -3,9 +3,11 @@
 All visits count, with or without a start, and so do all hits of a visit.
 """
 
+import json
 from functools import reduce
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitmill.functions import visit
@@ -52,13 +54,15 @@ def pages_viewed_together(visits: DataFrame, min_visits: int = 2, one_visit_in:
     """
     total = visits.count()
     needed = _needed(total, min_visits, one_visit_in)
-    page_sets = spread(visits.select(F.sort_array(visit.distinct_pages()).alias("pages"))).groupBy("pages").count()
-    page_sets = stored(page_sets.withColumn("basket", F.monotonically_increasing_id()))
-    members = page_sets.select("basket", "count", F.explode("pages").alias(PAGE))
-    frequent = members.groupBy(PAGE).agg(F.sum("count").alias("visits")).where(F.col("visits") >= needed)
-    frequent = stored(frequent.orderBy(PAGE).withColumn("id", F.monotonically_increasing_id()))
-    by_basket = members.join(frequent, PAGE).groupBy("basket", "count")
-    baskets = by_basket.agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    page_sets = spread(visits.select(F.sort_array(visit.distinct_pages()).alias("pages")))
+    alone = page_sets.select(F.explode_outer("pages").alias(PAGE)).groupBy(PAGE).agg(F.count(PAGE).alias("visits"))
+    frequent = alone.where(F.col("visits") >= needed).orderBy(PAGE)
+    frequent = stored(frequent.withColumn("id", F.monotonically_increasing_id()))
+    # Visits with the same pages share these 128 bits, so only numbers are shuffled and never the paths.
+    basket = F.struct(F.xxhash64("pages"), F.xxhash64(F.lit("again"), "pages")).alias("basket")
+    members = page_sets.select(basket, "pages").select("basket", F.explode_outer("pages").alias(PAGE))
+    ids, count = F.expr("sort_array(collect_set(id)) AS ids"), F.expr("count(*) div size(collect_set(id)) AS count")
+    baskets = members.join(frequent, PAGE).groupBy("basket").agg(ids, count)
     pairs = _frequent_pairs(stored(baskets.where(F.size("ids") > 1)), needed)
     for side in "ab":
         pairs = pairs.join(frequent.toDF(f"page_{side}", f"visits_{side}", side), side)
@@ -66,21 +70,12 @@ def pages_viewed_together(visits: DataFrame, min_visits: int = 2, one_visit_in:
     return pairs.select("page_a", "page_b", "together", "visits_a", "visits_b", lift.alias("lift"))
 
 
-def _indexed(paths: Column) -> Column:
-    """A list of pages as each distinct ``pagePath`` with the rising ``places`` at which it stands."""
-    places = F.sequence(F.lit(0), F.size(paths) - 1)
-    return F.transform(
-        F.array_distinct(paths),
-        lambda page: F.struct(page.alias(PAGE), F.filter(places, lambda place: paths[place] == page).alias("places")),
-    )
-
-
 def _extended(routes: DataFrame) -> DataFrame:
-    """Each ``route`` with one more of its sequence's ``pages``, and the earliest place at which it can then ``end``."""
-    onward = routes.select("sequence", "count", "route", "end", F.inline("pages"))
-    end = F.get(F.filter("places", lambda place: place > F.col("end")), 0)
-    onward = onward.where(F.element_at("places", -1) > F.col("end"))
-    return onward.select("sequence", "count", F.array_append("route", F.col(PAGE)).alias("route"), end.alias("end"))
+    """Each ``route`` with one more page of its ``sequence``, and the earliest place at which it can then ``end``."""
+    after = F.col("end") + 1
+    onward = routes.withColumn(PAGE, F.explode(F.array_distinct(F.split(F.substr("sequence", after), ""))))
+    longer = {"route": F.concat("route", PAGE), "end": F.position(PAGE, "sequence", after)}
+    return onward.where(F.col(PAGE) != "").withColumns(longer).drop(PAGE)
 
 
 def frequent_page_sequences(
@@ -92,23 +87,25 @@ def frequent_page_sequences(
     to the pages that are frequent alone, of which there are at most ``one_visit_in`` times the mean pages
     per visit, and equal ones are counted once. Then, as in PrefixSpan, only frequent routes grow by another
     page, from the stored place at which they end. The visits of a route are never gathered: each task counts its own.
+    Meanwhile each frequent page is one character, which makes visits and routes short strings.
     """
     needed = _needed(visits.count(), min_visits, one_visit_in)
     pages = visits.select(F.explode(visit.distinct_pages()).alias(PAGE)).groupBy(PAGE).count()
     common = [page for page, _ in pages.where(F.col("count") >= needed).collect()]
-    kept = F.filter(visit.page_paths(), lambda path: path.isin(common))
-    distinct = spread(stored(visits.groupBy(kept.alias("paths")).count().where(F.size("paths") > 1)))
-    numbered = {"sequence": F.monotonically_increasing_id(), "pages": _indexed(F.col("paths"))}
-    sequences = stored(distinct.withColumns(numbered).drop("paths"))
-
-    routes = sequences.withColumn("first", F.explode("pages"))
-    routes = routes.withColumns({"route": F.array(f"first.{PAGE}"), "end": F.col("first.places")[0]})
-    found = []
+    characters = dict(zip(common, map(chr, chain(range(0x21, 0xD800), range(0xE000, 0x110000)))))
+    character_of, page_of = (
+        F.from_json(F.lit(json.dumps(names)), "map<string, string>")
+        for names in (characters, {character: page for page, character in characters.items()})
+    )
+    spelled = F.array_join(F.transform(visit.page_paths(), lambda path: F.try_element_at(character_of, path)), "")
+    sequences = stored(visits.groupBy(spelled.alias("sequence")).count())
+
+    routes, found = _extended(spread(sequences).withColumns({"route": F.lit(""), "end": F.lit(0)})), []
     for length in range(2, longest + 1):
-        longer = _extended(routes)
-        totals = longer.groupBy("route").agg(F.sum("count").alias("visits"))
+        routes = _extended(routes)
+        totals = routes.groupBy("route").agg(F.sum("count").alias("visits"))
         found.append(stored(totals.where(F.col("visits") >= needed)))
         if length < longest:
-            routes = stored(longer.join(found[-1], "route", "semi").drop("count")).join(sequences, "sequence")
-    columns = [F.get("route", index).alias(f"page_{index + 1}") for index in range(longest)]
+            routes = stored(routes.join(found[-1], "route", "semi"))
+    columns = [F.try_element_at(page_of, F.substring("route", n, 1)).alias(f"page_{n}") for n in range(1, longest + 1)]
     return reduce(DataFrame.union, found).select(*columns, "visits")
