@@ -94,6 +94,15 @@ def test_labels_of_whole_documents_suffice_and_the_sample_is_bounded(spark):
     assert np.mean(np.array(predictions(spark, model, texts)) == labels) >= 0.99
 
 
+def test_a_flood_of_near_copies_does_not_make_their_harmless_words_cues(spark):
+    rng = random.Random(22)
+    (texts, labels), flooding = labelled(rng, 400, sentences=12), with_insults(rng, 150, INSULTS)
+    copies = [f"{flooding} {prose(rng, 1)}" for _ in range(200)]
+    model = trained(spark, texts + copies, labels + [1] * len(copies), landmarks=64)
+    texts, labels = labelled(rng, 300, sentences=12)
+    assert np.mean(np.array(predictions(spark, model, texts)) == labels) >= 0.99
+
+
 def test_the_end_of_a_long_text_is_read(spark, model):
     text = prose(random.Random(16), 5000)
     scored = score_toxicity(documents(spark, [text, f"{text} You idiot.\nSuch a moron"]), model)

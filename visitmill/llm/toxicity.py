@@ -26,9 +26,11 @@ from visitmill.sources.scratch import stored
 SENTENCE_WORDS = 32
 # Landmarks are sent to every task, so longer words than this are scored but not made landmarks.
 LANDMARK_LETTERS = 40
+# Labelled texts whose smallest word hashes agree in this many places are taken for copies, and count once.
+SKETCH_WORDS = 4
 # A word of a toxic text is suspect, beside its most suspect one, from this log-likelihood ratio on.
 STRONG_EVIDENCE = 9
-# How many suspect words one toxic text may name, so that no text and none of its copies decides the landmarks.
+# How many suspect words one toxic text may name, so that no single text decides the landmarks.
 CUES_PER_TEXT = 3
 # The machine sees this many toxic sentences for each cue, and this many clean look-alikes for each landmark.
 SENTENCES_PER_CUE, LOOK_ALIKES_PER_LANDMARK = 12, 12
@@ -83,8 +85,8 @@ def train_toxicity_model(
     number of sentences around that border, and to disguised copies of the toxic ones. The labelled texts then
     show how many toxic words make a text of a given length toxic.
 
-    Null ids and labels are ignored, and of an id's several labels the highest holds. Without both toxic and clean
-    examples there are no cues, and the model finds nothing toxic.
+    Null ids and labels are ignored, and of an id's several labels the highest holds. Copies of a text count once.
+    Without both toxic and clean examples there are no cues, and the model finds nothing toxic.
     """
     sentences = stored(_labelled_sentences(docs, labels, max_texts))
     uses = sentences.select("doc_id", "toxic", F.explode(F.array_distinct(F.flatten("sentences"))).alias("text"))
@@ -156,7 +158,10 @@ def _labelled_sentences(docs: DataFrame, labels: DataFrame, max_texts: int) -> D
         return [chunk["doc_id"], chunk["toxic"], lists_by_row(sentences, owners, chunk.num_rows)]
 
     schema = "doc_id long, toxic boolean, sentences array<array<string>>"
-    return map_chunks(sample.withColumn("text", _unspaced(whole_text())), split, schema)
+    texts = map_chunks(sample.withColumn("text", _unspaced(whole_text())), split, schema)
+    hashes = F.sort_array(F.array_distinct(F.transform(F.flatten("sentences"), lambda word: F.xxhash64(word))))
+    sketched = texts.withColumn("sketch", F.xxhash64(F.slice(hashes, 1, SKETCH_WORDS)))
+    return top_per_group(sketched, ["sketch", "toxic"], ["doc_id"], 1).select(*texts.columns)
 
 
 def _cues(sentences: DataFrame, uses: DataFrame, words: DataFrame, limit: int) -> list[str]:
