@@ -17,23 +17,29 @@ from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 # A task works on about this much text at a time, or on one longer text.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD = np.int64(0x2545F4914F6CDD1D)
 
 
 def map_chunks(rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
     """The columns that ``compute`` returns for each chunk of ``rows``, whose ``text`` must not be null.
 
-    Bytes that are not UTF-8 reach it as the replacement character.
+    Bytes that are not UTF-8 reach it as the replacement character. Unless the session has its own limit on the size
+    of Arrow batches, it is given that of a chunk, since every batch is held several times outside the JVM's heap.
     """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, CHUNK_BYTES)
     columns = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chunk_numbers = np.cumsum(pc.binary_length(batch["text"])) // CHUNK_BYTES
+            sizes = pc.binary_length(batch["text"]).to_numpy()
+            chunk_numbers = (np.cumsum(sizes) - sizes) // CHUNK_BYTES
             for first, stop in pairwise([*run_starts(chunk_numbers), batch.num_rows]):
                 values = compute(batch.slice(first, stop - first))
                 yield pa.record_batch(list(values), names=columns.names).cast(columns)
+        pa.default_memory_pool().release_unused()
 
     return rows.withColumn("text", F.make_valid_utf8("text")).mapInArrow(run, schema)
 
