@@ -18,6 +18,7 @@ from tests.llm.corpora import (
 )
 from visitmill.llm import line_dedup
 from visitmill.llm.line_dedup import dedup_lines
+from visitmill.session import small_table
 
 
 def words_of(line: str) -> tuple[str, ...]:
@@ -75,6 +76,12 @@ def test_a_flood_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     assert links[0].count() < 3 * len(texts)
 
 
+def test_lines_on_both_sides_of_the_narrow_counters_limit_meet_also_in_repeated_rows(spark):
+    line = " ".join(made_up_words(random.Random(9), 2500))
+    rows = [*[(1, line)] * 50, (2, f"{line.replace(' ', ' - ')} a"), (3, "Ⱥ" * 8191), (4, "ⱥ" * 8191)]
+    assert by_id(dedup_lines(small_table(spark, rows, "doc_id long, text string")), "n_removed") == [0] * 50 + [1, 0, 1]
+
+
 def test_case_punctuation_and_numbers_make_no_new_line(spark):
     texts = ["Page 1 of 20\n\nÉté à Paris.\r\npage 2 of 20!", "Own words\n\n  été, à PARIS", "PAGE 3 OF 7", None]
     assert sorted(dedup_lines(documents(spark, texts)).drop("text_hash").collect()) == [

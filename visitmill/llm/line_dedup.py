@@ -20,6 +20,8 @@ from visitmill.sources.scratch import stored
 _WORD = r"[a-z\p{L}\p{M}\p{N}]++"
 # The code points from U+1000 up to the surrogates; each word is hashed to one of them for the edit distance.
 _FIRST_SYMBOL, _SYMBOLS = 0x1000, 0xD800 - 0x1000
+# The counters of a shorter line fit 16 bits, which halves what is summed and shuffled for it.
+_LONG_LINE_BYTES = 1 << 14
 # The cells of a fingerprint are compared in several tasks if it has more than this many.
 _CELLS_PER_TASK = 256
 
@@ -55,19 +57,31 @@ def line_words(line: Column | str) -> Column:
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """Each normalised ``line`` as a hash, with its ``size`` in words, its first ``place`` and its ``fingerprint``.
+    """Each normalised ``line`` as a hash, with its ``size`` in words, its ``fingerprint`` and its first ``place``."""
+    # Repeated rows would add to the same counters, which must not overflow.
+    if not texts.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        texts = texts.distinct()
+    usual = _fingerprinted(_lines(texts).where(F.octet_length("raw") < _LONG_LINE_BYTES), width=16)
+    long = _lines(texts.where(F.octet_length("text") >= _LONG_LINE_BYTES))
+    long = _fingerprinted(long.where(F.octet_length("raw") >= _LONG_LINE_BYTES), width=32)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOC, "line_no")
+    return usual.union(long).groupBy("line", "size", "fingerprint").agg(F.min(place).alias("place"))
+
+
+def _lines(texts: DataFrame) -> DataFrame:
+    return texts.select(*DOC, F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
 
-    The fingerprint weighs each distinct word by its length. Counting words instead would let the
-    short, frequent ones pull all lines of a language into the same few buckets.
+
+def _fingerprinted(lines: DataFrame, width: int) -> DataFrame:
+    """The fingerprint weighs each distinct word by its length.
+
+    Counting words instead would let the short, frequent ones pull all lines of a language into the same few buckets.
     """
-    lines = texts.select(*DOC, F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
     worded = lines.select(*DOC, "line_no", line_words("raw").alias("words"))
     hashed = worded.withColumns({"line": F.xxhash64("words"), "size": F.size("words")})
     words = hashed.withColumn("word", F.explode(F.array_distinct("words")))
     features = words.withColumns({"feature": F.xxhash64("word"), "weight": F.octet_length("word")})
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOC, "line_no")
-    prints = simhash(features, [*DOC, "line_no", "line", "size"])
-    return prints.groupBy("line", "size", "fingerprint").agg(F.min(place).alias("place"))
+    return simhash(features, [*DOC, "line_no", "line", "size"], width=width)
 
 
 def _beaten_lines(texts: DataFrame, lines: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
@@ -95,7 +109,7 @@ def _suspects(lines: DataFrame, prints: DataFrame, near: DataFrame) -> DataFrame
 def _spelled(texts: DataFrame, lines: DataFrame) -> DataFrame:
     """Add ``symbols``, a character for each word, so that the built-in edit distance counts whole words."""
     places = lines.select("*", "place.doc_id", "place.text_hash", "place.line_no")
-    sources = prefiltered(texts, places, DOC).select(*DOC, F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
+    sources = _lines(prefiltered(texts, places, DOC))
     sources = prefiltered(sources, places, [*DOC, "line_no"]).select("text_hash", "line_no", "raw").distinct()
 
     def symbol(word: Column) -> Column:

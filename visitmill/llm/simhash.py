@@ -17,22 +17,21 @@ BITS = 64
 BUCKET_PART = 1024
 # Pigeonhole keys are made long enough that at most this many unrelated fingerprints share one on average.
 BUCKET_LOAD = 64
-# A long holds two counters: that of a bit, and that of the bit 32 places higher.
-_LANES = f"{1 | 1 << 32}L"
 
 
-def simhash(features: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
+def simhash(features: DataFrame, keys: Sequence[str], *also: Column, width: int = 32) -> DataFrame:
     """``keys`` and ``fingerprint``, whose bits are those set in over half, by ``weight``, of the ``feature`` hashes.
 
-    The weights of one fingerprint must add up to less than 2^31, as the lengths of the parts of a text do.
-    The aggregates ``also`` are computed in the same pass.
+    The 64 counters are packed into ``width`` longs, with ``width`` bits each, so the weights of one fingerprint
+    must add up to less than 2^(width - 1). The aggregates ``also`` are computed in the same pass.
     """
-    counters = [F.expr(f"sum((shiftright(feature, {bit}) & {_LANES}) * weight) AS count_{bit}") for bit in range(32)]
-    # Adding this bias carries into a counter's bit 30 exactly if it holds more than half of the weight.
-    bias = F.expr(f"({2**30 - 1} - shiftright(sum(weight), 1)) * {_LANES} AS bias")
-    bits = [f"shiftleft(shiftright(count_{bit} + bias, 30) & {_LANES}, {bit})" for bit in range(32)]
+    ones, guard = f"{sum(1 << bit for bit in range(0, BITS, width))}L", width - 2
+    counters = [F.expr(f"sum((shiftright(feature, {bit}) & {ones}) * weight) AS count_{bit}") for bit in range(width)]
+    # Adding this bias carries into a counter's guard bit exactly if it holds more than half of the weight.
+    bias = F.expr(f"({2**guard - 1} - shiftright(sum(weight), 1)) * {ones} AS bias")
+    bits = [f"shiftleft(shiftright(count_{bit} + bias, {guard}) & {ones}, {bit})" for bit in range(width)]
     prints = features.groupBy(*keys).agg(*also, bias, *counters).withColumn("fingerprint", F.expr(" | ".join(bits)))
-    return prints.drop("bias", *[f"count_{bit}" for bit in range(32)])
+    return prints.drop("bias", *[f"count_{bit}" for bit in range(width)])
 
 
 def multi_index_neighbours(fingerprints: DataFrame, max_distance: int, segments: int = 2) -> DataFrame:
