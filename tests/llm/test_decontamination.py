@@ -68,6 +68,30 @@ def test_a_much_leaked_item_keeps_its_seeds_but_its_stock_phrase_is_none(spark,
     assert aligned[0].count() < 150
 
 
+def test_a_copy_stretched_far_beyond_its_only_seed_is_aligned_whole(spark):
+    item = [f"w{number}" for number in range(30)]
+    stretched = [*item[:3], *(part for word in item[3:] for part in ("inserted", word))]
+    for words, copy in ((item, stretched), (item[::-1], stretched[::-1])):
+        docs = documents(spark, [" ".join(["x"] * 100 + copy + ["y"] * 100)])
+        found = find_contamination(docs, benchmark(spark, [" ".join(words)])).select("score", "first_word", "last_word")
+        assert found.collect() == [(pytest.approx(best_points(words, copy) / MATCH / 30), 100, 99 + len(copy))]
+
+
+def test_a_long_item_does_not_lengthen_the_passages_of_a_short_one(spark, monkeypatch):
+    short, long, cut = [f"s{number}" for number in range(20)], [f"l{number}" for number in range(1500)], []
+    copies = [short, long, [*long[:700], *short, *long[700:]]]
+    texts = [" ".join(["x"] * 2000 + words + ["y"] * 2000) for words in copies]
+    passages = decontamination._passages
+    monkeypatch.setattr(decontamination, "_passages", lambda *a, **named: cut.append(passages(*a, **named)) or cut[0])
+    found = find_contamination(documents(spark, texts), benchmark(spark, [" ".join(short), " ".join(long)]))
+    assert by_id(found, "matches") == [
+        [(0, 2000, 2019, 1.0)],
+        [(1, 2000, 3499, 1.0)],
+        [(0, 2700, 2719, 1.0), (1, 2000, 3519, pytest.approx(1 + 20 * GAP / MATCH / 1500))],
+    ]
+    assert max(len(passage.words) for passage in cut[0].where("doc_id = 0").collect()) < 6 * len(short)
+
+
 def test_ties_go_to_the_smaller_item_and_an_empty_benchmark_finds_nothing(spark):
     text = " ".join(made_up_words(random.Random(19), 20))
     docs = documents(spark, [text])

@@ -1,8 +1,9 @@
 """Finding copies of benchmark items in training documents by seeding and local alignment.
 
 A first pass counts in how many documents each n-gram of the benchmark occurs, and the rare ones become seeds.
-A second pass cuts out the passages around seeds. Passages are joined to items on the seeds, and Smith-Waterman
-alignment over words scores each distinct pair, so changed, added and dropped words only lower a copy's score.
+A second pass cuts out the passages around seeds, each as long as a copy of the seeds' items can be.
+Passages are joined to items on the seeds, and Smith-Waterman alignment over words scores each distinct pair,
+so changed, added and dropped words only lower a copy's score.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitmill.llm.batches import grams, lists_by_row, map_chunks, ranges, run_starts, tokenize
@@ -53,16 +54,19 @@ def find_contamination(
     Repeated rows and rows without an id are judged like any other.
     Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    texts, items = texts_of(docs), stored(_items(benchmark, seed_words))
-    item_grams = items.select("item", F.posexplode("grams").alias("offset", "gram"))
+
+    def needed(length: Column) -> Column:
+        return F.least(length, F.greatest(F.least(length * min_score, F.lit(long_run)), F.lit(SURE_RUN))) * MATCH
+
+    texts, items, length = texts_of(docs), stored(_items(benchmark, seed_words)), F.size("item_words")
+    # The longest copy that counts has all of the item's words, and spends its spare points on inserted ones.
+    reach = length + F.floor((needed(length) - length * MATCH) / GAP)
+    item_grams = items.select("item", reach.alias("reach"), F.posexplode("grams").alias("offset", "gram"))
     seen = stored(_grams_seen(texts, _sieve(item_grams), seed_words))
     seeds = stored(_seeds(item_grams, seen, seed_words, rare_share))
-    (longest,) = items.agg(F.zeroifnull(F.max(F.size("item_words")))).first()
-    passages = _passages(texts, _sieve(seeds), seed_words, reach=longest * 3 // 2 + 1)
-    passages = stored(passages.withColumn("passage", F.xxhash64("words")))
-    length = F.col("item_length")
-    needed = F.least(length, F.greatest(F.least(length * min_score, F.lit(long_run)), F.lit(SURE_RUN))) * MATCH
-    copies = stored(_alignments(passages, seeds, items).where(F.col("points") >= needed))
+    passages = stored(_passages(texts, _sieve(seeds), seed_words).withColumn("passage", F.xxhash64("words")))
+    alignments = _alignments(passages, seeds.drop("reach"), items)
+    copies = stored(alignments.where(F.col("points") >= needed(F.col("item_length"))))
     return _report(seen.select(*DOC), split_join(passages.select(*DOC, "start", "passage"), copies, ["passage"]))
 
 
@@ -84,18 +88,24 @@ def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
 
 
 def _sieve(wanted: DataFrame) -> Broadcast:
-    """A bit set of fixed size that holds every ``gram`` of ``wanted``; the joins that follow are exact."""
-    words = wanted.groupBy(F.pmod(F.shiftright("gram", 6), F.lit(SIEVE_WORDS)).alias("word"))
-    filled = words.agg(F.expr("bit_or(shiftleft(1L, cast(gram & 63 AS int))) AS bits")).toArrow()
-    sieve = np.zeros(SIEVE_WORDS, np.int64)
-    sieve[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return wanted.sparkSession.sparkContext.broadcast(sieve)
+    """A bit set of fixed size that holds every ``gram`` of ``wanted``, and the longest ``reach`` in each of its words.
+
+    The joins that follow are exact.
+    """
+    words = wanted.groupBy(F.pmod(F.shiftright("gram", 6), F.lit(SIEVE_WORDS)))
+    filled = words.agg(F.expr("bit_or(shiftleft(1L, cast(gram & 63 AS int)))"), F.max("reach")).toArrow()
+    slots, *values = (column.to_numpy() for column in filled.columns)
+    bits, reaches = np.zeros(SIEVE_WORDS, np.int64), np.zeros(SIEVE_WORDS, np.int32)
+    bits[slots], reaches[slots] = values
+    return wanted.sparkSession.sparkContext.broadcast((bits, reaches))
 
 
-def _sifted(words: np.ndarray, rows: np.ndarray, sieve: np.ndarray, seed_words: int) -> tuple[np.ndarray, np.ndarray]:
-    places, hashes = grams(words, rows, range(seed_words))
-    passing = np.flatnonzero(sieve[hashes >> 6 & SIEVE_WORDS - 1] >> (hashes & 63) & 1)
-    return places[passing], hashes[passing]
+def _sifted(words: np.ndarray, rows: np.ndarray, sieve: Broadcast, seed_words: int) -> tuple[np.ndarray, ...]:
+    """The place, hash and reach of each n-gram that passes the sieve."""
+    (bits, reaches), (places, hashes) = sieve.value, grams(words, rows, range(seed_words))
+    slots = hashes >> 6 & len(bits) - 1
+    passing = np.flatnonzero(bits[slots] >> (hashes & 63) & 1)
+    return places[passing], hashes[passing], reaches[slots[passing]]
 
 
 def _grams_seen(texts: DataFrame, sieve: Broadcast, seed_words: int) -> DataFrame:
@@ -103,7 +113,7 @@ def _grams_seen(texts: DataFrame, sieve: Broadcast, seed_words: int) -> DataFram
 
     def sift(chunk: pa.RecordBatch) -> list:
         words, rows = _word_hashes(chunk["text"])
-        places, hashes = _sifted(words, rows, sieve.value, seed_words)
+        places, hashes, _ = _sifted(words, rows, sieve, seed_words)
         return [*chunk.select(DOC).columns, lists_by_row(hashes, rows[places], chunk.num_rows)]
 
     return map_chunks(texts, sift, f"{DOC_SCHEMA}, grams array<long>").withColumn("grams", F.array_distinct("grams"))
@@ -122,21 +132,23 @@ def _seeds(item_grams: DataFrame, seen: DataFrame, seed_words: int, rare_share:
     whole_run = (F.count("*").over(run) > further) | (F.col("offset") == 0)
     runs = counted.withColumn("sharing", F.when(whole_run, F.min("documents").over(run)))
     allowed = 2 * F.max("sharing").over(along.rowsBetween(-further, 0)) + max(rare_share * seen.count(), FEW)
-    return runs.withColumn("rare", F.col("documents") <= allowed).where("rare").select("gram", "item").distinct()
+    rare = runs.withColumn("rare", F.col("documents") <= allowed).where("rare")
+    return rare.select("gram", "item", "reach").distinct()
 
 
-def _passages(texts: DataFrame, sieve: Broadcast, seed_words: int, reach: int) -> DataFrame:
-    """The ``words`` from ``start`` that lie within ``reach`` of some neighbouring ``seeds``; at most six reaches."""
+def _passages(texts: DataFrame, sieve: Broadcast, seed_words: int) -> DataFrame:
+    """The ``words`` from ``start`` within reach of some neighbouring ``seeds``, whose reaches are of one magnitude."""
 
     def cut(chunk: pa.RecordBatch) -> list:
         words, rows = _word_hashes(chunk["text"])
-        places, hashes = _sifted(words, rows, sieve.value, seed_words)
-        borders = np.searchsorted(rows, np.arange(chunk.num_rows + 1))
-        stretches = (places - borders[rows[places]]) // (4 * reach)
-        firsts = run_starts(rows[places], stretches)
+        sifted = _sifted(words, rows, sieve, seed_words)
+        places, hashes, reaches = np.array(sifted)[:, np.argsort(_bit_lengths(sifted[2]), kind="stable")]
+        borders, magnitudes = np.searchsorted(rows, np.arange(chunk.num_rows + 1)), _bit_lengths(reaches)
+        stretches = (places - borders[rows[places]]) >> (magnitudes + 1)
+        firsts = run_starts(magnitudes, rows[places], stretches)
         seeds, owners, numbers = np.diff(firsts, append=len(places)), rows[places[firsts]], np.arange(len(firsts))
-        starts = np.maximum(places[firsts] - reach, borders[owners])
-        sizes = np.minimum(places[firsts + seeds - 1] + reach, borders[owners + 1]) - starts
+        starts = np.maximum(np.minimum.reduceat(places - reaches, firsts), borders[owners])
+        sizes = np.minimum(np.maximum.reduceat(places + reaches, firsts), borders[owners + 1]) - starts
         return [
             *chunk.select(DOC).take(owners).columns,
             starts - borders[owners],
@@ -147,6 +159,10 @@ def _passages(texts: DataFrame, sieve: Broadcast, seed_words: int, reach: int) -
     return map_chunks(texts, cut, f"{DOC_SCHEMA}, start long, words array<int>, seeds array<long>")
 
 
+def _bit_lengths(sizes: np.ndarray) -> np.ndarray:
+    return np.frexp(sizes)[1]
+
+
 def _alignments(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
     """The best local alignment of each distinct passage with each item that shares a seed with it."""
     seeded = split_join(passages.select("passage", F.explode("seeds").alias("gram")), seeds, ["gram"])
@@ -156,16 +172,21 @@ def _alignments(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> Data
 
 
 def _align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    named = ["passage", "item_id", "item_length"]
     for batch in batches:
-        batch = batch.append_column("item_length", pc.list_value_length(batch["item_words"])).sort_by("item_length")
-        step = max(CELLS // pc.max(pc.list_value_length(batch["words"])).as_py(), 1)
-        for offset in range(0, batch.num_rows, step):
-            pairs = batch.slice(offset, step)
+        for pairs in _steps(batch.append_column("item_length", pc.list_value_length(batch["item_words"]))):
             found = smith_waterman(_padded(pairs["item_words"], 1 << 32), _padded(pairs["words"], 1 << 33))
-            named = ["passage", "item_id", "item_length"]
             yield pa.record_batch([*pairs.select(named).columns, *found], names=[*named, "points", "first", "last"])
 
 
+def _steps(pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The pairs in lots of like sizes, so that little of an alignment step is padding."""
+    magnitudes = _bit_lengths(pc.list_value_length(pairs["words"]).to_numpy())
+    for magnitude in np.unique(magnitudes):
+        alike, step = pairs.filter(magnitudes == magnitude).sort_by("item_length"), max(CELLS >> magnitude, 1)
+        yield from (alike.slice(offset, step) for offset in range(0, alike.num_rows, step))
+
+
 def _padded(lists: pa.ListArray, filler: int) -> np.ndarray:
     sizes = pc.list_value_length(lists).to_numpy()
     padded = np.full((len(lists), sizes.max()), filler, np.int64)
