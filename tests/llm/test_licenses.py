@@ -2,18 +2,29 @@
 
 import random
 import re
+from itertools import combinations_with_replacement
 
+import numpy as np
 import pytest
 
-from tests.llm.corpora import by_id, documents, edit_distance, made_up_words
+from tests.llm.corpora import as_on_large_data, by_id, documents, edit_distance, made_up_words
 from visitmill.llm.license_templates import NOTICES, Template
-from visitmill.llm.licenses import scan_licenses
+from visitmill.llm.licenses import closest_span, scan_licenses
+from visitmill.session import small_table
 
 
 def spans_of(spark, texts, *arguments) -> list[list[tuple]]:
     return [list(map(tuple, spans)) for spans in by_id(scan_licenses(documents(spark, texts), *arguments), "spans")]
 
 
+def test_the_closest_span_has_the_fewest_edits_of_all_spans():
+    rng = np.random.default_rng(7)
+    for words, wording in zip(rng.integers(5, size=(100, 12)), rng.integers(4, size=(100, 7))):
+        first, last, edits = closest_span(words, wording)
+        spans = (words[start:stop] for start, stop in combinations_with_replacement(range(13), 2))
+        assert edits == edit_distance(words[first : last + 1], wording) == min(edit_distance(s, wording) for s in spans)
+
+
 def test_names_count_at_every_place_and_only_word_for_word(spark):
     texts = ["MIT License, mit\n-license", "mit the license; submit license; mit licenseé", "x General_Public LICENSE"]
     assert spans_of(spark, texts) == [
@@ -35,6 +46,48 @@ def test_edited_notices_are_found_with_their_true_similarity(spark):
     assert spans_of(spark, texts, NOTICES) == expected
 
 
+def test_words_between_close_edits_and_beyond_the_outer_votes_count(spark):
+    words = [f"w{number}" for number in range(24)]
+    copies = [
+        [word if at not in (8, 10, 12, 15) else "changed" for at, word in enumerate(words)],
+        [*words[:2], "inserted", *words[2:22], words[23]],
+        [words[0], *words[2:22], "inserted", "twice", *words[22:]],
+    ]
+    texts = [" ".join(["far"] * margin + copy + ["far"] * margin) for copy in copies for margin in (0, 7)]
+    expected = [
+        [(margin, margin + len(copy) - 1, "counting", "test", pytest.approx(1 - edits / max(len(copy), 24)))]
+        for copy, edits in zip(copies, (4, 2, 3))
+        for margin in (0, 7)
+    ]
+    assert spans_of(spark, texts, [Template("counting", "test", " ".join(words))]) == expected
+
+
+def test_randomly_edited_copies_are_found_if_similar_enough_and_every_similarity_is_true(spark):
+    rng, words, copies = random.Random(9), [f"w{number}" for number in range(28)], []
+    for _ in range(300):
+        copies.append(list(words))
+        for _ in range(rng.randint(1, 11)):
+            at = rng.randrange(len(copies[-1]))
+            copies[-1][at : at + 1] = rng.choice([[], ["changed"], ["inserted", copies[-1][at]]])
+
+    def similarity(span: list[str]) -> float:
+        return 1 - edit_distance(span, words) / max(len(span), len(words))
+
+    texts = [[*made_up_words(rng, 20), *copy, *made_up_words(rng, 20)] for copy in copies]
+    found = spans_of(as_on_large_data(spark), map(" ".join, texts), [Template("counting", "test", " ".join(words))])
+    for copy, text, spans in zip(copies, texts, found, strict=True):
+        assert spans or similarity(copy) < 0.75
+        for first, last, _, _, reported in spans:
+            assert 0.75 <= reported == pytest.approx(similarity(text[first : last + 1]))
+
+
+def test_an_edited_notice_is_verified_in_repeated_rows_and_rows_without_an_id(spark):
+    text = "This is free and quite unencumbered software released into the public domain"
+    docs = small_table(spark, [(1, text), (1, text), (None, text), (1, f"So {text}")], "doc_id long, text string")
+    found = scan_licenses(docs).select("doc_id", "spans.last_word").collect()
+    assert sorted(found, key=str) == [(1, [11]), (1, [11]), (1, [12]), (None, [11])]
+
+
 def test_copies_side_by_side_stay_apart_and_scattered_or_swapped_parts_fail(spark):
     words = [f"w{number}" for number in range(16)]
     template = Template("counting", "test", " ".join(words), 0.7)
@@ -46,6 +99,8 @@ def test_copies_side_by_side_stay_apart_and_scattered_or_swapped_parts_fail(spar
     ]
 
 
-def test_a_template_needs_words(spark):
+def test_a_template_needs_words_and_a_similarity_above_zero(spark):
     with pytest.raises(ValueError, match="a word each"):
         scan_licenses(documents(spark, []), [Template("none", "none", "...")])
+    with pytest.raises(ValueError, match="min_similarity"):
+        scan_licenses(documents(spark, []), [Template("any", "any", "some words", 0)])

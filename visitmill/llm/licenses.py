@@ -2,17 +2,21 @@
 
 Every rolling k-gram of a text is joined to the places where a template has the same words. A copy of a template
 puts all its votes on one diagonal, the place in the text less the place in the template, and inserted or
-dropped words move later votes to diagonals nearby. Only votes are shuffled, never texts.
+dropped words move later votes to diagonals nearby. A verbatim copy is proved by its votes. Only texts with
+enough votes for an edited copy are read again and shuffled, to verify the span against their words.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitmill.llm.corpus import DOC, ascii_lower, join_docs, texts_of
+from visitmill.llm.corpus import DOC, DOC_SCHEMA, ascii_lower, join_docs, texts_of
 from visitmill.llm.license_templates import TEMPLATES, Template
+from visitmill.operators.joins import prefiltered
 from visitmill.session import small_table
 from visitmill.sources.scratch import stored
 
@@ -20,25 +24,32 @@ from visitmill.sources.scratch import stored
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Templates are broadcast, so together they may have no more words than this.
 MAX_TEMPLATE_WORDS = 1_000_000
-# For the edit distance, a template's distinct words are written as the characters from this one on.
-_FIRST_SYMBOL = 0x10000
+_WORDING = "template string, label string, least double, wording array<string>, grams int, quorum int"
+_SPAN = f"{DOC_SCHEMA}, template string, first_word long, last_word long, edits long"
+# An alignment's cost counts, in this order of weight, its edits, the template's words that it misses, and its words.
+_EDIT, _MISS = 1 << 42, 1 << 21
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = 3) -> DataFrame:
-    """Find every span of words that is similar enough to a template.
+    """Find the spans of words that share a k-gram with a template and are similar enough to it.
 
     Returns for every row ``doc_id``, ``text_hash``, ``n_words`` and ``spans``, in text order, each with
     ``first_word`` and ``last_word`` (from 0), ``template``, ``label`` and ``similarity``: one less the word edits
-    per word. Only words that stand in a k-gram of the template count as right, so it is never too high.
+    per word of the longer of span and template. A copy's span is the one that :func:`closest_span` chooses.
     Templates shorter than ``gram_words`` are one k-gram. Null and empty texts have no words and no spans.
     Repeated rows and rows without an id are judged like any other.
     Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    grams, wordings = _template_tables(docs.sparkSession, templates, gram_words)
+    texts, (grams, wordings) = texts_of(docs), _template_tables(docs.sparkSession, templates, gram_words)
     shortest = min([gram_words, *(len(_words(template)) for template in templates)])
-    found = stored(_matched_grams(texts_of(docs), grams, gram_words, shortest))
-    bands = _bands(found.where(F.col("template").isNotNull()), wordings)
-    spans = _verified(bands).groupBy(*DOC).agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    found = stored(_matched_grams(texts, grams, gram_words, shortest))
+    bands = stored(_bands(found.where(F.col("template").isNotNull()), wordings))
+    verbatim = bands.where("verbatim").drop("verbatim").withColumn("edits", F.lit(0))
+    measured = verbatim.unionByName(_verified(texts, bands.where("NOT verbatim"), wordings)).join(wordings, "template")
+    longer = F.greatest(F.size("wording"), F.col("last_word") - F.col("first_word") + 1)
+    similar = measured.withColumn("similarity", 1 - F.col("edits") / longer).where("similarity >= least - 1e-9")
+    span = F.struct("first_word", "last_word", "template", "label", "similarity")
+    spans = similar.groupBy(*DOC).agg(F.sort_array(F.collect_set(span)).alias("spans"))
     sizes = found.where(F.col("template").isNull()).select(*DOC, F.col("at").cast("long").alias("n_words"))
     return join_docs(sizes, spans, "left").withColumn("spans", F.coalesce("spans", F.array()))
 
@@ -47,22 +58,28 @@ def _words(template: Template) -> list[str]:
     return re.findall(WORD, template.text.encode().lower().decode())
 
 
+def _text_words() -> Column:
+    return F.regexp_extract_all(ascii_lower("text"), F.lit(WORD), 0).alias("words")
+
+
 def _template_tables(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> list[DataFrame]:
     """The templates' k-grams with their places, and the templates themselves, both ready for broadcast."""
     sizes = [len(_words(template)) for template in templates]
     if 0 in sizes or sum(sizes) > MAX_TEMPLATE_WORDS or len({template.name for template in templates}) < len(sizes):
         raise ValueError(f"templates need distinct names, a word each and at most {MAX_TEMPLATE_WORDS} words in all")
+    if not all(0 < template.min_similarity <= 1 for template in templates):
+        raise ValueError("min_similarity must be above 0 and at most 1")
     grams, wordings = [], []
     for template in templates:
-        words = _words(template)
-        symbol = {word: chr(_FIRST_SYMBOL + number) for number, word in enumerate(dict.fromkeys(words))}
-        wordings.append((template.name, template.label, "".join(map(symbol.get, words)), template.min_similarity))
-        for offset in range(max(len(words) - gram_words + 1, 1)):
-            gram = words[offset : offset + gram_words]
-            grams.append((template.name, offset, gram, [symbol[word] for word in gram]))
+        words, least = _words(template), float(template.min_similarity)
+        count = max(len(words) - gram_words + 1, 1)
+        grams += [(template.name, offset, words[offset : offset + gram_words]) for offset in range(count)]
+        # A changed or dropped word spoils k votes at most. An inserted one spoils one fewer, but allows more edits.
+        quorum = count - int(len(words) * (1 - least) * max(gram_words, (gram_words - 1) / least) + 1e-9)
+        wordings.append((template.name, template.label, least, words, count, quorum))
     return [
-        F.broadcast(small_table(spark, grams, "template string, offset int, gram array<string>, signs array<string>")),
-        F.broadcast(small_table(spark, wordings, "template string, label string, wording string, least double")),
+        F.broadcast(small_table(spark, grams, "template string, offset int, gram array<string>")),
+        F.broadcast(small_table(spark, wordings, _WORDING)),
     ]
 
 
@@ -71,41 +88,66 @@ def _matched_grams(texts: DataFrame, grams: DataFrame, gram_words: int, hashed_w
 
     The join key hashes as many words as the shortest k-gram has; the words themselves confirm a match.
     """
-    words = texts.select(*DOC, F.regexp_extract_all(ascii_lower("text"), F.lit(WORD), 0).alias("words"))
-    ended = words.withColumn("words", F.concat("words", F.array(F.lit(""))))
+    ended = texts.select(*DOC, _text_words()).withColumn("words", F.concat("words", F.array(F.lit(""))))
     shifted = [F.slice("words", at + 1, F.size("words")).alias(f"word_{at}") for at in range(gram_words)]
     rolling = ended.select(*DOC, F.posexplode(F.arrays_zip(*shifted)).alias("at", "seen"))
     seen = [F.col(f"seen.word_{at}") for at in range(gram_words)]
     same_hash = F.xxhash64(*seen[:hashed_words]) == F.xxhash64(*[F.get("gram", at) for at in range(hashed_words)])
     same_words = F.slice(F.array(*seen), 1, F.size("gram")) == F.col("gram")
     matched = rolling.join(grams, same_hash & same_words, "left").where(F.col("template").isNotNull() | (seen[0] == ""))
-    return matched.select(*DOC, "at", "template", (F.col("at") - F.col("offset")).alias("diagonal"), "signs")
+    return matched.select(*DOC, "at", "template", (F.col("at") - F.col("offset")).alias("diagonal"))
 
 
 def _bands(votes: DataFrame, wordings: DataFrame) -> DataFrame:
-    """Each diagonal that outvotes its neighbours, with the ``votes`` of them all.
+    """Each diagonal that outvotes its neighbours, if together they have the votes that any similar span must have.
 
     Diagonals are neighbours up to the number of edits that their template allows, so those of an exact phrase
-    never merge.
+    never merge. ``first_word`` and ``last_word`` are those of a copy on that diagonal, and right if it is ``verbatim``.
+    """
+    diagonals = votes.groupBy(*DOC, "template", "diagonal").agg(F.size(F.collect_set("at")).alias("votes"))
+    edits = F.floor(F.size("wording") * (1 - F.col("least")) + 1e-9)
+    tallies = diagonals.join(wordings, "template").withColumns({"size": F.size("wording"), "width": edits + 0.5})
+    nearby = Window.partitionBy(*DOC, "template").orderBy(F.col("diagonal") / F.col("width")).rangeBetween(-1, 1)
+    strength = F.struct("votes", (-F.col("diagonal")).alias("earliness"))
+    elected = (F.max(strength).over(nearby) == strength) & (F.sum("votes").over(nearby) >= F.col("quorum"))
+    bands = tallies.withColumn("elected", elected).where("elected")
+    ends = ["diagonal AS first_word", "diagonal + size - 1 AS last_word"]
+    return bands.selectExpr(*DOC, "template", *ends, "votes = grams AS verbatim")
+
+
+def _verified(texts: DataFrame, bands: DataFrame, wordings: DataFrame) -> DataFrame:
+    """The closest span around each band, with its ``edits``. A text is split once for all its bands."""
+    doc = F.struct(*DOC).alias("doc")
+    wanted = bands.groupBy(doc).agg(F.collect_list(F.struct("template", "first_word", "last_word")).alias("bands"))
+    sources = prefiltered(texts, bands, DOC).select(doc, "text").dropDuplicates(["doc"])
+    split = sources.join(wanted, "doc").select("doc.*", "bands", _text_words()).select(*DOC, "words", F.inline("bands"))
+    insertions = F.ceil(F.size("wording") * (1 / F.col("least") - 1))
+    start = F.greatest(F.col("first_word") - insertions, F.lit(0))
+    excerpt = F.slice("words", (start + 1).cast("int"), (F.col("last_word") + insertions + 1 - start).cast("int"))
+    excerpts = split.join(wordings, "template").withColumns({"start": start, "words": excerpt})
+    return excerpts.select(*DOC, "template", "start", "words", "wording").mapInArrow(_closest_spans, _SPAN)
+
+
+def _closest_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, wordings = (batch[name].to_numpy(zero_copy_only=False) for name in ("words", "wording"))
+        first, last, edits = np.array(list(map(closest_span, words, wordings))).T
+        start, spans = batch["start"].to_numpy(), batch.select([*DOC, "template"])
+        names = [*spans.schema.names, "first_word", "last_word", "edits"]
+        yield pa.record_batch([*spans.columns, start + first, start + last, edits.copy()], names=names)
+
+
+def closest_span(words: np.ndarray, wording: np.ndarray) -> tuple[int, int, int]:
+    """The first and last place of the span of ``words`` that is fewest edits away from ``wording``, and those edits.
+
+    A tie goes to the span that has more of the wording, then to the shorter, then to the earlier one.
     """
-    diagonals = votes.groupBy(*DOC, "template", "diagonal").agg(F.collect_set(F.struct("at", "signs")).alias("own"))
-    edits = F.floor(F.length("wording") * (1 - F.col("least")) + 1e-9)
-    nearby = Window.partitionBy(*DOC, "template").orderBy(F.col("diagonal") / (edits + 0.5)).rangeBetween(-1, 1)
-    strength = F.struct(F.size("own").alias("votes"), (-F.col("diagonal")).alias("earliness"))
-    merged = {"votes": F.flatten(F.collect_list("own").over(nearby)), "peak": F.max(strength).over(nearby) == strength}
-    return diagonals.join(wordings, "template").withColumns(merged).where("peak")
-
-
-def _verified(bands: DataFrame) -> DataFrame:
-    """Spell each band's span from its votes, and keep it if its edit distance from the template is small enough."""
-    placed = F.transform(
-        "votes", lambda vote: F.transform(vote["signs"], lambda sign, step: F.struct(vote["at"] + step, sign))
-    )
-    known = bands.withColumn("known", F.map_from_entries(F.array_distinct(F.flatten(placed))))
-    first, last = F.array_min(F.map_keys("known")), F.array_max(F.map_keys("known"))
-    signs = F.transform(F.sequence(first, last), lambda at: F.coalesce(F.try_element_at("known", at), F.lit("?")))
-    edits = F.levenshtein(F.array_join(signs, ""), "wording")
-    similarity = (1 - edits / F.greatest(F.length("wording"), last - first + 1)).alias("similarity")
-    ends = [first.cast("long").alias("first_word"), last.cast("long").alias("last_word")]
-    spans = known.select(*DOC, "least", F.struct(*ends, "template", "label", similarity).alias("span"))
-    return spans.where(F.col("span.similarity") >= F.col("least") - 1e-9)
+    inserting = np.arange(len(words) + 1) * (_EDIT + 1)
+    costs = np.zeros(len(words) + 1, np.int64)
+    for word in wording:
+        paired = costs[:-1] + np.where(words == word, 1, _EDIT + _MISS + 1)
+        costs += _EDIT + _MISS
+        costs[1:] = np.minimum(costs[1:], paired)
+        costs = np.minimum.accumulate(costs - inserting) + inserting
+    stop = costs.argmin()
+    return stop - costs[stop] % _MISS, stop - 1, costs[stop] // _EDIT
