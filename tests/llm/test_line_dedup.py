@@ -67,6 +67,24 @@ def test_one_line_of_each_connected_group_stays(spark, distance, similarity):
     assert deduplicated(texts, distance, 1.0) != expected != deduplicated(texts, distance, 0.0)
 
 
+@pytest.mark.parametrize("settings", [{}, {"min_similarity": 0.55}])
+def test_every_similar_line_is_found_whatever_its_fingerprint(spark, settings):
+    rng, lines = random.Random(10), []
+    for size in [*range(1, 27), 40, 57]:
+        original = made_up_words(rng, size)
+        for edits in (0, 1, size // 5, size // 5 + 1, size // 4, size // 2):
+            words = list(original)
+            for _ in range(edits):
+                at, (dropped, added) = rng.randrange(len(words)), rng.choice([(1, 1), (1, 0), (0, 1)])
+                words[at : at + dropped] = made_up_words(rng, added)
+            lines.append(" ".join(words))
+    lines += [" ".join(rng.choices("abc", k=rng.randint(3, 11))) for _ in range(80)]
+    rng.shuffle(lines)
+    texts = ["\n".join(lines[at : at + 6]) for at in range(0, len(lines), 6)]
+    expected = deduplicated(texts, 64, settings.get("min_similarity", 0.8))
+    assert by_id(dedup_lines(documents(spark, texts), **settings), "text") == expected
+
+
 def test_a_flood_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     words, links = " ".join(made_up_words(random.Random(8), 300)), []
     texts = [f"{words} {''.join(name)}" for name in product("abcdefghijklmn", repeat=3)]

@@ -1,37 +1,39 @@
 """Removing lines that repeat, exactly or with small edits, anywhere in a corpus. Built-in functions only.
 
-Lines travel as hashes. Their words are read a second time only where fingerprints are close, and the
-documents learn which of their lines come first in a group, so no step joins on a frequent line.
+Lines travel as hashes, with a sketch and their rarest words. They are read a second time only where they share one
+of those words and their sketches are close, which holds for every pair of similar lines.
+The documents learn which of their lines come first in a group, so no step joins on a frequent line.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmill.llm.components import connected_components
 from visitmill.llm.corpus import DOC, join_docs, texts_of
-from visitmill.llm.simhash import pigeonhole_neighbours, simhash
-from visitmill.operators.groups import join_summaries
-from visitmill.operators.joins import HotKeys, prefiltered, split_join
+from visitmill.llm.simhash import simhash
+from visitmill.operators.joins import SAMPLE_STEP, HotKeys, prefiltered, split_join
 from visitmill.sources.scratch import stored
 
 # Letters, marks and digits. Naming a to z first spares most characters the Unicode lookup.
 _WORD = r"[a-z\p{L}\p{M}\p{N}]++"
-# The code points from U+1000 up to the surrogates; each word is hashed to one of them for the edit distance.
-_FIRST_SYMBOL, _SYMBOLS = 0x1000, 0xD800 - 0x1000
-# The counters of a shorter line fit 16 bits, which halves what is summed and shuffled for it.
-_LONG_LINE_BYTES = 1 << 14
-# The cells of a fingerprint are compared in several tasks if it has more than this many.
-_CELLS_PER_TASK = 256
-
-
-def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8) -> DataFrame:
+# The code points from U+10000 on, which stand for words in the edit distance.
+_FIRST_SYMBOL, _SYMBOLS = 0x10000, 1 << 20
+# So many of a sample's commonest words rank behind all others. That decides what a search costs, never what it finds.
+_COMMON_WORDS = 1 << 18
+# The columns of a line's sketch, in which each of its words flips one bit.
+_SKETCH = [f"sketch_{part}" for part in range(4)]
+# A word with more lines than this gets a leader.
+_CROWD = 256
+# The lines under a word are compared in several tasks if it has more than this many.
+_LINES_PER_TASK = 4096
+
+
+def dedup_lines(docs: DataFrame, max_distance: int | None = None, min_similarity: float = 0.8) -> DataFrame:
     """Keep the first line, by ``doc_id`` and place in the text, of each connected group of similar lines.
 
-    A line is normalised to its words in lower case, with every number as 0. Two lines are linked if that makes
-    them equal, or if their fingerprints differ in at most ``max_distance`` bits and their edit similarity, one
-    less the word edits per word of the longer line, is at least ``min_similarity``.
+    A line is normalised to its words in lower case, with every number as 0. Two lines are linked if their edit
+    similarity, one less the word edits per word of the longer line, is at least ``min_similarity``; all such links
+    are found. If ``max_distance`` is given, a link also needs SimHashes that differ in at most that many bits.
 
     Returns for every row ``doc_id``, ``text_hash``, the remaining ``text``, ``n_lines`` and ``n_removed``.
     Lines without words stay, and a null or empty text is one such line. Rows without an id come last.
@@ -41,10 +43,8 @@ def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
     texts = texts_of(docs)
-    lines = stored(_distinct_lines(texts))
-    # A line is too short to be similar to any other if even one more word would be too great an edit.
-    editable = lines.where(F.col("size") >= min_similarity * (F.col("size") + 1) - 1e-9).drop("size")
-    beaten = _beaten_lines(texts, editable, max_distance, min_similarity)
+    lines = stored(_distinct_lines(texts, min_similarity))
+    beaten = _beaten_lines(texts, lines, max_distance, min_similarity)
     marks = lines.selectExpr("place.*", "false AS beaten").union(beaten.selectExpr("place.*", "true"))
     firsts = F.array_except(F.collect_list("line_no"), F.collect_list(F.when(F.col("beaten"), F.col("line_no"))))
     # A document's lines lie scattered over all tasks, so gathering them before the shuffle would gain nothing.
@@ -56,105 +56,161 @@ def line_words(line: Column | str) -> Column:
     return F.regexp_extract_all(F.regexp_replace(F.lower(line), "[0-9]+", "0"), F.lit(_WORD), 0)
 
 
-def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """Each normalised ``line`` as a hash, with its ``size`` in words, its ``fingerprint`` and its first ``place``."""
-    # Repeated rows would add to the same counters, which must not overflow.
-    if not texts.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
-        texts = texts.distinct()
-    usual = _fingerprinted(_lines(texts).where(F.octet_length("raw") < _LONG_LINE_BYTES), width=16)
-    long = _lines(texts.where(F.octet_length("text") >= _LONG_LINE_BYTES))
-    long = _fingerprinted(long.where(F.octet_length("raw") >= _LONG_LINE_BYTES), width=32)
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOC, "line_no")
-    return usual.union(long).groupBy("line", "size", "fingerprint").agg(F.min(place).alias("place"))
-
-
 def _lines(texts: DataFrame) -> DataFrame:
     return texts.select(*DOC, F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
 
 
-def _fingerprinted(lines: DataFrame, width: int) -> DataFrame:
-    """The fingerprint weighs each distinct word by its length.
+def _edits(size: Column, min_similarity: float) -> Column:
+    """How many word edits may lie between a line of ``size`` words and a similar one that is no longer."""
+    return (size * (1 - min_similarity) + 1e-9).cast("int")
+
+
+def _distinct_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Each normalised ``line`` as a hash, with its first ``place``, ``size`` in words, sketch and ``rarest`` words.
 
-    Counting words instead would let the short, frequent ones pull all lines of a language into the same few buckets.
+    It takes one word more than it allows edits, so two similar lines both take the rarest word that they share.
     """
-    worded = lines.select(*DOC, "line_no", line_words("raw").alias("words"))
-    hashed = worded.withColumns({"line": F.xxhash64("words"), "size": F.size("words")})
-    words = hashed.withColumn("word", F.explode(F.array_distinct("words")))
-    features = words.withColumns({"feature": F.xxhash64("word"), "weight": F.octet_length("word")})
-    return simhash(features, [*DOC, "line_no", "line", "size"], width=width)
-
-
-def _beaten_lines(texts: DataFrame, lines: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
-    """The ``place`` of each distinct line that is linked, directly or not, to an earlier one."""
-    prints = stored(lines.groupBy("fingerprint").agg(F.count("*").alias("lines")))
-    near = stored(pigeonhole_neighbours(prints, max_distance))
-    suspects = stored(_spelled(texts, _suspects(lines, prints, near)))
-    members = stored(_cells(suspects, min_similarity))
-    linked = connected_components(_cell_links(members, near, min_similarity)).toDF("cell", "group")
-    labelled = split_join(members.select("cell", "place"), linked, ["cell"], "left")
-    grouped = stored(labelled.withColumn("group", F.coalesce("group", "cell")))
-    winners = grouped.groupBy("group").agg(F.min("place").alias("winner"))
-    contest = split_join(grouped, winners, ["group"])
-    return contest.where(F.col("place") != F.col("winner")).select("place")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOC, "line_no")
+    normal = _lines(texts).select(F.concat_ws(" ", line_words("raw")).alias("normal"), place.alias("place"))
+    hashed = normal.withColumn("line", F.xxhash64("normal")).repartition("line")
+    distinct = hashed.groupBy("line").agg(F.min("place").alias("place"), F.first("normal").alias("normal"))
+    uses = distinct.select("line", "place", F.posexplode(F.split("normal", " ")).alias("at", "spelling"))
+    uses = uses.where("spelling <> ''").withColumn("word", F.xxhash64("spelling"))
+    counted = uses.join(F.broadcast(_common_words(texts)), "word", "left")
+    # One number names a word and orders it: by its count, and then the longer ones first.
+    rank = F.expr(
+        "shiftleft(least(coalesce(count, 0L), 8388607L), 40)"
+        " | shiftleft(greatest(31L - octet_length(spelling), 0L), 35) | shiftrightunsigned(word, 29)"
+    )
+    flip, part = F.expr("shiftleft(1L, cast(word & 63 AS int))"), F.pmod(F.shiftright("word", 6), F.lit(len(_SKETCH)))
+    sketch = [F.bit_xor(F.when(part == at, flip).otherwise(0)).alias(name) for at, name in enumerate(_SKETCH)]
+    ranked = counted.select("line", F.when(F.col("at") == 0, F.col("place")).alias("place"), rank.alias("word"))
+    whole = ranked.groupBy("line").agg(
+        F.first("place", ignorenulls=True).alias("place"), *sketch, F.collect_list("word").alias("words")
+    )
+    rarest = F.array_distinct(F.slice(F.sort_array("words"), 1, _edits(F.size("words"), min_similarity) + 1))
+    return whole.withColumns({"size": F.size("words"), "rarest": rarest}).drop("words")
 
 
-def _suspects(lines: DataFrame, prints: DataFrame, near: DataFrame) -> DataFrame:
-    """The lines that share their fingerprint or have one nearby."""
-    ends = near.select(F.explode(F.array("a", "b")).alias("fingerprint"))
-    wanted = ends.union(prints.where(F.col("lines") > 1).select("fingerprint"))
-    chosen = stored(prefiltered(prints, wanted, ["fingerprint"]).join(wanted.distinct(), "fingerprint"))
-    return stored(join_summaries(prefiltered(lines, chosen, ["fingerprint"]), chosen, ["fingerprint"], size="lines"))
+def _common_words(texts: DataFrame) -> DataFrame:
+    sample = texts.sample(1 / SAMPLE_STEP, seed=0).select(F.explode(line_words("text")).alias("spelling"))
+    counts = sample.groupBy(F.xxhash64("spelling").alias("word")).count()
+    return stored(counts.orderBy(F.desc("count")).limit(_COMMON_WORDS))
 
 
-def _spelled(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add ``symbols``, a character for each word, so that the built-in edit distance counts whole words."""
+def _spelled(texts: DataFrame, lines: DataFrame, fingerprinted: bool) -> DataFrame:
+    """Add the hashes of the ``words``, and if asked a ``fingerprint`` that weighs each distinct word by its length."""
     places = lines.select("*", "place.doc_id", "place.text_hash", "place.line_no")
     sources = _lines(prefiltered(texts, places, DOC))
     sources = prefiltered(sources, places, [*DOC, "line_no"]).select("text_hash", "line_no", "raw").distinct()
+    found = places.join(sources, ["text_hash", "line_no"])
+    spelled = found.select(*lines.columns, F.transform(line_words("raw"), lambda word: F.xxhash64(word)).alias("words"))
+    if not fingerprinted:
+        return spelled
+    words = found.select("line", F.explode(F.array_distinct(line_words("raw"))).alias("word"))
+    features = words.withColumns({"feature": F.xxhash64("word"), "weight": F.octet_length("word")})
+    return spelled.join(simhash(features, ["line"]), "line")
 
-    def symbol(word: Column) -> Column:
-        return F.hex(F.pmod(F.xxhash64(word), F.lit(_SYMBOLS)) + _FIRST_SYMBOL)
 
-    symbols = F.decode(F.unhex(F.array_join(F.transform(line_words("raw"), symbol), "")), "UTF-16BE")
-    return places.join(sources, ["text_hash", "line_no"]).select(*lines.columns, symbols.alias("symbols"))
+def _beaten_lines(texts: DataFrame, lines: DataFrame, max_distance: int | None, min_similarity: float) -> DataFrame:
+    """The ``place`` of each distinct line that is linked, directly or not, to an earlier one.
+
+    The lines under a crowded word are first compared with one leader, which joins floods of near copies into cells.
+    A cell is connected already, so its lines are never compared with each other.
+    """
 
+    def links(pairs: DataFrame) -> DataFrame:
+        return _links(pairs, texts, lines, max_distance, min_similarity)
 
-def _similar(one: str, other: str, min_similarity: float) -> Column:
-    allowed = f"cast(greatest(length({one}), length({other})) * {1 - min_similarity}D + 1e-9 AS int)"
-    return F.expr(f"levenshtein({one}, {other}, {allowed}) >= 0")
+    # A line is too short to be similar to any other if even one more word would be too great an edit.
+    editable = lines.where(_edits(F.col("size") + 1, min_similarity) > 0)
+    cells = stored(connected_components(links(_pairs_with_leaders(editable, min_similarity))).toDF("line", "cell"))
+    members = editable.join(cells, "line", "left")
+    across = links(_pairs_across_cells(members, min_similarity)).selectExpr("cell_a AS a", "cell_b AS b").distinct()
+    linked = connected_components(across).toDF("node", "group")
+    nodes = members.select("place", "cell", F.coalesce("cell", "line").alias("node"))
+    labelled = split_join(nodes, linked, ["node"], "left").select("place", F.coalesce("group", "cell").alias("group"))
+    grouped = stored(labelled.where(F.col("group").isNotNull()))
+    winners = grouped.groupBy("group").agg(F.min("place").alias("winner"))
+    contest = split_join(grouped, winners, ["group"])
+    return contest.where(F.col("place") != F.col("winner")).select("place")
 
 
-def _cells(suspects: DataFrame, min_similarity: float) -> DataFrame:
-    """Add ``cell``: the leader of the lines with this fingerprint and about this length if it is similar to that one.
+def _entries(lines: DataFrame, side: str) -> DataFrame:
+    """Each line, as the struct ``side``, under each ``word`` of its rarest."""
+    return lines.select(F.explode("rarest").alias("word"), F.struct(*lines.drop("place", "rarest").columns).alias(side))
 
-    Any other line is a cell of its own. A cell is connected already, so its lines are never compared with each other.
-    """
-    band = F.floor(F.log(F.length("symbols")) / -math.log(min_similarity - 1e-9))
-    peers = suspects.withColumn("band", band)
-    leaders = peers.groupBy("fingerprint", "band").agg(F.min(F.struct("line", "symbols")).alias("leader"))
-    follows = (F.col("line") != F.col("leader.line")) & _similar("symbols", "leader.symbols", min_similarity)
-    cell = F.when(follows, F.col("leader.line")).otherwise(F.col("line"))
-    compared = split_join(peers, leaders, ["fingerprint", "band"], spread_by=["line"])
-    return compared.select("line", "fingerprint", "place", "symbols", cell.alias("cell"))
 
+def _may_be_similar(min_similarity: float) -> Column:
+    """An edit changes the size by at most one word, and the sketch by at most two bits."""
+    allowed = _edits(F.greatest("a.size", "b.size"), min_similarity)
+    flipped = sum(F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))) for name in _SKETCH)
+    return (F.abs(F.col("a.size") - F.col("b.size")) <= allowed) & (flipped <= 2 * allowed)
 
-def _cell_links(members: DataFrame, near: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs of cells with close fingerprints that hold a pair of similar lines.
 
-    The lines that name the cells are compared first. Only if those differ does each line of the one cell look
-    for a similar one in the other.
+def _pairs_with_leaders(lines: DataFrame, min_similarity: float) -> DataFrame:
+    entries, sample = _entries(lines, "a"), _entries(lines.sample(1 / SAMPLE_STEP, seed=0), "a")
+    tally = sample.groupBy("word").agg(F.min("a.line").alias("line"), F.count("*").alias("lines"))
+    leaders = stored(tally.where(F.col("lines") * SAMPLE_STEP > _CROWD)).join(lines, "line")
+    leaders = stored(leaders.select("word", F.struct("line", "size", *_SKETCH).alias("b")))
+    pairs = split_join(prefiltered(entries, leaders, ["word"]), leaders, ["word"]).where("a.line <> b.line")
+    return pairs.where(_may_be_similar(min_similarity)).selectExpr("a.line AS a", "b.line AS b")
+
+
+def _pairs_across_cells(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """The lines that may be similar and are not of one ``cell``; a line without a cell stands for itself.
+
+    A word's lines are put into lots by cell and size, so a line passes over its own cell and unlike sizes at once.
     """
-    heads = members.where(F.col("line") == F.col("cell")).select("fingerprint", "cell", "symbols")
-    crowded = HotKeys.of(heads, ["fingerprint"], largest_part=_CELLS_PER_TASK)
-    divided = heads.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint", "fingerprint")
-    pairs = near.union(divided).toDF("print_a", "print_b")
+    crowded = HotKeys.of(_entries(lines, "a"), ["word"], largest_part=_LINES_PER_TASK)
+    parts, band = crowded.parts(["word"]), F.floor(F.log2("b.size") * 2)
+
+    def lots(entries: DataFrame) -> DataFrame:
+        listed = entries.groupBy("word", "b.cell", band, F.pmod("b.line", parts)).agg(F.collect_list("b").alias("lot"))
+        sizes = F.array_min("lot.size").alias("shortest"), F.array_max("lot.size").alias("longest")
+        return listed.select("word", "cell", "lot", *sizes).hint("merge")
+
+    # Both sides of the join read one shuffle, since no filter is pushed below the lots.
+    usual = lots(_entries(lines, "b").where(parts == 1).repartition("word"))
+    met = usual.select("word", F.explode_outer("lot").alias("a")).join(usual, "word")
+    if crowded.by_parts:
+        busy = _entries(lines, "b").where(parts > 1)
+        met = met.unionByName(crowded.join(busy.toDF("word", "a"), lots(busy), ["word"]))
+    size = F.col("a.size")
+    fitting = (F.col("shortest") <= size) & (F.col("longest") >= size - _edits(size, min_similarity))
+    pairs = met.where(fitting).where("cell IS NULL OR NOT cell <=> a.cell").select("a", F.explode("lot").alias("b"))
+    pairs = pairs.where("b.size < a.size OR b.size = a.size AND b.line < a.line").where(_may_be_similar(min_similarity))
+    cells = [f"coalesce({side}.cell, {side}.line) AS cell_{side}" for side in "ab"]
+    return pairs.selectExpr("a.line AS a", "b.line AS b", *cells)
+
+
+def _links(
+    pairs: DataFrame, texts: DataFrame, lines: DataFrame, max_distance: int | None, min_similarity: float
+) -> DataFrame:
+    """The distinct ``pairs`` whose lines ``a`` and ``b`` are similar."""
+    compared = stored(pairs.distinct())
+    ends = compared.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    suspects = stored(lines.select("line", "place").join(ends, "line", "semi"))
+    spelled = stored(_spelled(texts, suspects, max_distance is not None).drop("place"))
+    crowded = {side: HotKeys.of(compared, [side]) for side in "ab"}
     for side in "ab":
-        pairs = crowded.join(heads.toDF(f"print_{side}", side, f"symbols_{side}"), pairs, [f"print_{side}"])
-    similar = _similar("symbols_a", "symbols_b", min_similarity)
-    tried = stored(pairs.where("print_a <> print_b OR a < b").select("a", "b", similar.alias("similar")))
-    searching = split_join(members.selectExpr("cell AS a", "symbols AS symbols_a"), tried.where("NOT similar"), ["a"])
-    found = searching.join(members.selectExpr("cell", "symbols AS symbols_b"), F.expr("b = cell") & similar, "semi")
-    return tried.where("similar").select("a", "b").union(found.select("a", "b").distinct())
+        named = spelled.select(F.col("line").alias(side), F.struct("*").alias(f"line_{side}"))
+        compared = crowded[side].join(compared, named.hint("merge"), [side], spread_by=["a", "b"])
+    if max_distance is not None:
+        compared = compared.where(F.expr("bit_count(line_a.fingerprint ^ line_b.fingerprint)") <= max_distance)
+    return compared.where(_similar(F.col("line_a.words"), F.col("line_b.words"), min_similarity)).select(*pairs.columns)
+
+
+def _similar(one: Column, other: Column, min_similarity: float) -> Column:
+    """Each word becomes a character for its first place in ``one``, so the built-in edit distance counts words."""
+
+    def symbol(word: Column) -> Column:
+        return F.lpad(F.hex(F.array_position(one, word) % _SYMBOLS + _FIRST_SYMBOL), 8, "0")
+
+    spelled = [F.decode(F.unhex(F.array_join(F.transform(words, symbol), "")), "UTF-32") for words in (one, other)]
+    allowed = _edits(F.greatest(F.size(one), F.size(other)), min_similarity)
+    close = F.call_function("levenshtein", *spelled, allowed) >= 0
+    return F.when(F.size(F.array_except(one, other)) <= allowed, close).otherwise(False)
 
 
 def _rebuilt(texts: DataFrame, firsts: DataFrame) -> DataFrame:
