@@ -32,6 +32,23 @@ def test_alignments_have_the_best_points_and_a_span_that_earns_them():
         assert points == best_points(item, passage) == best_points(item, passage[first : last + 1])
 
 
+@pytest.mark.parametrize(("length", "width"), [(1, 1), (12, 30), (30, 7), (63, 63), (64, 90)])
+def test_points_alone_are_those_of_the_whole_alignment(length, width):
+    rng = np.random.default_rng(4)
+    items, passages = rng.integers(4, size=(100, length)), rng.integers(5, size=(100, width))
+    items[0], passages[0] = 0, 0
+    assert decontamination.alignment_points(items, passages).tolist() == smith_waterman(items, passages)[0].tolist()
+
+
+def test_an_edited_copy_without_a_long_run_is_found_in_hundreds_of_documents(spark):
+    rng = random.Random(21)
+    item = made_up_words(rng, 40)
+    edited = [word if at % 7 else "other" for at, word in enumerate(item, 1)]
+    texts = [" ".join([f"before{number}", *edited, f"after{number}"]) for number in range(300)]
+    found = find_contamination(documents(spark, texts), benchmark(spark, [" ".join(item)]))
+    assert by_id(found, "matches") == [[(0, 1, 40, pytest.approx(best_points(item, edited) / MATCH / 40))]] * 300
+
+
 def test_whole_edited_and_partial_copies_are_found_and_clean_texts_are_left_alone(spark):
     rng = random.Random(17)
     items = [made_up_words(rng, count) for count in (30, 40, 200, 5)]

@@ -1,7 +1,7 @@
 """Finding copies of benchmark items in training documents by seeding and local alignment.
 
-A first pass counts in how many documents each n-gram of the benchmark occurs, and the rare ones become seeds.
-A second pass cuts out the passages around seeds, each as long as a copy of the seeds' items can be.
+Every n-gram of the benchmark is a seed, however many documents have it.
+One pass cuts out the passages around seeds, each as long as a copy of the seeds' items can be.
 Passages are joined to items on the seeds, and Smith-Waterman alignment over words scores each distinct pair,
 so changed, added and dropped words only lower a copy's score.
 """
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmill.llm.batches import grams, lists_by_row, map_chunks, ranges, run_starts, tokenize
@@ -22,10 +22,8 @@ from visitmill.sources.scratch import stored
 
 # The points of an alignment for an equal word, a changed word, and a word that only one side has.
 MATCH, MISMATCH, GAP = 2, -1, -1
-# A shared run of this many words always holds a seed, and no weaker alignment counts unless it is a whole item.
+# No alignment with fewer points than a run of this many equal words counts, unless it is a whole item.
 SURE_RUN = 8
-# An n-gram in this many documents is rare however small the corpus is.
-FEW = 10
 # Tasks test n-grams against a bit set of this many 64-bit words before anything is shuffled.
 SIEVE_WORDS = 1 << 20
 # An alignment step works on about this many cells at once.
@@ -36,7 +34,7 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     seed_words: int = 3,
-    rare_share: float = 1e-4,
+    *,
     min_score: float = 0.5,
     long_run: int = 13,
 ) -> DataFrame:
@@ -44,8 +42,7 @@ def find_contamination(
 
     Case and punctuation are ignored. An alignment's ``score`` is its points as a share of those of a verbatim
     copy. It counts from ``min_score``, or from the points of ``long_run`` equal words, which finds excerpts of long
-    items. An n-gram of ``seed_words`` is a seed if at most ``rare_share`` of the documents have it, beyond those
-    that have the words around it too; so an item does not lose its seeds by being leaked very often.
+    items. A copy is found if it has ``seed_words`` of the item's words in a row, whatever other documents hold.
 
     Returns for every row ``doc_id``, ``text_hash``, ``contaminated``, ``n_items``, and of the best alignment the
     ``item_id``, ``score``, ``first_word`` and ``last_word`` (from 0); ties go to the smaller id, then the earlier
@@ -54,20 +51,15 @@ def find_contamination(
     Repeated rows and rows without an id are judged like any other.
     Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
-
-    def needed(length: Column) -> Column:
-        return F.least(length, F.greatest(F.least(length * min_score, F.lit(long_run)), F.lit(SURE_RUN))) * MATCH
-
-    texts, items, length = texts_of(docs), stored(_items(benchmark, seed_words)), F.size("item_words")
+    texts, length = texts_of(docs), F.size("item_words")
+    needed = F.least(length, F.greatest(F.least(length * min_score, F.lit(long_run)), F.lit(SURE_RUN))) * MATCH
+    items = stored(_items(benchmark, seed_words).withColumn("needed", F.ceil(needed)))
     # The longest copy that counts has all of the item's words, and spends its spare points on inserted ones.
-    reach = length + F.floor((needed(length) - length * MATCH) / GAP)
-    item_grams = items.select("item", reach.alias("reach"), F.posexplode("grams").alias("offset", "gram"))
-    seen = stored(_grams_seen(texts, _sieve(item_grams), seed_words))
-    seeds = stored(_seeds(item_grams, seen, seed_words, rare_share))
+    reach = length + F.floor((F.col("needed") - length * MATCH) / GAP)
+    seeds = stored(items.select("item", reach.alias("reach"), F.explode(F.array_distinct("grams")).alias("gram")))
     passages = stored(_passages(texts, _sieve(seeds), seed_words).withColumn("passage", F.xxhash64("words")))
-    alignments = _alignments(passages, seeds.drop("reach"), items)
-    copies = stored(alignments.where(F.col("points") >= needed(F.col("item_length"))))
-    return _report(seen.select(*DOC), split_join(passages.select(*DOC, "start", "passage"), copies, ["passage"]))
+    copies = stored(_alignments(passages, seeds.drop("reach"), items).where("points >= needed"))
+    return _report(texts.select(*DOC), split_join(passages.select(*DOC, "start", "passage"), copies, ["passage"]))
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -108,34 +100,6 @@ def _sifted(words: np.ndarray, rows: np.ndarray, sieve: Broadcast, seed_words: i
     return places[passing], hashes[passing], reaches[slots[passing]]
 
 
-def _grams_seen(texts: DataFrame, sieve: Broadcast, seed_words: int) -> DataFrame:
-    """Every document with those of its ``grams`` that the benchmark may have."""
-
-    def sift(chunk: pa.RecordBatch) -> list:
-        words, rows = _word_hashes(chunk["text"])
-        places, hashes, _ = _sifted(words, rows, sieve, seed_words)
-        return [*chunk.select(DOC).columns, lists_by_row(hashes, rows[places], chunk.num_rows)]
-
-    return map_chunks(texts, sift, f"{DOC_SCHEMA}, grams array<long>").withColumn("grams", F.array_distinct("grams"))
-
-
-def _seeds(item_grams: DataFrame, seen: DataFrame, seed_words: int, rare_share: float) -> DataFrame:
-    """Each ``item`` with its rare grams.
-
-    No more documents can share a run of words than share its rarest gram. A gram is measured against
-    the highest such bound among the runs that it lies in, so the rarest gram of every run is a seed.
-    """
-    counts = seen.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias("documents"))
-    counted = item_grams.join(counts, "gram", "left").fillna({"documents": 0})
-    along, further = Window.partitionBy("item").orderBy("offset"), max(SURE_RUN - seed_words, 0)
-    run = along.rowsBetween(0, further)
-    whole_run = (F.count("*").over(run) > further) | (F.col("offset") == 0)
-    runs = counted.withColumn("sharing", F.when(whole_run, F.min("documents").over(run)))
-    allowed = 2 * F.max("sharing").over(along.rowsBetween(-further, 0)) + max(rare_share * seen.count(), FEW)
-    rare = runs.withColumn("rare", F.col("documents") <= allowed).where("rare")
-    return rare.select("gram", "item", "reach").distinct()
-
-
 def _passages(texts: DataFrame, sieve: Broadcast, seed_words: int) -> DataFrame:
     """The ``words`` from ``start`` within reach of some neighbouring ``seeds``, whose reaches are of one magnitude."""
 
@@ -164,19 +128,30 @@ def _bit_lengths(sizes: np.ndarray) -> np.ndarray:
 
 
 def _alignments(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """The best local alignment of each distinct passage with each item that shares a seed with it."""
+    """The best local alignment of each distinct passage with each item that shares a seed and enough words with it.
+
+    Only an alignment with the ``needed`` points has its ``first`` and ``last`` place; the others have -1.
+    """
     seeded = split_join(passages.select("passage", F.explode("seeds").alias("gram")), seeds, ["gram"])
     pairs = split_join(stored(seeded.select("passage", "item").distinct()), items.drop("grams"), ["item"])
     pairs = pairs.join(passages.select("passage", "words").distinct(), "passage")
-    return pairs.mapInArrow(_align, "passage long, item_id long, item_length int, points long, first long, last long")
+    # An item's word that the passage lacks earns no points.
+    at_most = (F.size("item_words") - F.size(F.array_except("item_words", "words"))) * MATCH
+    schema = "passage long, item_id long, item_length int, needed long, points long, first long, last long"
+    return pairs.where(at_most >= F.col("needed")).mapInArrow(_align, schema)
 
 
 def _align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    named = ["passage", "item_id", "item_length"]
+    named = ["passage", "item_id", "item_length", "needed"]
     for batch in batches:
         for pairs in _steps(batch.append_column("item_length", pc.list_value_length(batch["item_words"]))):
-            found = smith_waterman(_padded(pairs["item_words"], 1 << 32), _padded(pairs["words"], 1 << 33))
-            yield pa.record_batch([*pairs.select(named).columns, *found], names=[*named, "points", "first", "last"])
+            items, passages = _padded(pairs["item_words"], 1 << 32), _padded(pairs["words"], 1 << 33)
+            points, ends = alignment_points(items, passages), np.full((2, pairs.num_rows), -1)
+            counting = points >= pairs["needed"].to_numpy()
+            if counting.any():
+                ends[:, counting] = smith_waterman(items[counting], passages[counting])[1:]
+            columns = [*pairs.select(named).columns, points, *ends]
+            yield pa.record_batch(columns, names=[*named, "points", "first", "last"])
 
 
 def _steps(pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -194,6 +169,23 @@ def _padded(lists: pa.ListArray, filler: int) -> np.ndarray:
     return padded
 
 
+def alignment_points(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """The points of :func:`smith_waterman` alone, from narrow cells that are filled one antidiagonal at a time."""
+    (pairs, length), width = items.shape, passages.shape[1]
+    items, backwards = items.T.copy(), passages.T[::-1].copy()
+    narrow = np.min_scalar_type(-MATCH * (length + 1)).type
+    older, old, new, best, zero = np.zeros((5, length + 1, pairs), narrow)
+    for diagonal in range(length + width - 1):
+        low, high, shift = max(diagonal - width + 1, 0), min(diagonal + 1, length), width - 1 - diagonal
+        above, here = slice(low, high), slice(low + 1, high + 1)
+        equal = items[above] == backwards[low + shift : high + shift]
+        paired = older[above] + (equal * narrow(MATCH - MISMATCH) + MISMATCH)
+        np.maximum(np.maximum(paired, zero[here]), np.maximum(old[above], old[here]) + GAP, out=new[here])
+        np.maximum(best[here], new[here], out=best[here])
+        older, old, new = old, new, older
+    return best.max(axis=0).astype(np.int64)
+
+
 def smith_waterman(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each pair of rows, the points of their best local alignment and its first and last place in the passage.
 
