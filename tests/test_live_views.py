@@ -113,6 +113,21 @@ def test_a_late_visit_bridges_two_sessions_across_midnight(folder):
     assert after_batch(view, 1, -1) == [("1", early, late, 3)]
 
 
+def test_sessions_stay_merged_in_the_state_and_never_leave_the_jvm(spark, folder):
+    view, topic, offered = visitor_views.VisitorSessions(folder), FolderTopic(folder / "visits"), []
+    update = view.update
+    view.update = lambda rows, batch: offered.append(rows.collect()) or update(rows, batch)
+    with running(queries := view.follow(topic.subscribe(spark))) as catch_up:
+        for number, second in enumerate([0, 3600, 1800, 1800]):
+            topic.publish(frame(spark, [message(number, visit(MIDNIGHT + second))], "visit_messages"), f"lot-{number}")
+            catch_up()
+        operators = {state.operatorName for progress in queries[-1].recentProgress for state in progress.stateOperators}
+    assert rows_of(view.result()) == [("1", MIDNIGHT, MIDNIGHT + 3600, 4)]
+    assert operators == {"stateStoreSave"}
+    assert [row.known.spans for row in offered[-1]] == [[(MIDNIGHT, MIDNIGHT + 3600, 4)]]
+    assert len((folder / "condensed").names("after-")) == 2
+
+
 def test_late_visits_correct_and_then_withdraw_an_alert_of_the_next_day(folder):
     view = report_views.SpikeAlerts(folder)
     assert after_batch(view, 0, 0, 0, 59) == [(utc(MIDNIGHT), 3, 0)]

@@ -36,6 +36,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# The folder in a job's home from which its stateful step reads.
+_CONDENSED = "condensed"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -109,7 +112,7 @@ def consume_with_state(
     through the stateful step ``track`` and passes the changes to ``use``. The first waits for the second, so both
     see the same batches. ``initial`` condensed rows go through ``track`` once, before any others.
     """
-    folder, written = (home / "condensed").make_folder(), []
+    folder, written = (home / _CONDENSED).make_folder(), []
 
     def apply(changes: DataFrame, batch: Batch) -> None:
         # The state advances only if the batch is computed, even when its output exists from an earlier attempt.
@@ -141,6 +144,25 @@ def consume_with_state(
     return [consume(stream, home, parse, pass_on), tracker]
 
 
+class Feedback:
+    """Lets the ``use`` of :func:`consume_with_state` put rows into the state that no aggregate could work out."""
+
+    def __init__(self, home: SharedPath) -> None:
+        self._folder = home / _CONDENSED
+        self._written: list[SharedPath] = []
+
+    def send(self, rows: DataFrame, batch: Batch) -> None:
+        """Make ``rows`` part of the very next batch. Call it before the output that marks ``batch`` as done."""
+        if (lot := self._folder / f"after-{batch.name}").exists():
+            return
+        with lot.publishing() as draft:
+            rows.write.parquet(str(draft))
+        self._written.append(lot)
+        # The lot before may be input of this batch, which a crash would repeat.
+        while len(self._written) > 2:
+            self._written.pop(0).discard()
+
+
 @contextmanager
 def running(queries: Sequence[StreamingQuery]) -> Iterator[Callable[[], None]]:
     """Keep queries running for a block and stop them afterwards.

@@ -1,23 +1,20 @@
 """Live views of single visits and of the visitors behind them."""
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from visitmill.functions.clock import HOUR, MINUTE, floor_to, local_day, period_begin
 from visitmill.operators.groups import top_per_group
 from visitmill.operators.joins import split_join
 from visitmill.operators.parsing import parse_visit_keys
-from visitmill.operators.visitors import SESSION_GAP, merge_spans
+from visitmill.operators.visitors import merge_spans
 from visitmill.schema import START, VISITOR
+from visitmill.session import cached
 from visitmill.sources.day_table import days_of
 from visitmill.sources.paths import SharedPath
 from visitmill.sources.quarantine import Quarantine
 from visitmill.sources.topics import ARRIVAL_ORDER
-from visitmill.streaming.batches import Batch
+from visitmill.streaming.batches import Batch, Feedback
 from visitmill.streaming.live_view import LiveView, StatefulView
 
 
@@ -92,36 +89,39 @@ class ActiveVisitors(StatefulView):
 class VisitorSessions(StatefulView):
     """Each visitor's runs of visits at most ``SESSION_GAP`` apart.
 
-    The state holds a visitor's sessions, of which a day has room for 48. The table is only appended to: a new
-    session comes with the ``sign`` 1, and one that has been extended or merged is taken back by a row with -1.
+    The state holds a visitor's sessions, of which a day has room for 48. A batch looks up those of its visitors,
+    merges its own into them and feeds the outcome back. The table is only appended to: a new session comes with
+    the ``sign`` 1, and one that has been extended or merged is taken back by a row with -1.
     """
 
     columns = "fullVisitorId string, first bigint, last bigint, visits bigint, sign int"
 
+    def __init__(self, home: SharedPath) -> None:
+        super().__init__(home)
+        self._feedback = Feedback(home)
+
     def condense(self, visits: DataFrame) -> DataFrame:
         spans = visits.selectExpr(VISITOR, f"{START} AS first", f"{START} AS last", "1 AS visits")
-        return merge_spans(spans.where(F.col(VISITOR).isNotNull()), ["visits"])
+        known = F.lit(None).cast("struct<visits bigint, spans array<struct<first bigint, last bigint, visits bigint>>>")
+        return merge_spans(spans.where(F.col(VISITOR).isNotNull()), ["visits"]).withColumn("known", known)
 
     def track(self, condensed: DataFrame) -> DataFrame:
-        def take_in(key: tuple, spans: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            before = [tuple(session) for session in state.get[0]] if state.exists else []
-            after = []
-            for first, last, visits in sorted(before + [tuple(row[1:]) for part in spans for row in part.to_numpy()]):
-                if after and first - after[-1][1] <= SESSION_GAP:
-                    after[-1] = (after[-1][0], max(after[-1][1], last), after[-1][2] + visits)
-                else:
-                    after.append((first, last, visits))
-            state.update((after,))
-            changes = [(*key, *session, -1) for session in set(before) - set(after)]
-            changes += [(*key, *session, 1) for session in set(after) - set(before)]
-            yield pd.DataFrame(changes, columns=[VISITOR, "first", "last", "visits", "sign"])
-
-        return condensed.groupBy(VISITOR).applyInPandasWithState(
-            take_in, self.columns, "sessions array<array<bigint>>", "update", GroupStateTimeout.NoTimeout
-        )
+        """Of all that was fed back for a visitor, the newest has the most visits."""
+        looked_up = condensed.groupBy(VISITOR).agg(F.max("known").alias("known"))
+        return looked_up.unionByName(condensed.where("known IS NULL"), allowMissingColumns=True)
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.append(rows.withColumn("day", local_day("last")), batch.progress)
+        arrived = rows.where(F.col("visits") > 0).drop("known")
+        if arrived.isEmpty():
+            return
+        before = rows.select(VISITOR, F.inline("known.spans"))
+        with cached(merge_spans(before.unionByName(arrived).repartition(VISITOR), ["visits"])) as after:
+            spans = F.collect_list(F.struct("first", "last", "visits")).alias("spans")
+            known = F.struct(F.sum("visits").alias("visits"), spans).alias("known")
+            self._feedback.send(after.groupBy(VISITOR).agg(known), batch)
+            signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+            changes = signed.groupBy(*after.columns).agg(F.sum("sign").cast("int").alias("sign")).where("sign <> 0")
+            self.table.append(changes.withColumn("day", local_day("last")), batch.progress)
 
     def result(self) -> DataFrame:
         sessions = super().result().groupBy(VISITOR, "first", "last", "visits").agg(F.sum("sign").alias("sign"))
