@@ -139,6 +139,16 @@ def test_the_cube_shares_the_busiest_visitor_among_tasks_and_still_counts_them_o
     assert largest_share(cells[0].where(F.col("varying") >= 0)) < 0.25
 
 
+@pytest.mark.parametrize("size", [1000, 4000])
+def test_a_task_of_the_cube_gets_no_more_cells_from_more_visits(spark, monkeypatch, size):
+    step, cells = audience._with_varying_axes, []
+    monkeypatch.setattr(audience, "_with_varying_axes", lambda *args: cells.append(step(*args)) or cells[0])
+    monkeypatch.setattr(audience, "VISITS_PER_TASK", 100, raising=False)
+    cube = audience.audience_cube(frame(spark, [visit(0, str(n // 2), country=str(n % 7)) for n in range(size)]))
+    assert rows_of(cube.where("grain = '0000'").select("visits", "visitors")) == [(size, size // 2)]
+    assert largest_share(cells[0].where(F.col("varying") >= 0)) * size < 200
+
+
 def test_positions_run_through_a_group_that_spans_many_tasks(skewed):
     slices = ordered.sorted_slices(skewed, ["group", "id"])
     assert largest_share(slices) < 0.25

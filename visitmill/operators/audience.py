@@ -18,6 +18,8 @@ from visitmill.schema import START, VISITOR
 # The axes of the audience cube, as bits in the order of its ``grain``.
 _AXIS_BITS = {"month": 0b1000, "country": 0b0100, "category": 0b0010, "source": 0b0001}
 _ALL_AXES = sum(_AXIS_BITS.values())
+# The cube totals the visitors of about this many visits in one task, which bounds the memory that a task needs.
+VISITS_PER_TASK = 100_000
 
 
 def daily_breakdown(visits: DataFrame, dimension: str) -> DataFrame:
@@ -73,7 +75,7 @@ def _totalled_further(cells: DataFrame, free: Column) -> DataFrame:
     return subsets.where(subset.bitwiseAND(free) == subset).withColumns({**blanked, "totalled": totalled})
 
 
-def _with_varying_axes(cells: DataFrame, busiest: HotKeys) -> DataFrame:
+def _with_varying_axes(cells: DataFrame, busiest: HotKeys, tasks: int) -> DataFrame:
     """Add ``varying``, the axes in which a visitor's cells differ.
 
     The cells of the ``busiest`` visitors are shared among tasks, so none can tell; all their axes count as varying.
@@ -85,6 +87,7 @@ def _with_varying_axes(cells: DataFrame, busiest: HotKeys) -> DataFrame:
     ]
     return (
         cells.withColumns({"part": F.pmod(F.xxhash64(*_AXIS_BITS), parts), "is_busy": parts > 1})
+        .repartition(tasks, VISITOR, "part")
         .withColumn("differing", sum(differing))
         .withColumn("varying", F.when(F.col("is_busy"), _ALL_AXES).otherwise(F.bit_or("differing").over(of_visitor)))
     )
@@ -98,7 +101,8 @@ def audience_cube(visits: DataFrame) -> DataFrame:
 
     Visits are first summed per visitor and finest cell. A total can count a visitor twice only along an axis
     in which their own cells differ. So just those axes are totalled visitor by visitor, and the others after
-    the visitors have been summed.
+    the visitors have been summed. Totalling multiplies a task's rows after Spark has sized it, so the number of
+    tasks is set from the number of visits.
     """
     axes = {
         "month": month_of(local_day(START)),
@@ -118,9 +122,10 @@ def audience_cube(visits: DataFrame) -> DataFrame:
         .groupBy(VISITOR, *[value.alias(name) for name, value in axes.items()])
         .agg(*[value.alias(name) for name, value in measures.items()], F.lit(0).alias("totalled"))
     )
+    tasks = max(visits.count() // VISITS_PER_TASK, int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     varying, is_busy = F.col("varying"), F.col("is_busy")
     summed = (
-        _totalled_further(_with_varying_axes(cells, HotKeys.of(visits, [VISITOR])), varying)
+        _totalled_further(_with_varying_axes(cells, HotKeys.of(visits, [VISITOR]), tasks), varying)
         .groupBy(VISITOR, "part", is_busy, varying, "totalled", *axes)
         .agg(*sums)
         .groupBy(F.when(is_busy, F.col(VISITOR)), is_busy, varying, "totalled", *axes)
